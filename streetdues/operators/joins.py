@@ -8,17 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
 
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match each other only
+    if ``null_safe`` is set.
+
     Nothing is broadcast by force: Spark broadcasts a side that it finds small enough and shuffles
     otherwise. In a shuffle, adaptive execution splits a hot key over many tasks, but only if both
     sides come straight from their own shuffle. A side that was just grouped by the same key would
     keep that partitioning and rule the split out, and so would a grouping that follows. Joining on
     a hash of the keys as well gives the join shuffles of its own.
     """
-    route = F.xxhash64(*keys)
-    joined = rows.withColumn("_route", route).join(
-        table.withColumn("_route", route), [*keys, "_route"], how
-    )
-    return joined.drop("_route")
+    helpers = {"_route": F.xxhash64(*keys)}
+    if null_safe:
+        helpers["_keys"] = F.struct(*keys)
+    rows, table = rows.withColumns(helpers), table.withColumns(helpers)
+    if null_safe:
+        return rows.join(table.drop(*keys), list(helpers), how).drop(*helpers)
+    return rows.join(table, [*keys, *helpers], how).drop(*helpers)

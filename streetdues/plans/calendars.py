@@ -49,12 +49,10 @@ def pack_dates(start: Column | str, end: Column | str) -> Column:
     return F.shiftleft(F.unix_date(start).cast("long"), 32) + F.unix_date(end) + _HALF_RANGE
 
 
-def unpack_dates(packed: str) -> list[Column]:
-    """The two period dates in a column made by ``pack_dates``."""
+def unpack_dates(packed: str, names: tuple[str, str] = PERIOD_DATES) -> list[Column]:
+    """The two dates in a column made by ``pack_dates``."""
     days = (f"shiftright({packed}, 32)", f"({packed} & {2 * _HALF_RANGE - 1}) - {_HALF_RANGE}")
-    return [
-        F.expr(f"date_from_unix_date(int({day})) AS {name}") for day, name in zip(days, PERIOD_DATES)
-    ]
+    return [F.expr(f"date_from_unix_date(int({day})) AS {name}") for day, name in zip(days, names)]
 
 
 def distinct_closure_streets(candidates: DataFrame, policy: Policy = STANDARD) -> DataFrame:

@@ -18,6 +18,7 @@ from streetdues.plans import (
     bronze,
     calendars,
     gold,
+    history,
     incremental,
     merges,
     recovery,
@@ -25,7 +26,7 @@ from streetdues.plans import (
     silver,
     tables,
 )
-from streetdues.plans.silver import load_closures, load_silver
+from streetdues.plans.silver import load_closures, load_silver, load_versions
 from streetdues.policy import STANDARD, Policy
 from streetdues.session import side_by_side
 from streetdues.sources.export import export_csv, read_csv_export
@@ -205,6 +206,21 @@ def inverted_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.inverted_closures(load_closures(spark, data_dir))
 
 
+def business_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every typed register record that holds data, before the latest one is chosen."""
+    return load_versions(spark, data_dir)
+
+
+def business_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List when each business changed its street, area, use or owner."""
+    return history.business_history(load_versions(spark, data_dir))
+
+
+def closures_in_period(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
+    """List the closures that are paid for, whole, with their dates cut to the period."""
+    return calendars.closures_in_period(load_closures(spark, data_dir), policy)
+
+
 def closure_street_periods(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:

@@ -90,6 +90,7 @@ BUSINESS_COLUMNS = {
     "geometry_y": "GeometryY",
 }
 BUSINESS_IDS = ("ObjectId", "BusinessId", "MainOwnerId")
+BUSINESS_FACTS = tuple(name for name in BUSINESS_COLUMNS.values() if name not in BUSINESS_IDS)
 VERSION_RANK = ("ImportDate", "ObjectId")
 
 
@@ -140,11 +141,14 @@ def conform_businesses(flat: DataFrame, strict: bool = False) -> DataFrame:
     return cleaning.trim_columns(typed, [name for name, kind in typed.dtypes if kind == "string"])
 
 
+def business_records(documents: DataFrame, strict: bool = False) -> DataFrame:
+    """One typed row for each element of the documents' ``features``."""
+    return conform_businesses(flatten_features(explode_features(documents)), strict)
+
+
 def business_versions(documents: DataFrame, strict: bool = False) -> DataFrame:
-    """Every record in the documents' ``features`` that says more about a business than its ids."""
-    facts = [name for name in BUSINESS_COLUMNS.values() if name not in BUSINESS_IDS]
-    records = conform_businesses(flatten_features(explode_features(documents)), strict)
-    return cleaning.require_any(records, facts)
+    """The records that say more about a business than its ids."""
+    return cleaning.require_any(business_records(documents, strict), BUSINESS_FACTS)
 
 
 def version_order() -> list[Column]:
