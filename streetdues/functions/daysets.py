@@ -54,6 +54,11 @@ class DaySets:
         pairs = zip(self._words(days), self._words(others))
         return _array(f"{word} & ~coalesce({other}, 0L)" for word, other in pairs)
 
+    def either(self, days: str, others: str) -> Column:
+        """The members of ``days`` and those of ``others``, which may be null."""
+        pairs = zip(self._words(days), self._words(others))
+        return _array(f"{word} | coalesce({other}, 0L)" for word, other in pairs)
+
     def count(self, days: str) -> Column:
         """The number of members."""
         return _bit_total(self._words(days))
@@ -62,6 +67,14 @@ class DaySets:
         """The number of members from ``first`` to ``last``."""
         return _bit_total(self._between(days, first, last))
 
+    def count_runs(self, days: str) -> Column:
+        """The number of members that do not directly follow another one."""
+        words = self._words(days)
+        return _bit_total(
+            f"{word} & ~(shiftleft({word}, 1) | shiftrightunsigned({previous}, 63))"
+            for word, previous in zip(words, ["0L", *words])
+        )
+
     def dates(self, days: str) -> Column:
         """The members as an ascending ``array<date>``."""
         parts = (

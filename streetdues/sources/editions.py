@@ -86,6 +86,13 @@ class Editions:
                 break
         return found[::-1]
 
+    def current_location(self) -> str:
+        """The folder of the last published full edition."""
+        current = self.current()
+        if not current:
+            raise FileNotFoundError(f"nothing is published at {self._folder.location}")
+        return self.location(current[0])
+
     def labelled(self, label: str) -> Edition | None:
         """The published edition with this label, if there is one."""
         candidates = (edition for edition in self._newest_first() if edition.label == label)

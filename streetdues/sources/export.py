@@ -31,9 +31,5 @@ def export_csv(rows: DataFrame, location: str) -> str:
 
 def read_csv_export(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """The rows of the current export at ``location``. A line that does not fit is an error."""
-    editions = Editions(spark, location)
-    current = editions.current()
-    if not current:
-        raise FileNotFoundError(f"no finished export at {location}")
     reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST")
-    return reader.csv(editions.location(current[0]), schema)
+    return reader.csv(Editions(spark, location).current_location(), schema)

@@ -44,12 +44,14 @@ class Table:
     Attributes:
         key: The columns that identify a row, for tables that are updated row by row.
         partition_by: An integer column, for tables that are replaced part by part.
+        listed: Whether it gets a name in the catalog. The working tables of a job do not.
     """
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    listed: bool = True
 
 
 class Warehouse:
@@ -141,6 +143,8 @@ class Warehouse:
 
     def register(self, table: Table) -> None:
         """Point the table's name in the catalog at its current files."""
+        if not table.listed:
+            return
         self.ensure_layer(table.layer)
         name, location = self.catalog_name(table), self.location(table)
         if table.partition_by:
@@ -212,8 +216,7 @@ class Warehouse:
         if table.partition_by:
             schema = self.read_table(table).schema
         else:
-            editions = self._editions(table)
-            schema = self._schema(editions.location(editions.current()[0]))
+            schema = self._schema(self._editions(table).current_location())
         stored = {field.name: field.dataType.simpleString() for field in schema}
         given = dict(rows.dtypes)
         marks = [DELETED] if given.pop(DELETED, None) else []
