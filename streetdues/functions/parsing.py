@@ -7,27 +7,19 @@ depend on the session's ANSI mode or time zone.
 from __future__ import annotations
 
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from streetdues.functions.utc import SECONDS_PER_DAY, epoch_day
 
-
-class TimeFormat(NamedTuple):
-    """A Spark datetime pattern, and the exact shape of text that it may be applied to.
-
-    The pattern alone would also take signed years and hours of any width.
-    """
-
-    pattern: str
-    shape: str
-
-
-# The time formats of the closure feed and of the business register.
-CLOSURE_TIME = TimeFormat("dd/MM/yyyy H:mm", r"\A\d\d/\d\d/(?!0000)\d{4} \d\d?:\d\d\z")
-REGISTER_TIME = TimeFormat("dd/MM/yyyy HH:mm:ss", r"\A\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:\d\d\z")
+# The time formats of the closure feed and of the business register, and their exact shapes.
+CLOSURE_TIME = "dd/MM/yyyy H:mm"
+REGISTER_TIME = "dd/MM/yyyy HH:mm:ss"
+_TIME_SHAPES = {
+    CLOSURE_TIME: r"\A\d\d/\d\d/(?!0000)\d{4} \d\d?:\d\d\z",
+    REGISTER_TIME: r"\A\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:\d\d\z",
+}
 
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 _NUMBER = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
@@ -53,10 +45,13 @@ def parse_whole_number(text: Column) -> Column:
     )
 
 
-def parse_timestamp(text: Column, time_format: TimeFormat, strict: bool = False) -> Column:
-    """A real UTC time written exactly in ``time_format``."""
-    in_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(time_format.pattern + "X"))
-    value = F.when(text.rlike(time_format.shape), in_utc)
+def parse_timestamp(text: Column, time_format: str, strict: bool = False) -> Column:
+    """A real UTC time written exactly as ``CLOSURE_TIME`` or ``REGISTER_TIME`` says.
+
+    The shape is checked first, as the format alone would take signed years and hours of any width.
+    """
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{time_format}X"))
+    value = F.when(text.rlike(_TIME_SHAPES[time_format]), in_utc)
     return _or_fail(value, text, "time") if strict else value
 
 

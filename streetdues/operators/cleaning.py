@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,17 @@ def fill_from(rows: DataFrame, target: str, fallback: str) -> DataFrame:
     return rows.withColumn(target, F.coalesce(target, fallback))
 
 
+def compute_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows, with the costly ``columns`` worked out once however they are used later.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it, so a
+    parsed value would be parsed again for every test on it. It cannot do that below a generator.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    fenced = rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+    return fenced.selectExpr(*rows.columns)
+
+
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of ``columns`` is null."""
     return reduce(operator.and_, map(F.isnotnull, columns))

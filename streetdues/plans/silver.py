@@ -15,7 +15,8 @@ from streetdues.operators.nested import explode_features, flatten_features
 from streetdues.operators.ranking import latest_per_key
 from streetdues.plans import tables
 from streetdues.session import side_by_side
-from streetdues.sources.feeds import BUSINESS_PAGES, RAW_CLOSURES
+from streetdues.sources.editions import Folder
+from streetdues.sources.feeds import BUSINESS_PAGES, RAW_CLOSURES, Feed
 from streetdues.sources.warehouse import Warehouse
 
 START = "ClosureStartTimestamp"
@@ -111,6 +112,7 @@ def conform_closures(raw: DataFrame, keep: Sequence[str] = (), strict: bool = Fa
     return (
         raw.select(*keep, *typed)
         .transform(cleaning.blank_to_null, texts)
+        .transform(cleaning.compute_once, [*REQUIRED_OF_CLOSURE, START, END])
         .transform(cleaning.fill_from, END, START)
     )
 
@@ -148,7 +150,8 @@ def business_records(documents: DataFrame, strict: bool = False) -> DataFrame:
 
 def business_versions(documents: DataFrame, strict: bool = False) -> DataFrame:
     """The records that say more about a business than its ids."""
-    return cleaning.require_any(business_records(documents, strict), BUSINESS_FACTS)
+    # Backwards, the plain numbers come first and mostly settle it before a time has to be parsed.
+    return cleaning.require_any(business_records(documents, strict), reversed(BUSINESS_FACTS))
 
 
 def version_order() -> list[Column]:
@@ -171,21 +174,28 @@ def clean_businesses(documents: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def load_closures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closure feed of a data folder, cleaned on the fly."""
-    return clean_closures(RAW_CLOSURES.read(spark, data_dir))
+    """The closure feed of a data folder, cleaned on the fly; or a warehouse's stored closures."""
+    if _holds(spark, data_dir, RAW_CLOSURES):
+        return clean_closures(RAW_CLOSURES.read(spark, data_dir))
+    return Warehouse(spark, data_dir).read_table(tables.SILVER_CLOSURES)
 
 
-def load_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All business versions in the register pages of a data folder."""
-    return business_versions(BUSINESS_PAGES.read(spark, data_dir))
+def load_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register of a data folder, cleaned on the fly; or a warehouse's stored businesses."""
+    if _holds(spark, data_dir, BUSINESS_PAGES):
+        return clean_businesses(BUSINESS_PAGES.read(spark, data_dir))
+    return Warehouse(spark, data_dir).read_table(tables.SILVER_BUSINESSES)
 
 
-def load_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business register of a data folder, cleaned on the fly."""
-    return clean_businesses(BUSINESS_PAGES.read(spark, data_dir))
+def load_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All business versions in a data folder's register pages, or in a warehouse's bronze table."""
+    if _holds(spark, data_dir, BUSINESS_PAGES):
+        return business_versions(BUSINESS_PAGES.read(spark, data_dir))
+    return business_versions(Warehouse(spark, data_dir).read_table(tables.BRONZE_BUSINESSES))
 
 
 def load_silver(spark: SparkSession, data_dir: str) -> Silver:
+    """Both clean tables, from a folder of feeds or from the folder of a warehouse."""
     return Silver(load_businesses(spark, data_dir), load_closures(spark, data_dir))
 
 
@@ -222,3 +232,7 @@ def report_inverted_closures(warehouse: Warehouse, run: str | None = None) -> No
     inverted = inverted_closures(warehouse.read_table(tables.SILVER_CLOSURES))
     warehouse.replace_table(inverted, tables.INVERTED_CLOSURES, run)
     tables.report_findings(warehouse, tables.INVERTED_CLOSURES, "closures end before they start")
+
+
+def _holds(spark: SparkSession, data_dir: str, feed: Feed) -> bool:
+    return Folder(spark, feed.location(data_dir)).exists()
