@@ -103,7 +103,9 @@ def deliver(data_dir: Path, name: str, rows: Iterable[dict]) -> None:
     """Add one file of rows to an input table in a data folder."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table_of(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(table_of(name, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

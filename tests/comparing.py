@@ -40,16 +40,26 @@ def assert_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tupl
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the columns, types and rows that DuckDB gives on the same input tables."""
-    with duckdb.connect() as connection:
-        for table in Path(data_dir).glob("*.parquet"):
-            files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
+    with _connect(data_dir) as connection:
         result = connection.sql(sql)
         types = [DUCKDB_TYPES.get(str(kind), str(kind)) for kind in result.types]
         assert frame.dtypes == list(zip(result.columns, types))
         assert_rows(frame, result.fetchall())
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with _connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def _connect(data_dir: str):
+    connection = duckdb.connect()
+    for table in Path(data_dir).glob("*.parquet"):
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
+    return connection
+
+
 def _naive(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
