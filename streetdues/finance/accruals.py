@@ -6,7 +6,7 @@ each of its closed days, so one row per street and its calendar are enough.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetdues.functions.daysets import DaySets
@@ -14,7 +14,7 @@ from streetdues.functions.money import sum_or_zero
 from streetdues.functions.utc import date_literal, quarter_name
 from streetdues.operators.joins import lookup
 from streetdues.plans.calendars import street_calendars
-from streetdues.plans.gold import street_exposure
+from streetdues.plans.gold import paid_businesses, street_exposure
 from streetdues.plans.silver import Silver
 from streetdues.policy import STANDARD, Period, Policy
 
@@ -29,8 +29,7 @@ def monthly_street_compensation(silver: Silver, policy: Policy = STANDARD) -> Da
     months = (
         street_calendars(silver.closures, policy)
         .join(street_exposure(silver.businesses, policy), "StreetName")
-        .select("StreetName", "Businesses", "DailyCost", F.inline(_days_by_month(policy.period)))
-        .where("Days > 0")
+        .transform(_closed_months, policy.period)
         .selectExpr(
             "StreetName",
             "Month",
@@ -79,18 +78,13 @@ def approximate_reach(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
     There is a row for each month, quarter and year. Distinct values are counted in one HyperLogLog
     sketch per month, and longer periods merge their months' sketches, so no id is shuffled for it.
     """
-    closed = street_calendars(silver.closures, policy).select(
-        "StreetName", _days_by_month(policy.period).alias("Months")
-    )
     counted = {
         "Businesses": F.col("BusinessId"),
         "Owners": F.nullif("MainOwnerId", F.lit("")),
         "Streets": F.col("StreetName"),
     }
     months = (
-        lookup(silver.businesses, closed, ["StreetName"])
-        .select("*", F.inline("Months"))
-        .where("Days > 0")
+        _closed_months(paid_businesses(silver, policy), policy.period)
         .groupBy("Month")
         .agg(
             F.sum("Days").alias("BusinessDays"),
@@ -110,15 +104,11 @@ def approximate_reach(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
     )
 
 
-def _days_by_month(period: Period) -> Column:
-    """For a ``Calendar``, the list of each ``Month`` of the period with its closed ``Days``."""
-    days = DaySets(period)
-    return F.array(
-        *(
-            F.struct(
-                date_literal(month.first_day).alias("Month"),
-                days.count_between("Calendar", month.first_day, month.last_day).alias("Days"),
-            )
-            for month in period.months()
-        )
+def _closed_months(rows: DataFrame, period: Period) -> DataFrame:
+    """Repeat each row for every ``Month`` in its ``Calendar``, with that month's closed ``Days``."""
+    months = ", ".join(f"struct(DATE'{m.first_day}', DATE'{m.last_day}')" for m in period.months())
+    return (
+        rows.selectExpr("*", f"inline(array({months})) AS (Month, MonthEnd)")
+        .withColumn("Days", DaySets(period).count_between("Calendar", "Month", "MonthEnd"))
+        .where("Days > 0")
     )

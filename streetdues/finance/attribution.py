@@ -11,7 +11,7 @@ from streetdues.plans import calendars
 from streetdues.plans.gold import street_exposure
 from streetdues.plans.silver import Silver
 from streetdues.policy import STANDARD, Policy
-from streetdues.sources.scratch import materialize
+from streetdues.sources.scratch import materialize_all
 
 
 def closure_cost_attribution(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
@@ -21,8 +21,10 @@ def closure_cost_attribution(silver: Silver, policy: Policy = STANDARD) -> DataF
     that shows how many days' worth a closure would have been charged by each date. A period's share
     is then the difference of two readings, however long it is and however many others it overlaps.
     """
-    periods = materialize(calendars.closure_street_periods(silver.closures, policy))
-    meters = _meters(periods).join(street_exposure(silver.businesses, policy), "StreetName")
+    periods, exposure = materialize_all(
+        calendars.closure_street_periods(silver.closures, policy), street_exposure(silver.businesses, policy)
+    )
+    meters = _meters(periods).join(exposure, "StreetName")
     readings = lookup(calendars.street_ranges(periods), meters, ["StreetName"], "left").selectExpr(
         "*", "Meter[FirstDate] AS Before", "Meter[date_add(LastDate, 1)] AS After"
     )

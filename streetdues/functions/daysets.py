@@ -59,6 +59,11 @@ class DaySets:
         pairs = zip(self._words(days), self._words(others))
         return _array(f"{word} | coalesce({other}, 0L)" for word, other in pairs)
 
+    def contains(self, days: str, day: str) -> Column:
+        """True if ``day``, which lies in the period, is a member."""
+        offset = _offset(day, self._origins[0])
+        return F.expr(f"getbit(`{days}`[int({offset} div {WORD_DAYS})], {offset} % {WORD_DAYS}) = 1")
+
     def count(self, days: str) -> Column:
         """The number of members."""
         return _bit_total(self._words(days))

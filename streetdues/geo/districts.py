@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetdues.geo.locations import is_located
+from streetdues.session import shuffle_partitions
 from streetdues.sources.scratch import materialize
 
 DISTRICTS = 8
@@ -36,7 +37,7 @@ def assign_districts(paid: DataFrame, districts: int = DISTRICTS) -> DataFrame:
 def _find_centres(businesses: DataFrame, count: int) -> list[Point]:
     # The seeding draws its random numbers partition by partition. Placing and ordering the
     # positions by their value makes the outcome independent of how the input was laid out.
-    partitions = int(businesses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(businesses.sparkSession)
     weighted = businesses.groupBy(*_POSITION).count()
     positions = materialize(weighted.repartition(partitions, *_POSITION).sortWithinPartitions(*_POSITION))
     few = positions.select(*_POSITION).take(count + 1)

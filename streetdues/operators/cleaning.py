@@ -55,5 +55,10 @@ def require_all(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def require_any(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Keep the rows that have a value in at least one of ``columns``."""
-    return rows.where(any_present(columns))
+    """Keep the rows that have a value in at least one of ``columns``.
+
+    The test is made on a flag. From a wide OR over renamed columns the optimizer would derive one
+    constraint for every subset of them, which takes longer than a small query runs.
+    """
+    flagged = compute_once(rows.withColumn("_present", any_present(columns)), ["_present"])
+    return flagged.where("_present").drop("_present")

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetdues.functions.utc import SECONDS_PER_DAY
+from streetdues.sources.scratch import materialize
 
-SLICE_SECONDS = 7 * SECONDS_PER_DAY
+VERSIONS_PER_TASK = 10_000
+SLICE_SECONDS = SECONDS_PER_DAY
+
+# A key that is not among this many commonest holds less than a thousandth of all rows.
+_HOT_KEY_CANDIDATES = 1_000
 
 
 def change_history(
@@ -17,6 +22,7 @@ def change_history(
     key: str,
     time: str,
     tracked: Sequence[str],
+    versions_per_task: int = VERSIONS_PER_TASK,
     slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
     """One row for each key's first version and for each version that changes a tracked column.
@@ -25,29 +31,41 @@ def change_history(
     ``Revision`` (from 1), the tracked columns, ``ValidFrom`` and ``ValidTo`` (exclusive, null while
     current). Null equals null and NaN equals NaN.
 
-    No task ever orders all versions of one key. Changes are found within slices of time, and the
-    slices are then stitched together from one summary row each.
+    An ordinary key is handled in one window. For a key with more than ``versions_per_task`` rows,
+    changes are found within slices of time, which are then stitched together from one summary row
+    each. Both ways give the same rows.
     """
-    runs = _runs_within_slices(versions, key, time, tracked, slice_seconds)
-    stitched = runs.join(_stitch_slices(runs, key), [key, "_slice"])
-    return stitched.where("_run > 1 OR NOT _continues").select(
-        key,
-        F.expr("int(_earlier + _run - int(_continues)) AS Revision"),
-        "_state.*",
-        "ValidFrom",
-        F.coalesce("_until", "_next_change").alias("ValidTo"),
+    versions = materialize(versions.select(key, time, *tracked))
+    hot_keys = _keys_above(versions, key, versions_per_task)
+    is_hot = F.col(key).isin(hot_keys)
+    whole = _runs_within_slices(versions.where(~is_hot), key, time, tracked, F.lit(0)).selectExpr(
+        key, "_run AS Revision", "_state.*", "ValidFrom", "_until AS ValidTo"
     )
+    if not hot_keys:
+        return whole
+
+    time_slice = F.floor(F.unix_seconds(time) / slice_seconds)
+    runs = _runs_within_slices(versions.where(is_hot), key, time, tracked, time_slice)
+    stitched = runs.join(_stitch_slices(runs, key), [key, "_slice"]).where("_run > 1 OR NOT _continues")
+    revision, valid_to = "int(_earlier + _run - int(_continues))", "coalesce(_until, _next_change)"
+    return whole.union(stitched.selectExpr(key, revision, "_state.*", "ValidFrom", valid_to))
+
+
+def _keys_above(rows: DataFrame, key: str, count: int) -> list:
+    """The keys with more than about ``count`` rows, from a sketch of fixed size."""
+    commonest = rows.selectExpr(f"approx_top_k({key}, {_HOT_KEY_CANDIDATES})").first()[0]
+    return [value for value, frequency in commonest if frequency > count]
 
 
 def _runs_within_slices(
-    versions: DataFrame, key: str, time: str, tracked: Sequence[str], slice_seconds: int
+    versions: DataFrame, key: str, time: str, tracked: Sequence[str], time_slice: Column
 ) -> DataFrame:
     """The first version of every run of equal states in a slice, numbered in ``_run``."""
     in_slice = Window.partitionBy(key, "_slice").orderBy("ValidFrom")
     return (
         versions.select(
             key,
-            F.floor(F.unix_seconds(time) / slice_seconds).alias("_slice"),
+            time_slice.alias("_slice"),
             F.col(time).alias("ValidFrom"),
             F.struct(*tracked).alias("_state"),
         )

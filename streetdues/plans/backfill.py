@@ -23,7 +23,7 @@ def backfill_years(
     Each year is priced by ``policy`` with that year as its period, so a closure over New Year pays
     in both years.
     """
-    for year in years:
-        totals = business_compensation(silver, replace(policy, period=Period.year(year)))
-        warehouse.overwrite_partition(totals, YEARLY_COMPENSATION, year)
+    policies = {year: replace(policy, period=Period.year(year)) for year in years}
+    totals = {year: business_compensation(silver, yearly) for year, yearly in policies.items()}
+    warehouse.overwrite_partitions(totals, YEARLY_COMPENSATION)
     return warehouse.read_table(YEARLY_COMPENSATION)

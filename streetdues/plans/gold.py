@@ -12,15 +12,25 @@ from pyspark.sql import functions as F
 
 from streetdues.functions.daysets import DaySets
 from streetdues.functions.money import daily_amount, positive_ratio, to_cents
+from streetdues.operators.intervals import expand_days
 from streetdues.operators.joins import lookup
 from streetdues.operators.ranking import running_totals
 from streetdues.plans import tables
 from streetdues.plans.calendars import street_calendars
-from streetdues.plans.silver import Silver
+from streetdues.plans.silver import END, START, STREET_NAMES, Silver
 from streetdues.policy import STANDARD, Policy
+from streetdues.session import shuffle_partitions
+from streetdues.sources.scratch import materialize_all
 from streetdues.sources.warehouse import Warehouse
 
 
+def pin_inputs(silver: Silver) -> Silver:
+    """Checkpoint the eight columns that compensation depends on, for jobs that price them again."""
+    businesses = silver.businesses.select("BusinessId", "StreetName", "Area")
+    closures = silver.closures.select("StreetClosureId", *STREET_NAMES, START, END)
+    return Silver(*materialize_all(businesses, closures))
+
+
 def price_businesses(
     businesses: DataFrame, calendars: DataFrame, policy: Policy = STANDARD, how: str = "inner"
 ) -> DataFrame:
@@ -113,17 +123,22 @@ def street_compensation(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
     return price_streets(exposure, street_calendars(silver.closures, policy))
 
 
-def daily_ledger(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
-    """One priced row per business and paid day.
+def match_closure_days(paid: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """Repeat each business, which comes with its street's ``Calendar``, for every ``ClosureDate``.
 
-    A calendar holds each day once, so nothing has to be deduplicated, and the rows multiply only
-    after the last shuffle.
+    A calendar holds each day once, so nothing has to be deduplicated. The businesses are dealt out
+    by id before their rows multiply, so a busy street's ledger is written by all tasks.
     """
-    calendars = street_calendars(silver.closures, policy)
-    listed = calendars.withColumn("Dates", DaySets(policy.period).dates("Calendar"))
-    return price_businesses(silver.businesses, listed, policy).selectExpr(
-        "BusinessId", "StreetName", "Area", "explode_outer(Dates) AS ClosureDate", "DailyCompensation"
-    )
+    days = DaySets(policy.period)
+    spread = paid.repartition(shuffle_partitions(paid.sparkSession), "BusinessId")
+    dated = expand_days(spread, days.earliest("Calendar"), days.latest("Calendar"), "ClosureDate")
+    return dated.where(days.contains("Calendar", "ClosureDate"))
+
+
+def daily_ledger(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
+    """One priced row per business and paid day."""
+    days = match_closure_days(paid_businesses(silver, policy), policy)
+    return days.select("BusinessId", "StreetName", "Area", "ClosureDate", "DailyCompensation")
 
 
 def largest_first(tie_breaker: str) -> list[Column]:

@@ -171,8 +171,9 @@ def yearly_compensation_backfill(
 ) -> DataFrame:
     """Price each of ``years`` into one partitioned table, then replace the years in ``rerun``."""
     warehouse = Warehouse(spark, target)
-    silver.publish_silver(warehouse, *read_feeds(spark, data_dir))
-    return backfill.backfill_years(warehouse, silver.read_silver(warehouse), [*years, *rerun])
+    inputs = gold.pin_inputs(load_silver(spark, data_dir))
+    backfill.backfill_years(warehouse, inputs, years)
+    return backfill.backfill_years(warehouse, inputs, rerun)
 
 
 def gold_csv_export(

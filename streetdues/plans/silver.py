@@ -14,7 +14,7 @@ from streetdues.operators.intervals import inverted_intervals
 from streetdues.operators.nested import explode_features, flatten_features
 from streetdues.operators.ranking import latest_per_key
 from streetdues.plans import tables
-from streetdues.session import side_by_side
+from streetdues.session import side_by_side, use_all_cores
 from streetdues.sources.editions import Folder
 from streetdues.sources.feeds import BUSINESS_PAGES, RAW_CLOSURES, Feed
 from streetdues.sources.warehouse import Warehouse
@@ -150,8 +150,7 @@ def business_records(documents: DataFrame, strict: bool = False) -> DataFrame:
 
 def business_versions(documents: DataFrame, strict: bool = False) -> DataFrame:
     """The records that say more about a business than its ids."""
-    # Backwards, the plain numbers come first and mostly settle it before a time has to be parsed.
-    return cleaning.require_any(business_records(documents, strict), reversed(BUSINESS_FACTS))
+    return cleaning.require_any(business_records(documents, strict), BUSINESS_FACTS)
 
 
 def version_order() -> list[Column]:
@@ -208,7 +207,8 @@ def publish_closures(
     warehouse: Warehouse, raw: DataFrame, run: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Replace the rows of the silver closure table. A changed schema is refused."""
-    return warehouse.overwrite_table(clean_closures(raw, strict=strict), tables.SILVER_CLOSURES, run)
+    closures = clean_closures(use_all_cores(raw), strict=strict)
+    return warehouse.overwrite_table(closures, tables.SILVER_CLOSURES, run)
 
 
 def publish_businesses(

@@ -37,7 +37,8 @@ _ALL_DAY = r"all day|כל היום"
 _NIGHT = r"\b(?:over)?night|לילה|לילות"
 _DAYLIGHT = r"dusk|daytime|daylight"
 _WEEKDAYS_ONLY = r"weekday|ימי חול"
-_CLOCK_RANGE = r"(?<!\d)([01]?\d|2[0-4]):([0-5]\d)\s*[-–]\s*([01]?\d|2[0-4]):([0-5]\d)(?!\d)"
+_CLOCK = r"(?:[01]?\d|2[0-4]):[0-5]\d"
+_CLOCK_RANGE = rf"(?<!\d){_CLOCK}\s*[-–]\s*{_CLOCK}(?!\d)"
 
 Hours = tuple[float, float]
 
@@ -64,27 +65,29 @@ def slots_of(hours: Hours) -> int:
     return sum(1 << ((first + step) % SLOTS_PER_DAY) for step in range(length))
 
 
-def described_slots(description: Column, night_flag: Column) -> Column:
-    """The half hours of a day in which a closure applies.
+def read_schedules(closures: DataFrame) -> DataFrame:
+    """Add the half hours of a day in which each closure applies (``Described``), and ``WeekdaysOnly``.
 
-    Clock ranges anywhere in the description come first, then words in it, then the night flag. A
-    closure that says nothing usable is taken to last all day, which favours the business.
+    Clock ranges anywhere in the description come first, and give one row each. Without any, words
+    in it decide, and then the night flag. A closure that says nothing usable is taken to last all
+    day, which favours the business.
     """
-    text = F.lower(description)
-    listed = F.aggregate(
-        F.regexp_extract_all(description, F.lit(_CLOCK_RANGE), 0),
-        F.lit(0).cast("long"),
-        lambda slots, clock_range: slots.bitwiseOR(_slots_of_clock_range(clock_range)),
-    )
-    all_day = slots_of((0, 24))
-    worded = (
-        F.when(text.rlike(_ALL_DAY), all_day)
+    text, all_day = F.lower("ClosureDescription"), slots_of((0, 24))
+    described = (
+        F.when(F.isnotnull("Clock"), _slots_of_clock_range("Clock"))
+        .when(text.rlike(_ALL_DAY), all_day)
         .when(text.rlike(_NIGHT), slots_of(NIGHT_HOURS))
         .when(text.rlike(_DAYLIGHT), slots_of(DAYLIGHT_HOURS))
-        .when(F.lower(night_flag).isin(*NIGHT_FLAGS), slots_of(NIGHT_HOURS))
+        .when(F.lower("NightClosureRaw").isin(*NIGHT_FLAGS), slots_of(NIGHT_HOURS))
         .otherwise(all_day)
     )
-    return F.when(description.rlike(_CLOCK_RANGE), listed).otherwise(worded)
+    clock_ranges = F.regexp_extract_all("ClosureDescription", F.lit(_CLOCK_RANGE), 0)
+    return (
+        closures.withColumn("Clock", F.explode_outer(clock_ranges))
+        .withColumn("Clock", F.split("Clock", r"\D+").cast("array<int>"))
+        .withColumns({"Described": described, "WeekdaysOnly": text.rlike(_WEEKDAYS_ONLY)})
+        .drop("Clock")
+    )
 
 
 def closed_slots(
@@ -97,14 +100,13 @@ def closed_slots(
     """
     slot_seconds = SECONDS_PER_DAY // SLOTS_PER_DAY
     timed = F.col(END) > F.col(START)
-    description = F.col("ClosureDescription")
     schedule = [
-        described_slots(description, F.col("NightClosureRaw")).alias("Described"),
-        F.lower(description).rlike(_WEEKDAYS_ONLY).alias("WeekdaysOnly"),
+        "Described",
+        "WeekdaysOnly",
         F.when(timed, F.floor(F.unix_seconds(START) / slot_seconds)).alias("FirstSlot"),
         F.when(timed, F.ceil(F.unix_seconds(END) / slot_seconds) - 1).alias("LastSlot"),
     ]
-    in_period = calendars.closures_in_period(closures, policy)
+    in_period = read_schedules(calendars.closures_in_period(closures, policy))
     scheduled = materialize(
         in_period.select("StreetClosureId", *STREET_NAMES, *calendars.PERIOD_DATES, *schedule)
     )
@@ -167,13 +169,9 @@ def prorated_compensation(
     )
 
 
-def _slots_of_clock_range(clock_range: Column) -> Column:
-    """The half hours touched by text like ``22:00-05:15``."""
-    parts = [F.regexp_extract(clock_range, _CLOCK_RANGE, group).cast("int") for group in (1, 2, 3, 4)]
-    start, stop = (hour * 60 + minute for hour, minute in (parts[:2], parts[2:]))
-    slot_minutes, all_day = 60 // SLOTS_PER_HOUR, F.lit(slots_of((0, 24)))
-    from_start = F.call_function("shiftleft", all_day, F.floor(start / slot_minutes).cast("int"))
-    from_stop = F.call_function("shiftleft", all_day, F.ceil(stop / slot_minutes).cast("int"))
-    until_stop = F.bitwise_not(from_stop)
-    within_one_day, past_midnight = from_start.bitwiseAND(until_stop), from_start.bitwiseOR(until_stop)
-    return F.when(start < stop, within_one_day).otherwise(past_midnight).bitwiseAND(all_day)
+def _slots_of_clock_range(clock: str) -> Column:
+    """The half hours touched by a range such as ``[22, 0, 5, 15]``, which runs past midnight."""
+    start, stop = (f"({clock}[{i}] + {clock}[{i + 1}] / 60) * {SLOTS_PER_HOUR}" for i in (0, 2))
+    from_start, until_stop = f"shiftleft(-1L, int(floor({start})))", f"~shiftleft(-1L, int(ceil({stop})))"
+    slots = f"IF({start} < {stop}, {from_start} & {until_stop}, {from_start} | {until_stop})"
+    return F.expr(f"{slots} & {slots_of((0, 24))}")

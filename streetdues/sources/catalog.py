@@ -65,10 +65,10 @@ def point_view(spark: SparkSession, name: str, query: str) -> None:
 
 def _describe(spark: SparkSession, name: str) -> dict[str, str]:
     """What the catalog knows about an entry that is about to be replaced; empty if it is missing."""
-    if not spark.catalog.tableExists(name):
-        return {}
-    entry = {line[0]: line[1] for line in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-    if entry["Type"] == "MANAGED":
+    namespace, table = name.split(".")
+    listed = spark.sql(f"SHOW TABLE EXTENDED IN {namespace} LIKE {_text(table)}").collect()
+    entry = dict(line.partition(": ")[::2] for row in listed for line in row.information.splitlines())
+    if entry.get("Type") == "MANAGED":
         raise ValueError(f"{name} is a managed table; replacing it would delete its files")
     return entry
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streetdues.session import side_by_side
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -35,6 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` for several results that do not depend on each other, computed at once."""
+    return side_by_side(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
 def write_aside(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet files, for results that feed the next pass of a loop.
 

@@ -8,13 +8,15 @@ once: repeating it returns what was stored the first time.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from streetdues.session import side_by_side
 from streetdues.sources import catalog
 from streetdues.sources.editions import CHANGES, FULL, Edition, Editions, Folder
 from streetdues.sources.scratch import new_folder
@@ -25,11 +27,11 @@ DELETED = "_deleted"
 
 _WITH_APPENDS = "SELECT * FROM {full} UNION ALL SELECT * EXCEPT (_deleted, _edition) FROM {changes}"
 _WITH_UPSERTS = """
-SELECT * FROM {{full}} AS stored LEFT ANTI JOIN {{changes}} AS changed ON {same_key}
-UNION ALL
-SELECT * EXCEPT (_deleted, _edition, _age)
-FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _edition DESC) AS _age FROM {{changes}})
-WHERE _age = 1 AND NOT _deleted
+WITH changes AS (SELECT * FROM {{changes}})
+SELECT * EXCEPT (_deleted, _edition)
+FROM (SELECT *, false AS _deleted, 0 AS _edition FROM {{full}} UNION ALL SELECT * FROM changes) AS stored
+LEFT ANTI JOIN changes AS changed ON {same_key} AND stored._edition < changed._edition
+WHERE NOT _deleted
 """
 
 
@@ -135,11 +137,18 @@ class Warehouse:
             raise ValueError(f"{table.name} has no key to upsert by")
         return self._write_changes(rows, table, label)
 
-    def overwrite_partition(self, rows: DataFrame, table: Table, value: int) -> None:
-        """Replace the part of a table where its partition column, absent in ``rows``, is ``value``."""
-        rows = self._conform(rows.withColumn(table.partition_by, F.lit(value)), table)
-        self._write(rows.drop(table.partition_by), self._editions(table, value), FULL, None)
-        self.register(table)
+    def overwrite_partitions(self, parts: Mapping[int, DataFrame], table: Table) -> None:
+        """Replace the given partitions of a table and no others. The rows lack the partition column."""
+
+        def write(value: int, rows: DataFrame) -> None:
+            rows = self._conform(rows.withColumn(table.partition_by, F.lit(value)), table)
+            self._write(rows.drop(table.partition_by), self._editions(table, value), FULL, None)
+
+        try:
+            side_by_side(self.spark, *(partial(write, *part) for part in parts.items()))
+        finally:
+            if self.exists(table):
+                self.register(table)
 
     def register(self, table: Table) -> None:
         """Point the table's name in the catalog at its current files."""
@@ -227,7 +236,7 @@ class Warehouse:
         ]
         if differences:
             raise SchemaChanged(f"{self.catalog_name(table)}: {'; '.join(differences)}")
-        return rows if list(given) == list(stored) else rows.select(*stored, *marks)
+        return rows if rows.columns == [*stored, *marks] else rows.select(*stored, *marks)
 
     def _partitions(self, table: Table) -> dict[int, str]:
         """The folder of each finished partition."""
@@ -254,7 +263,7 @@ def _with_changes(table: Table) -> str:
     if not table.key:
         return _WITH_APPENDS
     same_key = " AND ".join(f"stored.{name} <=> changed.{name}" for name in table.key)
-    return _WITH_UPSERTS.format(same_key=same_key, key=", ".join(table.key))
+    return _WITH_UPSERTS.format(same_key=same_key)
 
 
 def _without_deleted(changes: DataFrame) -> DataFrame:

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from streetdues.session import shuffle_partitions
 from streetdues.sources.warehouse import Warehouse
 
+# State has an entry per business or closure, which is more than an executor's heap should hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_LENDING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -34,8 +46,11 @@ CATCH_UP = Pace()
 
 def launch(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace) -> StreamingQuery:
     """Start or resume a stream. Its progress and state live beside the tables that it feeds."""
+    spark = warehouse.spark
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=f"{warehouse.root}/streams/{name}")
+    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    with _unless_set(spark, defaults):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{warehouse.root}/streams/{name}")
 
 
 def on_updates(rows: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
@@ -55,3 +70,17 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session those settings that it lacks. A stream copies them when it starts."""
+    with _LENDING:
+        lent = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in lent:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)

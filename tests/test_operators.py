@@ -92,8 +92,8 @@ def test_overlaps_and_covered_days_match_counting_day_by_day(spark, chance):
     )
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 7, 10_000])
-def test_history_is_the_same_however_time_is_sliced(spark, chance, slice_seconds):
+@pytest.mark.parametrize("limits", [(0, 1), (0, 7), (5, 7), (0, 10_000), (10_000, 7)], ids=str)
+def test_history_is_the_same_however_time_is_sliced(spark, chance, limits):
     versions = [
         (key, datetime.fromtimestamp(second, UTC).replace(tzinfo=None), state)
         for key, count in enumerate([1, 2, 9, 150])
@@ -108,7 +108,7 @@ def test_history_is_the_same_however_time_is_sliced(spark, chance, slice_seconds
         expected += [(key, n, state, time, end) for n, ((_, time, state), end) in numbered]
 
     given = frame(spark, "key int, time timestamp, state double", versions)
-    assert_rows(change_history(given, "key", "time", ["state"], slice_seconds), expected)
+    assert_rows(change_history(given, "key", "time", ["state"], *limits), expected)
 
 
 @pytest.mark.parametrize("edges_per_task", [0, 40, 10_000])

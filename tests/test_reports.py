@@ -35,9 +35,9 @@ def test_descriptions_and_night_flags_are_read_as_hours(spark):
         (None, "Y"): [(22, 6)],
         (None, None): [(0, 24)],
     }
-    given = frame(spark, "text string, flag string", cases)
+    given = frame(spark, "ClosureDescription string, NightClosureRaw string", cases)
     assert_rows(
-        given.select("*", hours.described_slots(F.col("text"), F.col("flag"))),
+        hours.read_schedules(given).groupBy(*given.columns).agg(F.bit_or("Described")),
         [(*case, sum(map(hours.slots_of, spans))) for case, spans in cases.items()],
     )
 

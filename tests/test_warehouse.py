@@ -86,11 +86,9 @@ def test_a_labelled_batch_is_appended_once_even_after_compaction(warehouse, rows
 
 
 def test_a_partition_is_replaced_alone_even_by_nothing(spark, warehouse, rows):
-    for year in (2022, 2023, 2024):
-        warehouse.overwrite_partition(rows([(year % 10, "old")]), YEARLY, year)
+    warehouse.overwrite_partitions({year: rows([(year % 10, "old")]) for year in (2022, 2023, 2024)}, YEARLY)
     untouched = {name for name in warehouse.read_table(YEARLY).inputFiles() if "=2022" in name}
-    warehouse.overwrite_partition(rows([(7, "new")]), YEARLY, 2023)
-    warehouse.overwrite_partition(rows([]), YEARLY, 2024)
+    warehouse.overwrite_partitions({2023: rows([(7, "new")]), 2024: rows([])}, YEARLY)
     assert_table(warehouse, YEARLY, [(2022, 2, "old"), (2023, 7, "new")])
     assert untouched and untouched <= set(warehouse.read_table(YEARLY).inputFiles())
     assert spark.sql(f"SHOW PARTITIONS {warehouse.catalog_name(YEARLY)}").count() == 3
