@@ -12,9 +12,11 @@ from typing import Any
 
 from streetdues.jobs import all_jobs
 from streetdues.plans import tables
+from streetdues.plans.backfill import backfill_years
 from streetdues.plans.incremental import apply_update
+from streetdues.plans.inputs import load_businesses
 from streetdues.plans.refresh import run_refresh
-from streetdues.plans.silver import load_businesses
+from streetdues.plans.silver import read_silver
 from streetdues.policy import STANDARD, Period, Policy
 from streetdues.session import build_session
 from streetdues.sources.export import export_csv
@@ -51,7 +53,8 @@ def _list(_: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job, and show or write its result."""
     job = all_jobs()[arguments.job]
-    result = job(build_session(), arguments.data, **_options(job, arguments, target=arguments.target))
+    given = {name: getattr(arguments, name) for name in ("target", "cutoff", "refit")}
+    result = job(build_session(), arguments.data, **_options(job, arguments, **given))
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -75,6 +78,20 @@ def _update(arguments: argparse.Namespace) -> None:
     apply_update(warehouse, *feeds, arguments.name, _policy(arguments))
 
 
+def _backfill(arguments: argparse.Namespace) -> None:
+    """Price whole years from the stored silver tables, leaving the other years as they are."""
+    warehouse, policy = _warehouse(arguments), _policy(arguments)
+    if policy.period != STANDARD.period:
+        raise SystemExit("backfill takes years, not a first or last day")
+    backfill_years(warehouse, read_silver(warehouse), arguments.years, policy)
+
+
+def _superseded(arguments: argparse.Namespace) -> None:
+    """List the folders of a warehouse that no table needs any more. Nothing is deleted."""
+    for folder in _warehouse(arguments).superseded_folders():
+        print(folder)
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     """Start or resume a stream."""
     start = STREAMS[arguments.stream]
@@ -135,6 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="a folder of feed tables, or a warehouse")
     run.add_argument("--target", help="where the job keeps its tables, export or model")
     run.add_argument("--output", help="a new folder for the result, as Parquet")
+    run.add_argument("--cutoff", type=date.fromisoformat, help="the day that divides early from late")
+    run.add_argument("--refit", action=argparse.BooleanOptionalAction, help="or use the saved model")
 
     refresh = command(_refresh, stored, rules)
     refresh.add_argument("--closures", required=True, help="CSV file, folder or .parquet archive")
@@ -147,6 +166,11 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--data", required=True, help="a folder of feed tables with the new rows")
     update.add_argument("--name", required=True, help="names the update, which is applied once")
 
+    backfill = command(_backfill, stored, rules)
+    backfill.add_argument("years", type=int, nargs="+")
+
+    command(_superseded, stored)
+
     stream = command(_stream, stored, rules)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--data", required=True, help="growing feed tables, or arriving CSV files")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from streetdues.functions.daysets import DaySets
 from streetdues.functions.money import sum_or_zero
 from streetdues.functions.utc import date_literal, quarter_name
-from streetdues.operators.joins import lookup
 from streetdues.plans.calendars import street_calendars
 from streetdues.plans.gold import paid_businesses, street_exposure
 from streetdues.plans.silver import Silver
@@ -91,9 +90,7 @@ def approximate_reach(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
             *(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()),
         )
     )
-    names = F.array(
-        F.date_format("Month", "yyyy-MM"), quarter_name("Month"), F.date_format("Month", "yyyy")
-    )
+    names = F.array(F.date_format("Month", "yyyy-MM"), quarter_name("Month"), F.date_format("Month", "yyyy"))
     return (
         months.withColumn("Period", F.explode(names))
         .groupBy("Period")

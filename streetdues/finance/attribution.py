@@ -36,6 +36,21 @@ def closure_cost_attribution(silver: Silver, policy: Policy = STANDARD) -> DataF
     )
 
 
+def closure_type_costs(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
+    """The charges of ``closure_cost_attribution`` added up per ``ClosureTypeName``.
+
+    A closure whose lines give several types counts under the first of them by name.
+    """
+    in_period = calendars.closures_in_period(silver.closures, policy)
+    types = in_period.groupBy("StreetClosureId").agg(F.min("ClosureTypeName").alias("ClosureTypeName"))
+    charges = lookup(closure_cost_attribution(silver, policy), types, ["StreetClosureId"], null_safe=True)
+    return charges.groupBy("ClosureTypeName").agg(
+        F.count("*").alias("Closures"),
+        F.sum("StreetDays").alias("StreetDays"),
+        F.sum("AttributedCost").alias("AttributedCost"),
+    )
+
+
 def _meters(periods: DataFrame) -> DataFrame:
     """Per street, a map from each date on which a period starts or stops to the days before it.
 

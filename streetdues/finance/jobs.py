@@ -4,60 +4,68 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streetdues.finance import accruals, attribution, breakdowns
-from streetdues.plans.gold import paid_and_unpaid_businesses, paid_businesses
-from streetdues.plans.silver import load_silver
+from streetdues.finance import accruals, attribution, breakdowns, development
+from streetdues.plans.gold import street_exposure
+from streetdues.plans.inputs import load_businesses, load_paid, load_paid_and_unpaid, load_silver
+from streetdues.plans.silver import Silver, clean_closures, lines_of_years
 from streetdues.policy import STANDARD, Policy
+from streetdues.sources.feeds import RAW_CLOSURES
 
 
-def monthly_street_compensation(
-    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
-) -> DataFrame:
+def monthly_street_compensation(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Accrue each street's cost month by month."""
-    return accruals.monthly_street_compensation(load_silver(spark, data_dir), policy)
+    return accruals.monthly_street_compensation(load_silver(spark, data_dir, policy.period), policy)
 
 
-def daily_compensation_cost(
-    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
-) -> DataFrame:
+def daily_compensation_cost(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Show what every single day cost the city, with a moving average over a week."""
-    return accruals.daily_compensation_cost(load_silver(spark, data_dir), policy)
+    return accruals.daily_compensation_cost(load_silver(spark, data_dir, policy.period), policy)
 
 
 def approx_monthly_reach(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Estimate how many businesses, owners and streets the payments reached, and when."""
-    return accruals.approximate_reach(load_silver(spark, data_dir), policy)
+    return accruals.approximate_reach(load_silver(spark, data_dir, policy.period), policy)
 
 
-def usage_compensation_rollup(
-    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
-) -> DataFrame:
+def usage_compensation_rollup(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Show which kinds of business get the money, and which of them the cap holds back."""
-    businesses = paid_and_unpaid_businesses(load_silver(spark, data_dir), policy)
+    businesses = load_paid_and_unpaid(spark, data_dir, policy)
     return breakdowns.usage_rollup(businesses, policy)
 
 
-def approx_compensation_quantiles(
-    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
-) -> DataFrame:
+def approx_compensation_quantiles(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Estimate the typical and the very large payouts for each kind of use."""
-    return breakdowns.payout_quantiles(paid_businesses(load_silver(spark, data_dir), policy))
+    return breakdowns.payout_quantiles(load_paid(spark, data_dir, policy))
 
 
 def owner_statements(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Add up each owner's businesses, so that an owner gets a single payment."""
-    return breakdowns.owner_statements(paid_businesses(load_silver(spark, data_dir), policy))
+    return breakdowns.owner_statements(load_paid(spark, data_dir, policy))
 
 
-def top_businesses_per_street(
-    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
-) -> DataFrame:
+def top_businesses_per_street(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """List the three businesses that get the most on each street."""
-    return breakdowns.top_businesses_per_street(paid_businesses(load_silver(spark, data_dir), policy))
+    return breakdowns.top_businesses_per_street(load_paid(spark, data_dir, policy))
 
 
-def closure_cost_attribution(
-    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
-) -> DataFrame:
+def closure_cost_attribution(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Work out how much of the compensation each closure is to be charged with."""
-    return attribution.closure_cost_attribution(load_silver(spark, data_dir), policy)
+    return attribution.closure_cost_attribution(load_silver(spark, data_dir, policy.period), policy)
+
+
+def closure_type_costs(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
+    """Charge the compensation to the kinds of work, so that each department can be billed."""
+    return attribution.closure_type_costs(load_silver(spark, data_dir, policy.period), policy)
+
+
+def street_daily_cost(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
+    """Price one closed day of every street, for planners to weigh before they grant a closure."""
+    exposure = street_exposure(load_businesses(spark, data_dir), policy)
+    return exposure.where("StreetName != ''").drop("AffectedBusinesses")
+
+
+def cost_development(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
+    """Show month by month how much of the cost had been reported, to size a reserve for late closures."""
+    lines = lines_of_years(RAW_CLOSURES.read(spark, data_dir), policy.period)
+    silver = Silver(load_businesses(spark, data_dir), clean_closures(lines, keep=["landed_at"]))
+    return development.cost_development(silver, policy)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from streetdues.functions.utc import epoch_day
@@ -41,10 +41,19 @@ class DaySets:
         """Aggregate: the days from ``first`` to ``last`` of any row in the group."""
         return _array(f"bit_or({word})" for word in self._range(first, last))
 
+    def union_of_days(self, day: str) -> Column:
+        """Aggregate: the ``day`` of any row in the group."""
+        offsets = (_offset(day, origin) for origin in self._origins)
+        return _array(f"bit_or(IF({at} BETWEEN 0 AND 63, shiftleft(1L, {at}), 0L))" for at in offsets)
+
     def union(self, days: str) -> Column:
         """Aggregate: the days that are in any set of the group."""
         return _array(f"bit_or({word})" for word in self._words(days))
 
+    def union_over(self, days: str, window: WindowSpec) -> Column:
+        """The days that are in any set of the window's frame. An empty frame gives null words."""
+        return F.array(*(F.bit_or(F.expr(word)).over(window) for word in self._words(days)))
+
     def between(self, days: str, first: str | date, last: str | date) -> Column:
         """The members from ``first`` to ``last``; none if ``last`` is the earlier one."""
         return _array(self._between(days, first, last))

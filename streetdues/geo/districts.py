@@ -44,14 +44,10 @@ def _find_centres(businesses: DataFrame, count: int) -> list[Point]:
     if len(few) <= count:
         return sorted(map(tuple, few))
 
-    west, south, variance = businesses.agg(
-        *map(F.min, _POSITION), sum(map(F.var_pop, _POSITION))
-    ).first()
+    west, south, variance = businesses.agg(*map(F.min, _POSITION), sum(map(F.var_pop, _POSITION))).first()
     offsets = F.array(F.col("XCoordinate") - west, F.col("YCoordinate") - south)
     points = positions.select(array_to_vector(offsets).alias("features"), "count")
-    kmeans = KMeans(
-        k=count, weightCol="count", tol=_SETTLED * math.sqrt(variance), maxIter=_MAX_ITERATIONS
-    )
+    kmeans = KMeans(k=count, weightCol="count", tol=_SETTLED * math.sqrt(variance), maxIter=_MAX_ITERATIONS)
     # K-means can leave a centre without members. It is then started again, from more candidates.
     for seed in _SEEDS:
         model = kmeans.setSeed(seed).setInitSteps(2 + 2 * seed).fit(points)

@@ -5,26 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streetdues.geo import districts, locations
-from streetdues.plans.gold import paid_and_unpaid_businesses, paid_businesses
-from streetdues.plans.silver import load_silver
+from streetdues.plans.inputs import load_paid, load_paid_and_unpaid
 from streetdues.policy import STANDARD, Policy
 
 
 def compensation_grid(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Add up businesses and payouts per square of 250 metres, for a heat map."""
-    return locations.compensation_grid(paid_and_unpaid_businesses(load_silver(spark, data_dir), policy))
+    return locations.compensation_grid(load_paid_and_unpaid(spark, data_dir, policy))
 
 
-def nearby_unpaid_businesses(
-    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
-) -> DataFrame:
+def nearby_unpaid_businesses(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """List the businesses that get nothing while a neighbour within 50 metres is paid."""
-    businesses = paid_and_unpaid_businesses(load_silver(spark, data_dir), policy)
+    businesses = load_paid_and_unpaid(spark, data_dir, policy)
     return locations.nearby_unpaid_businesses(businesses)
 
 
-def paid_business_clusters(
-    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
-) -> DataFrame:
+def paid_business_clusters(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Divide the paid businesses into eight districts by where they are."""
-    return districts.assign_districts(paid_businesses(load_silver(spark, data_dir), policy))
+    return districts.assign_districts(load_paid(spark, data_dir, policy))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetdues.operators.components import connected_components
@@ -16,14 +16,9 @@ def street_alias_groups(closures: DataFrame) -> DataFrame:
     A group is known by its lowest code, and its ``MainName`` is the one that is mentioned most.
     Only names with several codes link anything, so the graph to search is a small part of the data.
     """
-    mentions = closures.selectExpr(
-        "stack(2, FromStreetName, FromStreetCode, ToStreetName, ToStreetCode) AS (StreetName, Code)"
-    )
-    pairs = materialize(mentions.groupBy("StreetName", "Code").count())
-    names = pairs.groupBy("StreetName").agg(
-        F.sum("count").alias("Mentions"), F.min("Code").alias("Node")
-    )
-    links = lookup(pairs, names, ["StreetName"]).where("Code != Node")
+    pairs = _count_mentions(closures)
+    names = pairs.groupBy("StreetName").agg(F.sum("Mentions").alias("Mentions"), F.min("Code").alias("Node"))
+    links = lookup(pairs, names.drop("Mentions"), ["StreetName"]).where("Code != Node")
     grouped = materialize(
         lookup(names, connected_components(links, "Code", "Node"), ["Node"], "left").selectExpr(
             "StreetName", "Mentions", "coalesce(Component, Node) AS GroupCode"
@@ -31,8 +26,35 @@ def street_alias_groups(closures: DataFrame) -> DataFrame:
     )
     groups = grouped.groupBy("GroupCode").agg(
         F.count("*").alias("GroupNames"),
-        F.min_by("StreetName", F.struct(-F.col("Mentions"), "StreetName")).alias("MainName"),
+        _most_mentioned("StreetName").alias("MainName"),
     )
     return lookup(grouped, groups, ["GroupCode"]).select(
         "StreetName", "Mentions", "GroupCode", "GroupNames", "MainName"
     )
+
+
+def street_code_conflicts(closures: DataFrame) -> DataFrame:
+    """The pairs of a name and a code in which each mostly goes with something else.
+
+    A former name still has the street's code as its usual one, and a second code still has the
+    street's name. Where neither holds, the code is probably wrong, and it ties two streets into one
+    alias group.
+    """
+    pairs = _count_mentions(closures)
+    codes = pairs.groupBy("StreetName").agg(_most_mentioned("Code").alias("UsualCode"))
+    names = pairs.groupBy("Code").agg(_most_mentioned("StreetName").alias("UsualName"))
+    unusual = lookup(pairs, codes, ["StreetName"]).where("Code != UsualCode")
+    conflicts = lookup(unusual, names, ["Code"]).where("StreetName != UsualName")
+    return conflicts.select("StreetName", "Code", "Mentions", "UsualCode", "UsualName")
+
+
+def _count_mentions(closures: DataFrame) -> DataFrame:
+    mentions = closures.selectExpr(
+        "stack(2, FromStreetName, FromStreetCode, ToStreetName, ToStreetCode) AS (StreetName, Code)"
+    )
+    return materialize(mentions.groupBy("StreetName", "Code").agg(F.count("*").alias("Mentions")))
+
+
+def _most_mentioned(column: str) -> Column:
+    """Aggregate: the value with the most ``Mentions``, the lowest one if several have as many."""
+    return F.min_by(column, F.struct(-F.col("Mentions"), column))

@@ -5,27 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streetdues.matching import aliases, names
-from streetdues.plans.silver import load_closures, load_silver
+from streetdues.plans.inputs import load_businesses, load_closure_streets, load_silver
 from streetdues.policy import STANDARD, Policy
 
 
 def unmatched_streets(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """List the street names that only the closed days or only the register have."""
-    return names.unmatched_streets(load_silver(spark, data_dir), policy)
+    return names.unmatched_streets(load_silver(spark, data_dir, policy.period), policy)
 
 
-def normalized_match_recovery(
-    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
-) -> DataFrame:
+def normalized_match_recovery(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """List what businesses miss out on through case, hyphens or invisible marks in a street name."""
-    return names.normalized_match_recovery(load_silver(spark, data_dir), policy)
+    return names.normalized_match_recovery(load_silver(spark, data_dir, policy.period), policy)
 
 
 def street_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose corrections for street names in the register that look mistyped."""
-    return names.street_name_suggestions(load_silver(spark, data_dir))
+    closures = load_closure_streets(spark, data_dir)
+    return names.street_name_suggestions(load_businesses(spark, data_dir), closures)
 
 
 def street_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the names under which the closure feed knows one and the same street."""
-    return aliases.street_alias_groups(load_closures(spark, data_dir))
+    return aliases.street_alias_groups(load_closure_streets(spark, data_dir))
+
+
+def street_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where the closure feed gives a street the code of another one."""
+    return aliases.street_code_conflicts(load_closure_streets(spark, data_dir))

@@ -65,12 +65,12 @@ def normalized_match_recovery(silver: Silver, policy: Policy = STANDARD) -> Data
     )
 
 
-def street_name_suggestions(silver: Silver) -> DataFrame:
+def street_name_suggestions(businesses: DataFrame, closures: DataFrame) -> DataFrame:
     """For each business street that no closure names, the closure streets one typing error away."""
-    in_closures = silver.closures.select(
+    in_closures = closures.select(
         F.explode(F.array_distinct(F.array(*STREET_NAMES))).alias("Name"), F.lit(True).alias("Closure")
     )
-    in_register = silver.businesses.where("StreetName != ''").select("StreetName", F.lit(False))
+    in_register = businesses.where("StreetName != ''").select("StreetName", F.lit(False))
     names = materialize(
         in_closures.union(in_register)
         .groupBy("Name")

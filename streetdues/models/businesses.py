@@ -36,10 +36,14 @@ def license_examples(businesses: DataFrame, trained_until: date) -> DataFrame:
 
 
 def estimate_areas(
-    businesses: DataFrame, trained_until: date, model_location: str, policy: Policy = STANDARD
+    businesses: DataFrame,
+    trained_until: date,
+    model_location: str,
+    policy: Policy = STANDARD,
+    refit: bool = True,
 ) -> Learned:
     """Learn from real areas imported before ``trained_until``, and price all other businesses."""
-    estimates, evaluation = learn(area_examples(businesses, trained_until), LOG_AREA, model_location)
+    estimates, evaluation = learn(area_examples(businesses, trained_until), LOG_AREA, model_location, refit)
     area = F.exp("Estimate")
     priced = estimates.select(
         "BusinessId",
@@ -50,10 +54,12 @@ def estimate_areas(
     return Learned(priced, evaluation)
 
 
-def estimate_license_flags(businesses: DataFrame, trained_until: date, model_location: str) -> Learned:
+def estimate_license_flags(
+    businesses: DataFrame, trained_until: date, model_location: str, refit: bool = True
+) -> Learned:
     """Learn from clear flags imported before ``trained_until``, and rate all other businesses."""
     examples = license_examples(businesses, trained_until)
-    estimates, evaluation = learn(examples, LICENSE_FLAG, model_location)
+    estimates, evaluation = learn(examples, LICENSE_FLAG, model_location, refit)
     rated = estimates.selectExpr("BusinessId", "RequiresLicense", "Estimate AS Probability")
     return Learned(rated, evaluation)
 

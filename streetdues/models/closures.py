@@ -42,9 +42,11 @@ def duration_examples(closures: DataFrame, trained_until: date) -> DataFrame:
     )
 
 
-def estimate_durations(closures: DataFrame, trained_until: date, model_location: str) -> Learned:
+def estimate_durations(
+    closures: DataFrame, trained_until: date, model_location: str, refit: bool = True
+) -> Learned:
     """Learn from proper closures that start before ``trained_until``, and estimate all others."""
     examples = duration_examples(closures, trained_until)
-    estimates, evaluation = learn(examples, LOG_HOURS, model_location)
+    estimates, evaluation = learn(examples, LOG_HOURS, model_location, refit)
     timed = estimates.selectExpr("ObjectId", START, "ActualHours", "exp(Estimate) AS EstimatedHours")
     return Learned(timed, evaluation)

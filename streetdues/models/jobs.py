@@ -1,6 +1,7 @@
 """The estimation jobs, each run on a data folder.
 
-Models are saved at ``target``; without one, in a new folder under ``spark.checkpoint.dir``.
+Models are saved at ``target``; without one, in a new folder under ``spark.checkpoint.dir``. A later
+run with ``refit=False`` uses the model saved there.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from streetdues.models import businesses, closures, forecast
-from streetdues.plans.silver import load_businesses, load_closures, load_silver
+from streetdues.plans.inputs import load_businesses, load_closures, load_silver
 from streetdues.policy import STANDARD, Policy
 from streetdues.sources.scratch import new_folder
 
@@ -27,31 +28,41 @@ def estimate_business_area(
     target: str | None = None,
     policy: Policy = STANDARD,
     cutoff: date = TRAINED_UNTIL,
+    refit: bool = True,
 ) -> DataFrame:
     """Estimate floor areas, as a fairer basis than the cap for businesses whose area is unknown."""
     location = target or new_folder(spark, "area-model")
     register = load_businesses(spark, data_dir)
-    return businesses.estimate_areas(register, cutoff, location, policy).estimates
+    return businesses.estimate_areas(register, cutoff, location, policy, refit).estimates
 
 
 def estimate_license_flag(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = TRAINED_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: date = TRAINED_UNTIL,
+    refit: bool = True,
 ) -> DataFrame:
     """Estimate the chance that a business needs a licence, to fill in or question its flag."""
     location = target or new_folder(spark, "licence-model")
     register = load_businesses(spark, data_dir)
-    return businesses.estimate_license_flags(register, cutoff, location).estimates
+    return businesses.estimate_license_flags(register, cutoff, location, refit).estimates
 
 
 def estimate_closure_duration(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = TRAINED_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: date = TRAINED_UNTIL,
+    refit: bool = True,
 ) -> DataFrame:
     """Estimate the hours of new closures, and of those whose end is missing or impossible."""
     location = target or new_folder(spark, "duration-model")
-    return closures.estimate_durations(load_closures(spark, data_dir), cutoff, location).estimates
+    return closures.estimate_durations(load_closures(spark, data_dir), cutoff, location, refit).estimates
 
 
 def forecast_street_cost(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Forecast what each street will cost in the period's last quarter from the days before it."""
     known_until = policy.period.last_day - timedelta(days=FORECAST_DAYS)
-    return forecast.forecast_street_cost(load_silver(spark, data_dir), known_until, policy).estimates
+    silver = load_silver(spark, data_dir, policy.period)
+    return forecast.forecast_street_cost(silver, known_until, policy).estimates

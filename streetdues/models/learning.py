@@ -1,8 +1,9 @@
 """Fitting, saving and judging the models that estimate one field of a record from its others.
 
 A model sees a record as a list of ``Traits`` such as ``use=kiosk``. It is a generalised linear
-model over the commonest traits, so it is fitted in a few passes, its size is fixed, and a missing
-or unseen value simply adds nothing to the estimate.
+model over the commonest traits, so its size is fixed, and a missing or unseen value simply adds
+nothing to the estimate. Records with the same traits are merged into one weighted row first, which
+gives the same fit: the data is read once, and the solver's passes run on the merged rows.
 
 The examples given to these functions have the columns ``Traits``, ``Label`` (null where unknown)
 and ``Training``.
@@ -13,15 +14,14 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetdues.session import side_by_side
 from streetdues.sources.editions import Editions
-from streetdues.sources.scratch import materialize
+from streetdues.sources.scratch import materialize, write_aside
 
 log = logging.getLogger(__name__)
 
@@ -58,34 +58,39 @@ class Learned(NamedTuple):
     evaluation: Evaluation
 
 
+class _Labels(NamedTuple):
+    """The training labels: their number, the range that is trusted, and the best constant guess."""
+
+    count: int
+    lowest: float
+    highest: float
+    typical: float
+
+
 def traits(**values: Column | str) -> Column:
     """The values as a list of ``name=value`` texts. A null gives the bare name."""
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
 
 
-def learn(examples: DataFrame, target: Target, model_location: str) -> Learned:
-    """Fit and save a model, and return the rows it was not trained on with their ``Estimate``."""
-    spark = examples.sparkSession
-    examples = materialize(examples)
-    training = examples.where("Training").select("Traits", "Label")
-    quantiles, mean = training.agg(
-        F.percentile_approx("Label", [*_TRUSTED_QUANTILES, 0.5]), F.avg("Label")
-    ).first()
-    if mean is None:
-        log.warning("%s: no rows to learn from, so every estimate is the prior", target.name)
-        quantiles, mean = [target.prior] * 3, target.prior
-        training = spark.range(1).select(F.lit(["prior"]).alias("Traits"), F.lit(mean).alias("Label"))
-    lowest, highest, median = quantiles
-    if not target.is_flag:
-        training = training.withColumn("Label", F.least(F.greatest("Label", F.lit(lowest)), F.lit(highest)))
+def learn(examples: DataFrame, target: Target, model_location: str, refit: bool = True) -> Learned:
+    """The rows that are not for training, each with its ``Estimate``, and how good those are.
+
+    A model is fitted and saved at ``model_location``. Without ``refit``, the one saved there is used.
+    """
+    saved = Editions(examples.sparkSession, model_location)
+    examples = write_aside(examples)
+    training = examples.where("Training")
+    labels = _describe_labels(training, target)
+    if refit:
+        model = _fit(_merge_alike(training, labels, target), target)
+        edition = saved.draft()
+        model.save(saved.location(edition))
+        saved.publish(edition)
+    else:
+        model = PipelineModel.load(saved.current_location())
 
-    model = _pipeline(target).fit(training)
     estimates = model.transform(examples.where("NOT Training"))
-    _, evaluation = side_by_side(
-        spark,
-        lambda: _save(model, Editions(spark, model_location)),
-        lambda: evaluate(estimates, mean if target.is_flag else median, squared=target.is_flag),
-    )
+    evaluation = evaluate(estimates, labels.typical, squared=target.is_flag)
     report(target.name, evaluation)
     return Learned(estimates, evaluation)
 
@@ -110,23 +115,46 @@ def report(name: str, evaluation: Evaluation) -> None:
     log.info("%s: on %d unseen rows the error is %s; a constant guess has %s", name, *evaluation)
 
 
-def _pipeline(target: Target) -> Pipeline:
-    encoder = CountVectorizer(
-        inputCol="Traits", outputCol="Encoded", vocabSize=MAX_TRAITS, minDF=MIN_EXAMPLES_PER_TRAIT
-    )
+def _describe_labels(training: DataFrame, target: Target) -> _Labels:
+    count, quantiles, mean = training.agg(
+        F.count("Label"), F.percentile_approx("Label", [*_TRUSTED_QUANTILES, 0.5]), F.avg("Label")
+    ).first()
+    if not count:
+        return _Labels(0, target.prior, target.prior, target.prior)
+    return _Labels(count, 0.0, 1.0, mean) if target.is_flag else _Labels(count, *quantiles)
+
+
+def _merge_alike(training: DataFrame, labels: _Labels, target: Target) -> DataFrame:
+    """One row per list of traits, with the number of its ``Examples`` and their mean ``Label``."""
+    if not labels.count:
+        log.warning("%s: no rows to learn from, so every estimate is the prior", target.name)
+        prior = (F.lit(["prior"]).alias("Traits"), F.lit(target.prior).alias("Label"))
+        training = training.sparkSession.range(1).select(*prior)
+    trusted = F.least(F.greatest("Label", F.lit(labels.lowest)), F.lit(labels.highest))
+    merged = training.groupBy("Traits").agg(F.count("*").alias("Examples"), F.avg(trusted).alias("Label"))
+    return materialize(merged)
+
+
+def _fit(merged: DataFrame, target: Target) -> PipelineModel:
+    encoder = CountVectorizerModel.from_vocabulary(_commonest_traits(merged) or ["none"], "Traits", "Encoded")
     regression = GeneralizedLinearRegression(
         featuresCol="Encoded",
         labelCol="Label",
+        weightCol="Examples",
         predictionCol="Estimate",
         family="binomial" if target.is_flag else "gaussian",
         regParam=0.001,
         maxIter=10,
         tol=0.01,
     )
-    return Pipeline(stages=[encoder, regression])
+    return PipelineModel([encoder, regression.fit(encoder.transform(merged))])
 
 
-def _save(model: PipelineModel, editions: Editions) -> None:
-    edition = editions.draft()
-    model.save(editions.location(edition))
-    editions.publish(edition)
+def _commonest_traits(merged: DataFrame) -> list[str]:
+    counts = (
+        merged.select(F.explode("Traits").alias("Trait"), "Examples")
+        .groupBy("Trait")
+        .agg(F.sum("Examples").alias("Examples"))
+        .where(F.col("Examples") >= MIN_EXAMPLES_PER_TRAIT)
+    )
+    return [row.Trait for row in counts.orderBy(F.desc("Examples"), "Trait").take(MAX_TRAITS)]

@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetdues.functions.utc import SECONDS_PER_DAY
-from streetdues.sources.scratch import materialize
+from streetdues.operators.joins import lookup
+from streetdues.sources.scratch import materialize, write_aside
 
 VERSIONS_PER_TASK = 10_000
 SLICE_SECONDS = SECONDS_PER_DAY
 
-# A key that is not among this many commonest holds less than a thousandth of all rows.
-_HOT_KEY_CANDIDATES = 1_000
-
 
 def change_history(
     versions: DataFrame,
@@ -36,25 +34,28 @@ def change_history(
     each. Both ways give the same rows.
     """
     versions = materialize(versions.select(key, time, *tracked))
-    hot_keys = _keys_above(versions, key, versions_per_task)
-    is_hot = F.col(key).isin(hot_keys)
-    whole = _runs_within_slices(versions.where(~is_hot), key, time, tracked, F.lit(0)).selectExpr(
-        key, "_run AS Revision", "_state.*", "ValidFrom", "_until AS ValidTo"
-    )
-    if not hot_keys:
-        return whole
 
-    time_slice = F.floor(F.unix_seconds(time) / slice_seconds)
-    runs = _runs_within_slices(versions.where(is_hot), key, time, tracked, time_slice)
-    stitched = runs.join(_stitch_slices(runs, key), [key, "_slice"]).where("_run > 1 OR NOT _continues")
-    revision, valid_to = "int(_earlier + _run - int(_continues))", "coalesce(_until, _next_change)"
-    return whole.union(stitched.selectExpr(key, revision, "_state.*", "ValidFrom", valid_to))
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        runs = _runs_within_slices(rows, key, time, tracked, F.lit(0))
+        return runs.selectExpr(key, "_run AS Revision", "_state.*", "ValidFrom", "_until AS ValidTo")
 
+    def in_slices(rows: DataFrame) -> DataFrame:
+        runs = _runs_within_slices(rows, key, time, tracked, F.floor(F.unix_seconds(time) / slice_seconds))
+        changes = runs.join(_stitch_slices(runs, key), [key, "_slice"]).where("_run > 1 OR NOT _continues")
+        return changes.selectExpr(
+            key,
+            "int(_earlier + _run - int(_continues)) AS Revision",
+            "_state.*",
+            "ValidFrom",
+            "coalesce(_until, _next_change) AS ValidTo",
+        )
 
-def _keys_above(rows: DataFrame, key: str, count: int) -> list:
-    """The keys with more than about ``count`` rows, from a sketch of fixed size."""
-    commonest = rows.selectExpr(f"approx_top_k({key}, {_HOT_KEY_CANDIDATES})").first()[0]
-    return [value for value, frequency in commonest if frequency > count]
+    hot_keys = versions.groupBy(key).count().where(F.col("count") > versions_per_task)
+    if hot_keys.isEmpty():
+        return in_one_window(versions)
+    hot_keys = write_aside(hot_keys)
+    ordinary, hot = (lookup(versions, hot_keys, [key], how) for how in ("left_anti", "left_semi"))
+    return in_one_window(ordinary).unionByName(in_slices(hot))
 
 
 def _runs_within_slices(
@@ -71,9 +72,7 @@ def _runs_within_slices(
         )
         .withColumn("_before", F.lag("_state").over(in_slice))
         .where("NOT _state <=> _before")
-        .withColumns(
-            {"_run": F.row_number().over(in_slice), "_until": F.lead("ValidFrom").over(in_slice)}
-        )
+        .withColumns({"_run": F.row_number().over(in_slice), "_until": F.lead("ValidFrom").over(in_slice)})
     )
 
 
@@ -97,9 +96,7 @@ def _stitch_slices(runs: DataFrame, key: str) -> DataFrame:
     )
     revisions = F.expr("_runs - int(_continues)")
     first_change = F.expr("IF(_continues, _second_start, _first_start)")
-    return slices.withColumn(
-        "_continues", F.equal_null("_opening", F.lag("_closing").over(forward))
-    ).select(
+    return slices.withColumn("_continues", F.equal_null("_opening", F.lag("_closing").over(forward))).select(
         key,
         "_slice",
         "_continues",

@@ -45,9 +45,7 @@ def expand_days(rows: DataFrame, start: Column | str, end: Column | str, out: st
     return rows.withColumn(out, F.explode(F.sequence(start, end)))
 
 
-def count_covered_days(
-    ranges: DataFrame, keys: Sequence[str], first: str, last: str, out: str
-) -> DataFrame:
+def count_covered_days(ranges: DataFrame, keys: Sequence[str], first: str, last: str, out: str) -> DataFrame:
     """For each key, the number of days that lie in at least one of its date ranges.
 
     Ranges are cut into blocks of 64 days and united as bits. Unlike a day set this needs no period
@@ -65,9 +63,24 @@ def count_covered_days(
     )
 
 
-def overlap_segments(
-    ranges: DataFrame, keys: Sequence[str], start: Column, stop: Column
+def slice_ranges(
+    ranges: DataFrame, keys: Sequence[str], start: Column, stop: Column, seconds: int
 ) -> DataFrame:
+    """Cut ranges of time at every multiple of ``seconds``: the keys, ``Slice``, ``Start`` and ``Stop``.
+
+    No piece reaches into another slice, so each slice of a busy key can go to a task of its own.
+    """
+    first, last = F.floor(F.unix_seconds(start) / seconds), F.floor((F.unix_seconds(stop) - 1) / seconds)
+    opening = F.col("Slice") * seconds
+    return ranges.withColumn("Slice", F.explode(F.sequence(first, last))).select(
+        *keys,
+        "Slice",
+        F.greatest(start, F.timestamp_seconds(opening)).alias("Start"),
+        F.least(stop, F.timestamp_seconds(opening + seconds)).alias("Stop"),
+    )
+
+
+def overlap_segments(ranges: DataFrame, keys: Sequence[str], start: Column, stop: Column) -> DataFrame:
     """Cut each key's time line at every start and stop, and count the ranges over each piece.
 
     Ranges include ``start`` and exclude ``stop``. The result has the keys, ``From``, ``Until`` and

@@ -1,22 +1,26 @@
 """Exact neighbour counts and nearest neighbours within a radius, on a plane.
 
 Points at the same position are merged first, and each probe visits only the grid cells that its
-circle touches. A crowded cell is not searched point by point. Its bounding box is counted whole if
-the circle contains it and skipped if the circle misses it. It is opened into smaller cells only if
-the rim of the circle crosses it or if it may hold the nearest point. So one visit never compares a
-probe with more than ``points_per_visit`` positions, however dense the district is.
+circle touches. A cell lists its points only if they are few. A crowded cell lists the bounding
+boxes of its sixteen sub-cells instead, which in turn list points or boxes. A box counts whole if
+the circle contains it and is skipped if the circle misses it. It is opened only if it lies on the
+rim or may hold the nearest point. So one visit never meets more than ``points_per_visit`` rows,
+and a dense district is never compared pair by pair.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetdues.operators.joins import lookup
-from streetdues.sources.scratch import materialize, write_aside
+from streetdues.session import shuffle_partitions, side_by_side
+from streetdues.sources.scratch import write_aside
 
 POINTS_PER_VISIT = 512
 
@@ -24,6 +28,14 @@ POINTS_PER_VISIT = 512
 _STEPS_PER_UNIT = 1_000_000
 _SPLIT = 4
 _CELL = ["CellX", "CellY"]
+_PROBE = ["X", "Y"]
+
+
+class _Level(NamedTuple):
+    """What the cells of one size list. A point is listed as a box without extent."""
+
+    side: float
+    boxes: DataFrame
 
 
 def neighbours_within(
@@ -33,125 +45,109 @@ def neighbours_within(
 
     The result has one row per distinct probe position that has a neighbour: ``X``, ``Y``,
     ``Neighbours``, ``NearestId`` (the lowest id among equally near points) and ``NearestDistance``.
-    Coordinates are finite.
+    Coordinates are finite. The probes are read twice, so they should be stored or checkpointed.
     """
     reach = round(radius * _STEPS_PER_UNIT)
     margin = (reach + 1) / _STEPS_PER_UNIT
     # Sides are powers of two, which keeps cell corners exact at any depth and any coordinate.
-    side = visit_side = 2.0 ** math.ceil(math.log2(2 * margin))
-    capacity = points_per_visit
-    visits = _first_visits(probes, margin, side)
-    sites = materialize(
+    side = 2.0 ** math.ceil(math.log2(2 * margin))
+    search = (_first_visits(probes, margin, side), list(_levels(points, side, points_per_visit)), reach)
+    counts, nearest = side_by_side(probes.sparkSession, partial(_count, *search), partial(_nearest, *search))
+    return counts.join(nearest, _PROBE)
+
+
+def _levels(points: DataFrame, side: float, points_per_visit: int) -> Iterator[_Level]:
+    """Ever smaller cells for the points in crowded ones, until none is crowded any more."""
+    sites = write_aside(
         points.groupBy("X", "Y")
         .agg(F.count("*").alias("Weight"), F.min("Id").alias("Id"))
-        .withColumnsRenamed({"X": "SiteX", "Y": "SiteY"})
+        .selectExpr("X AS West", "X AS East", "Y AS South", "Y AS North", "Weight", "Id")
     )
-
-    findings = []
-    while not (crowded := materialize(_crowded_cells(sites, side, capacity))).isEmpty():
-        placed = _in_cells(sites, "SiteX", "SiteY", side)
-        loose = lookup(placed, crowded, _CELL, "left_anti")
-        findings.append(_compare_sites(visits, loose, visit_side, reach))
-        boxes = write_aside(_compare_boxes(visits, crowded, visit_side, reach))
-        findings.append(_box_findings(boxes))
-        visits = _next_visits(boxes, side)
-        sites = write_aside(lookup(placed, crowded, _CELL, "left_semi").drop(*_CELL))
-        visit_side, side = side, side / _SPLIT
-        capacity = max(1, points_per_visit // _SPLIT**2)
-    findings.append(_compare_sites(visits, sites, visit_side, reach))
-
+    capacity = points_per_visit
+    while True:
+        placed = _in_cells(sites, side)
+        crowded = placed.groupBy(*_CELL).count().where(F.col("count") > capacity)
+        if crowded.isEmpty():
+            yield _Level(side, placed)
+            return
+        crowded = write_aside(crowded)
+        sites = write_aside(lookup(placed, crowded, _CELL, "left_semi"))
+        sub_cells = _in_cells(_bounding_boxes(sites, side / _SPLIT), side)
+        yield _Level(side, write_aside(lookup(placed, crowded, _CELL, "left_anti").unionByName(sub_cells)))
+        # A circle's rim crosses many of the smaller cells, so each of them may list fewer points.
+        side, capacity = side / _SPLIT, max(1, points_per_visit // 8)
+
+
+def _bounding_boxes(sites: DataFrame, side: float) -> DataFrame:
+    lowest = (F.min(name).alias(name) for name in ("West", "South", "Id"))
+    highest = (F.max(name).alias(name) for name in ("East", "North"))
+    return _in_cells(sites, side).groupBy(*_CELL).agg(*lowest, *highest, F.sum("Weight").alias("Weight"))
+
+
+def _count(visits: DataFrame, levels: Sequence[_Level], reach: int) -> DataFrame:
+    """Add up the boxes inside each circle, opening those on its rim."""
+    inside = []
+    for level in levels:
+        met = _meet(visits, level, reach)
+        inside.append(met.where(F.col("Far") <= reach))
+        if level is not levels[-1]:
+            visits = write_aside(_open(met.where(F.col("Far") > reach), level))
+    return reduce(DataFrame.unionByName, inside).groupBy(*_PROBE).agg(F.sum("Weight").alias("Neighbours"))
+
+
+def _nearest(visits: DataFrame, levels: Sequence[_Level], reach: int) -> DataFrame:
+    """Find the nearest point, opening only boxes that begin before another one ends."""
+    settled = []
+    for level in levels[:-1]:
+        bound = F.min("Far").over(Window.partitionBy(*_PROBE))
+        close = write_aside(_meet(visits, level, reach).withColumn("Bound", bound).where("Near <= Bound"))
+        settled.append(close.where("Near = Far").drop("Bound"))
+        visits = _open(close.where("Near < Far"), level)
+    best = F.min(F.struct("Near", "Id"))
     return (
-        reduce(DataFrame.unionByName, findings)
-        .groupBy("X", "Y")
-        .agg(F.sum("Weight").alias("Neighbours"), F.min("Candidate").alias("Nearest"))
-        .select(
-            "X",
-            "Y",
-            "Neighbours",
-            F.col("Nearest.Id").alias("NearestId"),
-            (F.col("Nearest.Near") / _STEPS_PER_UNIT).alias("NearestDistance"),
-        )
+        reduce(DataFrame.unionByName, settled, _meet(visits, levels[-1], reach))
+        .groupBy(*_PROBE)
+        .agg(best["Id"].alias("NearestId"), (best["Near"] / _STEPS_PER_UNIT).alias("NearestDistance"))
     )
 
 
-def _corner(coordinate: Column, side: float) -> Column:
-    """The coordinate rounded down to a multiple of ``side``, kept as a double so it cannot overflow."""
-    remainder = coordinate % side
-    return coordinate - remainder - F.when(remainder < 0, side).otherwise(0.0)
-
-
-def _in_cells(rows: DataFrame, x: str, y: str, side: float) -> DataFrame:
-    return rows.withColumns({"CellX": _corner(F.col(x), side), "CellY": _corner(F.col(y), side)})
-
-
-def _steps(dx: str, dy: str) -> Column:
-    return F.expr(f"floor(sqrt(({dx}) * ({dx}) + ({dy}) * ({dy})) * {_STEPS_PER_UNIT} + 0.5D)")
-
-
 def _first_visits(probes: DataFrame, margin: float, side: float) -> DataFrame:
-    """Each distinct probe with the one to four cells that its circle touches."""
-    visits = probes.select("X", "Y").distinct().withColumn("Counted", F.lit(False))
-    for cell, axis in zip(_CELL, ("X", "Y")):
+    """Each distinct probe with the one to four cells that its circle touches.
+
+    Probes are small and their work is not, so they are dealt out to a fixed number of tasks.
+    """
+    visits = probes.select(*_PROBE).distinct()
+    for cell, axis in zip(_CELL, _PROBE):
         corners = F.array(*(_corner(F.col(axis) + shift, side) for shift in (-margin, margin)))
         visits = visits.withColumn(cell, F.explode(F.array_distinct(corners)))
-    return visits
+    return visits.repartition(shuffle_partitions(probes.sparkSession), *visits.columns)
 
 
-def _crowded_cells(sites: DataFrame, side: float, capacity: int) -> DataFrame:
-    """Bounding box, weight and lowest id of each cell that has more than ``capacity`` sites."""
+def _meet(visits: DataFrame, level: _Level, reach: int) -> DataFrame:
+    """The boxes in reach of each visit, with the distances to their ``Near`` and ``Far`` end."""
+    near = _steps("greatest(West - X, X - East, 0)", "greatest(South - Y, Y - North, 0)")
+    far = _steps("greatest(X - West, East - X)", "greatest(Y - South, North - Y)")
     return (
-        _in_cells(sites, "SiteX", "SiteY", side)
-        .groupBy(*_CELL)
-        .agg(
-            F.count("*").alias("Sites"),
-            F.sum("Weight").alias("Weight"),
-            F.min("Id").alias("Id"),
-            F.min("SiteX").alias("West"),
-            F.max("SiteX").alias("East"),
-            F.min("SiteY").alias("South"),
-            F.max("SiteY").alias("North"),
-        )
-        .where(F.col("Sites") > capacity)
+        lookup(visits, level.boxes, _CELL)
+        .select(*_PROBE, "West", "South", "Weight", "Id", near.alias("Near"), far.alias("Far"))
+        .where(F.col("Near") <= reach)
     )
 
 
-def _compare_sites(visits: DataFrame, sites: DataFrame, side: float, reach: int) -> DataFrame:
-    """The sites in reach of each visit. Those in a box that was counted whole weigh nothing."""
-    return (
-        lookup(visits, _in_cells(sites, "SiteX", "SiteY", side), _CELL)
-        .withColumn("Near", _steps("SiteX - X", "SiteY - Y"))
-        .where(F.col("Near") <= reach)
-        .selectExpr("X", "Y", "IF(Counted, 0, Weight) AS Weight", "struct(Near, Id) AS Candidate")
-    )
+def _open(met: DataFrame, level: _Level) -> DataFrame:
+    """Visits to the sub-cells that these boxes stand for."""
+    return _in_cells(met, level.side / _SPLIT).select(*_PROBE, *_CELL)
 
 
-def _compare_boxes(visits: DataFrame, crowded: DataFrame, side: float, reach: int) -> DataFrame:
-    """The boxes in reach of each visit, with the distances to their nearest and farthest spot."""
-    near = _steps("greatest(West - X, X - East, 0)", "greatest(South - Y, Y - North, 0)")
-    far = _steps("greatest(X - West, East - X)", "greatest(Y - South, North - Y)")
-    return (
-        lookup(visits, _in_cells(crowded, "West", "South", side), _CELL)
-        .withColumns({"Near": near, "Far": far, "Inside": far <= reach})
-        .where(F.col("Near") <= reach)
-        .select("X", "Y", "Counted", "West", "South", "Weight", "Id", "Near", "Far", "Inside")
-    )
+def _in_cells(boxes: DataFrame, side: float) -> DataFrame:
+    return boxes.withColumns({"CellX": _corner(F.col("West"), side), "CellY": _corner(F.col("South"), side)})
 
 
-def _box_findings(boxes: DataFrame) -> DataFrame:
-    """Boxes within the circle count whole. One whose points are all equally far is a candidate."""
-    return boxes.where("Inside").selectExpr(
-        "X",
-        "Y",
-        "IF(Counted, 0, Weight) AS Weight",
-        "IF(Near = Far, struct(Near, Id), NULL) AS Candidate",
-    )
+def _corner(coordinate: Column, side: float) -> Column:
+    """The coordinate rounded down to a multiple of ``side``, kept as a double so it cannot overflow."""
+    remainder = coordinate % side
+    return coordinate - remainder - F.when(remainder < 0, side).otherwise(0.0)
 
 
-def _next_visits(boxes: DataFrame, side: float) -> DataFrame:
-    """The boxes that a probe has to open: on the rim, or no farther than a point known to exist."""
-    to_open = boxes.withColumn("Bound", F.min("Far").over(Window.partitionBy("X", "Y"))).where(
-        "Near < Far AND (NOT Inside OR Near <= Bound)"
-    )
-    return _in_cells(to_open, "West", "South", side).selectExpr(
-        "X", "Y", "Inside AS Counted", *_CELL
-    )
+def _steps(dx: str, dy: str) -> Column:
+    return F.expr(f"floor(sqrt(({dx}) * ({dx}) + ({dy}) * ({dy})) * {_STEPS_PER_UNIT} + 0.5D)")

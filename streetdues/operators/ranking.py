@@ -1,4 +1,9 @@
-"""The first rows of each group, and positions in one order over all rows."""
+"""The first rows of each group, and positions in one order over all rows.
+
+A window without partitions would pass every row through one task. Here the rows are cut into
+ranges, each range is handled by its own task, and only one total per range is collected to tell the
+next range where to start. The cut is checkpointed, so retried tasks see the same ranges.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +15,9 @@ from pyspark.sql import functions as F
 
 from streetdues.sources.scratch import materialize
 
+# The part of Spark's increasing ids that counts the rows of one partition.
+_ROW_BITS = 2**33 - 1
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column], count: int, position: str
@@ -23,9 +31,7 @@ def top_per_key(
     return rows.withColumn(position, number).where(F.col(position) <= count)
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """The whole row with the highest ``order_by`` values for each key.
 
     Null keys form one group. A null in ``order_by`` ranks below every value.
@@ -34,36 +40,38 @@ def latest_per_key(
     return top_per_key(rows, keys, newest_first, 1, "_rank").drop("_rank")
 
 
-def running_totals(
-    rows: DataFrame, order_by: Sequence[Column], totals: Mapping[str, Column]
-) -> DataFrame:
-    """Add, under each name in ``totals``, the sum of its expression up to and including the row.
+def number_rows(rows: DataFrame, order_by: Sequence[Column], position: str) -> DataFrame:
+    """Number all rows from 1 in column ``position``, with one shuffle. ``order_by`` has no ties."""
+    in_range = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)
+    ordered = _in_ranges(rows, order_by).sortWithinPartitions(*order_by)
+    ranged = materialize(ordered.withColumn(position, in_range + 1))
+    before = _sums_of_earlier_ranges(ranged, {position: F.lit(1)})
+    return ranged.withColumn(position, before[position] + F.col(position)).drop("_range")
+
 
-    Summing ``lit(1)`` numbers the rows. ``order_by`` must have no ties, which also keeps equal
-    amounts from piling up in one task.
+def running_totals(rows: DataFrame, order_by: Sequence[Column], totals: Mapping[str, Column]) -> DataFrame:
+    """Add, under each name in ``totals``, the sum of its expression up to and including the row.
 
-    A window without partitions would pass every row through one task. Here the rows are cut into
-    ranges, each range is summed by its own task, and only one total per range is collected to tell
-    the next range where to start. The cut is checkpointed, so retried tasks see the same ranges.
+    ``order_by`` must have no ties, which also keeps equal amounts from piling up in one task.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
-    )
-    sums = [F.sum(value).alias(name) for name, value in totals.items()]
-    range_sums = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
-    range_count = max(range_sums, default=0) + 1
+    ranged = materialize(_in_ranges(rows, order_by))
+    before = _sums_of_earlier_ranges(ranged, totals)
+    so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: before[name] + F.sum(F.zeroifnull(value)).over(so_far) for name, value in totals.items()}
+    return ranged.withColumns(running).drop("_range")
+
+
+def _in_ranges(rows: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    return rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
+
+
+def _sums_of_earlier_ranges(ranged: DataFrame, values: Mapping[str, Column]) -> dict[str, Column]:
+    """For each of ``values``, its sum over the ranges before the row's own."""
+    sums = (F.sum(F.zeroifnull(value)).alias(name) for name, value in values.items())
+    of_range = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
 
     def carried_in(name: str) -> Column:
-        amounts = (range_sums[i][name] or 0 if i in range_sums else 0 for i in range(range_count))
+        amounts = (of_range[n][name] if n in of_range else 0 for n in range(max(of_range, default=0)))
         return F.get(F.lit(list(accumulate(amounts, initial=0))), "_range")
 
-    so_far = (
-        Window.partitionBy("_range")
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = {
-        name: carried_in(name) + F.coalesce(F.sum(value).over(so_far), F.lit(0))
-        for name, value in totals.items()
-    }
-    return ranged.withColumns(running).drop("_range")
+    return {name: carried_in(name) for name in values}

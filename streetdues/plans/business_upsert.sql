@@ -1,6 +1,6 @@
 -- The latest version of each business, with the batch in which that version first arrived.
 -- uses: typed_businesses
-SELECT * EXCLUDE (FileId, fetched_at, OnlyIds),
+SELECT * EXCLUDE (FileId, fetched_at, Origin, OnlyIds),
     CASE WHEN fetched_at < TIMESTAMP '2024-01-01' THEN 'initial'
          ELSE year(fetched_at) || 'Q' || quarter(fetched_at) END AS LastBatch
 FROM typed_businesses

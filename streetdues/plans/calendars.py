@@ -113,6 +113,12 @@ def street_calendars(closures: DataFrame, policy: Policy = STANDARD) -> DataFram
     return calendars_of_periods(periods, policy).select("StreetName", "Calendar", "ClosedDays")
 
 
+def period_days(closures: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """One row for each day of each period that is paid for, so a street day can have several."""
+    days = intervals.expand_days(closure_street_periods(closures, policy), *PERIOD_DATES, "ClosureDate")
+    return days.selectExpr("StreetClosureId", "ClosedStreetName AS StreetName", "ClosureDate")
+
+
 def closure_overlaps(periods: DataFrame) -> DataFrame:
     """Each street's days as stretches (``From`` up to ``Until``) under the same number of periods."""
     return intervals.overlap_segments(

@@ -10,16 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetdues.functions.daysets import DaySets
 from streetdues.functions.money import daily_amount, positive_ratio, to_cents
-from streetdues.operators.intervals import expand_days
 from streetdues.operators.joins import lookup
-from streetdues.operators.ranking import running_totals
+from streetdues.operators.ranking import number_rows, running_totals
 from streetdues.plans import tables
 from streetdues.plans.calendars import street_calendars
 from streetdues.plans.silver import END, START, STREET_NAMES, Silver
 from streetdues.policy import STANDARD, Policy
-from streetdues.session import shuffle_partitions
 from streetdues.sources.scratch import materialize_all
 from streetdues.sources.warehouse import Warehouse
 
@@ -62,7 +59,7 @@ def paid_and_unpaid_businesses(silver: Silver, policy: Policy = STANDARD) -> Dat
     return price_businesses(silver.businesses, calendars, policy, "left")
 
 
-def totals_by_business(paid: DataFrame) -> DataFrame:
+def as_business_table(paid: DataFrame) -> DataFrame:
     """Priced businesses in the layout of the gold business table."""
     return paid.select(
         "BusinessId",
@@ -77,7 +74,7 @@ def totals_by_business(paid: DataFrame) -> DataFrame:
 
 def business_compensation(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
     """One row per business whose street was closed, with its days and its total."""
-    return totals_by_business(paid_businesses(silver, policy))
+    return as_business_table(paid_businesses(silver, policy))
 
 
 def totals_by_street(business_totals: DataFrame) -> DataFrame:
@@ -123,24 +120,6 @@ def street_compensation(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
     return price_streets(exposure, street_calendars(silver.closures, policy))
 
 
-def match_closure_days(paid: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Repeat each business, which comes with its street's ``Calendar``, for every ``ClosureDate``.
-
-    A calendar holds each day once, so nothing has to be deduplicated. The businesses are dealt out
-    by id before their rows multiply, so a busy street's ledger is written by all tasks.
-    """
-    days = DaySets(policy.period)
-    spread = paid.repartition(shuffle_partitions(paid.sparkSession), "BusinessId")
-    dated = expand_days(spread, days.earliest("Calendar"), days.latest("Calendar"), "ClosureDate")
-    return dated.where(days.contains("Calendar", "ClosureDate"))
-
-
-def daily_ledger(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
-    """One priced row per business and paid day."""
-    days = match_closure_days(paid_businesses(silver, policy), policy)
-    return days.select("BusinessId", "StreetName", "Area", "ClosureDate", "DailyCompensation")
-
-
 def largest_first(tie_breaker: str) -> list[Column]:
     """The order of payouts: by total in cents, descending, and then by ``tie_breaker``."""
     return [to_cents("TotalCompensation").desc(), F.asc_nulls_first(tie_breaker)]
@@ -148,13 +127,13 @@ def largest_first(tie_breaker: str) -> list[Column]:
 
 def businesses_by_compensation(business_totals: DataFrame) -> DataFrame:
     """Every row of the gold business table with its ``Position``, from 1 for the largest payout."""
-    ranked = running_totals(business_totals, largest_first("BusinessId"), {"Position": _one()})
+    ranked = number_rows(business_totals, largest_first("BusinessId"), "Position")
     return ranked.select("Position", *business_totals.columns)
 
 
 def streets_by_compensation(street_totals: DataFrame) -> DataFrame:
     """Every row of the gold street table with its ``Position`` and the total up to there."""
-    totals = {"Position": _one(), "RunningCompensation": F.col("TotalCompensation")}
+    totals = {"Position": F.lit(1), "RunningCompensation": F.col("TotalCompensation")}
     ranked = running_totals(street_totals, largest_first("StreetName"), totals)
     return ranked.select("Position", *street_totals.columns, "RunningCompensation")
 
@@ -184,7 +163,3 @@ def _with_street_ratios(sums: DataFrame) -> DataFrame:
     return sums.withColumns(
         {name: positive_ratio("TotalCompensation", divisor) for name, divisor in divisors.items()}
     )
-
-
-def _one() -> Column:
-    return F.lit(1).cast("long")

@@ -67,11 +67,9 @@ def touched_streets(added: silver.Silver, payouts: DataFrame, policy: Policy) ->
 def reprice_streets(stored: silver.Silver, streets: DataFrame, policy: Policy) -> DataFrame:
     """The gold business rows of ``streets``. Other streets are left out before any grouping."""
     candidates = calendars.candidate_periods(stored.closures, policy)
-    periods = calendars.distinct_closure_streets(
-        on_streets(candidates, streets, "ClosedStreetName"), policy
-    )
+    periods = calendars.distinct_closure_streets(on_streets(candidates, streets, "ClosedStreetName"), policy)
     closed = calendars.calendars_of_periods(periods, policy)
-    return gold.totals_by_business(gold.price_businesses(stored.businesses, closed, policy))
+    return gold.as_business_table(gold.price_businesses(stored.businesses, closed, policy))
 
 
 def on_streets(rows: DataFrame, streets: DataFrame, column: str = "StreetName") -> DataFrame:
@@ -86,8 +84,6 @@ def of_businesses(rows: DataFrame, businesses: DataFrame) -> DataFrame:
     return rows.join(ids, F.equal_null("BusinessId", "WantedId"), "left_semi")
 
 
-def replace_rows(
-    warehouse: Warehouse, table: Table, stale: DataFrame, fresh: DataFrame, label: str
-) -> None:
+def replace_rows(warehouse: Warehouse, table: Table, stale: DataFrame, fresh: DataFrame, label: str) -> None:
     """Turn the ``stale`` part of a table into ``fresh``, writing only the rows that differ."""
     warehouse.upsert_rows(as_upserts(row_changes(stale, fresh, table.key), DELETED), table, label)

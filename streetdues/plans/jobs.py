@@ -1,7 +1,8 @@
-"""The jobs of the daily dataflow, each run on a data folder.
+"""The jobs that store the tables of the daily dataflow, each run on a data folder.
 
-Jobs that store tables take the warehouse's folder as ``target``. Without one they write to a new
-folder under ``spark.checkpoint.dir``.
+They take the warehouse's folder as ``target``. Without one they write to a new folder under
+``spark.checkpoint.dir``. With a warehouse as their data folder, the silver and gold jobs build on
+its stored tables, so that a scheduler can run each stage as a task of its own.
 """
 
 from __future__ import annotations
@@ -13,30 +14,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from streetdues.operators.nested import explode_features, flatten_features
-from streetdues.plans import (
-    backfill,
-    bronze,
-    calendars,
-    gold,
-    history,
-    incremental,
-    merges,
-    recovery,
-    refresh,
-    silver,
-    tables,
-)
-from streetdues.plans.silver import load_closures, load_silver, load_versions
+from streetdues.plans import backfill, bronze, gold, incremental, merges, recovery, refresh, silver, tables
+from streetdues.plans.inputs import load_closure_lines, load_documents, load_silver, store_silver
 from streetdues.policy import STANDARD, Policy
 from streetdues.session import side_by_side
 from streetdues.sources.export import export_csv, read_csv_export
-from streetdues.sources.feeds import (
-    BUSINESS_FILES,
-    BUSINESS_PAGES,
-    CLOSURE_FILES,
-    RAW_CLOSURES,
-    read_feeds,
-)
+from streetdues.sources.feeds import BUSINESS_FILES, BUSINESS_PAGES, CLOSURE_FILES, RAW_CLOSURES, read_feeds
 from streetdues.sources.scratch import materialize, new_folder
 from streetdues.sources.warehouse import Table, Warehouse
 
@@ -65,7 +48,7 @@ def bronze_businesses(spark: SparkSession, data_dir: str, target: str | None = N
 def silver_closures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the typed closures that name both streets, and report those that run backwards."""
     warehouse = Warehouse(spark, target)
-    closures = silver.publish_closures(warehouse, RAW_CLOSURES.read(spark, data_dir))
+    closures = silver.publish_closures(warehouse, load_closure_lines(spark, data_dir))
     silver.report_inverted_closures(warehouse)
     return closures
 
@@ -73,7 +56,7 @@ def silver_closures(spark: SparkSession, data_dir: str, target: str | None = Non
 def silver_businesses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the latest version of every business in the register."""
     warehouse = Warehouse(spark, target)
-    businesses = silver.publish_businesses(warehouse, BUSINESS_PAGES.read(spark, data_dir))
+    businesses = silver.publish_businesses(warehouse, load_documents(spark, data_dir))
     tables.report_table(warehouse, tables.SILVER_BUSINESSES)
     return businesses
 
@@ -83,15 +66,14 @@ def gold_business_compensation(
 ) -> DataFrame:
     """Store both silver tables and, from them, what each business is owed."""
     warehouse = Warehouse(spark, target)
-    silver.publish_silver(warehouse, *read_feeds(spark, data_dir))
-    return gold.publish_business_totals(warehouse, silver.read_silver(warehouse), policy)
+    return gold.publish_business_totals(warehouse, store_silver(warehouse, data_dir), policy)
 
 
 def gold_street_compensation(
     spark: SparkSession, data_dir: str, target: str | None = None, policy: Policy = STANDARD
 ) -> DataFrame:
     """Store what the closures of each street cost."""
-    streets = gold.street_compensation(load_silver(spark, data_dir), policy)
+    streets = gold.street_compensation(load_silver(spark, data_dir, policy.period), policy)
     return Warehouse(spark, target).overwrite_table(streets, tables.gold_streets(policy.period))
 
 
@@ -186,7 +168,7 @@ def gold_csv_export(
         export_csv(rows, f"{folder}/{table.name}")
         return read_csv_export(spark, f"{folder}/{table.name}", rows.schema)
 
-    totals = materialize(gold.business_compensation(load_silver(spark, data_dir), policy))
+    totals = materialize(gold.business_compensation(load_silver(spark, data_dir, policy.period), policy))
     businesses, streets = side_by_side(
         spark,
         partial(round_trip, totals, tables.gold_businesses(policy.period)),
@@ -202,61 +184,7 @@ def gold_csv_export(
     return business_lines.union(street_lines)
 
 
-def inverted_closures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the clean closures, of any year, that end before they start."""
-    return silver.inverted_closures(load_closures(spark, data_dir))
-
-
-def business_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every typed register record that holds data, before the latest one is chosen."""
-    return load_versions(spark, data_dir)
-
-
-def business_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List when each business changed its street, area, use or owner."""
-    return history.business_history(load_versions(spark, data_dir))
-
-
-def closures_in_period(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
-    """List the closures that are paid for, whole, with their dates cut to the period."""
-    return calendars.closures_in_period(load_closures(spark, data_dir), policy)
-
-
-def closure_street_periods(
-    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
-) -> DataFrame:
-    """List the dates that are paid for under each closure id and street."""
-    return calendars.closure_street_periods(load_closures(spark, data_dir), policy)
-
-
-def closed_street_days(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
-    """List every closed day of every street, with the number of closures on it."""
-    return calendars.closed_street_days(load_closures(spark, data_dir), policy)
-
-
-def daily_ledger(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
-    """List each day that each business is paid for, so that a total can be traced."""
-    return gold.daily_ledger(load_silver(spark, data_dir), policy)
-
-
-def businesses_by_compensation(
-    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
-) -> DataFrame:
-    """Number all paid businesses from the largest payout down."""
-    totals = gold.business_compensation(load_silver(spark, data_dir), policy)
-    return gold.businesses_by_compensation(totals)
-
-
-def streets_by_compensation(
-    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
-) -> DataFrame:
-    """Number all streets from the costliest down, with the cost accumulated so far."""
-    return gold.streets_by_compensation(gold.street_compensation(load_silver(spark, data_dir), policy))
-
-
-def _split_feeds(
-    spark: SparkSession, data_dir: str, cutoff: date
-) -> tuple[list[DataFrame], list[DataFrame]]:
+def _split_feeds(spark: SparkSession, data_dir: str, cutoff: date) -> tuple[list[DataFrame], list[DataFrame]]:
     """Both feeds as they were before ``cutoff``, and what has arrived in them since."""
     on_time = [feed.arrived_before(cutoff) for feed in (RAW_CLOSURES, BUSINESS_PAGES)]
     feeds = list(zip(read_feeds(spark, data_dir), on_time))

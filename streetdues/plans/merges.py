@@ -12,7 +12,6 @@ from streetdues.functions.utc import utc_date
 from streetdues.plans import silver
 from streetdues.session import side_by_side
 from streetdues.sources.feeds import Feed
-from streetdues.sources.scratch import materialize
 from streetdues.sources.warehouse import Table, Warehouse
 
 CURRENT_BUSINESSES = Table("silver", "business_current", key=("BusinessId",))
@@ -20,9 +19,7 @@ CURRENT_CLOSURES = Table("silver", "street_closures_current", key=("ObjectId",))
 CLOSURES_WITHOUT_ID = Table("silver", "street_closures_without_id")
 
 
-def quarterly_batches(
-    rows: DataFrame, feed: Feed, cutoff: date
-) -> Iterator[tuple[str, DataFrame]]:
+def quarterly_batches(rows: DataFrame, feed: Feed, cutoff: date) -> Iterator[tuple[str, DataFrame]]:
     """The rows from before ``cutoff`` as batch ``initial``, then one batch per later quarter."""
     yield "initial", rows.where(feed.arrived_before(cutoff))
     later = rows.where(~feed.arrived_before(cutoff))
@@ -76,14 +73,14 @@ def merge_closure_corrections(warehouse: Warehouse, raw: DataFrame, batch: str)
 
     ``batch`` names the lines. Merging a batch of the same name again changes nothing.
     """
-    closures = materialize(
-        silver.clean_closures(raw, keep=["landed_at"]).selectExpr(
-            "* EXCEPT (landed_at)", "landed_at AS LandedAt"
-        )
+    closures = silver.clean_closures(raw, keep=["landed_at"]).selectExpr(
+        "* EXCEPT (landed_at)", "landed_at AS LandedAt"
     )
     records = closures.where("ObjectId IS NOT NULL").withColumn("FirstLandedAt", F.col("LandedAt"))
     if warehouse.exists(CURRENT_CLOSURES):
-        corrected = warehouse.read_table(CURRENT_CLOSURES).join(records, "ObjectId", "left_semi")
+        # Spark cannot split this side of a semi join, so an id that is sent over and over goes in once.
+        ids = records.select("ObjectId").distinct()
+        corrected = warehouse.read_table(CURRENT_CLOSURES).join(ids, "ObjectId", "left_semi")
         records = records.unionByName(corrected)
     side_by_side(
         warehouse.spark,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetdues.functions import parsing
@@ -14,9 +14,8 @@ from streetdues.operators.intervals import inverted_intervals
 from streetdues.operators.nested import explode_features, flatten_features
 from streetdues.operators.ranking import latest_per_key
 from streetdues.plans import tables
-from streetdues.session import side_by_side, use_all_cores
-from streetdues.sources.editions import Folder
-from streetdues.sources.feeds import BUSINESS_PAGES, RAW_CLOSURES, Feed
+from streetdues.policy import Period
+from streetdues.session import side_by_side
 from streetdues.sources.warehouse import Warehouse
 
 START = "ClosureStartTimestamp"
@@ -70,7 +69,8 @@ CLOSURE_COLUMNS = (
     ClosureColumn("shaot", "ClosureDescription", "text"),
     ClosureColumn("sw_laila", "NightClosureRaw", "text"),
 )
-REQUIRED_OF_CLOSURE = tuple(column.name for column in CLOSURE_COLUMNS if column.is_street)
+STREET_COLUMNS = tuple(column for column in CLOSURE_COLUMNS if column.is_street)
+REQUIRED_OF_CLOSURE = tuple(column.name for column in STREET_COLUMNS)
 
 # The members of a register feature and their names in the silver table.
 BUSINESS_COLUMNS = {
@@ -107,11 +107,8 @@ def conform_closures(raw: DataFrame, keep: Sequence[str] = (), strict: bool = Fa
 
     Texts are trimmed and blank ones are null. A closure without an end ends when it starts.
     """
-    typed = (column.conformed(strict).alias(column.name) for column in CLOSURE_COLUMNS)
-    texts = [column.name for column in CLOSURE_COLUMNS if column.is_text]
     return (
-        raw.select(*keep, *typed)
-        .transform(cleaning.blank_to_null, texts)
+        _typed(raw, CLOSURE_COLUMNS, keep, strict)
         .transform(cleaning.compute_once, [*REQUIRED_OF_CLOSURE, START, END])
         .transform(cleaning.fill_from, END, START)
     )
@@ -125,14 +122,31 @@ def clean_closures(raw: DataFrame, keep: Sequence[str] = (), strict: bool = Fals
     return cleaning.require_all(conform_closures(raw, keep, strict), REQUIRED_OF_CLOSURE)
 
 
+def clean_closure_streets(raw: DataFrame) -> DataFrame:
+    """The street codes and names of ``clean_closures``, without the cost of reading any time."""
+    streets = cleaning.compute_once(_typed(raw, STREET_COLUMNS), REQUIRED_OF_CLOSURE)
+    return cleaning.require_all(streets, REQUIRED_OF_CLOSURE)
+
+
+def lines_of_years(raw: DataFrame, period: Period) -> DataFrame:
+    """Leave out raw closure lines whose written years show that they cannot reach into ``period``.
+
+    Reading times is the costliest part of cleaning, and a feed holds many years. Comparing four
+    characters spares most lines that cost, and never loses one that the period pays for.
+    """
+    start, end = parsing.written_year("tr_from"), parsing.written_year("tr_to")
+    first, last = (f"{day.year:04d}" for day in (period.first_day, period.last_day))
+    return raw.where((start <= last) & (F.greatest(start, end) >= first))
+
+
 def inverted_closures(closures: DataFrame) -> DataFrame:
     """The closures that end before they start. They are reported, and stay in the table."""
     return inverted_intervals(closures, START, END)
 
 
-def conform_businesses(flat: DataFrame, strict: bool = False) -> DataFrame:
+def conform_businesses(flat: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Rename and type flattened features. Texts are trimmed, and blank ones stay as empty text."""
-    typed = flat.selectExpr(*(f"{field} AS {name}" for field, name in BUSINESS_COLUMNS.items()))
+    typed = flat.selectExpr(*keep, *(f"{field} AS {name}" for field, name in BUSINESS_COLUMNS.items()))
     typed = typed.withColumns(
         {
             "ImportDate": parsing.parse_timestamp(F.col("ImportDate"), parsing.REGISTER_TIME, strict),
@@ -140,12 +154,13 @@ def conform_businesses(flat: DataFrame, strict: bool = False) -> DataFrame:
             "EstablishmentDate": parsing.epoch_millis_to_date(F.col("EstablishmentDate")),
         }
     )
-    return cleaning.trim_columns(typed, [name for name, kind in typed.dtypes if kind == "string"])
+    texts = [name for name, kind in typed.dtypes if kind == "string" and name not in keep]
+    return cleaning.trim_columns(typed, texts)
 
 
 def business_records(documents: DataFrame, strict: bool = False) -> DataFrame:
     """One typed row for each element of the documents' ``features``."""
-    return conform_businesses(flatten_features(explode_features(documents)), strict)
+    return conform_businesses(flatten_features(explode_features(documents)), strict=strict)
 
 
 def business_versions(documents: DataFrame, strict: bool = False) -> DataFrame:
@@ -172,32 +187,6 @@ def clean_businesses(documents: DataFrame, strict: bool = False) -> DataFrame:
     return latest_versions(business_versions(documents, strict))
 
 
-def load_closures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closure feed of a data folder, cleaned on the fly; or a warehouse's stored closures."""
-    if _holds(spark, data_dir, RAW_CLOSURES):
-        return clean_closures(RAW_CLOSURES.read(spark, data_dir))
-    return Warehouse(spark, data_dir).read_table(tables.SILVER_CLOSURES)
-
-
-def load_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The register of a data folder, cleaned on the fly; or a warehouse's stored businesses."""
-    if _holds(spark, data_dir, BUSINESS_PAGES):
-        return clean_businesses(BUSINESS_PAGES.read(spark, data_dir))
-    return Warehouse(spark, data_dir).read_table(tables.SILVER_BUSINESSES)
-
-
-def load_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All business versions in a data folder's register pages, or in a warehouse's bronze table."""
-    if _holds(spark, data_dir, BUSINESS_PAGES):
-        return business_versions(BUSINESS_PAGES.read(spark, data_dir))
-    return business_versions(Warehouse(spark, data_dir).read_table(tables.BRONZE_BUSINESSES))
-
-
-def load_silver(spark: SparkSession, data_dir: str) -> Silver:
-    """Both clean tables, from a folder of feeds or from the folder of a warehouse."""
-    return Silver(load_businesses(spark, data_dir), load_closures(spark, data_dir))
-
-
 def read_silver(warehouse: Warehouse) -> Silver:
     """The two stored silver tables."""
     return Silver(*map(warehouse.read_table, (tables.SILVER_BUSINESSES, tables.SILVER_CLOSURES)))
@@ -207,8 +196,7 @@ def publish_closures(
     warehouse: Warehouse, raw: DataFrame, run: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Replace the rows of the silver closure table. A changed schema is refused."""
-    closures = clean_closures(use_all_cores(raw), strict=strict)
-    return warehouse.overwrite_table(closures, tables.SILVER_CLOSURES, run)
+    return warehouse.overwrite_table(clean_closures(raw, strict=strict), tables.SILVER_CLOSURES, run)
 
 
 def publish_businesses(
@@ -234,5 +222,8 @@ def report_inverted_closures(warehouse: Warehouse, run: str | None = None) -> No
     tables.report_findings(warehouse, tables.INVERTED_CLOSURES, "closures end before they start")
 
 
-def _holds(spark: SparkSession, data_dir: str, feed: Feed) -> bool:
-    return Folder(spark, feed.location(data_dir)).exists()
+def _typed(
+    raw: DataFrame, columns: Sequence[ClosureColumn], keep: Sequence[str] = (), strict: bool = False
+) -> DataFrame:
+    typed = raw.select(*keep, *(column.conformed(strict).alias(column.name) for column in columns))
+    return cleaning.blank_to_null(typed, [column.name for column in columns if column.is_text])

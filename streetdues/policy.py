@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -18,6 +19,12 @@ class Period:
     def year(cls, year: int) -> Period:
         return cls(date(year, 1, 1), date(year, 12, 31))
 
+    @classmethod
+    def spanning(cls, periods: Iterable[Period]) -> Period | None:
+        """The shortest period that contains all of ``periods``; None if there are none."""
+        days = [day for period in periods for day in (period.first_day, period.last_day)]
+        return cls(min(days), max(days)) if days else None
+
     @property
     def days(self) -> int:
         return max(0, (self.last_day - self.first_day).days + 1)

@@ -16,7 +16,7 @@ from streetdues.functions.money import is_positive_finite
 from streetdues.operators.joins import lookup
 from streetdues.sources.scratch import materialize
 
-# A kind of use with fewer businesses than this is compared with all businesses instead.
+# A business whose use is unknown, or shared by fewer than this, is compared with all businesses.
 MIN_PEERS = 20
 
 # Areas within about five percent of their peers' median are never unusual.
@@ -78,7 +78,8 @@ def anomaly_scores(paid: DataFrame, history: DataFrame, min_peers: int = MIN_PEE
         quartiles, F.avg("Moves"), F.avg("OwnerChanges")
     ).first()
     peers = (
-        payouts.groupBy("Usage")
+        payouts.where("Usage != ''")
+        .groupBy("Usage")
         .agg(quartiles.alias("Quartiles"), F.count("LogArea").alias("Peers"))
         .where(F.col("Peers") >= min_peers)
     )

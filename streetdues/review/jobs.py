@@ -5,28 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streetdues.matching.names import normal_form
-from streetdues.plans.gold import paid_businesses
 from streetdues.plans.history import business_history
-from streetdues.plans.silver import load_silver, load_versions
+from streetdues.plans.inputs import load_paid, load_versions
 from streetdues.policy import STANDARD, Policy
 from streetdues.review import anomalies, payouts
 
 
 def payout_exceptions(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Flag payouts without a business id or a usable area, or for days before the founding."""
-    return payouts.payout_exceptions(paid_businesses(load_silver(spark, data_dir), policy), policy)
+    return payouts.payout_exceptions(load_paid(spark, data_dir, policy), policy)
 
 
-def duplicate_payout_candidates(
-    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
-) -> DataFrame:
+def duplicate_payout_candidates(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """List the premises that seem to be registered, and so paid, more than once."""
-    return payouts.duplicate_payout_candidates(paid_businesses(load_silver(spark, data_dir), policy))
+    return payouts.duplicate_payout_candidates(load_paid(spark, data_dir, policy))
 
 
 def payout_audit_sample(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Draw the payouts to audit, one for every ten million paid."""
-    return payouts.money_unit_sample(paid_businesses(load_silver(spark, data_dir), policy))
+    return payouts.money_unit_sample(load_paid(spark, data_dir, policy))
 
 
 def payout_anomaly_scores(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
@@ -35,5 +32,5 @@ def payout_anomaly_scores(spark: SparkSession, data_dir: str, policy: Policy = S
     A street that is only spelled differently from one version to the next is not a move.
     """
     versions = load_versions(spark, data_dir).withColumn("StreetName", normal_form("StreetName"))
-    paid = paid_businesses(load_silver(spark, data_dir), policy)
+    paid = load_paid(spark, data_dir, policy)
     return anomalies.anomaly_scores(paid, business_history(versions))

@@ -4,50 +4,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streetdues.plans.gold import paid_businesses
 from streetdues.plans.history import business_history
-from streetdues.plans.silver import load_closures, load_silver, load_versions
-from streetdues.policy import STANDARD, Policy
+from streetdues.plans.inputs import load_closures, load_paid, load_silver, load_versions
+from streetdues.policy import STANDARD, Period, Policy
 from streetdues.scenarios import budget, hours, policies, rules
 from streetdues.sources.feeds import COMPENSATION_POLICIES
 
 
 def policy_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost every set of payment rules in the policy table."""
-    scenarios = policies.read_scenarios(COMPENSATION_POLICIES.read(spark, data_dir))
-    return policies.cost_scenarios(load_silver(spark, data_dir), scenarios)
+    scenarios = list(policies.read_scenarios(COMPENSATION_POLICIES.read(spark, data_dir)))
+    span = Period.spanning(scenario.policy.period for scenario in scenarios)
+    return policies.cost_scenarios(load_silver(spark, data_dir, span), scenarios)
 
 
 def pay_once_savings(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Show per business what is saved by paying a day once, however many closures overlap on it."""
-    return rules.pay_once_savings(load_silver(spark, data_dir), policy)
+    return rules.pay_once_savings(load_silver(spark, data_dir, policy.period), policy)
 
 
 def lost_closure_periods(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """List the later phases of closures, which go unpaid when only one period per id counts."""
-    return rules.lost_closure_periods(load_closures(spark, data_dir), policy)
+    return rules.lost_closure_periods(load_closures(spark, data_dir, policy.period), policy)
 
 
 def corrected_business_compensation(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
     """Set each payout beside the one that the written rules intend, without the four quirks."""
-    return rules.compare_payouts(load_silver(spark, data_dir), policy.corrected(), policy)
+    return rules.compare_payouts(load_silver(spark, data_dir, policy.period), policy.corrected(), policy)
 
 
 def as_of_compensation(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Pay businesses for where they were and how large they were on each closed day."""
     history = business_history(load_versions(spark, data_dir))
-    return rules.as_of_compensation(history, load_closures(spark, data_dir), policy)
+    return rules.as_of_compensation(history, load_closures(spark, data_dir, policy.period), policy)
 
 
-def hours_prorated_compensation(
-    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
-) -> DataFrame:
+def hours_prorated_compensation(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Scale each payout to the trading hours that closures really took away."""
-    return hours.prorated_compensation(load_silver(spark, data_dir), policy)
+    return hours.prorated_compensation(load_silver(spark, data_dir, policy.period), policy)
 
 
 def budget_rate(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Find the rates that 25, 50, 75 and 90 percent of the present cost would allow."""
-    return budget.affordable_rates(paid_businesses(load_silver(spark, data_dir), policy), policy)
+    return budget.affordable_rates(load_paid(spark, data_dir, policy), policy)

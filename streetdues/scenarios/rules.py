@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetdues.functions.daysets import DaySets
@@ -34,21 +34,18 @@ def lost_closure_periods(closures: DataFrame, policy: Policy = STANDARD) -> Data
     """The periods that lose to an earlier one of the same closure id and street.
 
     ``UnpaidDays`` counts their days on which no other closure kept the street closed either.
+
+    Repeats go first, so the window of one id and street holds each pair of dates at most once.
     """
-    days, key = DaySets(policy.period), list(calendars.PERIOD_KEY)
-    candidates = calendars.candidate_periods(closures, policy).select(
-        *key, calendars.pack_dates(*calendars.PERIOD_DATES).alias("Dates")
-    )
-    chosen = materialize(
-        candidates.groupBy(*key).agg(F.min("Dates").alias("Kept"), F.max("Dates").alias("Latest"))
-    )
-    paid = calendars.calendars_of_periods(chosen.select(*key, *calendars.unpack_dates("Kept")), policy)
-    lost = (
-        lookup(candidates, chosen.where("Kept != Latest"), key, null_safe=True)
-        .where("Dates != Kept")
+    days, key = DaySets(policy.period), calendars.PERIOD_KEY
+    candidates = materialize(
+        calendars.candidate_periods(closures, policy)
         .distinct()
-        .select(*key, "Kept", *calendars.unpack_dates("Dates"))
+        .withColumn("Dates", calendars.pack_dates(*calendars.PERIOD_DATES))
+        .withColumn("Kept", F.min("Dates").over(Window.partitionBy(*key)))
     )
+    paid = calendars.calendars_of_periods(candidates.where("Dates = Kept"), policy)
+    lost = candidates.where("Dates != Kept")
     return lookup(calendars.street_ranges(lost), paid, ["StreetName"]).select(
         *key,
         F.col("CompensationStartDate").alias("LostStartDate"),

@@ -22,9 +22,7 @@ def ensure_layer(spark: SparkSession, namespace: str, location: str) -> None:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_text(location)}")
 
 
-def point_table(
-    spark: SparkSession, name: str, schema: StructType, file_format: str, location: str
-) -> None:
+def point_table(spark: SparkSession, name: str, schema: StructType, file_format: str, location: str) -> None:
     """Make ``name`` the table at ``location``. With an unchanged schema that is a single step."""
     with _ONE_AT_A_TIME:
         entry = _describe(spark, name)

@@ -33,6 +33,9 @@ class Folder:
     def exists(self, child: str = ".") -> bool:
         return self._files.exists(self._hadoop_path(self._path, child))
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
     def children(self) -> list[str]:
         if not self.exists():
             return []
@@ -93,6 +96,11 @@ class Editions:
             raise FileNotFoundError(f"nothing is published at {self._folder.location}")
         return self.location(current[0])
 
+    def superseded(self) -> list[str]:
+        """The folders from before the last published full edition, which no new reader will open."""
+        first_needed = min((edition.number for edition in self.current()), default=0)
+        return sorted(self.location(old) for old in self._newest_first() if old.number < first_needed)
+
     def labelled(self, label: str) -> Edition | None:
         """The published edition with this label, if there is one."""
         candidates = (edition for edition in self._newest_first() if edition.label == label)

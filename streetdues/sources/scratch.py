@@ -44,10 +44,10 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 def write_aside(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet files, for results that feed the next pass of a loop.
+    """Compute ``rows`` once into Parquet files, for results whose true size matters to the next join.
 
-    A checkpoint inherits the size estimate of its plan, and joins multiply estimates from pass to
-    pass. Files have a real size, which Spark can choose the next join by.
+    A checkpoint inherits the size estimate of its plan, and in a loop joins multiply estimates from
+    pass to pass. Files have a real size, so Spark broadcasts them exactly when they are small.
     """
     folder = new_folder(rows.sparkSession, "pass")
     rows.write.parquet(folder)

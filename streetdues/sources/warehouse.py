@@ -8,7 +8,7 @@ once: repeating it returns what was stored the first time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -23,6 +23,7 @@ from streetdues.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+LAYERS = ("bronze", "silver", "gold")
 DELETED = "_deleted"
 
 _WITH_APPENDS = "SELECT * FROM {full} UNION ALL SELECT * EXCEPT (_deleted, _edition) FROM {changes}"
@@ -150,6 +151,22 @@ class Warehouse:
             if self.exists(table):
                 self.register(table)
 
+    def superseded_folders(self) -> Iterator[str]:
+        """The folders that no table needs any more, for the storage's retention rules to expire.
+
+        Running queries may still read them, and they are the record of which labels were written.
+        They should be kept for as long as a query can last or a batch can be sent again.
+        """
+
+        def folders_in(location: str) -> list[str]:
+            return [f"{location}/{name}" for name in sorted(Folder(self.spark, location).children())]
+
+        for layer in LAYERS:
+            for table in folders_in(f"{self.root}/{layer}"):
+                partitions = [folder for folder in folders_in(table) if "=" in folder.removeprefix(table)]
+                for location in (table, *partitions):
+                    yield from Editions(self.spark, location).superseded()
+
     def register(self, table: Table) -> None:
         """Point the table's name in the catalog at its current files."""
         if not table.listed:

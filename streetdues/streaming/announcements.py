@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streetdues.functions.daysets import DaySets
 from streetdues.plans.calendars import calendars_of_periods, candidate_periods
-from streetdues.plans.silver import clean_closures
+from streetdues.plans.silver import clean_closures, lines_of_years
 from streetdues.policy import STANDARD, Policy
 from streetdues.sources.feeds import RAW_CLOSURES
 from streetdues.sources.scratch import materialize
@@ -30,7 +30,8 @@ def announce_days(warehouse: Warehouse, raw: DataFrame, batch: str, policy: Poli
     repeated after a failure neither loses nor doubles a day.
     """
     days = DaySets(policy.period)
-    arriving = calendars_of_periods(candidate_periods(clean_closures(raw), policy), policy)
+    closures = clean_closures(lines_of_years(raw, policy.period))
+    arriving = calendars_of_periods(candidate_periods(closures, policy), policy)
     if warehouse.exists(ANNOUNCED_CALENDARS):
         known = arriving.join(warehouse.read_table(ANNOUNCED_CALENDARS), "StreetName", "left")
     else:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streetdues.plans import calendars, gold
 from streetdues.plans.incremental import on_streets
-from streetdues.plans.silver import clean_closures
+from streetdues.plans.silver import clean_closures, lines_of_years
 from streetdues.policy import STANDARD, Policy
 from streetdues.session import side_by_side
 from streetdues.sources.feeds import BUSINESS_PAGES, RAW_CLOSURES
@@ -74,7 +74,7 @@ def start_business_compensation(
         affected = on_streets(warehouse.read_table(_PREMISES), reclosed).unionByName(new_premises)
         streets = reclosed.union(new_premises.select("StreetName").distinct())
         closed = _calendars_of(warehouse.read_table(period_table), streets, policy)
-        totals = gold.totals_by_business(gold.price_businesses(affected.distinct(), closed, policy, "left"))
+        totals = gold.as_business_table(gold.price_businesses(affected.distinct(), closed, policy, "left"))
         warehouse.upsert_rows(totals.withColumn(DELETED, F.isnull("CompensatedDays")), BUSINESS_PAYOUTS)
 
     pages = BUSINESS_PAGES.read_stream(warehouse.spark, data_dir, **pace.source_options)
@@ -88,7 +88,7 @@ def start_business_compensation(
 
 def _running_periods(warehouse: Warehouse, data_dir: str, pace: Pace, policy: Policy) -> DataFrame:
     raw = RAW_CLOSURES.read_stream(warehouse.spark, data_dir, **pace.source_options)
-    return calendars.closure_street_periods(clean_closures(raw), policy)
+    return calendars.closure_street_periods(clean_closures(lines_of_years(raw, policy.period)), policy)
 
 
 def _period_table(payouts: Table, policy: Policy) -> Table:

@@ -7,14 +7,16 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetdues.functions import utc
 from streetdues.functions.daysets import DaySets
-from streetdues.functions.utc import SECONDS_PER_HOUR, end_of_day, seconds_between, start_of_day
-from streetdues.operators.intervals import overlap_segments
+from streetdues.operators.intervals import overlap_segments, slice_ranges
 from streetdues.operators.nested import unpivot_endpoints
 from streetdues.plans.calendars import street_calendars
 from streetdues.plans.silver import END, START, STREET_NAMES
 from streetdues.policy import STANDARD, Period, Policy
 
+_SLICE_SECONDS = 14 * utc.SECONDS_PER_DAY
+
 
 def closure_spells(closures: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Each unbroken run of a street's closed days, and the open days since its previous one.
@@ -42,14 +44,17 @@ def closed_hours(closures: DataFrame, period: Period = STANDARD.period) -> DataF
     """Per street: the hours under at least one closure, and when most closures were in force.
 
     This goes by the exact times and by every phase of a closure; only exact repeats count once.
+    Overlaps are counted fortnight by fortnight, so a main road's year is shared by many tasks.
     """
-    start = F.greatest(START, start_of_day(period.first_day))
-    stop = F.least(END, end_of_day(period.last_day))
+    start = F.greatest(START, utc.start_of_day(period.first_day))
+    stop = F.least(END, utc.end_of_day(period.last_day))
     lasting = closures.where((F.col(START) < F.col(END)) & (start < stop))
     ranges = unpivot_endpoints(lasting, ["StreetClosureId", START, END], STREET_NAMES, "StreetName")
-    segments = overlap_segments(ranges.distinct(), ["StreetName"], start, stop).where("Depth > 0")
-    return segments.groupBy("StreetName").agg(
-        (F.sum(seconds_between("From", "Until")) / SECONDS_PER_HOUR).alias("ClosedHours"),
+    pieces = slice_ranges(ranges.distinct(), ["StreetName"], start, stop, _SLICE_SECONDS)
+    segments = overlap_segments(pieces, ["StreetName", "Slice"], F.col("Start"), F.col("Stop"))
+    closed = segments.where("Depth > 0")
+    return closed.groupBy("StreetName").agg(
+        (F.sum(utc.seconds_between("From", "Until")) / utc.SECONDS_PER_HOUR).alias("ClosedHours"),
         F.max("Depth").alias("PeakClosures"),
         F.min_by("From", F.struct(-F.col("Depth"), "From")).alias("PeakFrom"),
     )

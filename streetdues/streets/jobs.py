@@ -4,26 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streetdues.plans.silver import load_closures, load_silver
+from streetdues.plans.inputs import load_closure_streets, load_closures, load_silver
 from streetdues.policy import STANDARD, Policy
 from streetdues.streets import durations, zones
 
 
 def street_closure_spells(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """List the stretches of days for which each street stayed closed without a break."""
-    return durations.closure_spells(load_closures(spark, data_dir), policy)
+    return durations.closure_spells(load_closures(spark, data_dir, policy.period), policy)
 
 
 def street_closed_hours(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Measure each street's closed time by the clock, and its busiest moment."""
-    return durations.closed_hours(load_closures(spark, data_dir), policy.period)
+    return durations.closed_hours(load_closures(spark, data_dir, policy.period), policy.period)
 
 
 def frequent_closure_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the streets that take up half a percent or more of the closure feed."""
-    return durations.frequent_streets(load_closures(spark, data_dir))
+    return durations.frequent_streets(load_closure_streets(spark, data_dir))
 
 
 def daily_closure_zones(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Find the connected areas of closed streets on each day, and the businesses caught in them."""
-    return zones.daily_closure_zones(load_silver(spark, data_dir), policy)
+    return zones.daily_closure_zones(load_silver(spark, data_dir, policy.period), policy)

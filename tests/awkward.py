@@ -27,6 +27,9 @@ EDGE_TIMES = [
 BAD_TIMES = [None, " ", "29/02/2023 8:00", "01/03/2023 24:00", " 01/03/2023 8:00", "1/3/2023 8:00"]
 ODD_INTEGERS = [None, "", " ", "0", "00", " 7 ", "+8", "-9", "1.5", "n/a", "2147483648"]
 ODD_AREAS = [None, math.nan, math.inf, 0.0, -2.5, 100.0, 1e6]
+ODD_COORDINATES = [None, 0.0, -5.0, math.nan, math.inf]
+ODD_IMPORT_TIMES = [None, "", "01/06/2023 3:00:00", "01/06/2023 03:00:00"]
+ODD_ADDRESSES = [None, " ", "OLD MILL", "Street 77", "🌲 Row"]
 
 
 def write_empty_tables(folder: Path) -> str:
@@ -102,13 +105,13 @@ class _Maker(random.Random):
             "id_esek": self.mostly(self.randrange(150), [None], 0.03),
             "ms_mezahe_machzik_rashi": self.choice(["007", "007", "07", "8 ", " ", None]),
         }
-        x, y = (self.mostly(10.0 * self.randrange(1, 40), [None, 0.0, -5.0, math.nan, math.inf]) for _ in "xy")
+        x, y = (self.mostly(10.0 * self.randrange(1, 40), ODD_COORDINATES) for _ in "xy")
         imported = f"{self.moment():%d/%m/%Y %H:%M:%S}"
         facts = {
-            "date_import": self.mostly(imported, [None, "", "01/06/2023 3:00:00", "01/06/2023 03:00:00"], 0.3),
+            "date_import": self.mostly(imported, ODD_IMPORT_TIMES, 0.3),
             "ms_bayit": self.choice(["1", " 1 ", "", None]),
             "shem_machzik_rashi": self.choice(["Ash & Co.", "ash", "true", "{x}", " ", None]),
-            "shem_rechov": self.mostly(self.choice(STREETS), [None, " ", "OLD MILL", "Street 77", "🌲 Row"], 0.3),
+            "shem_rechov": self.mostly(self.choice(STREETS), ODD_ADDRESSES, 0.3),
             "shetach": self.mostly(self.randrange(1, 800) / 4, ODD_AREAS, 0.3),
             "shimush": self.choice(["shop", "café ", " ", None]),
             "sw_taun_rishui": self.choice([0, 1, 0, 1, -1, 2**40, None]),
@@ -147,7 +150,8 @@ class _Maker(random.Random):
         resent = body("\n") + "\n"
         clean = f"{HEADER}\n1,1,1,Street 1,2,Street 2,01/03/2023 7:00"
         accepted = [resent, BYTE_ORDER_MARK + body("\r\n"), resent, clean, HEADER, f"{HEADER}\n{HEADER}\n"]
-        return [*accepted, "", BYTE_ORDER_MARK, "<html>\n</html>", body("\n", f"{HEADER},extra", 3), "\n" + clean]
+        refused = ["", BYTE_ORDER_MARK, "<html>\n</html>", body("\n", f"{HEADER},extra", 3), "\n" + clean]
+        return accepted + refused
 
     def business_bodies(self) -> list[str]:
         def body(indent: int | None = None, **members) -> str:
@@ -159,5 +163,6 @@ class _Maker(random.Random):
         return [
             *(body(), body(2, exceededTransferLimit=True), body(exceededTransferLimit="true")),
             *(json.dumps({"features": mixed}), '{"features": []}', '{"features": {}}', '{"features": null}'),
-            *('{"error": {"code": 503}}', "", body()[:-9], '{"features": []} x', '[{"features": []}]', "null"),
+            *('{"error": {"code": 503}}', "", body()[:-9], '{"features": []} x'),
+            *('[{"features": []}]', "null"),
         ]

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from streetdues.plans import calendars, gold
-from streetdues.plans.silver import clean_businesses, inverted_closures
+from streetdues.plans.ledger import daily_ledger, totals_by_business
+from streetdues.plans.silver import clean_businesses, clean_closures, inverted_closures, lines_of_years
 from streetdues.policy import STANDARD, Period, Policy
 from streetdues.scenarios.policies import Scenario, cost_scenarios
-from tests.building import closure, feature, pages, silver_of
+from tests.building import closure, feature, frame, pages, raw_closures, silver_of
 from tests.comparing import assert_rows, rows_of
 
 CLOSURES = [
@@ -107,11 +108,31 @@ def test_street_table_by_both_routes(silver):
 
 
 def test_ledger_pays_each_business_day_once(silver):
-    ledger = rows_of(gold.daily_ledger(silver), "BusinessId", "ClosureDate", "DailyCompensation")
+    ledger = rows_of(daily_ledger(silver), "BusinessId", "ClosureDate", "DailyCompensation")
     assert len(ledger) == len({row[:2] for row in ledger}) == 36
     assert sum(row[2] for row in ledger) == GRAND_TOTALS[STANDARD]
 
 
+def test_a_ledger_from_several_sources_pays_a_repeated_day_once(spark, silver):
+    ledger = daily_ledger(silver)
+    assert_rows(totals_by_business(ledger.union(ledger)), gold.business_compensation(silver))
+
+    appealed = [date(2023, 3, 4), date(2023, 3, 5), date(2023, 12, 31), date(2024, 1, 1)]
+    granted = frame(spark, ledger.schema.toDDL(), [(1, "Alder", 50.0, day, 5_000.0) for day in appealed])
+    totals = totals_by_business(ledger.union(granted))
+    assert_rows(totals.where("BusinessId = 1"), [(1, "Alder", 50, 6, 30_000, 600, 5_000)])
+
+
+def test_skipping_other_years_loses_no_closure_that_is_paid_for(spark):
+    unreadable = [None, "99/99/2020 8:00", "99/99/2023 8:00"]
+    times = [*unreadable, *(f"15/06/{year} 8:00" for year in range(2021, 2027))]
+    raw = raw_closures(spark, [closure(1, "Alder", start, end) for start in times for end in times])
+    for policy, count in [(STANDARD, 33), (Policy(Period(date(2023, 4, 1), date(2024, 9, 30))), 42)]:
+        kept = lines_of_years(raw, policy.period)
+        assert kept.count() == count
+        assert_rows(*(calendars.closures_in_period(clean_closures(lines), policy) for lines in (kept, raw)))
+
+
 @pytest.mark.parametrize("policy", GRAND_TOTALS)
 def test_each_rule_moves_the_total(silver, policy):
     total = gold.business_compensation(silver, policy).agg(F.sum("TotalCompensation")).first()[0]
@@ -153,6 +174,6 @@ def test_nan_area_is_unknown(spark):
 
 
 def test_session_time_zone_changes_nothing(spark, silver, settings):
-    in_utc = rows_of(gold.daily_ledger(silver))
+    in_utc = rows_of(daily_ledger(silver))
     settings({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    assert_rows(gold.daily_ledger(silver_of(spark, CLOSURES, BUSINESSES)), in_utc)
+    assert_rows(daily_ledger(silver_of(spark, CLOSURES, BUSINESSES)), in_utc)

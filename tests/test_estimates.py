@@ -17,9 +17,10 @@ from streetdues.models import businesses, closures, forecast
 from streetdues.models.jobs import TRAINED_UNTIL
 from streetdues.models.learning import apply_saved
 from streetdues.plans.gold import paid_businesses
-from streetdues.plans.silver import END, START, Silver, load_silver
+from streetdues.plans.inputs import load_silver
+from streetdues.plans.silver import END, START, Silver
 from streetdues.streets.durations import frequent_streets
-from tests.building import closure, frame, silver_of
+from tests.building import closure, feature, frame, silver_of
 from tests.comparing import assert_rows, rows_of, sql_rows
 
 KNOWN_UNTIL = date(2023, 9, 30)
@@ -60,8 +61,11 @@ def test_quantiles_are_totals_within_one_percent_of_their_rank(spark, data_dir):
 
 
 def test_frequent_streets_hold_their_bounds_among_far_more_names_than_the_sketch_keeps(spark):
-    name = "CASE WHEN id < 2000 THEN 'just in' WHEN id < 3599 THEN 'just out' WHEN id >= 150000 THEN 'main' ELSE string(id) END"
-    mentions = spark.range(200_000, numPartitions=3).selectExpr(f"{name} AS FromStreetName", "string(-id) AS ToStreetName")
+    mentions = spark.range(200_000, numPartitions=3).selectExpr(
+        "CASE WHEN id < 2000 THEN 'just in' WHEN id < 3599 THEN 'just out'"
+        " WHEN id >= 150000 THEN 'main' ELSE string(id) END AS FromStreetName",
+        "string(-id) AS ToStreetName",
+    )
     assert rows_of(frequent_streets(mentions)) == [
         ("just in", pytest.approx(2_000, abs=400), 400_000),
         ("main", pytest.approx(50_000, abs=400), 400_000),
@@ -84,7 +88,8 @@ def test_districts_are_compact_settled_and_repeatable(spark, data_dir):
 @pytest.mark.parametrize("positions", [1, 3, 8, 9])
 def test_few_positions_get_as_many_districts_as_possible(spark, positions):
     rows = [(n, 1.0 + min(n, positions - 1) ** 3, 5.0) for n in range(300)]
-    districts = assign_districts(frame(spark, "BusinessId long, XCoordinate double, YCoordinate double", rows))
+    located = frame(spark, "BusinessId long, XCoordinate double, YCoordinate double", rows)
+    districts = assign_districts(located)
     assert_rows(districts.select("Cluster").distinct(), list(zip(range(min(positions, 8)))))
 
 
@@ -105,6 +110,19 @@ def test_area_model_beats_the_median_and_is_reusable(sample, tmp_path):
     assert np.allclose(*columns_of(again.withColumn("Again", F.exp("Estimate")), "Again", "EstimatedArea"))
 
 
+def test_a_later_run_uses_the_saved_model_unless_it_is_to_refit(spark, tmp_path):
+    def estimate(kiosk_area: float, refit: bool) -> float:
+        kiosks = [feature(n, "Alder", kiosk_area, shimush="kiosk") for n in range(20)]
+        register = silver_of(spark, [], [*kiosks, feature(None, "Alder", None, shimush="kiosk")]).businesses
+        learned = businesses.estimate_areas(register, TRAINED_UNTIL, str(tmp_path), refit=refit)
+        return learned.estimates.first().EstimatedArea
+
+    with pytest.raises(FileNotFoundError):
+        estimate(12.0, refit=False)
+    estimates = [estimate(12.0, refit=True), estimate(30.0, refit=False), estimate(30.0, refit=True)]
+    assert estimates == pytest.approx([12, 12, 30])
+
+
 def test_licence_model_beats_the_overall_share_without_seeing_the_flag(sample, tmp_path):
     training = sample.businesses.where("ImportDate < '2024-01-01' AND RequiresLicense IN (0, 1)")
     estimates, _ = businesses.estimate_license_flags(sample.businesses, TRAINED_UNTIL, str(tmp_path))
@@ -114,7 +132,8 @@ def test_licence_model_beats_the_overall_share_without_seeing_the_flag(sample, t
     baseline = np.mean((columns_of(training, "RequiresLicense").mean() - flag[known]) ** 2)
     assert np.mean((chance - flag)[known] ** 2) <= 0.65 * baseline
 
-    blinded = businesses.license_examples(sample.businesses.withColumn("RequiresLicense", F.lit(0)), TRAINED_UNTIL)
+    unlicensed = sample.businesses.withColumn("RequiresLicense", F.lit(0))
+    blinded = businesses.license_examples(unlicensed, TRAINED_UNTIL)
     again = apply_saved(blinded, str(tmp_path)).join(estimates, "BusinessId")
     assert np.allclose(*columns_of(again, "Estimate", "Probability"))
 
@@ -134,7 +153,9 @@ def test_duration_model_beats_the_median_without_seeing_the_end(sample, tmp_path
 
 
 @pytest.mark.parametrize("trained_until", [date(1990, 1, 1), date(2022, 12, 1), TRAINED_UNTIL], ids=str)
-def test_estimates_are_usable_with_little_or_nothing_to_learn_from(spark, awkward_dir, tmp_path, trained_until):
+def test_estimates_are_usable_with_little_or_nothing_to_learn_from(
+    spark, awkward_dir, tmp_path, trained_until
+):
     silver, rest = load_silver(spark, awkward_dir), (trained_until, str(tmp_path))
     areas = columns_of(businesses.estimate_areas(silver.businesses, *rest).estimates, "EstimatedArea")
     hours = columns_of(closures.estimate_durations(silver.closures, *rest).estimates, "EstimatedHours")

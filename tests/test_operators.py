@@ -16,7 +16,7 @@ from streetdues.operators.components import connected_components
 from streetdues.operators.history import change_history
 from streetdues.operators.joins import lookup
 from streetdues.operators.proximity import neighbours_within
-from streetdues.operators.ranking import latest_per_key, running_totals
+from streetdues.operators.ranking import latest_per_key, number_rows, running_totals
 from streetdues.operators.typos import one_edit_apart
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -60,15 +60,17 @@ def test_row_changes_are_inserts_updates_and_deletes(spark):
     assert_rows(upserts, [(None, 5.0, False), (2, 2.0, True), (4, 4.0, False)])
 
 
-def test_running_totals_carry_over_between_ranges(spark, settings, chance):
+def test_positions_and_running_totals_carry_over_between_ranges(spark, settings, chance):
     settings({"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(key, chance.choice([5, 5, 5, -3, 40, None])) for key in range(300)]
     totals = {"position": F.lit(1), "so_far": F.col("amount")}
-    found = running_totals(frame(spark, "key int, amount int", rows), [F.desc("amount"), F.asc("key")], totals)
+    given, order = frame(spark, "key int, amount int", rows), [F.desc("amount"), F.asc("key")]
+    found = running_totals(given, order, totals)
 
     ordered = sorted(rows, key=lambda row: (row[1] is None, -(row[1] or 0), row[0]))
     sums = itertools.accumulate(amount or 0 for _, amount in ordered)
     assert_rows(found, [(*row, n, total) for n, (row, total) in enumerate(zip(ordered, sums), 1)])
+    assert_rows(number_rows(given, order, "position"), [(*row, n) for n, row in enumerate(ordered, 1)])
 
 
 def test_overlaps_and_covered_days_match_counting_day_by_day(spark, chance):
@@ -92,6 +94,15 @@ def test_overlaps_and_covered_days_match_counting_day_by_day(spark, chance):
     )
 
 
+def test_slicing_keeps_every_second_of_a_range_once(spark):
+    ranges = frame(spark, "key int, start long, stop long", [(1, -3, 21), (2, 10, 20), (3, 4, 5)])
+    pieces = intervals.slice_ranges(ranges, ["key"], *map(F.timestamp_seconds, ("start", "stop")), 10)
+    assert_rows(
+        pieces.select("key", "Slice", F.unix_seconds("Start"), F.unix_seconds("Stop")),
+        [(1, -1, -3, 0), (1, 0, 0, 10), (1, 1, 10, 20), (1, 2, 20, 21), (2, 1, 10, 20), (3, 0, 4, 5)],
+    )
+
+
 @pytest.mark.parametrize("limits", [(0, 1), (0, 7), (5, 7), (0, 10_000), (10_000, 7)], ids=str)
 def test_history_is_the_same_however_time_is_sliced(spark, chance, limits):
     versions = [
@@ -131,7 +142,7 @@ def test_components_of_chains_hubs_loops_and_random_graphs(spark, chance, edges_
     assert_rows(found, [(*node, label) for node, label in labels.items()])
 
 
-@pytest.mark.parametrize("points_per_visit", [32, 10_000])
+@pytest.mark.parametrize("points_per_visit", [1, 32, 10_000])
 def test_neighbours_match_comparing_all_pairs(spark, chance, points_per_visit):
     def scatter(count: int, centre: float, width: float) -> list[tuple[float, float]]:
         return [tuple(centre + round(chance.uniform(-width, width), 1) for _ in "xy") for _ in range(count)]
@@ -166,5 +177,6 @@ def test_typo_join_finds_exactly_the_texts_one_edit_apart(spark, chance):
         return {"".join(chance.choices("aA א🌳", k=chance.randrange(5))) for _ in range(90)} | set(more)
 
     left, right = texts("x" * 900 + "y"), texts("x" * 901, "x" * 900, "x" * 899)
-    found = one_edit_apart(frame(spark, "a string", zip(left)), "a", frame(spark, "b string", zip(right)), "b")
+    lefts, rights = frame(spark, "a string", zip(left)), frame(spark, "b string", zip(right))
+    found = one_edit_apart(lefts, "a", rights, "b")
     assert_rows(found, [pair for pair in itertools.product(left, right) if one_edit(*pair)])

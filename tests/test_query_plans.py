@@ -7,7 +7,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from streetdues.plans import calendars, gold, silver
+from streetdues.plans import calendars, gold, inputs, silver
+from streetdues.sources.closure_csv import HEADER, read_closure_files
 from streetdues.sources.feeds import read_feeds
 from tests.building import closure, silver_of
 
@@ -27,12 +28,14 @@ def test_gold_reads_only_the_columns_and_period_it_needs(spark, warehouse, awkwa
     silver.publish_silver(warehouse, *read_feeds(spark, awkward_dir))
     plan = plan_of(gold.business_compensation(silver.read_silver(warehouse)))
     assert sorted(schema.count(":") for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)) == [3, 5]
-    assert "LessThanOrEqual(ClosureStartTimestamp" in plan and "GreaterThanOrEqual(ClosureEndTimestamp" in plan
+    assert "LessThanOrEqual(ClosureStartTimestamp" in plan
+    assert "GreaterThanOrEqual(ClosureEndTimestamp" in plan
 
 
 def test_gold_reduces_before_it_shuffles_and_parses_each_time_once(spark, awkward_dir, plan_of):
-    plan = plan_of(gold.business_compensation(silver.load_silver(spark, awkward_dir)))
-    assert re.search(r"WindowGroupLimit .* Partial", plan) and "partial_min" in plan and "partial_bit_or" in plan
+    plan = plan_of(gold.business_compensation(inputs.load_silver(spark, awkward_dir)))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+    assert "partial_min" in plan and "partial_bit_or" in plan
     assert not re.search("SortAggregate|sequence|Python|Cartesian|NestedLoop", plan)
     assert plan.count("gettimestamp(concat(tr_from") == 1
 
@@ -54,3 +57,14 @@ def test_a_hot_street_is_split_over_tasks_when_nothing_can_be_broadcast(spark, s
     streets = gold.totals_by_street(paid)
     assert sum(street.CompensatedBusinessDays for street in streets.collect()) == 60_000
     assert "skew=true" in plan_of(streets)
+
+
+def test_loose_csv_lines_are_landed_without_a_shuffle(spark, settings, tmp_path, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    (tmp_path / "large.csv").write_text(HEADER + "\n1,1,1,Alder,2,Birch" * 20_000)
+    (tmp_path / "error.csv").write_text("<html>")
+    assert "hashpartitioning" not in plan_of(read_closure_files(spark, str(tmp_path)).rows)
+
+
+def test_street_names_are_cleaned_without_reading_any_time(spark, awkward_dir, plan_of):
+    assert "tr_from" not in plan_of(inputs.load_closure_streets(spark, awkward_dir))

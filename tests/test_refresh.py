@@ -8,8 +8,10 @@ from datetime import datetime
 import pytest
 
 from streetdues import cli
-from streetdues.plans import gold, merges, tables
+from streetdues.crosscheck import statement
+from streetdues.plans import gold, jobs, merges, tables
 from streetdues.plans.incremental import RECOMPUTED_STREETS, apply_update
+from streetdues.plans.ledger import daily_ledger
 from streetdues.plans.recovery import Interrupted, InterruptedWarehouse
 from streetdues.plans.refresh import refresh_from_feeds, refreshed_tables, run_refresh
 from streetdues.policy import STANDARD, Policy
@@ -17,7 +19,7 @@ from streetdues.quality.accounting import Unbalanced, reconcile, require_balance
 from streetdues.sources.closure_csv import HEADER
 from streetdues.sources.feeds import CLOSURE_FIELDS
 from tests.building import closure, deliver, feature, page, pages, raw_closures, silver_of
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 SIX_TABLES = refreshed_tables(STANDARD.period)
 GOLD_BUSINESSES, GOLD_STREETS = SIX_TABLES[-2:]
@@ -108,6 +110,26 @@ def test_command_line_refreshes_updates_and_reports(spark, landing, tmp_path, ca
         cli.main(["run", "inverted_closures", "--data", target, "--rate", "10"])
 
 
+def test_each_stage_runs_as_a_task_of_its_own_on_the_stored_tables(spark, awkward_dir, tmp_path, capsys):
+    target = str(tmp_path / "warehouse")
+    for land in (jobs.bronze_closures, jobs.bronze_businesses):
+        land(spark, awkward_dir, target)
+    for clean in (jobs.silver_closures, jobs.silver_businesses):
+        clean(spark, target, target)
+    payouts = jobs.gold_business_compensation(spark, target, target)
+    assert_matches_sql(payouts, statement("full_refresh"), awkward_dir)
+    assert_rows(jobs.gold_street_compensation(spark, target, target), gold.totals_by_street(payouts))
+
+    stored = ["--target", target, "--namespace-prefix", "tasks_"]
+    for years in (["2022", "2023"], ["2023"]):
+        cli.main(["backfill", *years, *stored])
+    yearly = spark.table("tasks_gold.annual_business_compensation")
+    assert_rows(yearly.where("Year = 2023").drop("Year"), payouts)
+    cli.main(["superseded", *stored])
+    (folder,) = capsys.readouterr().out.split()
+    assert folder.endswith("annual_business_compensation/Year=2023/000001-full")
+
+
 EARLY = (
     [closure(n, street, "10/03", "14/03") for n, street in enumerate(["Alder", "Birch", "Cedar", "Elm"])],
     [feature(1, "Alder", 10), feature(2, "Birch", 10), feature(None, "Cedar", 10), feature(4, "Elm", 10, 5)],
@@ -140,7 +162,8 @@ def test_an_update_equals_a_full_refresh_when_applied_again(spark, warehouse, fa
     assert_rows(warehouse.read_table(tables.SILVER_BUSINESSES), everything.businesses)
     assert_rows(warehouse.read_table(GOLD_BUSINESSES), gold.business_compensation(everything))
     assert_rows(warehouse.read_table(GOLD_STREETS), gold.street_compensation(everything))
-    assert_rows(warehouse.read_table(RECOMPUTED_STREETS), list(zip(["Alder", "Birch", "Cedar", "Fir", "Open"])))
+    recomputed = warehouse.read_table(RECOMPUTED_STREETS)
+    assert_rows(recomputed, list(zip(["Alder", "Birch", "Cedar", "Fir", "Open"])))
 
 
 def test_merging_pages_again_or_late_changes_nothing(spark, warehouse):
@@ -155,7 +178,8 @@ def test_merging_pages_again_or_late_changes_nothing(spark, warehouse):
 
 def test_corrections_merge_in_any_order_and_only_once(spark, warehouse):
     first, second = datetime(2023, 3, 1), datetime(2023, 4, 1)
-    original = [closure(1, "Alder", "01/03", "09/03", landed_at=first), closure(2, "Elm", "01/03", None, ID=None)]
+    without_id = closure(2, "Elm", "01/03", None, ID=None)
+    original = [closure(1, "Alder", "01/03", "09/03", landed_at=first), without_id]
     corrected = [closure(1, "Alder", "01/03", "02/03", landed_at=second)]
     for name, lines in [("second", corrected), ("first", original), ("first", original)]:
         merges.merge_closure_corrections(warehouse, raw_closures(spark, lines), name)
@@ -175,7 +199,7 @@ def test_reconciliation_fails_on_wrong_or_missing_streets(spark):
         "CompensatedBusinessDays + int(StreetName = 'Birch') AS CompensatedBusinessDays",
         "TotalCompensation + IF(StreetName = 'Cedar', 0.02, 0.005) AS TotalCompensation",
     )
-    comparison = reconcile(gold.daily_ledger(silver), businesses, tampered)
+    comparison = reconcile(daily_ledger(silver), businesses, tampered)
     assert_rows(comparison.where("Balanced").select("StreetName"), [("Elm",)])
     with pytest.raises(Unbalanced, match="3 streets.*Alder"):
         require_balanced(comparison)

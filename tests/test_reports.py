@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,13 +58,15 @@ def test_lost_trading_hours_match_walking_through_every_half_hour(spark):
         start = datetime(2023, 3, 1) + chance.randrange(1_500) * half_hour
         times = (f"{time:%d/%m/%Y %H:%M}" for time in (start, start + length * half_hour))
         lines.append(closure(number, street, *times, shaot=text))
-        closed |= {(street, start + n * half_hour) for n in range(length) if applies[text](start + n * half_hour)}
+        moments = (start + n * half_hour for n in range(length))
+        closed |= {(street, moment) for moment in moments if applies[text](moment)}
     # A later phase of the first closure is not paid for, so it costs no hours either.
     lines.append({**lines[0], "tr_from": "01/09/2023 0:00", "tr_to": "09/09/2023 0:00"})
 
     opening = {"shop": range(8, 20), "bar": [*range(18, 24), 0, 1]}
     premises = list(enumerate((street, usage) for street in "ABC" for usage in opening))
-    silver = silver_of(spark, lines, [feature(n, street, 10, shimush=usage) for n, (street, usage) in premises])
+    features = [feature(n, street, 10, shimush=usage) for n, (street, usage) in premises]
+    silver = silver_of(spark, lines, features)
     expected = []
     for number, (street, usage) in premises:
         lost = sum(name == street and moment.hour in opening[usage] for name, moment in closed) / 2
@@ -86,7 +90,7 @@ def test_planted_oddities_get_the_highest_anomaly_scores(spark, tmp_path):
 
     features = [
         *(kiosk(number, chance.uniform(8, 16)) for number in range(100, 200)),
-        *(feature(number, "Alder", chance.uniform(800, 1_600), shimush="hotel") for number in range(200, 230)),
+        *(feature(n, "Alder", chance.uniform(800, 1_600), shimush="hotel") for n in range(200, 230)),
         kiosk(1, area=900.0),
         *(kiosk(2, version=n, street=street) for n, street in enumerate(["Elm", "Fir", "Oak", "Alder"], 1)),
         *(kiosk(3, version=n, owner=str(n)) for n in range(1, 5)),
@@ -95,13 +99,57 @@ def test_planted_oddities_get_the_highest_anomaly_scores(spark, tmp_path):
     ]
     deliver(tmp_path, "business_pages", [page(features)])
     deliver(tmp_path, "raw_closures", [closure(1, "Alder", "01/03", None)])
-    scores = rows_of(payout_anomaly_scores(spark, str(tmp_path)), "AnomalyScore", "BusinessId", "MainSign", "Moves")
+    scored = payout_anomaly_scores(spark, str(tmp_path))
+    scores = rows_of(scored, "AnomalyScore", "BusinessId", "MainSign", "Moves")
     highest = sorted(scores, key=lambda row: -row[0])[:4]
     assert len(scores) == 136
-    assert {row[1]: row[2] for row in highest} == {1: "area", 2: "moves", 3: "owner_changes", 4: "area_growth"}
+    main_signs = {row[1]: row[2] for row in highest}
+    assert main_signs == {1: "area", 2: "moves", 3: "owner_changes", 4: "area_growth"}
     assert {row[1]: row[3] for row in scores if row[3]} == {2: 3}
 
 
+def test_anomaly_scores_match_going_through_each_business_by_hand(spark, tmp_path):
+    chance = random.Random(4)
+
+    def version() -> tuple:
+        area = chance.choice([None, 0.0, -3.0, *(chance.uniform(5, 90) for _ in range(12))])
+        return chance.choice(["Alder"] * 6 + ["Elm", "", None]), chance.choice(["1", "1", "2", None]), area
+
+    careers = {number: [version() for _ in range(chance.randint(1, 5))] for number in range(250)}
+    uses = {number: chance.choice(["shop", "kiosk", "", None] * 6 + ["hotel"]) for number in careers}
+    features = [
+        feature(number, street, area, n, shimush=uses[number], ms_mezahe_machzik_rashi=owner)
+        for number, career in careers.items()
+        for n, (street, owner, area) in enumerate(career, 1)
+    ]
+    deliver(tmp_path, "business_pages", [page(features * 2)])
+    deliver(tmp_path, "raw_closures", [closure(1, "Alder", "01/03", None)])
+
+    paid = {number: career for number, career in careers.items() if career[-1][0] == "Alder"}
+    logs = {number: math.log(career[-1][2]) for number, career in paid.items() if (career[-1][2] or 0) > 0}
+
+    def steps(number: int, field: int) -> list[tuple]:
+        return [(a[field], b[field]) for a, b in pairwise(paid[number]) if a[field] and b[field]]
+
+    def surprise_of_changes(number: int, field: int) -> float:
+        counts = {other: sum(a != b for a, b in steps(other, field)) for other in paid}
+        return counts[number] * math.log(1 + len(counts) / sum(counts.values()))
+
+    def surprise_of_area(number: int) -> float:
+        peers = [value for other, value in logs.items() if uses[other] == uses[number]]
+        ordered = sorted(peers if uses[number] and len(peers) >= 20 else logs.values())
+        low, median, high = (ordered[math.ceil(share * len(ordered)) - 1] for share in (0.25, 0.5, 0.75))
+        return abs(logs.get(number, median) - median) / ((high - low) / 2) * math.log(2)
+
+    def score(number: int) -> float:
+        growth = max([1, *(b / a for a, b in steps(number, 2) if a > 0 and b > 0)])
+        changes = surprise_of_changes(number, 0) + surprise_of_changes(number, 1)
+        return surprise_of_area(number) + math.log(growth) + changes
+
+    found = payout_anomaly_scores(spark, str(tmp_path)).select("BusinessId", "AnomalyScore")
+    assert_rows(found, [(number, score(number)) for number in paid])
+
+
 def test_a_budget_that_is_met_exactly_is_affordable(spark):
     features = [feature(number, "Alder", 0.07 * number) for number in range(1, 200)]
     paid = paid_businesses(silver_of(spark, [closure(1, "Alder", "01/03", "03/03")], features))
@@ -110,8 +158,9 @@ def test_a_budget_that_is_met_exactly_is_affordable(spark):
 
 def test_audit_sample_counts_the_points_inside_each_payout(spark):
     totals = [(None, 4.5), (1, 9.4), (2, -7.0), (3, 0.5), (4, 25.0), (5, 0.4), (6, 4.0)]
-    paid = frame(spark, "BusinessId long, TotalCompensation double", totals).withColumn("StreetName", F.lit("A"))
-    assert_rows(money_unit_sample(paid, 10, 5).drop("StreetName"), [(None, 5, 5, 1), (3, 1, 15, 1), (4, 25, 40, 2)])
+    paid = frame(spark, "BusinessId long, TotalCompensation double", totals)
+    drawn = money_unit_sample(paid.withColumn("StreetName", F.lit("A")), 10, 5)
+    assert_rows(drawn.drop("StreetName"), [(None, 5, 5, 1), (3, 1, 15, 1), (4, 25, 40, 2)])
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])

@@ -105,7 +105,8 @@ def test_only_complete_feature_documents_land(spark, tmp_path):
 
 
 def test_export_reads_back_exactly_and_replaces_the_last_one(spark, tmp_path):
-    names = ['say "no"', '"', "a,b", "\tpadded\xa0", " spaced ", "back\\", "#1", "two\nlines", "cr\rlf\r\n", "הדקל", None]
+    names = ['say "no"', '"', "a,b", "\tpadded\xa0", " spaced ", "back\\", "#1", "הדקל", None]
+    names += ["two\nlines", "cr\rlf\r\n"]
     numbers = [0.1 + 0.2, 1e-300, math.nan, math.inf, -math.inf, None]
     schema = "name string, number double"
     rows = frame(spark, schema, [(name, number) for name in names for number in numbers if name or number])

@@ -46,7 +46,8 @@ def test_each_arriving_csv_file_counts_once(spark, warehouse, tmp_path):
         cli.main([*command, "--namespace-prefix", warehouse.namespace_prefix])
 
     assert_rows(ingest.read_appended(warehouse, ingest.STREAMED_LINES).select("ID"), list(zip("1212")))
-    assert_rows(spark.table(warehouse.catalog_name(ingest.STREAMED_CLOSURES)).select("ObjectId"), [(1,), (1,)])
+    closures = spark.table(warehouse.catalog_name(ingest.STREAMED_CLOSURES))
+    assert_rows(closures.select("ObjectId"), [(1,), (1,)])
     refused = ingest.read_appended(warehouse, ingest.STREAMED_REFUSALS)
     assert_rows(refused.drop("FileId"), [("error.csv", "bad_header")])
 
@@ -54,7 +55,7 @@ def test_each_arriving_csv_file_counts_once(spark, warehouse, tmp_path):
 def test_an_old_version_only_counts_and_a_crash_counts_nothing_twice(warehouse, inbox):
     start = ingest.start_latest_businesses
     wait_for(start(warehouse, inbox(features=[feature(1, "New", 1, 5), feature(None, "Old", 1, 1)])))
-    data_dir = inbox(features=[feature(1, "Old", 1, 2), feature(None, "New", 1, 2), feature(None, "New", 1, 2)])
+    data_dir = inbox(features=[feature(1, "Old", 1, 2), *[feature(None, "New", 1, 2)] * 2])
     crash(start, warehouse, ingest.LATEST_BUSINESSES, data_dir)
     wait_for(start(warehouse, data_dir))
     latest = warehouse.read_table(ingest.LATEST_BUSINESSES)
@@ -67,7 +68,8 @@ def test_a_running_monitor_counts_stragglers_for_their_own_date(warehouse, inbox
     (query,) = ingest.start_late_closure_monitor(warehouse, data_dir, Pace("100 milliseconds", max_files=1))
     try:
         query.processAllAvailable()
-        inbox([closure(2, "Alder", "01/03", "01/02", landed_at=march), closure(3, "0", "01/01", None, landed_at=march)])
+        rejected = closure(3, "0", "01/01", None, landed_at=march)
+        inbox([closure(2, "Alder", "01/03", "01/02", landed_at=march), rejected])
         query.processAllAvailable()
     finally:
         query.stop()

@@ -94,6 +94,16 @@ def test_a_partition_is_replaced_alone_even_by_nothing(spark, warehouse, rows):
     assert spark.sql(f"SHOW PARTITIONS {warehouse.catalog_name(YEARLY)}").count() == 3
 
 
+def test_superseded_folders_are_those_that_the_table_does_not_read(warehouse, rows):
+    warehouse.max_changes = 2
+    for number in range(4):
+        warehouse.upsert_rows(rows([(number, "x")]), KEYED)
+    superseded = [folder.split("/")[-1] for folder in warehouse.superseded_folders()]
+    in_use = {name.split("/")[-2] for name in warehouse.read_table(KEYED).inputFiles()}
+    assert superseded == ["000001-full", "000002-changes", "000003-changes"]
+    assert in_use == {"000004-full", "000005-changes"}
+
+
 def test_someone_elses_managed_table_is_never_dropped(spark, warehouse, rows):
     warehouse.ensure_layer(PLAIN.layer)
     rows([(1, "theirs")]).write.saveAsTable(warehouse.catalog_name(PLAIN))
