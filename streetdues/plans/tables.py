@@ -35,7 +35,8 @@ def report_table(warehouse: Warehouse, table: Table) -> int:
     return count
 
 
-def report_findings(warehouse: Warehouse, table: Table, what: str) -> None:
-    """Log a warning if a table of things that need attention has rows."""
+def report_findings(warehouse: Warehouse, table: Table, what: str) -> int:
+    """Log a warning if a table of things that need attention has rows, and return their number."""
     if count := warehouse.read_table(table).count():
         log.warning("%d %s; see %s", count, what, warehouse.catalog_name(table))
+    return count

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+import hashlib
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
@@ -70,6 +71,12 @@ class Policy:
     drop_inverted: bool = False
     all_periods: bool = False
 
+    @property
+    def digest(self) -> str:
+        """A short text that equal policies share, to recognise what a stored result was priced by."""
+        spelled = repr(replace(self, rate=float(self.rate), cap=float(self.cap)))
+        return hashlib.sha256(spelled.encode()).hexdigest()[:16]
+
     def corrected(self) -> Policy:
         """The same period and prices, with every doubtful case read as the written rules intend."""
         return replace(

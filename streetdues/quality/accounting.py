@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetdues.functions.money import sum_or_zero
 from streetdues.functions.utc import date_literal, start_of_day, utc_date
 from streetdues.operators.cleaning import all_present, any_present
-from streetdues.plans import calendars, gold, silver
+from streetdues.plans import calendars, silver
 from streetdues.policy import STANDARD, Policy
 
 CLOSURE_OUTCOMES = ("missing_street", "missing_start", "in_period", "last_day", "outside_period")
@@ -64,19 +65,33 @@ def closure_outcomes(raw: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def business_outcomes(pages: DataFrame, closures: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """How many register records are empty, superseded by a later version, paid or unpaid."""
-    records = silver.business_records(pages).agg(
-        F.count("*").alias("Records"), F.count_if(any_present(silver.BUSINESS_FACTS)).alias("Versions")
-    )
-    clean = silver.Silver(silver.clean_businesses(pages), closures)
-    kept = gold.paid_and_unpaid_businesses(clean, policy).agg(
-        F.count("*").alias("Kept"), F.count_if("Paid").alias("Paid")
+    """How many register records are empty, superseded by a later version, paid or unpaid.
+
+    Records are counted per business and then per street, so only streets are joined.
+    """
+    has_data = any_present(silver.BUSINESS_FACTS)
+    streets = (
+        silver.business_records(pages)
+        .groupBy("BusinessId")
+        .agg(
+            F.count_if(~has_data).alias("Empty"),
+            F.count_if(has_data).alias("Versions"),
+            F.max_by("StreetName", F.struct(has_data, *silver.version_order())).alias("StreetName"),
+        )
+        .groupBy("StreetName")
+        .agg(
+            F.sum("Empty").alias("Empty"),
+            F.sum("Versions").alias("Versions"),
+            F.count_if(F.col("Versions") > 0).alias("Kept"),
+        )
     )
-    counts = records.unionByName(kept, allowMissingColumns=True).selectExpr(
-        "sum(Records) - sum(Versions) AS empty",
-        "sum(Versions) - sum(Kept) AS superseded",
-        "sum(Paid) AS paid",
-        "sum(Kept) - sum(Paid) AS unpaid",
+    closed_streets = calendars.candidate_periods(closures, policy).select("ClosedStreetName").distinct()
+    kept, closed = F.col("Kept"), F.isnotnull("ClosedStreetName")
+    counts = streets.join(closed_streets, F.col("StreetName") == F.col("ClosedStreetName"), "left").agg(
+        sum_or_zero("Empty").alias("empty"),
+        sum_or_zero(F.col("Versions") - kept).alias("superseded"),
+        sum_or_zero(F.when(closed, kept)).alias("paid"),
+        sum_or_zero(F.when(~closed, kept)).alias("unpaid"),
     )
     return _as_outcome_rows("businesses", counts)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from streetdues.policy import STANDARD, Policy
 from streetdues.sources.feeds import RAW_CLOSURES
 from streetdues.sources.scratch import materialize
 from streetdues.sources.warehouse import Table, Warehouse
-from streetdues.streaming.runtime import CATCH_UP, Pace, launch
+from streetdues.streaming.runtime import CATCH_UP, Pace, launch, on_batches
 
 ANNOUNCED_DAYS = Table("gold", "announced_street_days")
 ANNOUNCED_CALENDARS = Table("gold", "announced_street_calendars", key=("StreetName",), listed=False)
@@ -50,7 +52,5 @@ def start_closed_street_days(
 ) -> list[StreamingQuery]:
     """Run ``announce_days`` on every batch of the closure feed."""
     raw = RAW_CLOSURES.read_stream(warehouse.spark, data_dir, **pace.source_options)
-    writer = raw.writeStream.foreachBatch(
-        lambda lines, number: announce_days(warehouse, lines, f"batch-{number}", policy)
-    )
-    return [launch(writer, warehouse, ANNOUNCED_DAYS.name, pace)]
+    writer = on_batches(raw, partial(announce_days, warehouse, policy=policy))
+    return [launch(writer, warehouse, ANNOUNCED_DAYS.name, pace, policy)]

@@ -7,8 +7,6 @@ businesses. A period that arrives late can displace the chosen one, so amounts m
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,13 +20,14 @@ from streetdues.sources.feeds import BUSINESS_PAGES, RAW_CLOSURES
 from streetdues.sources.scratch import materialize
 from streetdues.sources.warehouse import DELETED, Table, Warehouse
 from streetdues.streaming.ingest import running_latest_versions
-from streetdues.streaming.runtime import CATCH_UP, Pace, launch, on_updates
+from streetdues.streaming.runtime import CATCH_UP, Pace, launch, on_batches
 
 STREET_PAYOUTS = Table("gold", "street_compensation_stream", key=("StreetName",))
 BUSINESS_PAYOUTS = Table("gold", "business_compensation_stream", key=("BusinessId",))
 
 _EXPOSURE = Table("gold", f"{STREET_PAYOUTS.name}_exposure", listed=False)
 _PREMISES = Table("gold", f"{BUSINESS_PAYOUTS.name}_premises", key=("BusinessId",), listed=False)
+_CLOSED_DAYS = Table("gold", f"{BUSINESS_PAYOUTS.name}_closed_days", key=("StreetName",), listed=False)
 
 
 def start_street_compensation(
@@ -41,15 +40,13 @@ def start_street_compensation(
     """Keep the street totals current against the register ``businesses`` as of the first start."""
     if not warehouse.exists(_EXPOSURE):
         warehouse.overwrite_table(gold.street_exposure(businesses, policy), _EXPOSURE)
-    period_table = _period_table(STREET_PAYOUTS, policy)
 
-    def reprice(periods: DataFrame) -> None:
-        streets = _streets_of(warehouse.upsert_rows(periods, period_table))
-        closed = _calendars_of(warehouse.read_table(period_table), streets, policy)
+    def reprice(periods: DataFrame, _: str) -> None:
+        closed = _recount_streets(warehouse, STREET_PAYOUTS, periods, policy)
         warehouse.upsert_rows(gold.price_streets(warehouse.read_table(_EXPOSURE), closed), STREET_PAYOUTS)
 
-    writer = on_updates(_running_periods(warehouse, data_dir, pace, policy), reprice)
-    return [launch(writer, warehouse, STREET_PAYOUTS.name, pace)]
+    writer = on_batches(_running_periods(warehouse, data_dir, pace, policy), reprice)
+    return [launch(writer, warehouse, STREET_PAYOUTS.name, pace, policy)]
 
 
 def start_business_compensation(
@@ -59,46 +56,57 @@ def start_business_compensation(
 
     Both run through one query, so the table has a single writer and a single record of progress.
     """
-    period_table = _period_table(BUSINESS_PAYOUTS, policy)
 
-    def reprice(updates: DataFrame) -> None:
+    def reprice(updates: DataFrame, batch: str) -> None:
         updates = materialize(updates)
+        periods = updates.where("Period IS NOT NULL").select("Period.*")
+        premises = updates.where("Premises IS NOT NULL").select("Premises.*")
+        changed_streets, changed_premises = side_by_side(
+            warehouse.spark,
+            lambda: _store_closed_days(warehouse, periods, batch, policy),
+            lambda: warehouse.upsert_rows(premises, _PREMISES, batch),
+        )
+        residents = on_streets(warehouse.read_table(_PREMISES), changed_streets)
+        affected = residents.unionByName(changed_premises).distinct()
+        priced = gold.price_businesses(affected, warehouse.read_table(_CLOSED_DAYS), policy, "left")
+        totals = gold.as_business_table(priced).withColumn(DELETED, F.isnull("CompensatedDays"))
+        warehouse.upsert_rows(totals, BUSINESS_PAYOUTS, batch)
 
-        def store(kind: str, table: Table) -> DataFrame:
-            return warehouse.upsert_rows(updates.where(F.isnotnull(kind)).select(f"{kind}.*"), table)
+    writer = on_batches(_running_updates(warehouse, data_dir, pace, policy), reprice)
+    return [launch(writer, warehouse, BUSINESS_PAYOUTS.name, pace, policy)]
+
+
+def _running_periods(warehouse: Warehouse, data_dir: str, pace: Pace, policy: Policy) -> DataFrame:
+    raw = RAW_CLOSURES.read_stream(warehouse.spark, data_dir, **pace.source_options)
+    return calendars.closure_street_periods(clean_closures(lines_of_years(raw, policy.period)), policy)
 
-        new_periods, new_premises = side_by_side(
-            warehouse.spark, partial(store, "Period", period_table), partial(store, "Premises", _PREMISES)
-        )
-        reclosed = _streets_of(new_periods)
-        affected = on_streets(warehouse.read_table(_PREMISES), reclosed).unionByName(new_premises)
-        streets = reclosed.union(new_premises.select("StreetName").distinct())
-        closed = _calendars_of(warehouse.read_table(period_table), streets, policy)
-        totals = gold.as_business_table(gold.price_businesses(affected.distinct(), closed, policy, "left"))
-        warehouse.upsert_rows(totals.withColumn(DELETED, F.isnull("CompensatedDays")), BUSINESS_PAYOUTS)
 
+def _running_updates(warehouse: Warehouse, data_dir: str, pace: Pace, policy: Policy) -> DataFrame:
+    """One stream whose rows hold either a ``Period`` or the ``Premises`` of a business."""
     pages = BUSINESS_PAGES.read_stream(warehouse.spark, data_dir, **pace.source_options)
     premises = running_latest_versions(pages, ["BusinessId", "StreetName", "Area"]).drop("VersionsSeen")
     periods = _running_periods(warehouse, data_dir, pace, policy)
-    updates = periods.selectExpr("struct(*) AS Period").unionByName(
+    return periods.selectExpr("struct(*) AS Period").unionByName(
         premises.selectExpr("struct(*) AS Premises"), allowMissingColumns=True
     )
-    return [launch(on_updates(updates, reprice), warehouse, BUSINESS_PAYOUTS.name, pace)]
 
 
-def _running_periods(warehouse: Warehouse, data_dir: str, pace: Pace, policy: Policy) -> DataFrame:
-    raw = RAW_CLOSURES.read_stream(warehouse.spark, data_dir, **pace.source_options)
-    return calendars.closure_street_periods(clean_closures(lines_of_years(raw, policy.period)), policy)
-
-
-def _period_table(payouts: Table, policy: Policy) -> Table:
+def _recount_streets(warehouse: Warehouse, payouts: Table, periods: DataFrame, policy: Policy) -> DataFrame:
+    """Store a batch's periods beside ``payouts``, and count the ``ClosedDays`` of their streets anew."""
     key = calendars.PERIOD_KEY + (calendars.PERIOD_DATES if policy.all_periods else ())
-    return Table(payouts.layer, f"{payouts.name}_periods", key=key, listed=False)
-
+    table = Table(payouts.layer, f"{payouts.name}_periods", key=key, listed=False)
+    streets = warehouse.upsert_rows(periods, table).selectExpr("ClosedStreetName AS StreetName").distinct()
+    of_streets = on_streets(warehouse.read_table(table), streets, "ClosedStreetName")
+    return calendars.calendars_of_periods(of_streets, policy).select("StreetName", "ClosedDays")
 
-def _streets_of(periods: DataFrame) -> DataFrame:
-    return periods.selectExpr("ClosedStreetName AS StreetName").distinct()
 
+def _store_closed_days(warehouse: Warehouse, periods: DataFrame, batch: str, policy: Policy) -> DataFrame:
+    """Store and return the streets whose number of closed days a batch has changed.
 
-def _calendars_of(periods: DataFrame, streets: DataFrame, policy: Policy) -> DataFrame:
-    return calendars.calendars_of_periods(on_streets(periods, streets, "ClosedStreetName"), policy)
+    A main road gets new closures in every batch but seldom a new day, and its many businesses are
+    then left alone. A batch that is repeated after a failure returns the same streets again.
+    """
+    closed = _recount_streets(warehouse, BUSINESS_PAYOUTS, periods, policy)
+    if warehouse.exists(_CLOSED_DAYS):
+        closed = closed.join(warehouse.read_table(_CLOSED_DAYS), closed.columns, "left_anti")
+    return warehouse.upsert_rows(closed, _CLOSED_DAYS, batch)

@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from streetdues.policy import Policy
 from streetdues.session import shuffle_partitions
+from streetdues.sources.editions import Folder
 from streetdues.sources.warehouse import Warehouse
 
 # State has an entry per business or closure, which is more than an executor's heap should hold.
@@ -44,21 +46,31 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def launch(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace) -> StreamingQuery:
-    """Start or resume a stream. Its progress and state live beside the tables that it feeds."""
-    spark = warehouse.spark
+def launch(
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace, policy: Policy | None = None
+) -> StreamingQuery:
+    """Start or resume a stream. Its progress and state live beside the tables that it feeds.
+
+    A stream that prices by a ``policy`` resumes only under the same one, as its table would
+    otherwise hold amounts under both.
+    """
+    spark, location = warehouse.spark, f"{warehouse.root}/streams/{name}"
+    if policy:
+        _hold_to_policy(Folder(spark, f"{location}_policy"), policy)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
     with _unless_set(spark, defaults):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{warehouse.root}/streams/{name}")
+        return writer.trigger(**trigger).start(checkpointLocation=location)
 
 
-def on_updates(rows: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """Hand ``apply`` the rows of a streaming aggregation that each batch has touched.
+def on_batches(
+    rows: DataFrame, apply: Callable[[DataFrame, str], object], mode: str = "update"
+) -> DataStreamWriter:
+    """Hand ``apply`` the rows of each batch and its name; of an aggregation, the rows it has touched.
 
-    A batch that is repeated after a failure has the same rows, so an upsert of them is safe.
+    A batch that is repeated after a failure has the same rows and name, so an upsert of them is safe.
     """
-    return rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
+    return rows.writeStream.outputMode(mode).foreachBatch(lambda batch, n: apply(batch, f"batch-{n}"))
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:
@@ -72,6 +84,13 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
+def _hold_to_policy(record: Folder, policy: Policy) -> None:
+    if not record.children():
+        record.touch(policy.digest)
+    elif not record.exists(policy.digest):
+        raise ValueError(f"the stream was first started under other payment rules; see {record.location}")
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Lend the session those settings that it lacks. A stream copies them when it starts."""

@@ -19,16 +19,18 @@ STREETS = [
     *(f"Street {number}" for number in range(1, 25)),
     *("Old Mill", "old mill", "Old-Mill", "Old\N{NO-BREAK SPACE}Mill", "\tOld Mill", " Old Mill "),
     *("Old Mill\N{RIGHT-TO-LEFT MARK}", "Old Mil", 'רמב"ם', "הדקל", "Quay, North", "#1", "-", "🌳 Row"),
+    *("null", "NaN", "\ufeffMark", "a\x00b", "\t", "x" * 3_000, "x" * 2_999 + "y", "\N{FULLWIDTH TILDE}"),
 ]
 EDGE_TIMES = [
     *("31/12/2022 23:59", "01/01/2023 0:00", "31/12/2023 00:00", "31/12/2023 0:01"),
     *("01/01/2024 0:00", "29/02/2024 8:00", "01/06/2003 8:00", "31/12/2099 23:00"),
+    *("01/01/0001 0:00", "10/10/1582 8:00", "31/12/9999 23:59", "26/03/2023 2:30"),
 ]
 BAD_TIMES = [None, " ", "29/02/2023 8:00", "01/03/2023 24:00", " 01/03/2023 8:00", "1/3/2023 8:00"]
-ODD_INTEGERS = [None, "", " ", "0", "00", " 7 ", "+8", "-9", "1.5", "n/a", "2147483648"]
-ODD_AREAS = [None, math.nan, math.inf, 0.0, -2.5, 100.0, 1e6]
+ODD_INTEGERS = [None, "", " ", "0", "00", " 7 ", "+8", "-9", "1.5", "n/a", "2147483648", "-0", "\x015"]
+ODD_AREAS = [None, math.nan, math.inf, 0.0, -0.0, 1e-300, -2.5, 100.0, 1e6]
 ODD_COORDINATES = [None, 0.0, -5.0, math.nan, math.inf]
-ODD_IMPORT_TIMES = [None, "", "01/06/2023 3:00:00", "01/06/2023 03:00:00"]
+ODD_IMPORT_TIMES = [None, "", "01/06/2023 3:00:00", "01/06/2023 03:00:00", "31/12/9999 23:59:59"]
 ODD_ADDRESSES = [None, " ", "OLD MILL", "Street 77", "🌲 Row"]
 
 

@@ -10,6 +10,7 @@ import pytest
 from streetdues import cli
 from streetdues.crosscheck import statement
 from streetdues.plans import gold, jobs, merges, tables
+from streetdues.plans.bronze import FilesRefused
 from streetdues.plans.incremental import RECOMPUTED_STREETS, apply_update
 from streetdues.plans.ledger import daily_ledger
 from streetdues.plans.recovery import Interrupted, InterruptedWarehouse
@@ -65,10 +66,17 @@ def test_a_missing_input_stops_the_job_before_any_write(warehouse, landing, tmp_
 
 def test_a_failed_stage_stops_only_what_depends_on_it(warehouse, landing):
     with pytest.raises(Exception, match="unreadable integer: 'n/a'"):
-        run_refresh(warehouse, *landing, strict=True)
+        run_refresh(warehouse, f"{landing[0]}/a.csv", landing[1], strict=True)
     assert list(map(bool, editions(warehouse))) == [True, True, False, True, False, False]
 
 
+def test_a_strict_run_lands_no_feed_that_has_a_refused_file(warehouse, landing):
+    with pytest.raises(FilesRefused, match="1 files refused"):
+        run_refresh(warehouse, *landing, strict=True)
+    assert list(map(bool, editions(warehouse))) == [False, True, False, True, False, False]
+    assert_rows(warehouse.read_table(tables.REFUSED_CLOSURE_FILES).select("FileName"), [("error.csv",)])
+
+
 @pytest.mark.parametrize("failing", [tables.BRONZE_CLOSURES, GOLD_STREETS], ids=lambda table: table.name)
 def test_resuming_keeps_the_finished_tables(spark, warehouse, landing, failing):
     with pytest.raises(Interrupted):

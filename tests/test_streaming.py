@@ -117,3 +117,17 @@ def test_business_totals_follow_whichever_feed_advances(warehouse, inbox):
     data_dir = inbox([closure(2, "Birch", "01/04", None)], [feature(1, "Open", 30, 3)])
     crash(payouts.start_business_compensation, warehouse, payouts.BUSINESS_PAYOUTS, data_dir)
     advance(data_dir, [(None, "Birch", 6_000)])
+
+    # A closure that adds no day has no business written again.
+    advance(inbox([closure(3, "Birch", "01/04", None)]), [(None, "Birch", 6_000)])
+    table = payouts.BUSINESS_PAYOUTS
+    last_write = f"{warehouse.location(table)}/{warehouse.last_edition(table).name}"
+    assert warehouse.spark.read.parquet(last_write).isEmpty()
+
+
+def test_a_stream_does_not_resume_under_other_rules(warehouse, inbox):
+    start = announcements.start_closed_street_days
+    for same_rate in (100, 100.0):
+        wait_for(start(warehouse, inbox(), policy=Policy(rate=same_rate)))
+    with pytest.raises(ValueError, match="other payment rules"):
+        start(warehouse, inbox(), policy=Policy(drop_inverted=True))
