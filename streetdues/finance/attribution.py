@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetdues.functions.money import sum_or_zero
-from streetdues.operators.joins import lookup
+from streetdues.operators.joins import lookup, salted_lookup
 from streetdues.plans import calendars
 from streetdues.plans.gold import street_exposure
 from streetdues.plans.silver import Silver
@@ -25,7 +25,8 @@ def closure_cost_attribution(silver: Silver, policy: Policy = STANDARD) -> DataF
         calendars.closure_street_periods(silver.closures, policy), street_exposure(silver.businesses, policy)
     )
     meters = _meters(periods).join(exposure, "StreetName")
-    readings = lookup(calendars.street_ranges(periods), meters, ["StreetName"], "left").selectExpr(
+    ranges = calendars.street_ranges(periods)
+    readings = salted_lookup(ranges, meters, ["StreetName"], ["StreetClosureId"], "left").selectExpr(
         "*", "Meter[FirstDate] AS Before", "Meter[date_add(LastDate, 1)] AS After"
     )
     return readings.groupBy("StreetClosureId").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetdues.functions.money import is_positive_finite, sum_or_zero
-from streetdues.operators.joins import lookup
+from streetdues.operators.joins import salted_lookup
 from streetdues.operators.proximity import neighbours_within
 from streetdues.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ def nearby_unpaid_businesses(businesses: DataFrame, metres: float = NEARBY_METRE
     )
     unpaid = located.where("NOT Paid")
     found = neighbours_within(unpaid, located.where("Paid"), metres)
-    return lookup(unpaid, found, ["X", "Y"]).selectExpr(
+    return salted_lookup(unpaid, found, ["X", "Y"], ["Id"]).selectExpr(
         "Id AS BusinessId",
         "StreetName",
         "Neighbours AS PaidNeighbours",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetdues.operators.components import connected_components
-from streetdues.operators.joins import lookup
+from streetdues.operators.joins import lookup, salted_lookup
 from streetdues.sources.scratch import materialize
 
 
@@ -28,7 +28,7 @@ def street_alias_groups(closures: DataFrame) -> DataFrame:
         F.count("*").alias("GroupNames"),
         _most_mentioned("StreetName").alias("MainName"),
     )
-    return lookup(grouped, groups, ["GroupCode"]).select(
+    return salted_lookup(grouped, groups, ["GroupCode"], ["StreetName"]).select(
         "StreetName", "Mentions", "GroupCode", "GroupNames", "MainName"
     )
 

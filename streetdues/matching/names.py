@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetdues.functions.daysets import DaySets
-from streetdues.operators.joins import lookup
+from streetdues.operators.joins import salted_lookup
 from streetdues.operators.typos import one_edit_apart
 from streetdues.plans.calendars import street_calendars
 from streetdues.plans.gold import price_businesses, street_exposure
@@ -48,11 +48,13 @@ def normalized_match_recovery(silver: Silver, policy: Policy = STANDARD) -> Data
         .where("NormalizedName != ''")
         .select("NormalizedName", days.count("Merged").alias("NormalizedDays"))
     )
-    businesses = price_businesses(silver.businesses, exact, policy, "left").withColumns(
+    businesses = price_businesses(silver.businesses, exact, policy, "left", silver.addresses).withColumns(
         {"NormalizedName": normal_form("StreetName"), "ExactDays": F.zeroifnull("CompensatedDays")}
     )
+    addresses = silver.businesses if silver.addresses is None else silver.addresses
+    census = addresses.select(normal_form("StreetName").alias("NormalizedName"))
     return (
-        lookup(businesses, merged, ["NormalizedName"])
+        salted_lookup(businesses, merged, ["NormalizedName"], ["BusinessId"], census=census)
         .where("NormalizedDays > ExactDays")
         .selectExpr(
             "BusinessId",

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetdues.operators.joins import lookup
+from streetdues.operators.joins import salted_lookup
 from streetdues.sources.scratch import materialize, write_aside
 
 EDGES_PER_TASK = 1_000_000
@@ -76,23 +76,24 @@ def _choose_leaders(links: DataFrame, keys: list[str], seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, leaders: DataFrame, keys: list[str]) -> DataFrame:
     """The links between different leaders."""
+    led = links
     for end in ("Low", "High"):
         of_end = leaders.withColumnsRenamed({"Node": end, "Leader": f"{end}Leader"})
-        links = lookup(links, of_end, [*keys, end])
-    return _undirected(links.where("LowLeader != HighLeader"), keys, "LowLeader", "HighLeader")
+        led = salted_lookup(led, of_end, [*keys, end], ["Low", "High"], census=links)
+    return _undirected(led.where("LowLeader != HighLeader"), keys, "LowLeader", "HighLeader")
 
 
 def _inherit_labels(leaders: DataFrame, labels: DataFrame, keys: list[str]) -> DataFrame:
     """Give each node its leader's label. A leader that had no link left labels itself."""
     of_leader = labels.withColumnRenamed("Node", "Leader")
-    return lookup(leaders, of_leader, [*keys, "Leader"], "left").select(
+    return salted_lookup(leaders, of_leader, [*keys, "Leader"], ["Node"], "left").select(
         *keys, "Node", F.coalesce("Component", "Leader").alias("Component")
     )
 
 
 def _relabel_by_smallest(labels: DataFrame, keys: list[str]) -> DataFrame:
     smallest = labels.groupBy(*keys, "Component").agg(F.min("Node").alias("Smallest"))
-    return lookup(labels, smallest, [*keys, "Component"]).select(
+    return salted_lookup(labels, smallest, [*keys, "Component"], ["Node"]).select(
         *keys, "Node", F.col("Smallest").alias("Component")
     )
 

@@ -1,30 +1,39 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Both join ``rows``, which may have hot keys, to a ``table`` with few rows per key. ``how`` is
+``inner``, ``left``, ``left_semi`` or ``left_anti``. Nothing is broadcast by force: Spark broadcasts
+a side that it finds small enough, and shuffles otherwise.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streetdues.session import shuffle_partitions
+
+# Keys with fewer rows are not worth salting.
+MIN_HOT_ROWS = 1_000
+
+# A key that is not among this many commonest holds less than a thousandth of all rows.
+_SALTED_KEYS = 1_000
+_SALTS_PER_TASK = 4
+
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    null_safe: bool = False,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
+    """A join that adaptive execution can split, for a ``table`` that is usually small.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match each other only
-    if ``null_safe`` is set.
+    Null keys match each other only if ``null_safe`` is set.
 
-    Nothing is broadcast by force: Spark broadcasts a side that it finds small enough and shuffles
-    otherwise. In a shuffle, adaptive execution splits a hot key over many tasks, but only if both
-    sides come straight from their own shuffle. A side that was just grouped by the same key would
-    keep that partitioning and rule the split out, and so would a grouping that follows. Joining on
-    a hash of the keys as well gives the join shuffles of its own.
+    A hot key is split over many tasks only if both sides come straight from their own shuffle. A
+    side that was just grouped by the same key would keep that partitioning and rule the split out,
+    and so would a grouping that follows. Joining on a hash of the keys as well gives the join
+    shuffles of its own.
     """
     helpers = {"_route": F.xxhash64(*keys)}
     if null_safe:
@@ -33,3 +42,41 @@ def lookup(
     if null_safe:
         return rows.join(table.drop(*keys), list(helpers), how).drop(*helpers)
     return rows.join(table, [*keys, *helpers], how).drop(*helpers)
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """A join of two large sides that splits hot keys itself, however the session is set up.
+
+    The rows of a hot key are dealt out by their ``spread_by`` columns, over as many tasks as their
+    share calls for, and only that key's rows of ``table`` are repeated for each.
+
+    Hot keys are found beforehand by one pass over the key columns. If ``rows`` is costly to read,
+    ``census`` can be a cheaper frame in which the keys are about as common. It decides only how the
+    work is divided, never the result.
+    """
+    salts = _salts_per_key(rows if census is None else census, keys)
+    if salts is None:
+        return lookup(rows, table, keys, how)
+    rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    table = table.withColumn("_salt", F.explode_outer(F.sequence(F.lit(0), salts - 1)))
+    return lookup(rows, table, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts a row's key is split, from a sketch of fixed size; None if no key is hot."""
+    key = F.xxhash64(*keys)
+    summary = rows.select(key.alias("key")).selectExpr(f"approx_top_k(key, {_SALTED_KEYS})", "count(*)")
+    commonest, total = summary.collect()[0]
+    part = max(MIN_HOT_ROWS, total / (shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK))
+    hot = {hashed: math.ceil(count / part) for hashed, count in commonest if count > part}
+    if not hot:
+        return None
+    parts = F.expr(f"map({', '.join(f'{hashed}L, {salts}' for hashed, salts in hot.items())})")
+    return F.when(key.isin(list(hot)), F.element_at(parts, key)).otherwise(1)

@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetdues.operators.joins import lookup
+from streetdues.operators.joins import lookup, salted_lookup
 from streetdues.session import shuffle_partitions, side_by_side
 from streetdues.sources.scratch import write_aside
 
@@ -45,14 +45,20 @@ def neighbours_within(
 
     The result has one row per distinct probe position that has a neighbour: ``X``, ``Y``,
     ``Neighbours``, ``NearestId`` (the lowest id among equally near points) and ``NearestDistance``.
-    Coordinates are finite. The probes are read twice, so they should be stored or checkpointed.
+    Coordinates are finite.
     """
     reach = round(radius * _STEPS_PER_UNIT)
     margin = (reach + 1) / _STEPS_PER_UNIT
     # Sides are powers of two, which keeps cell corners exact at any depth and any coordinate.
     side = 2.0 ** math.ceil(math.log2(2 * margin))
-    search = (_first_visits(probes, margin, side), list(_levels(points, side, points_per_visit)), reach)
-    counts, nearest = side_by_side(probes.sparkSession, partial(_count, *search), partial(_nearest, *search))
+    visits, levels = side_by_side(
+        probes.sparkSession,
+        lambda: write_aside(_first_visits(probes, margin, side)),
+        lambda: list(_levels(points, side, points_per_visit)),
+    )
+    counts, nearest = side_by_side(
+        probes.sparkSession, lambda: _count(visits, levels, reach), lambda: _nearest(visits, levels, reach)
+    )
     return counts.join(nearest, _PROBE)
 
 
@@ -128,7 +134,7 @@ def _meet(visits: DataFrame, level: _Level, reach: int) -> DataFrame:
     near = _steps("greatest(West - X, X - East, 0)", "greatest(South - Y, Y - North, 0)")
     far = _steps("greatest(X - West, East - X)", "greatest(Y - South, North - Y)")
     return (
-        lookup(visits, level.boxes, _CELL)
+        salted_lookup(visits, level.boxes, _CELL, _PROBE)
         .select(*_PROBE, "West", "South", "Weight", "Id", near.alias("Near"), far.alias("Far"))
         .where(F.col("Near") <= reach)
     )

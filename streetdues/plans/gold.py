@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetdues.functions.money import daily_amount, positive_ratio, to_cents
-from streetdues.operators.joins import lookup
+from streetdues.operators.joins import salted_lookup
 from streetdues.operators.ranking import number_rows, running_totals
 from streetdues.plans import tables
 from streetdues.plans.calendars import street_calendars
@@ -29,15 +29,20 @@ def pin_inputs(silver: Silver) -> Silver:
 
 
 def price_businesses(
-    businesses: DataFrame, calendars: DataFrame, policy: Policy = STANDARD, how: str = "inner"
+    businesses: DataFrame,
+    calendars: DataFrame,
+    policy: Policy = STANDARD,
+    how: str = "inner",
+    addresses: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each business its street's calendar and what that is worth to it.
 
     The amounts are ``CompensatedDays``, ``DailyCompensation`` and ``TotalCompensation``. With
     ``how="left"`` businesses on open streets stay, with ``Paid`` false and null days and total.
+    A busy street is split over many tasks; see ``Silver`` for ``addresses``.
     """
     return (
-        lookup(businesses, calendars, ["StreetName"], how)
+        salted_lookup(businesses, calendars, ["StreetName"], ["BusinessId"], how, addresses)
         .withColumn("DailyCompensation", daily_amount(F.col("Area"), policy))
         .selectExpr(
             "*",
@@ -50,13 +55,14 @@ def price_businesses(
 
 def paid_businesses(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
     """The businesses on closed streets, with all their columns and their amounts."""
-    return price_businesses(silver.businesses, street_calendars(silver.closures, policy), policy)
+    calendars = street_calendars(silver.closures, policy)
+    return price_businesses(silver.businesses, calendars, policy, "inner", silver.addresses)
 
 
 def paid_and_unpaid_businesses(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
     """All businesses, with ``Paid`` and the amounts of those that are."""
     calendars = street_calendars(silver.closures, policy)
-    return price_businesses(silver.businesses, calendars, policy, "left")
+    return price_businesses(silver.businesses, calendars, policy, "left", silver.addresses)
 
 
 def as_business_table(paid: DataFrame) -> DataFrame:

@@ -62,7 +62,10 @@ def load_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_silver(spark: SparkSession, data_dir: str, period: Period | None = None) -> silver.Silver:
     """Both clean tables; see ``load_closures`` for the ``period``."""
-    return silver.Silver(load_businesses(spark, data_dir), load_closures(spark, data_dir, period))
+    clean = silver.Silver(load_businesses(spark, data_dir), load_closures(spark, data_dir, period))
+    if holds_feed(spark, data_dir, BUSINESS_PAGES):
+        return clean._replace(addresses=silver.register_addresses(BUSINESS_PAGES.read(spark, data_dir)))
+    return clean
 
 
 def store_silver(warehouse: Warehouse, data_dir: str) -> silver.Silver:

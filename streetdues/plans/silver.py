@@ -96,10 +96,16 @@ VERSION_RANK = ("ImportDate", "ObjectId")
 
 
 class Silver(NamedTuple):
-    """The two clean tables that all compensation is computed from."""
+    """The two clean tables that all compensation is computed from.
+
+    Attributes:
+        addresses: For businesses that are costly to read, a cheap stand-in with one ``StreetName``
+            per record, from which joins learn the busy streets.
+    """
 
     businesses: DataFrame
     closures: DataFrame
+    addresses: DataFrame | None = None
 
 
 def conform_closures(raw: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
@@ -168,6 +174,12 @@ def business_versions(documents: DataFrame, strict: bool = False) -> DataFrame:
     return cleaning.require_any(business_records(documents, strict), BUSINESS_FACTS)
 
 
+def register_addresses(documents: DataFrame) -> DataFrame:
+    """The ``StreetName`` of every record. None of the other members is read."""
+    names = documents.select(F.explode_outer("features.attributes.shem_rechov").alias("StreetName"))
+    return cleaning.trim_columns(names, names.columns)
+
+
 def version_order() -> list[Column]:
     """Ranks the versions of a business; the highest is the one that counts.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetdues.functions.money import is_positive_finite
-from streetdues.operators.joins import lookup
+from streetdues.operators.joins import salted_lookup
 from streetdues.sources.scratch import materialize
 
 # A business whose use is unknown, or shared by fewer than this, is compared with all businesses.
@@ -95,7 +95,7 @@ def anomaly_scores(paid: DataFrame, history: DataFrame, min_peers: int = MIN_PEE
         *(F.struct(value.alias("Surprise"), F.lit(sign).alias("Sign")) for sign, value in surprises.items())
     )
     return (
-        lookup(payouts, peers, ["Usage"], "left")
+        salted_lookup(payouts, peers, ["Usage"], ["BusinessId"], "left")
         .withColumn("AreaDeviation", deviation)
         .select(
             *(name for name in payouts.columns if name != "LogArea"),

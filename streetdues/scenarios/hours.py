@@ -108,7 +108,7 @@ def closed_slots(
     ]
     in_period = read_schedules(calendars.closures_in_period(closures, policy))
     scheduled = materialize(
-        in_period.select("StreetClosureId", *STREET_NAMES, *calendars.PERIOD_DATES, *schedule)
+        in_period.select("StreetClosureId", *STREET_NAMES, *calendars.PERIOD_DATES, *schedule).distinct()
     )
     rows = unpivot_endpoints(scheduled, ["*"], STREET_NAMES, "ClosedStreetName")
     period = [*calendars.PERIOD_KEY, *calendars.PERIOD_DATES]
@@ -152,7 +152,7 @@ def prorated_compensation(
     lost_slots = F.get("LostSlots", opening)
     open_slots = F.get(F.lit([slots.bit_count() for slots in openings]), opening)
     return (
-        price_businesses(silver.businesses, streets, policy)
+        price_businesses(silver.businesses, streets, policy, addresses=silver.addresses)
         .withColumns(
             {"LostTradingHours": lost_slots / SLOTS_PER_HOUR, "EquivalentDays": lost_slots / open_slots}
         )

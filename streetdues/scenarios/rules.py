@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from streetdues.functions.daysets import DaySets
 from streetdues.functions.money import daily_amount
 from streetdues.functions.utc import date_literal, utc_date
-from streetdues.operators.joins import lookup
+from streetdues.operators.joins import salted_lookup
 from streetdues.plans import calendars
 from streetdues.plans.gold import price_businesses
 from streetdues.plans.silver import Silver
 from streetdues.policy import STANDARD, Policy
-from streetdues.sources.scratch import materialize
+from streetdues.sources.scratch import materialize, materialize_all
 
 
 def pay_once_savings(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
     """Per paid business, what paying each closure's days separately would have cost on top."""
-    periods = calendars.closure_street_periods(silver.closures, policy)
-    paid = price_businesses(silver.businesses, calendars.calendars_of_periods(periods, policy), policy)
+    closed = calendars.calendars_of_periods(calendars.closure_street_periods(silver.closures, policy), policy)
+    paid = price_businesses(silver.businesses, closed, policy, addresses=silver.addresses)
     return paid.selectExpr(
         "BusinessId",
         "StreetName",
@@ -45,8 +45,8 @@ def lost_closure_periods(closures: DataFrame, policy: Policy = STANDARD) -> Data
         .withColumn("Kept", F.min("Dates").over(Window.partitionBy(*key)))
     )
     paid = calendars.calendars_of_periods(candidates.where("Dates = Kept"), policy)
-    lost = candidates.where("Dates != Kept")
-    return lookup(calendars.street_ranges(lost), paid, ["StreetName"]).select(
+    lost = calendars.street_ranges(candidates.where("Dates != Kept"))
+    return salted_lookup(lost, paid, ["StreetName"], ["StreetClosureId", "Dates"]).select(
         *key,
         F.col("CompensationStartDate").alias("LostStartDate"),
         F.col("CompensationEndDate").alias("LostEndDate"),
@@ -68,7 +68,8 @@ def compare_payouts(silver: Silver, other: Policy, standard: Policy = STANDARD)
         .fillna(0)
     )
     area = F.col("Area")
-    return lookup(silver.businesses, streets, ["StreetName"]).select(
+    paid = salted_lookup(silver.businesses, streets, ["StreetName"], ["BusinessId"], census=silver.addresses)
+    return paid.select(
         "BusinessId",
         "StreetName",
         "Area",
@@ -89,14 +90,18 @@ def as_of_compensation(history: DataFrame, closures: DataFrame, policy: Policy =
     days, period = DaySets(policy.period), policy.period
     first_day = F.when(F.col("Revision") > 1, utc_date("ValidFrom"))
     last_day = F.date_sub(utc_date("ValidTo"), 1)
-    revisions = history.withColumns(
-        {
-            "FirstDate": F.coalesce(first_day, date_literal(period.first_day)),
-            "LastDate": F.coalesce(last_day, date_literal(period.last_day)),
-        }
+    revisions = history.select(
+        "BusinessId",
+        "StreetName",
+        "Area",
+        F.greatest(first_day, date_literal(period.first_day)).alias("FirstDate"),
+        F.least(last_day, date_literal(period.last_day)).alias("LastDate"),
+    )
+    in_force, closed = materialize_all(
+        revisions.where("FirstDate <= LastDate"), calendars.street_calendars(closures, policy)
     )
     paid = (
-        lookup(revisions, calendars.street_calendars(closures, policy), ["StreetName"])
+        salted_lookup(in_force, closed, ["StreetName"], ["BusinessId"])
         .withColumn("PaidDates", days.between("Calendar", "FirstDate", "LastDate"))
         .withColumn("Days", days.count("PaidDates"))
     )

@@ -33,8 +33,8 @@ class Folder:
     def exists(self, child: str = ".") -> bool:
         return self._files.exists(self._hadoop_path(self._path, child))
 
-    def is_file(self) -> bool:
-        return self._files.getFileStatus(self._path).isFile()
+    def size(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
 
     def children(self) -> list[str]:
         if not self.exists():

@@ -67,7 +67,7 @@ def start_business_compensation(
             lambda: warehouse.upsert_rows(premises, _PREMISES, batch),
         )
         residents = on_streets(warehouse.read_table(_PREMISES), changed_streets)
-        affected = residents.unionByName(changed_premises).distinct()
+        affected = materialize(residents.unionByName(changed_premises).distinct())
         priced = gold.price_businesses(affected, warehouse.read_table(_CLOSED_DAYS), policy, "left")
         totals = gold.as_business_table(priced).withColumn(DELETED, F.isnull("CompensatedDays"))
         warehouse.upsert_rows(totals, BUSINESS_PAYOUTS, batch)

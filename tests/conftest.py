@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            # Report shuffle sizes as coarsely as a large cluster does.
+            "spark.shuffle.minNumPartitionsToHighlyCompress": "16",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
         }

@@ -28,7 +28,8 @@ KNOWN_UNTIL = date(2023, 9, 30)
 
 @pytest.fixture(scope="module")
 def sample(spark, sample_dir):
-    return Silver(*(table.cache() for table in load_silver(spark, sample_dir)))
+    clean = load_silver(spark, sample_dir)
+    return Silver(clean.businesses.cache(), clean.closures.cache())
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])

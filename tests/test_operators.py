@@ -14,7 +14,7 @@ from streetdues.operators import cleaning, intervals
 from streetdues.operators.changes import as_upserts, row_changes
 from streetdues.operators.components import connected_components
 from streetdues.operators.history import change_history
-from streetdues.operators.joins import lookup
+from streetdues.operators.joins import lookup, salted_lookup
 from streetdues.operators.proximity import neighbours_within
 from streetdues.operators.ranking import latest_per_key, number_rows, running_totals
 from streetdues.operators.typos import one_edit_apart
@@ -53,6 +53,15 @@ def test_lookup_matches_null_keys_only_on_request(spark):
     assert_rows(lookup(rows, table, ["key"], "left_anti", null_safe=True), [(3, 30)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_row_even_if_the_census_is_wrong(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN NULL WHEN 2 THEN -5 ELSE int(id % 50) END AS key"
+    rows = spark.range(12_000).selectExpr(key, "id")
+    table = frame(spark, "key int, b int", [(1, 11), (1, 12), (7, 71), (None, 0), (99, 99)])
+    for census in (None, spark.range(9_000).selectExpr("7 AS key")):
+        assert_rows(salted_lookup(rows, table, ["key"], ["id"], how, census), rows.join(table, "key", how))
+
+
 def test_row_changes_are_inserts_updates_and_deletes(spark):
     old = frame(spark, "key int, value double", [(None, 1.0), (1, math.nan), (2, 2.0), (3, None)])
     new = frame(spark, "key int, value double", [(None, 5.0), (1, math.nan), (3, None), (4, 4.0)])

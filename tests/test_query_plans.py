@@ -6,11 +6,14 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from streetdues.operators.joins import lookup
 from streetdues.plans import calendars, gold, inputs, silver
 from streetdues.sources.closure_csv import HEADER, read_closure_files
 from streetdues.sources.feeds import read_feeds
 from tests.building import closure, silver_of
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -40,25 +43,42 @@ def test_gold_reduces_before_it_shuffles_and_parses_each_time_once(spark, awkwar
     assert plan.count("gettimestamp(concat(tr_from") == 1
 
 
-def test_a_hot_street_is_split_over_tasks_when_nothing_can_be_broadcast(spark, settings, plan_of):
+@pytest.fixture
+def main_road(spark, settings):
+    """Businesses, a third of them on one street, and calendars that are too large to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
+    businesses = spark.range(60_000, numPartitions=8).selectExpr(
+        "id AS BusinessId", "string(IF(id % 3 = 0, 1, id % 500 + 1)) AS StreetName", "rand(1) AS Area"
+    )
+    closures = silver_of(spark, [closure(n, str(n), "01/03", None) for n in range(1, 501)], []).closures
+    return businesses, calendars.street_calendars(closures)
+
+
+def test_pricing_splits_a_hot_street_even_without_adaptive_execution(main_road, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    per_task = rows_of(gold.price_businesses(*main_road).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in per_task) == 60_000
+    assert max(per_task) < (6_000,)
+
+
+def test_adaptive_execution_can_split_a_lookup_between_two_groupings(main_road, settings, plan_of):
     settings(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    businesses = spark.range(60_000, numPartitions=8).selectExpr(
-        "id AS BusinessId", "string(IF(id % 3 = 0, 1, id % 500 + 1)) AS StreetName", "rand(1) AS Area"
-    )
-    closures = silver_of(spark, [closure(n, str(n), "01/03", None) for n in range(1, 501)], []).closures
-    paid = gold.price_businesses(businesses, calendars.street_calendars(closures))
-    streets = gold.totals_by_street(paid)
-    assert sum(street.CompensatedBusinessDays for street in streets.collect()) == 60_000
+    streets = lookup(*main_road, ["StreetName"]).groupBy("StreetName").agg(F.sum("ClosedDays"), F.sum("Area"))
+    assert sum(street[1] for street in streets.collect()) == 60_000
     assert "skew=true" in plan_of(streets)
 
 
+def test_busy_streets_are_found_from_one_member_of_the_register(spark, awkward_dir, plan_of):
+    plan = plan_of(inputs.load_silver(spark, awkward_dir).addresses)
+    assert "ReadSchema: struct<features:array<struct<attributes:struct<shem_rechov:string>>>>" in plan
+
+
 def test_loose_csv_lines_are_landed_without_a_shuffle(spark, settings, tmp_path, plan_of):
     settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     (tmp_path / "large.csv").write_text(HEADER + "\n1,1,1,Alder,2,Birch" * 20_000)
