@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from streetdues.session import side_by_side
 from streetdues.sources.scratch import materialize
 from streetdues.sources.warehouse import DELETED, Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 RECOMPUTED_STREETS = Table("gold", "last_recomputed_streets")
 
 
@@ -26,8 +30,9 @@ def apply_update(
 ) -> None:
     """Apply new closure lines and register pages to the stored silver and gold tables.
 
-    Afterwards all four tables equal those of a full refresh. Each step is stored under the name
-    ``update`` and happens once, so an update that was cut off, or finished, can be applied again.
+    ``policy`` is the one that the gold tables were priced by. Afterwards all four tables equal those
+    of a full refresh. Each step is stored under the name ``update`` and happens once, so an update
+    that was cut off, or finished, can be applied again.
     """
     new_closures = silver.clean_closures(raw_closures)
     new_businesses = newer_businesses(warehouse, tables.SILVER_BUSINESSES, pages)
@@ -54,6 +59,7 @@ def apply_update(
         lambda: update_gold(business_table, payouts),
         lambda: update_gold(tables.gold_streets(policy.period), gold.totals_by_street(payouts)),
     )
+    log.info("update %s: %d streets recomputed", update, streets.count())
 
 
 def touched_streets(added: silver.Silver, payouts: DataFrame, policy: Policy) -> DataFrame:

@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streetdues.plans import gold, silver, tables
 from streetdues.policy import Period, Policy
-from streetdues.sources.editions import Folder
 from streetdues.sources.feeds import BUSINESS_PAGES, RAW_CLOSURES, Feed, read_feeds
-from streetdues.sources.warehouse import Warehouse
+from streetdues.sources.folders import Folder
+from streetdues.sources.warehouse import LAYERS, Warehouse
 
 
 def holds_feed(spark: SparkSession, data_dir: str, feed: Feed) -> bool:
-    return Folder(spark, feed.location(data_dir)).exists()
+    """True if the data folder holds ``feed``, and false if it is a warehouse."""
+    if Folder(spark, feed.location(data_dir)).exists():
+        return True
+    if not any(map(Folder(spark, data_dir).exists, LAYERS)):
+        raise FileNotFoundError(f"{feed.location(data_dir)} is missing, and {data_dir} is no warehouse")
+    return False
 
 
 def load_closure_lines(spark: SparkSession, data_dir: str) -> DataFrame:

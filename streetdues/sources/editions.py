@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from streetdues.sources.folders import Folder
+
 FULL = "full"
 CHANGES = "changes"
 
@@ -20,31 +22,6 @@ _MARKER = "_PUBLISHED"
 _NAME = re.compile(rf"(\d+)-({FULL}|{CHANGES})(?:-([\w.-]+))?", re.ASCII)
 
 
-class Folder:
-    """A folder on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        path = self._hadoop_path(location)
-        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._files.makeQualified(path)
-        self.location: str = self._path.toString()
-
-    def exists(self, child: str = ".") -> bool:
-        return self._files.exists(self._hadoop_path(self._path, child))
-
-    def size(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
-
-    def children(self) -> list[str]:
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
-
-    def touch(self, child: str) -> None:
-        self._files.create(self._hadoop_path(self._path, child), False).close()
-
-
 class Edition(NamedTuple):
     """One write: all rows (``FULL``) or what differs from the editions before (``CHANGES``).
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetdues.functions.utc import start_of_day
+from streetdues.sources.folders import watch
 
 # The columns of the closure feed, in the order of its CSV header.
 CLOSURE_FIELDS = (
@@ -77,8 +78,8 @@ class Feed(InputTable):
 
     def read_stream(self, spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
         """The rows of the files that are added to the table; ``options`` can limit batch sizes."""
-        reader = spark.readStream.schema(self.schema).options(**options)
-        return reader.parquet(self.location(data_dir))
+        reader = spark.readStream.format("parquet").schema(self.schema).options(**options)
+        return watch(spark, reader, self.location(data_dir))
 
     def arrived_before(self, day: date) -> Column:
         return F.col(self.arrival) < start_of_day(day)

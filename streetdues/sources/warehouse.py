@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from streetdues.session import side_by_side
 from streetdues.sources import catalog
-from streetdues.sources.editions import CHANGES, FULL, Edition, Editions, Folder
+from streetdues.sources.editions import CHANGES, FULL, Edition, Editions
+from streetdues.sources.folders import Folder
 from streetdues.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -179,16 +180,14 @@ class Warehouse:
                 self.spark, name, schema, self.file_format, location, table.partition_by, parts
             )
             return
-        full, *changes = (edition.name for edition in self._editions(table).current())
+        editions = self._editions(table)
+        full, *changes = map(editions.location, editions.current())
         if changes:
-            query = _with_changes(table).format(
-                full=f"{self.file_format}.`{location}/{full}`",
-                changes=f"{self.file_format}.`{location}/{{{','.join(changes)}}}`",
-            )
+            base, *parts = (f"(SELECT * FROM {self.file_format}.`{folder}`)" for folder in (full, *changes))
+            query = _with_changes(table).format(full=base, changes=f"({' UNION ALL '.join(parts)})")
             catalog.point_view(self.spark, name, query)
         else:
-            folder = f"{location}/{full}"
-            catalog.point_table(self.spark, name, self._schema(folder), self.file_format, folder)
+            catalog.point_table(self.spark, name, self._schema(full), self.file_format, full)
 
     def ensure_layer(self, layer: str) -> None:
         catalog.ensure_layer(self.spark, f"{self.namespace_prefix}{layer}", f"{self.root}/{layer}")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streetdues.policy import Policy
 from streetdues.session import shuffle_partitions
-from streetdues.sources.editions import Folder
+from streetdues.sources.folders import Folder
 from streetdues.sources.warehouse import Warehouse
 
 # State has an entry per business or closure, which is more than an executor's heap should hold.

@@ -116,6 +116,8 @@ def test_command_line_refreshes_updates_and_reports(spark, landing, tmp_path, ca
     assert_rows(spark.read.parquet(str(tmp_path / "spells")).select("Days"), [(3,), (1,)])
     with pytest.raises(SystemExit, match="takes no policy"):
         cli.main(["run", "inverted_closures", "--data", target, "--rate", "10"])
+    with pytest.raises(FileNotFoundError, match="raw_closures.parquet is missing"):
+        cli.main(["run", "inverted_closures", "--data", landing[0]])
 
 
 def test_each_stage_runs_as_a_task_of_its_own_on_the_stored_tables(spark, awkward_dir, tmp_path, capsys):

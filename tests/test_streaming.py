@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from streetdues import cli
+from streetdues.crosscheck import statement
 from streetdues.plans.recovery import InterruptedWarehouse
 from streetdues.plans.silver import clean_businesses
 from streetdues.policy import Policy
@@ -15,7 +16,7 @@ from streetdues.sources.closure_csv import HEADER
 from streetdues.streaming import announcements, ingest, payouts
 from streetdues.streaming.runtime import Pace, wait_for
 from tests.building import closure, deliver, feature, page, pages
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -131,3 +132,9 @@ def test_a_stream_does_not_resume_under_other_rules(warehouse, inbox):
         wait_for(start(warehouse, inbox(), policy=Policy(rate=same_rate)))
     with pytest.raises(ValueError, match="other payment rules"):
         start(warehouse, inbox(), policy=Policy(drop_inverted=True))
+
+
+def test_a_feed_in_a_single_file_can_be_streamed(warehouse, sample_dir):
+    wait_for(ingest.start_late_closure_monitor(warehouse, sample_dir))
+    figures = warehouse.read_table(ingest.LANDING_FIGURES)
+    assert_matches_sql(figures, statement("stream_late_closure_monitor"), sample_dir)
