@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,21 +45,28 @@ def expand_days(rows: DataFrame, start: Column | str, end: Column | str, out: st
     return rows.withColumn(out, F.explode(F.sequence(start, end)))
 
 
-def count_covered_days(ranges: DataFrame, keys: Sequence[str], first: str, last: str, out: str) -> DataFrame:
+def count_covered_days(
+    rows: DataFrame, keys: Sequence[str], ranges: Mapping[str, tuple[str, str]]
+) -> DataFrame:
     """For each key, the number of days that lie in at least one of its date ranges.
 
-    Ranges are cut into blocks of 64 days and united as bits. Unlike a day set this needs no period
-    to be fixed beforehand, at the price of a second, much smaller shuffle.
+    ``ranges`` names each count and its two date columns, which may come in either order or both be
+    null. Ranges are cut into blocks of 64 days and united as bits. Unlike a day set this needs no
+    period to be fixed beforehand, at the price of a second, much smaller shuffle.
     """
-    low, high = (f"unix_date(`{name}`)" for name in (first, last))
-    blocks = f"sequence(int(floor({low} / {WORD_DAYS})), int(floor({high} / {WORD_DAYS})))"
-    bits = bit_range(*(f"({day} - _block * {WORD_DAYS})" for day in (low, high)))
+    dates = F.array(*(F.unix_date(name) for pair in ranges.values() for name in pair))
+    blocks = F.sequence(*(F.floor(end(dates) / WORD_DAYS).cast("int") for end in (F.array_min, F.array_max)))
+
+    def bits(pair: tuple[str, str]) -> Column:
+        offsets = ", ".join(f"unix_date(`{name}`) - _block * {WORD_DAYS}" for name in pair)
+        return F.when(F.isnotnull(pair[0]), F.expr(bit_range(f"least({offsets})", f"greatest({offsets})")))
+
     return (
-        ranges.withColumn("_block", F.explode(F.expr(blocks)))
+        rows.withColumn("_block", F.explode(blocks))
         .groupBy(*keys, "_block")
-        .agg(F.bit_or(F.expr(bits)).alias("_bits"))
+        .agg(*(F.bit_or(bits(pair)).alias(name) for name, pair in ranges.items()))
         .groupBy(*keys)
-        .agg(F.sum(F.bit_count("_bits")).alias(out))
+        .agg(*(F.sum(F.bit_count(name)).alias(name) for name in ranges))
     )
 
 

@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetdues.functions.utc import utc_date
+from streetdues.functions.utc import quarter_name, utc_date
 from streetdues.plans import silver
 from streetdues.session import side_by_side
 from streetdues.sources.feeds import Feed
+from streetdues.sources.scratch import write_apart
 from streetdues.sources.warehouse import Table, Warehouse
 
 CURRENT_BUSINESSES = Table("silver", "business_current", key=("BusinessId",))
@@ -23,11 +24,8 @@ def quarterly_batches(rows: DataFrame, feed: Feed, cutoff: date) -> Iterator[tup
     """The rows from before ``cutoff`` as batch ``initial``, then one batch per later quarter."""
     yield "initial", rows.where(feed.arrived_before(cutoff))
     later = rows.where(~feed.arrived_before(cutoff))
-    quarters = later.select(F.trunc(utc_date(feed.arrival), "quarter")).distinct().collect()
-    for (start,) in sorted(quarters):
-        stop = date(start.year + start.month // 10, (start.month + 3) % 12, 1)
-        batch = later.where(~feed.arrived_before(start) & feed.arrived_before(stop))
-        yield f"{start.year}Q{(start.month + 2) // 3}", batch
+    for quarter, folder in write_apart(later, quarter_name(utc_date(feed.arrival))).items():
+        yield quarter, rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def newer_businesses(warehouse: Warehouse, table: Table, pages: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetdues.functions.money import daily_amount, sum_or_zero
+from streetdues.operators.cleaning import require_any
 from streetdues.operators.intervals import clip_to_period, count_covered_days
 from streetdues.operators.nested import unpivot_endpoints
 from streetdues.plans import calendars
@@ -101,21 +102,19 @@ def _cost_together(silver: Silver, scenarios: Sequence[Scenario]) -> DataFrame:
 def _closed_days(closures: DataFrame, columns: dict[Policy, str]) -> DataFrame:
     """The closed ``Days`` of each ``StreetName`` under each ``Rule``, by the rule's column name."""
 
-    def periods(all_periods: bool) -> DataFrame:
+    def under_rules(all_periods: bool) -> DataFrame:
         dates = {name: _dates(rule) for rule, name in columns.items() if rule.all_periods == all_periods}
-        counted = closures.withColumns(dates)
-        rows = unpivot_endpoints(counted, ["StreetClosureId", *dates], STREET_NAMES, "ClosedStreetName")
+        counted = require_any(closures.withColumns(dates), dates)
+        periods = unpivot_endpoints(counted, ["StreetClosureId", *dates], STREET_NAMES, "StreetName")
         if not all_periods:
-            rows = rows.groupBy(*calendars.PERIOD_KEY).agg(*(F.min(n).alias(n) for n in dates))
-        return rows.unpivot("ClosedStreetName", list(dates), "Rule", "Dates")
-
-    both_kinds = map(periods, sorted({rule.all_periods for rule in columns}))
-    ranges = calendars.street_ranges(
-        reduce(DataFrame.unionByName, both_kinds)
-        .where("Dates IS NOT NULL")
-        .select("Rule", "ClosedStreetName", *calendars.unpack_dates("Dates"))
-    )
-    return count_covered_days(ranges, ["Rule", "StreetName"], "FirstDate", "LastDate", "Days")
+            earliest = (F.min(name).alias(name) for name in dates)
+            periods = periods.groupBy("StreetClosureId", "StreetName").agg(*earliest)
+        ranges = {name: (f"{name}Start", f"{name}End") for name in dates}
+        unpacked = (date for name, pair in ranges.items() for date in calendars.unpack_dates(name, pair))
+        counts = count_covered_days(periods.select("StreetName", *unpacked), ["StreetName"], ranges)
+        return counts.unpivot("StreetName", list(dates), "Rule", "Days").where("Days > 0")
+
+    return reduce(DataFrame.unionByName, map(under_rules, sorted({rule.all_periods for rule in columns})))
 
 
 def _dates(rule: Policy) -> Column:

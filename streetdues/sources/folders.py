@@ -30,14 +30,18 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def move_to(self, location: str) -> None:
+        if not self._files.rename(self._path, self._hadoop_path(location)):
+            raise OSError(f"could not move {self.location} to {location}")
+
     def touch(self, child: str) -> None:
         self._files.create(self._hadoop_path(self._path, child), False).close()
 
 
 def watch(spark: SparkSession, reader: DataStreamReader, location: str) -> DataFrame:
-    """The files at ``location`` as a stream. Spark watches only folders, so a file is picked from its own."""
+    """The files under ``location`` as a stream. Spark watches only folders, so a file is picked from one."""
     place = Folder(spark, location)
     if not place.is_file():
-        return reader.load(location)
+        return reader.option("recursiveFileLookup", True).load(location)
     parent, _, name = place.location.rpartition("/")
     return reader.option("pathGlobFilter", name).load(parent)

@@ -6,9 +6,10 @@ import tempfile
 import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from streetdues.session import side_by_side
+from streetdues.sources.folders import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,3 +53,14 @@ def write_aside(rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession, "pass")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def write_apart(rows: DataFrame, part: Column) -> dict[str, str]:
+    """Write ``rows`` in one pass to a Parquet folder for each value of ``part``, and return the folders.
+
+    The values are a few plain names, such as quarters. Each part can then be read without the others.
+    """
+    folder = new_folder(rows.sparkSession, "parts")
+    rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
+    names = sorted(Folder(rows.sparkSession, folder).children())
+    return {name.removeprefix("part="): f"{folder}/{name}" for name in names if name.startswith("part=")}

@@ -98,8 +98,8 @@ def test_overlaps_and_covered_days_match_counting_day_by_day(spark, chance):
     days = intervals.expand_days(segments.where("Depth > 0"), "From", F.date_sub("Until", 1), "day")
     assert_rows(days.select("key", "day", "Depth"), depths)
     assert_rows(
-        intervals.count_covered_days(ranges, ["key"], "first", "last", "days"),
-        [(key, sum(row[0] == key for row in depths)) for key in range(4)],
+        intervals.count_covered_days(ranges, ["key"], {"days": ("first", "last"), "back": ("last", "first")}),
+        [(key, *[sum(row[0] == key for row in depths)] * 2) for key in range(4)],
     )
 
 
