@@ -13,9 +13,10 @@ from streetdues.plans.recovery import InterruptedWarehouse
 from streetdues.plans.silver import clean_businesses
 from streetdues.policy import Policy
 from streetdues.sources.closure_csv import HEADER
+from streetdues.sources.feeds import CLOSURE_FILES
 from streetdues.streaming import announcements, ingest, payouts
 from streetdues.streaming.runtime import Pace, wait_for
-from tests.building import closure, deliver, feature, page, pages
+from tests.building import closure, deliver, feature, landed_files, page, pages
 from tests.comparing import assert_matches_sql, assert_rows
 
 
@@ -53,6 +54,21 @@ def test_each_arriving_csv_file_counts_once(spark, warehouse, tmp_path):
     assert_rows(refused.drop("FileId"), [("error.csv", "bad_header")])
 
 
+def test_silver_follows_bronze_while_the_streams_keep_running(warehouse, tmp_path):
+    deliver(tmp_path, CLOSURE_FILES.name, [])
+    location = CLOSURE_FILES.location(str(tmp_path))
+    queries = ingest.start_closure_files(warehouse, location, Pace("100 milliseconds"))
+    try:
+        for number in (1, 2):
+            deliver(tmp_path, CLOSURE_FILES.name, landed_files([f"{HEADER}\n{number},1,1,Alder,2,Birch"]))
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert_rows(ingest.read_appended(warehouse, ingest.STREAMED_CLOSURES).select("ObjectId"), [(1,), (2,)])
+
+
 def test_an_old_version_only_counts_and_a_crash_counts_nothing_twice(warehouse, inbox):
     start = ingest.start_latest_businesses
     wait_for(start(warehouse, inbox(features=[feature(1, "New", 1, 5), feature(None, "Old", 1, 1)])))
