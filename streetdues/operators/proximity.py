@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetdues.operators.joins import lookup, salted_lookup
-from streetdues.session import shuffle_partitions, side_by_side
+from streetdues.session import side_by_side
 from streetdues.sources.scratch import write_aside
 
 POINTS_PER_VISIT = 512
@@ -118,23 +118,24 @@ def _nearest(visits: DataFrame, levels: Sequence[_Level], reach: int) -> DataFra
 
 
 def _first_visits(probes: DataFrame, margin: float, side: float) -> DataFrame:
-    """Each distinct probe with the one to four cells that its circle touches.
-
-    Probes are small and their work is not, so they are dealt out to a fixed number of tasks.
-    """
+    """Each distinct probe with the one to four cells that its circle touches."""
     visits = probes.select(*_PROBE).distinct()
     for cell, axis in zip(_CELL, _PROBE):
         corners = F.array(*(_corner(F.col(axis) + shift, side) for shift in (-margin, margin)))
         visits = visits.withColumn(cell, F.explode(F.array_distinct(corners)))
-    return visits.repartition(shuffle_partitions(probes.sparkSession), *visits.columns)
+    return visits
 
 
 def _meet(visits: DataFrame, level: _Level, reach: int) -> DataFrame:
-    """The boxes in reach of each visit, with the distances to their ``Near`` and ``Far`` end."""
+    """The boxes in reach of each visit, with the distances to their ``Near`` and ``Far`` end.
+
+    The join is always shuffled. Visits compress so well that Spark would broadcast millions of
+    them, and leave a dense district to the one task that holds its boxes.
+    """
     near = _steps("greatest(West - X, X - East, 0)", "greatest(South - Y, Y - North, 0)")
     far = _steps("greatest(X - West, East - X)", "greatest(Y - South, North - Y)")
     return (
-        salted_lookup(visits, level.boxes, _CELL, _PROBE)
+        salted_lookup(visits, level.boxes.hint("merge"), _CELL, _PROBE)
         .select(*_PROBE, "West", "South", "Weight", "Id", near.alias("Near"), far.alias("Far"))
         .where(F.col("Near") <= reach)
     )
