@@ -40,7 +40,7 @@ def parse_whole_number(text: Column) -> Column:
     """A 64-bit integer in any notation of a number, so ``5.0`` and ``5e2`` count but ``5.5`` not."""
     exact = text.try_cast("decimal(38,18)")
     from_decimal = F.when(exact % 1 == 0, exact.try_cast("long"))
-    return F.when(text.rlike(_INTEGER), text.try_cast("long")).when(text.rlike(_NUMBER), from_decimal)
+    return F.coalesce(text.try_cast("long"), F.when(text.rlike(_NUMBER), from_decimal))
 
 
 def parse_timestamp(text: Column, time_format: str, strict: bool = False) -> Column:

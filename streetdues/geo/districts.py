@@ -19,6 +19,8 @@ DISTRICTS = 8
 _SETTLED = 0.005
 _MAX_ITERATIONS = 200
 _SEEDS = range(10)
+# Absurd coordinates are scaled down to this, so that sums of their squares stay finite.
+_LARGEST_OFFSET = 1e148
 _POSITION = ("XCoordinate", "YCoordinate")
 
 Point = tuple[float, float]
@@ -44,14 +46,16 @@ def _find_centres(businesses: DataFrame, count: int) -> list[Point]:
     if len(few) <= count:
         return sorted(map(tuple, few))
 
-    west, south, variance = businesses.agg(*map(F.min, _POSITION), sum(map(F.var_pop, _POSITION))).first()
-    offsets = F.array(F.col("XCoordinate") - west, F.col("YCoordinate") - south)
-    points = positions.select(array_to_vector(offsets).alias("features"), "count")
+    west, south, farthest = positions.agg(*map(F.min, _POSITION), F.max(F.greatest(*_POSITION))).first()
+    unit = max(1.0, farthest / _LARGEST_OFFSET)
+    offsets = [(F.col("XCoordinate") - west) / unit, (F.col("YCoordinate") - south) / unit]
+    variance = businesses.agg(sum(map(F.var_pop, offsets))).first()[0]
+    points = positions.select(array_to_vector(F.array(*offsets)).alias("features"), "count")
     kmeans = KMeans(k=count, weightCol="count", tol=_SETTLED * math.sqrt(variance), maxIter=_MAX_ITERATIONS)
     # K-means can leave a centre without members. It is then started again, from more candidates.
     for seed in _SEEDS:
         model = kmeans.setSeed(seed).setInitSteps(2 + 2 * seed).fit(points)
-        centres = sorted((float(x) + west, float(y) + south) for x, y in model.clusterCenters())
+        centres = sorted((float(x) * unit + west, float(y) * unit + south) for x, y in model.clusterCenters())
         if _with_nearest(positions, centres).select("Cluster").distinct().count() == count:
             return centres
     raise RuntimeError(f"k-means found no {count} districts that all have members")

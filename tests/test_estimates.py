@@ -94,6 +94,13 @@ def test_few_positions_get_as_many_districts_as_possible(spark, positions):
     assert_rows(districts.select("Cluster").distinct(), list(zip(range(min(positions, 8)))))
 
 
+def test_an_absurd_position_gets_a_district_of_its_own(spark):
+    rows = [(n, 5e5 + n * 37 % 1_000 if n else 1e300, 2e5 + n * 91 % 1_000) for n in range(300)]
+    located = frame(spark, "BusinessId long, XCoordinate double, YCoordinate double", rows)
+    sizes = Counter(rows_of(assign_districts(located), "Cluster"))
+    assert len(sizes) == 8 and sizes[(7,)] == 1
+
+
 def test_area_model_beats_the_median_and_is_reusable(sample, tmp_path):
     training = sample.businesses.where("ImportDate < '2024-01-01' AND Area > 0")
     estimates, evaluation = businesses.estimate_areas(sample.businesses, TRAINED_UNTIL, str(tmp_path))

@@ -83,6 +83,16 @@ def test_a_json_misfit_costs_one_value(spark, tmp_path):
     )
 
 
+def test_a_number_sent_for_a_text_keeps_its_spelling(spark, tmp_path):
+    numbers, lookalike = ["12.50", "1e2", "123456789.0", "-0", "1" * 30], '"ms_bayit": 1.50'
+    template = json.dumps({"attributes": {"ms_bayit": None, "shimush": lookalike}})
+    features = (template.replace("null", number) for number in numbers)
+    body = f'{{"features": [{", ".join(features)}]}}'
+    documents = read_json_documents(spark, archive(tmp_path, BUSINESS_FILES, body)).rows
+    flat = flatten_features(explode_features(documents))
+    assert_rows(flat.select("ms_bayit", "shimush"), [(number, lookalike) for number in numbers])
+
+
 def test_only_complete_feature_documents_land(spark, tmp_path):
     faults = {
         '{"features": [{}': "invalid_json",
@@ -93,6 +103,7 @@ def test_only_complete_feature_documents_land(spark, tmp_path):
         "{'features': []}": "invalid_json",
         '{"features": [{"attributes": {"shetach": NaN}}]}': "invalid_json",
         '{"features": [{"attributes": {"shimush": "\\x"}}]}': "invalid_json",
+        '{"features": [{"attributes": {"ms_bayit": 007}}]}': "invalid_json",
         '"text"': "invalid_json",
         '{"features": "[]"}': "no_features",
         '{"Features": []}': "no_features",
