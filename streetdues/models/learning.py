@@ -77,19 +77,16 @@ def learn(examples: DataFrame, target: Target, model_location: str, refit: bool
 
     A model is fitted and saved at ``model_location``. Without ``refit``, the one saved there is used.
     """
-    saved = Editions(examples.sparkSession, model_location)
     examples = write_aside(examples)
-    training = examples.where("Training")
+    training, unseen = examples.where("Training"), examples.where("NOT Training")
     labels = _describe_labels(training, target)
     if refit:
         model = _fit(_merge_alike(training, labels, target), target)
-        edition = saved.draft()
-        model.save(saved.location(edition))
-        saved.publish(edition)
+        _save(model, Editions(examples.sparkSession, model_location))
+        estimates = model.transform(unseen)
     else:
-        model = PipelineModel.load(saved.current_location())
+        estimates = apply_saved(unseen, model_location)
 
-    estimates = model.transform(examples.where("NOT Training"))
     evaluation = evaluate(estimates, labels.typical, squared=target.is_flag)
     report(target.name, evaluation)
     return Learned(estimates, evaluation)
@@ -158,3 +155,9 @@ def _commonest_traits(merged: DataFrame) -> list[str]:
         .where(F.col("Examples") >= MIN_EXAMPLES_PER_TRAIT)
     )
     return [row.Trait for row in counts.orderBy(F.desc("Examples"), "Trait").take(MAX_TRAITS)]
+
+
+def _save(model: PipelineModel, editions: Editions) -> None:
+    edition = editions.draft()
+    model.save(editions.location(edition))
+    editions.publish(edition)
