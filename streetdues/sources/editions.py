@@ -55,7 +55,7 @@ class Editions:
         return edition
 
     def publish(self, edition: Edition) -> None:
-        self._folder.touch(f"{edition.name}/{_MARKER}")
+        self._folder.create(f"{edition.name}/{_MARKER}")
 
     def current(self) -> list[Edition]:
         """The last published full edition, followed by the changes published since."""

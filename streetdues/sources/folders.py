@@ -34,8 +34,13 @@ class Folder:
         if not self._files.rename(self._path, self._hadoop_path(location)):
             raise OSError(f"could not move {self.location} to {location}")
 
-    def touch(self, child: str) -> None:
-        self._files.create(self._hadoop_path(self._path, child), False).close()
+    def create(self, child: str, content: bytes = b"") -> None:
+        """Write a small new file. It is an error if the file exists."""
+        stream = self._files.create(self._hadoop_path(self._path, child), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
 
 def watch(spark: SparkSession, reader: DataStreamReader, location: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,8 +52,24 @@ def write_aside(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, and in a loop joins multiply estimates from
     pass to pass. Files have a real size, so Spark broadcasts them exactly when they are small.
     """
-    folder = new_folder(rows.sparkSession, "pass")
-    rows.write.parquet(folder)
+    return _through_files(rows, new_folder(rows.sparkSession, "pass"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``write_aside`` for a result that is needed only inside the block; its folder is removed after it."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "stage")
+    try:
+        yield _through_files(rows, folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _through_files(rows: DataFrame, folder: str) -> DataFrame:
+    # Small row groups keep the writers' buffers small and let many tasks share a file.
+    rows.write.option("parquet.block.size", 16 << 20).parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

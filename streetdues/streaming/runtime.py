@@ -86,7 +86,7 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
 
 def _hold_to_policy(record: Folder, policy: Policy) -> None:
     if not record.children():
-        record.touch(policy.digest)
+        record.create(policy.digest)
     elif not record.exists(policy.digest):
         raise ValueError(f"the stream was first started under other payment rules; see {record.location}")
 
