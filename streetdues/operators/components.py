@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from streetdues.operators.joins import salted_lookup
 from streetdues.sources.scratch import materialize, write_aside
+from streetdues.sources.shipping import ship_package
 
 EDGES_PER_TASK = 1_000_000
 
@@ -98,22 +99,27 @@ def _relabel_by_smallest(labels: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def smallest_reachable(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Label nodes numbered from 0 in memory, by hooking roots under smaller ones and pointer jumping."""
+    root = np.arange(n_nodes)
+    while (apart := root[one] != root[other]).any():
+        one, other = root[one[apart]], root[other[apart]]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _label_in_tasks(links: DataFrame, keys: list[str]) -> DataFrame:
-    """Finish graphs of a checked size, by hooking roots under smaller ones and pointer jumping."""
+    """Finish graphs of a checked size."""
 
-    # A nested function travels with the task, so executors need not have this package installed.
     def label(graph):
         ends = pa.chunked_array(graph["Low"].chunks + graph["High"].chunks)
         nodes = pc.unique(ends).sort()
-        low, high = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-        root = np.arange(len(nodes))
-        while (apart := root[low] != root[high]).any():
-            low, high = root[low[apart]], root[high[apart]]
-            np.minimum.at(root, np.maximum(low, high), np.minimum(low, high))
-            while (root[root] != root).any():
-                root = root[root]
+        root = smallest_reachable(len(nodes), *np.split(pc.index_in(ends, nodes).to_numpy(), 2))
         constants = {key: pa.repeat(graph[key][0], len(nodes)) for key in keys}
         return pa.table({**constants, "Node": nodes, "Component": nodes.take(root)})
 
+    ship_package(links.sparkSession)
     schema = links.selectExpr(*keys, "Low AS Node", "Low AS Component").schema
     return links.groupBy(*keys).applyInArrow(label, schema)
