@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetdues.session import shuffle_partitions
+from streetdues.operators.sketches import commonest_values
+from streetdues.session import input_bytes, shuffle_partitions, task_bytes
 
 # Keys with fewer rows are not worth salting.
 MIN_HOT_ROWS = 1_000
@@ -57,9 +58,9 @@ def salted_lookup(
     The rows of a hot key are dealt out by their ``spread_by`` columns, over as many tasks as their
     share calls for, and only that key's rows of ``table`` are repeated for each.
 
-    Hot keys are found beforehand by one pass over the key columns. If ``rows`` is costly to read,
-    ``census`` can be a cheaper frame in which the keys are about as common. It decides only how the
-    work is divided, never the result.
+    Hot keys are found beforehand by one pass over the key columns, unless all input files together are
+    too small to overload a task. If ``rows`` is costly to read, ``census`` can be a cheaper frame in which
+    the keys are about as common. It decides only how the work is divided, never the result.
     """
     salts = _salts_per_key(rows if census is None else census, keys)
     if salts is None:
@@ -71,9 +72,11 @@ def salted_lookup(
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts a row's key is split, from a sketch of fixed size; None if no key is hot."""
+    size = input_bytes(rows)
+    if size is not None and size <= task_bytes(rows.sparkSession) / _SALTS_PER_TASK:
+        return None
     key = F.xxhash64(*keys)
-    summary = rows.select(key.alias("key")).selectExpr(f"approx_top_k(key, {_SALTED_KEYS})", "count(*)")
-    commonest, total = summary.collect()[0]
+    commonest, total = commonest_values(rows, key, _SALTED_KEYS).collect()[0]
     part = max(MIN_HOT_ROWS, total / (shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK))
     hot = {hashed: math.ceil(count / part) for hashed, count in commonest if count > part}
     if not hot:

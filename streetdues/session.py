@@ -35,10 +35,39 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("streetdues").config(map=merged).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The width for a shuffle that Spark cannot or must not narrow: as set, else one task per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured or spark.sparkContext.defaultParallelism)
+    """The width for a shuffle that Spark cannot or must not narrow.
+
+    If none is set, a local session uses one task per core. A cluster keeps Spark's default, since under
+    dynamic allocation the cores that are present say nothing about the job.
+    """
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, n_bytes: int | None) -> int:
+    """``shuffle_partitions``, or more where input of this size would make the tasks too large."""
+    return max(shuffle_partitions(spark), (n_bytes or 0) // task_bytes(spark))
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """The size of input that the session means one task to have."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(size)
+
+
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of the files that ``rows`` is computed from, without running a job; None if it has other input."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    if any(scan.nodeName() != "LogicalRelation" for scan in scans):
+        return None
+    return sum(scan.relation().sizeInBytes() for scan in scans)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -11,6 +11,7 @@ from streetdues.functions import utc
 from streetdues.functions.daysets import DaySets
 from streetdues.operators.intervals import overlap_segments, slice_ranges
 from streetdues.operators.nested import unpivot_endpoints
+from streetdues.operators.sketches import commonest_values
 from streetdues.plans.calendars import street_calendars
 from streetdues.plans.silver import END, START, STREET_NAMES
 from streetdues.policy import STANDARD, Period, Policy
@@ -66,11 +67,8 @@ def frequent_streets(closures: DataFrame, share: float = 0.005, error: float = 0
     Each task keeps one frequent-items sketch of fixed size, so no street name is shuffled. Counts
     are off by less than half of ``error`` times all mentions.
     """
-    reported, tracked = math.ceil(1 / (share - error)), math.ceil(16 / error)
     mentions = unpivot_endpoints(closures, [], STREET_NAMES, "StreetName")
-    summary = mentions.selectExpr(
-        f"approx_top_k(StreetName, {reported}, {tracked}) AS Top", "count(*) AS TotalMentions"
-    )
-    return summary.selectExpr("inline(Top) AS (StreetName, EstimatedMentions)", "TotalMentions").where(
+    summary = commonest_values(mentions, F.col("StreetName"), math.ceil(4 / error))
+    return summary.selectExpr("inline(Top) AS (StreetName, EstimatedMentions)", "Total AS TotalMentions").where(
         F.col("EstimatedMentions") >= F.col("TotalMentions") * (share - error / 2)
     )
