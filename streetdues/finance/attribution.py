@@ -6,49 +6,64 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetdues.functions.money import sum_or_zero
-from streetdues.operators.joins import lookup, salted_lookup
+from streetdues.operators.joins import salted_lookup
+from streetdues.operators.nested import unpivot_endpoints
+from streetdues.operators.ranking import top_per_key
 from streetdues.plans import calendars
 from streetdues.plans.gold import street_exposure
-from streetdues.plans.silver import Silver
+from streetdues.plans.silver import STREET_NAMES, Silver
 from streetdues.policy import STANDARD, Policy
 from streetdues.sources.scratch import materialize_all
 
 
 def closure_cost_attribution(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
-    """Per closure id: its share of the compensation, and what cancelling it would save.
-
-    A street's cost for a day is split evenly among the closures on it. Each street gets a meter
-    that shows how many days' worth a closure would have been charged by each date. A period's share
-    is then the difference of two readings, however long it is and however many others it overlaps.
-    """
-    periods, exposure = materialize_all(
-        calendars.closure_street_periods(silver.closures, policy), street_exposure(silver.businesses, policy)
-    )
-    meters = _meters(periods).join(exposure, "StreetName")
-    ranges = calendars.street_ranges(periods)
-    readings = salted_lookup(ranges, meters, ["StreetName"], ["StreetClosureId"], "left").selectExpr(
-        "*", "Meter[FirstDate] AS Before", "Meter[date_add(LastDate, 1)] AS After"
-    )
-    return readings.groupBy("StreetClosureId").agg(
+    """Per closure id: its share of the compensation, and what cancelling it would save."""
+    charged = _charge(calendars.closure_street_periods(silver.closures, policy), silver.businesses, policy)
+    return charged.groupBy("StreetClosureId").agg(
         F.count("*").alias("Streets"),
         F.sum("Days").alias("StreetDays"),
-        sum_or_zero(F.expr("(After.Shared - Before.Shared) * DailyCost")).alias("AttributedCost"),
-        sum_or_zero(F.expr("nullif(After.Sole - Before.Sole, 0) * DailyCost")).alias("SoleCost"),
+        sum_or_zero("AttributedCost").alias("AttributedCost"),
+        sum_or_zero("SoleCost").alias("SoleCost"),
     )
 
 
 def closure_type_costs(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
-    """The charges of ``closure_cost_attribution`` added up per ``ClosureTypeName``.
+    """The share of each period that is paid for, added up under the ``ClosureTypeName`` of its own line.
 
-    A closure whose lines give several types counts under the first of them by name.
+    If several lines give that period, the first of their types by name counts.
     """
+    period = [*calendars.PERIOD_KEY, *calendars.PERIOD_DATES]
     in_period = calendars.closures_in_period(silver.closures, policy)
-    types = in_period.groupBy("StreetClosureId").agg(F.min("ClosureTypeName").alias("ClosureTypeName"))
-    charges = lookup(closure_cost_attribution(silver, policy), types, ["StreetClosureId"], null_safe=True)
-    return charges.groupBy("ClosureTypeName").agg(
-        F.count("*").alias("Closures"),
-        F.sum("StreetDays").alias("StreetDays"),
-        F.sum("AttributedCost").alias("AttributedCost"),
+    lines = unpivot_endpoints(in_period, ["*"], STREET_NAMES, "ClosedStreetName").select(*period, "ClosureTypeName")
+    order = [*map(F.asc, calendars.PERIOD_DATES), F.asc_nulls_last("ClosureTypeName")]
+    chosen = top_per_key(lines, period if policy.all_periods else calendars.PERIOD_KEY, order, 1, "Choice")
+    return (
+        _charge(chosen, silver.businesses, policy)
+        .groupBy("ClosureTypeName")
+        .agg(
+            F.count_distinct(F.struct("StreetClosureId")).alias("Closures"),
+            F.sum("Days").alias("StreetDays"),
+            sum_or_zero("AttributedCost").alias("AttributedCost"),
+        )
+    )
+
+
+def _charge(periods: DataFrame, businesses: DataFrame, policy: Policy) -> DataFrame:
+    """Add to each period its ``Days``, its ``AttributedCost``, and the ``SoleCost`` of days that it alone closes.
+
+    A street's cost for a day is split evenly among the periods on it. Each street gets a meter
+    that shows how many days' worth a period would have been charged by each date. A period's share
+    is then the difference of two readings, however long it is and however many others it overlaps.
+    """
+    periods, exposure = materialize_all(periods, street_exposure(businesses, policy))
+    meters = _meters(periods).join(exposure, "StreetName")
+    ranges = calendars.street_ranges(periods)
+    return salted_lookup(ranges, meters, ["StreetName"], ["StreetClosureId"], "left").selectExpr(
+        "*",
+        "Meter[FirstDate] AS Before",
+        "Meter[date_add(LastDate, 1)] AS After",
+        "(After.Shared - Before.Shared) * DailyCost AS AttributedCost",
+        "nullif(After.Sole - Before.Sole, 0) * DailyCost AS SoleCost",
     )
 
 

@@ -17,29 +17,56 @@ from streetdues.policy import STANDARD, Policy
 
 
 def cost_development(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
-    """Per month of arrival: the street days first reported in it, their cost, and the cost so far.
+    """Per month of arrival: by how many street days and how much the known cost grew, and the cost so far.
 
     What still arrives after a period has ended shows how large a reserve the next one needs. The
-    closures come with their ``landed_at``. Every phase of a closure counts, so a day that has been
-    reported stays reported, and days are priced by today's register.
+    closures come with their ``landed_at``, and days are priced by today's register. A late period can
+    displace a longer one, so a month may be negative. The last ``KnownCost`` is what ``policy`` pays.
     """
     days = DaySets(policy.period)
-    month = F.trunc(utc_date("landed_at"), "month").alias("LandingMonth")
-    in_period = calendars.closures_in_period(silver.closures, policy)
-    periods = unpivot_endpoints(in_period, [month, *calendars.PERIOD_DATES], STREET_NAMES, "ClosedStreetName")
+    spans = (
+        calendars.street_ranges(_periods_in_force(silver.closures, policy))
+        .groupBy("StreetName", "Reported", "Displaced")
+        .agg(days.union_of_ranges("FirstDate", "LastDate").alias("Calendar"))
+    )
+    # Days that stay are entered once and carried forward; the others in every month until they go.
+    entries = spans.selectExpr(
+        "*", "explode(sequence(Reported, coalesce(Displaced, Reported), INTERVAL 1 MONTH)) AS LandingMonth"
+    ).selectExpr(
+        "StreetName",
+        "LandingMonth",
+        "IF(Displaced IS NULL, Calendar, NULL) AS Staying",
+        "IF(LandingMonth < Displaced, Calendar, NULL) AS Passing",
+    )
     by_month = Window.partitionBy("StreetName").orderBy("LandingMonth")
-    news = (
-        calendars.street_ranges(periods)
-        .groupBy("StreetName", "LandingMonth")
-        .agg(days.union_of_ranges("FirstDate", "LastDate").alias("Reported"))
-        .withColumn("Known", days.union_over("Reported", by_month.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("Fresh", days.difference("Reported", "Known"))
-        .withColumn("Days", days.count("Fresh"))
-        .where("Days > 0")
+    changes = (
+        entries.groupBy("StreetName", "LandingMonth")
+        .agg(days.union("Staying").alias("Staying"), days.union("Passing").alias("Passing"))
+        .withColumn("Staying", days.union_over("Staying", by_month))
+        .withColumn("Known", days.either("Staying", "Passing"))
+        .withColumn("Days", days.count("Known") - F.lag(days.count("Known"), 1, 0).over(by_month))
+        .where("Days != 0")
     )
     months = (
-        news.join(street_exposure(silver.businesses, policy), "StreetName", "left")
+        changes.join(street_exposure(silver.businesses, policy), "StreetName", "left")
         .groupBy("LandingMonth")
         .agg(F.sum("Days").alias("NewStreetDays"), sum_or_zero(F.expr("Days * DailyCost")).alias("NewCost"))
     )
     return running_totals(months, [F.asc("LandingMonth")], {"KnownCost": F.col("NewCost")})
+
+
+def _periods_in_force(closures: DataFrame, policy: Policy) -> DataFrame:
+    """The periods that counted at the end of some month: from ``Reported`` up to ``Displaced``, if ever."""
+    month = F.trunc(utc_date("landed_at"), "month").alias("Reported")
+    keep = ["StreetClosureId", month, *calendars.PERIOD_DATES]
+    periods = unpivot_endpoints(calendars.closures_in_period(closures, policy), keep, STREET_NAMES, "ClosedStreetName")
+    if policy.all_periods:
+        return periods.withColumn("Displaced", F.lit(None).cast("date"))
+    by_month = Window.partitionBy(*calendars.PERIOD_KEY).orderBy("Reported")
+    return (
+        periods.groupBy(*calendars.PERIOD_KEY, "Reported")
+        .agg(F.min(calendars.pack_dates(*calendars.PERIOD_DATES)).alias("Dates"))
+        .withColumn("Chosen", F.min("Dates").over(by_month.rowsBetween(Window.unboundedPreceding, -1)))
+        .where("Chosen IS NULL OR Dates < Chosen")
+        .select("*", F.lead("Reported").over(by_month).alias("Displaced"), *calendars.unpack_dates("Dates"))
+    )

@@ -41,11 +41,6 @@ class DaySets:
         """Aggregate: the days from ``first`` to ``last`` of any row in the group."""
         return _array(f"bit_or({word})" for word in self._range(first, last))
 
-    def union_of_days(self, day: str) -> Column:
-        """Aggregate: the ``day`` of any row in the group."""
-        offsets = (_offset(day, origin) for origin in self._origins)
-        return _array(f"bit_or(IF({at} BETWEEN 0 AND 63, shiftleft(1L, {at}), 0L))" for at in offsets)
-
     def union(self, days: str) -> Column:
         """Aggregate: the days that are in any set of the group."""
         return _array(f"bit_or({word})" for word in self._words(days))
@@ -64,9 +59,9 @@ class DaySets:
         return _array(f"{word} & ~coalesce({other}, 0L)" for word, other in pairs)
 
     def either(self, days: str, others: str) -> Column:
-        """The members of ``days`` and those of ``others``, which may be null."""
+        """The members of ``days`` and those of ``others``. Null counts as empty."""
         pairs = zip(self._words(days), self._words(others))
-        return _array(f"{word} | coalesce({other}, 0L)" for word, other in pairs)
+        return _array(f"coalesce({word}, 0L) | coalesce({other}, 0L)" for word, other in pairs)
 
     def contains(self, days: str, day: str) -> Column:
         """True if ``day``, which lies in the period, is a member."""

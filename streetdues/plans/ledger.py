@@ -14,7 +14,7 @@ from streetdues.operators.intervals import expand_days
 from streetdues.plans.gold import as_business_table, paid_businesses
 from streetdues.plans.silver import Silver
 from streetdues.policy import STANDARD, Policy
-from streetdues.session import shuffle_partitions
+from streetdues.session import input_bytes, tasks_for
 
 
 def match_closure_days(paid: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -24,7 +24,7 @@ def match_closure_days(paid: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     by id before their rows multiply, so a busy street's ledger is written by all tasks.
     """
     days = DaySets(policy.period)
-    spread = paid.repartition(shuffle_partitions(paid.sparkSession), "BusinessId")
+    spread = paid.repartition(tasks_for(paid.sparkSession, input_bytes(paid)), "BusinessId")
     dated = expand_days(spread, days.earliest("Calendar"), days.latest("Calendar"), "ClosureDate")
     return dated.where(days.contains("Calendar", "ClosureDate"))
 
@@ -36,23 +36,26 @@ def daily_ledger(silver: Silver, policy: Policy = STANDARD) -> DataFrame:
 
 
 def distinct_business_days(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Fold a ledger into one row per business, whose ``Calendar`` holds each of its days once.
+    """One row of a ledger per ``BusinessId`` and ``ClosureDate``: that with the highest amount.
 
     This is the rule of paying once a day, for ledgers that were put together from several sources,
-    such as a run and the days granted on appeal. Days outside the period are ignored.
+    such as a run and the days granted on appeal. Ties go to the larger area, then to the last street by
+    name. Days outside the period are ignored.
     """
     period = policy.period
     return (
         ledger.where(F.col("ClosureDate").between(period.first_day, period.last_day))
-        .groupBy("BusinessId", "StreetName", "Area", "DailyCompensation")
-        .agg(DaySets(period).union_of_days("ClosureDate").alias("Calendar"))
+        .groupBy("BusinessId", "ClosureDate")
+        .agg(F.max(F.struct("DailyCompensation", "Area", "StreetName")).alias("Highest"))
+        .select("BusinessId", "ClosureDate", "Highest.*")
     )
 
 
 def totals_by_business(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """A ledger added up into the layout of the gold business table. A repeated day is paid once."""
-    return as_business_table(
-        distinct_business_days(ledger, policy)
-        .withColumn("CompensatedDays", DaySets(policy.period).count("Calendar"))
-        .withColumn("TotalCompensation", F.col("CompensatedDays") * F.col("DailyCompensation"))
+    """A ledger added up per business and street, with the largest area. A repeated day is paid once."""
+    totals = distinct_business_days(ledger, policy).groupBy("BusinessId", "StreetName").agg(
+        F.max("Area").alias("Area"),
+        F.count("*").alias("CompensatedDays"),
+        F.sum("DailyCompensation").alias("TotalCompensation"),
     )
+    return as_business_table(totals)

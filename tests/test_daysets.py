@@ -71,6 +71,3 @@ def test_operations_match_plain_sets(spark, period):
     assert_rows(found, [expected(key) for key in range(60)])
     everything = set().union(*(span(a, b) for _, a, b, _, _ in ranges))
     assert_rows(sets.agg(days.union("one").alias("all")).select(days.count("all")), [(len(everything),)])
-    starts = [a for _, a, *_ in ranges]
-    united = frame(spark, "day date", zip(starts)).agg(days.union_of_days("day").alias("all"))
-    assert_rows(united.select(days.dates("all")), [(sorted(set(starts)),)])
