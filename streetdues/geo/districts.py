@@ -1,26 +1,27 @@
-"""Compact districts of paid businesses, so that each claims team gets one part of the city."""
+"""Compact districts of paid businesses, so that each claims team gets one part of the city.
+
+This is k-means++ in DataFrame aggregates. Its random numbers are hashes of the positions and its sums
+are taken over integers, so the districts depend on the positions alone and not on how work is divided.
+"""
 
 from __future__ import annotations
 
 import math
+from fractions import Fraction
+from itertools import groupby
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetdues.geo.locations import is_located
-from streetdues.session import shuffle_partitions
 from streetdues.sources.scratch import materialize
 
 DISTRICTS = 8
 
-# Fitting stops once no centre moves by more than this share of the spread of all positions.
-_SETTLED = 0.005
-_MAX_ITERATIONS = 200
-_SEEDS = range(10)
-# Absurd coordinates are scaled down to this, so that sums of their squares stay finite.
-_LARGEST_OFFSET = 1e148
+# Fitting stops once no centre is farther from its members' mean than this share of the spread of all positions.
+_SETTLED = 0.015
+_MAX_ITERATIONS = 500
+_SUMMED_BITS = 54
 _POSITION = ("XCoordinate", "YCoordinate")
 
 Point = tuple[float, float]
@@ -32,42 +33,60 @@ def assign_districts(paid: DataFrame, districts: int = DISTRICTS) -> DataFrame:
     Districts are numbered from west to east. There are fewer only if there are fewer positions.
     """
     businesses = materialize(paid.where(is_located()).select("BusinessId", *_POSITION))
-    centres = _find_centres(businesses, districts)
-    return _with_nearest(businesses, centres or [(0.0, 0.0)])
+    return _with_nearest(businesses, _find_centres(businesses, districts) or [(0.0, 0.0)]).drop("Distance")
 
 
 def _find_centres(businesses: DataFrame, count: int) -> list[Point]:
-    # The seeding draws its random numbers partition by partition. Placing and ordering the
-    # positions by their value makes the outcome independent of how the input was laid out.
-    partitions = shuffle_partitions(businesses.sparkSession)
-    weighted = businesses.groupBy(*_POSITION).count()
-    positions = materialize(weighted.repartition(partitions, *_POSITION).sortWithinPartitions(*_POSITION))
-    few = positions.select(*_POSITION).take(count + 1)
-    if len(few) <= count:
-        return sorted(map(tuple, few))
-
-    west, south, farthest = positions.agg(*map(F.min, _POSITION), F.max(F.greatest(*_POSITION))).first()
-    unit = max(1.0, farthest / _LARGEST_OFFSET)
-    offsets = [(F.col("XCoordinate") - west) / unit, (F.col("YCoordinate") - south) / unit]
-    variance = businesses.agg(sum(map(F.var_pop, offsets))).first()[0]
-    points = positions.select(array_to_vector(F.array(*offsets)).alias("features"), "count")
-    kmeans = KMeans(k=count, weightCol="count", tol=_SETTLED * math.sqrt(variance), maxIter=_MAX_ITERATIONS)
-    # K-means can leave a centre without members. It is then started again, from more candidates.
-    for seed in _SEEDS:
-        model = kmeans.setSeed(seed).setInitSteps(2 + 2 * seed).fit(points)
-        centres = sorted((float(x) * unit + west, float(y) * unit + south) for x, y in model.clusterCenters())
-        if _with_nearest(positions, centres).select("Cluster").distinct().count() == count:
+    tolerance, centres = _SETTLED * _spread(businesses), []
+    for _ in range(_MAX_ITERATIONS):
+        # This draws the first centres, and replaces any that has lost all its members.
+        while len(centres) < count and (drawn := _draw_centre(businesses, centres)):
+            centres = sorted([*centres, drawn])
+        means = _means(businesses, centres) if centres else []
+        if len(means) == len(centres) and all(math.dist(*pair) <= tolerance for pair in zip(means, centres)):
             return centres
-    raise RuntimeError(f"k-means found no {count} districts that all have members")
+        centres = sorted(means)
+    raise RuntimeError(f"k-means did not settle in {_MAX_ITERATIONS} iterations")
+
+
+def _spread(businesses: DataFrame) -> float:
+    """The root mean square distance from the mean position. Scaling keeps absurd squares finite."""
+    unit = businesses.agg(F.max(F.greatest(*_POSITION))).first()[0] or 1.0
+    return unit * math.sqrt(businesses.agg(sum(F.var_pop(F.col(axis) / unit) for axis in _POSITION)).first()[0] or 0)
+
+
+def _draw_centre(businesses: DataFrame, centres: list[Point]) -> Point | None:
+    """A position drawn by its squared distance from the nearest centre; None if every position is a centre."""
+    candidates = _with_nearest(businesses, centres) if centres else businesses.withColumn("Distance", F.lit(1.0))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(len(centres)), *_POSITION), 12) + 0.5) / 2.0**52
+    ticket = F.struct(2 * F.log("Distance") - F.log(-F.log(uniform)), *_POSITION)
+    winner = candidates.where("Distance > 0").agg(F.max(ticket)).first()[0]
+    return winner and winner[1:]
+
+
+def _means(businesses: DataFrame, centres: list[Point]) -> list[Point]:
+    """The mean position of each centre that has members. Positions of like magnitude are summed together."""
+    scale = F.greatest(F.floor(F.log2("Value")) - _SUMMED_BITS, F.lit(-1000))
+    sums = (
+        _with_nearest(businesses, centres)
+        .select("Cluster", F.posexplode(F.array(*_POSITION)).alias("Axis", "Value"))
+        .groupBy("Cluster", "Axis", scale.alias("Scale"))
+        .agg(F.sum((F.col("Value") / F.pow(2, scale)).cast("long").cast("decimal(20)")).alias("Total"), F.count("*"))
+    )
+
+    def mean(parts: list) -> float:
+        total = sum(Fraction(part.Total) * Fraction(2) ** part.Scale for part in parts)
+        return float(total / sum(part[-1] for part in parts))
+
+    values = [mean(list(parts)) for _, parts in groupby(sorted(sums.collect()), key=lambda part: part[:2])]
+    return list(zip(values[::2], values[1::2]))
 
 
 def _with_nearest(rows: DataFrame, centres: list[Point]) -> DataFrame:
-    options = (
-        F.expr(
-            f"struct(hypot(XCoordinate - {x!r}D, YCoordinate - {y!r}D) AS Distance,"
-            f" {number} AS Cluster, {x!r}D AS CenterX, {y!r}D AS CenterY)"
-        )
-        for number, (x, y) in enumerate(centres)
+    listed = ", ".join(f"struct({x!r}D AS x, {y!r}D AS y)" for x, y in centres)
+    nearest = F.expr(
+        f"array_min(transform(array({listed}), (centre, number) -> struct("
+        "hypot(XCoordinate - centre.x, YCoordinate - centre.y) AS Distance,"
+        " number AS Cluster, centre.x AS CenterX, centre.y AS CenterY)))"
     )
-    nearest = rows.withColumn("Nearest", F.array_min(F.array(*options)))
-    return nearest.select(*rows.columns, "Nearest.Cluster", "Nearest.CenterX", "Nearest.CenterY")
+    return rows.select("*", F.inline(F.array(nearest)))
