@@ -7,6 +7,8 @@ never joined to closures, where a busy street would give businesses times closur
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +36,16 @@ def price_businesses(
     policy: Policy = STANDARD,
     how: str = "inner",
     addresses: DataFrame | None = None,
+    by: Sequence[str] = ("StreetName",),
 ) -> DataFrame:
-    """Add to each business its street's calendar and what that is worth to it.
+    """Add to each business the calendar with its values of ``by``, and what that is worth to it.
 
     The amounts are ``CompensatedDays``, ``DailyCompensation`` and ``TotalCompensation``. With
     ``how="left"`` businesses on open streets stay, with ``Paid`` false and null days and total.
     A busy street is split over many tasks; see ``Silver`` for ``addresses``.
     """
     return (
-        salted_lookup(businesses, calendars, ["StreetName"], ["BusinessId"], how, addresses)
+        salted_lookup(businesses, calendars, by, ["BusinessId"], how, addresses)
         .withColumn("DailyCompensation", daily_amount(F.col("Area"), policy))
         .selectExpr(
             "*",

@@ -16,8 +16,8 @@ from streetdues.functions.money import is_positive_finite
 from streetdues.operators.joins import salted_lookup
 from streetdues.sources.scratch import materialize
 
-# A business whose use is unknown, or shared by fewer than this, is compared with all businesses.
-MIN_PEERS = 20
+# The quartiles of a use are blended with those of all businesses, which weigh as much as this many peers.
+OVERALL_WEIGHT = 2
 
 # Areas within about five percent of their peers' median are never unusual.
 _MIN_SPREAD = 0.05
@@ -51,13 +51,13 @@ def register_changes(history: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_scores(paid: DataFrame, history: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
+def anomaly_scores(paid: DataFrame, history: DataFrame, overall_weight: float = OVERALL_WEIGHT) -> DataFrame:
     """Each payout with its signs, their ``AnomalyScore`` and the sign that adds most to it.
 
     ``AreaDeviation`` is the distance of the logarithm of the area from the median of businesses of
-    the same use, in half interquartile ranges. Each such step halves the chance, as does each
-    doubling of the area between revisions. Moves and owner changes are taken to be geometric, at
-    the rate seen over all payouts.
+    the same use, in half interquartile ranges; for an unknown use, from that of all businesses. Each
+    such step halves the chance, as does each doubling of the area between revisions. Moves and owner
+    changes are taken to be geometric, at the rate seen over all payouts.
     """
     log_area = F.when(is_positive_finite(F.col("Area")), F.log("Area"))
     payouts = materialize(
@@ -81,9 +81,12 @@ def anomaly_scores(paid: DataFrame, history: DataFrame, min_peers: int = MIN_PEE
         payouts.where("Usage != ''")
         .groupBy("Usage")
         .agg(quartiles.alias("Quartiles"), F.count("LogArea").alias("Peers"))
-        .where(F.col("Peers") >= min_peers)
     )
-    low, median, high = (F.coalesce("Quartiles", F.lit(overall))[index] for index in range(3))
+    own_share = F.col("Peers") / (F.col("Peers") + overall_weight)
+    low, median, high = (
+        of_all + F.zeroifnull(own_share * (F.col("Quartiles")[index] - of_all))
+        for index, of_all in enumerate(overall or [0.0] * 3)
+    )
     deviation = (F.col("LogArea") - median) / F.greatest((high - low) / 2, F.lit(_MIN_SPREAD))
     surprises = {
         "area": F.zeroifnull(F.abs("AreaDeviation")) * math.log(2),

@@ -1,35 +1,36 @@
-"""Paying for the trading hours that were really lost, instead of for whole days.
+"""Paying for the trading time that was really lost, instead of for whole days.
 
-A day is 48 half hours, held as the bits of one number. Each closure gives the half hours in which
-it applies, closures on the same street and day are united with ``bit_or``, and a business is paid
-the share of its trading hours that falls into them. A half hour that is touched counts in full.
+A day is 1440 minutes, held as the bits of 24 numbers, one for each hour. Each closure gives the minutes in
+which it applies, closures on the same street and day are united with ``bit_or``, and a business is paid
+the share of that weekday's trading time that falls into them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetdues.functions.daysets import bit_range
-from streetdues.functions.utc import SECONDS_PER_DAY
 from streetdues.operators.intervals import expand_days
-from streetdues.operators.joins import lookup
+from streetdues.operators.joins import lookup, salted_lookup
 from streetdues.operators.nested import unpivot_endpoints
 from streetdues.plans import calendars
 from streetdues.plans.gold import price_businesses
 from streetdues.plans.silver import END, START, STREET_NAMES, Silver
 from streetdues.policy import STANDARD, Policy
-from streetdues.sources.scratch import materialize
+from streetdues.sources.scratch import materialize, materialize_all, write_aside
 
-SLOTS_PER_HOUR = 2
-SLOTS_PER_DAY = 24 * SLOTS_PER_HOUR
+MINUTES_PER_DAY = 1440
 
-# The hours that words in a description are taken to mean.
-NIGHT_HOURS = (22, 6)
-DAYLIGHT_HOURS = (6, 18)
+# The minutes after midnight that words in a description are taken to mean, and the usual trading time.
+ALL_DAY = (0, MINUTES_PER_DAY)
+NIGHT = (22 * 60, 6 * 60)
+DAYLIGHT = (6 * 60, 18 * 60)
+USUAL_TRADING = (8 * 60, 20 * 60)
+
+# The days, from Monday as 0, on which a closure for weekdays does not apply.
+WEEKEND = (4, 5)
 
 # How the feed says things, in English and Hebrew.
 NIGHT_FLAGS = ("1", "y", "yes", "true", "כן")
@@ -40,138 +41,128 @@ _WEEKDAYS_ONLY = r"weekday|ימי חול"
 _CLOCK = r"(?:[01]?\d|2[0-4]):[0-5]\d"
 _CLOCK_RANGE = rf"(?<!\d){_CLOCK}\s*[-–]\s*{_CLOCK}(?!\d)"
 
-Hours = tuple[float, float]
-
-
-@dataclass(frozen=True)
-class TradingHours:
-    """When businesses are open. Hours that close before they open run past midnight.
-
-    Attributes:
-        usual: Opening and closing hour.
-        by_usage: Other hours for some kinds of use, such as ``{"hotel": (0, 24)}``.
-        weekend: The days, from Monday as 0, on which a closure for weekdays does not apply.
-    """
-
-    usual: Hours = (8, 20)
-    by_usage: Mapping[str, Hours] = field(default_factory=dict)
-    weekend: tuple[int, ...] = (4, 5)
-
-
-def slots_of(hours: Hours) -> int:
-    """The half hours from one hour of the day to another, as bits. Equal hours mean all day."""
-    first, stop = (round(hour * SLOTS_PER_HOUR) for hour in hours)
-    length = (stop - first - 1) % SLOTS_PER_DAY + 1
-    return sum(1 << ((first + step) % SLOTS_PER_DAY) for step in range(length))
-
 
 def read_schedules(closures: DataFrame) -> DataFrame:
-    """Add the half hours of a day in which each closure applies (``Described``), and ``WeekdaysOnly``.
+    """Add the minutes of a day at which each closure starts and stops (``Daily``), and ``WeekdaysOnly``.
 
     Clock ranges anywhere in the description come first, and give one row each. Without any, words
     in it decide, and then the night flag. A closure that says nothing usable is taken to last all
-    day, which favours the business.
+    day, which favours the business. A range that does not stop after it starts runs past midnight.
     """
-    text, all_day = F.lower("ClosureDescription"), slots_of((0, 24))
-    described = (
-        F.when(F.isnotnull("Clock"), _slots_of_clock_range("Clock"))
+    text = F.lower("ClosureDescription")
+    all_day, night, daylight = (F.lit(list(span)) for span in (ALL_DAY, NIGHT, DAYLIGHT))
+    daily = (
+        F.when(F.isnotnull("Clock"), F.expr("array(Clock[0] * 60 + Clock[1], Clock[2] * 60 + Clock[3])"))
         .when(text.rlike(_ALL_DAY), all_day)
-        .when(text.rlike(_NIGHT), slots_of(NIGHT_HOURS))
-        .when(text.rlike(_DAYLIGHT), slots_of(DAYLIGHT_HOURS))
-        .when(F.lower("NightClosureRaw").isin(*NIGHT_FLAGS), slots_of(NIGHT_HOURS))
+        .when(text.rlike(_NIGHT), night)
+        .when(text.rlike(_DAYLIGHT), daylight)
+        .when(F.lower("NightClosureRaw").isin(*NIGHT_FLAGS), night)
         .otherwise(all_day)
     )
     clock_ranges = F.regexp_extract_all("ClosureDescription", F.lit(_CLOCK_RANGE), 0)
     return (
         closures.withColumn("Clock", F.explode_outer(clock_ranges))
         .withColumn("Clock", F.split("Clock", r"\D+").cast("array<int>"))
-        .withColumns({"Described": described, "WeekdaysOnly": text.rlike(_WEEKDAYS_ONLY)})
+        .withColumns({"Daily": daily, "WeekdaysOnly": text.rlike(_WEEKDAYS_ONLY).eqNullSafe(True)})
         .drop("Clock")
     )
 
 
-def closed_slots(
-    closures: DataFrame, policy: Policy = STANDARD, weekend: tuple[int, ...] = TradingHours.weekend
-) -> DataFrame:
-    """The closed half hours (``Slots``) of each street on each day that ``policy`` pays for.
+def closed_minutes(closures: DataFrame, policy: Policy = STANDARD, weekend: tuple[int, ...] = WEEKEND) -> DataFrame:
+    """The ``Closed`` minutes of each street on each day that ``policy`` pays for.
 
     On its first and last day a closure applies only between its start and end time, provided that
     it ends after it starts.
     """
-    slot_seconds = SECONDS_PER_DAY // SLOTS_PER_DAY
     timed = F.col(END) > F.col(START)
-    schedule = [
-        "Described",
-        "WeekdaysOnly",
-        F.when(timed, F.floor(F.unix_seconds(START) / slot_seconds)).alias("FirstSlot"),
-        F.when(timed, F.ceil(F.unix_seconds(END) / slot_seconds) - 1).alias("LastSlot"),
-    ]
+    times = (F.when(timed, F.expr(f"unix_seconds({time}) div 60")).alias(time) for time in (START, END))
     in_period = read_schedules(calendars.closures_in_period(closures, policy))
-    scheduled = materialize(
-        in_period.select("StreetClosureId", *STREET_NAMES, *calendars.PERIOD_DATES, *schedule).distinct()
-    )
-    rows = unpivot_endpoints(scheduled, ["*"], STREET_NAMES, "ClosedStreetName")
+    described = ["StreetClosureId", *STREET_NAMES, *calendars.PERIOD_DATES, "Daily", "WeekdaysOnly", *times]
+    rows = unpivot_endpoints(materialize(in_period.select(described).distinct()), ["*"], STREET_NAMES, "ClosedStreetName")
     period = [*calendars.PERIOD_KEY, *calendars.PERIOD_DATES]
     chosen = calendars.distinct_closure_streets(rows.select(*period), policy)
     counted = lookup(rows, chosen, period, "left_semi", null_safe=True)
 
-    midnight = f"bigint(unix_date(ClosureDate)) * {SLOTS_PER_DAY}"
-    running = bit_range(
-        f"int(coalesce(FirstSlot - {midnight}, 0))",
-        f"int(coalesce(LastSlot - {midnight}, {SLOTS_PER_DAY}))",
+    within_a_day = F.expr(
+        "explode(IF(Daily[0] < Daily[1], array(Daily),"
+        f" array(array(0, Daily[1]), array(Daily[0], {MINUTES_PER_DAY}))))"
     )
+    midnight = F.unix_date("ClosureDate").cast("long") * MINUTES_PER_DAY
     day_off = F.col("WeekdaysOnly") & F.weekday("ClosureDate").isin(*weekend)
-    slots = F.when(day_off, 0).otherwise(F.col("Described").bitwiseAND(F.expr(running)))
-    return (
-        expand_days(counted, *calendars.PERIOD_DATES, "ClosureDate")
-        .groupBy(F.col("ClosedStreetName").alias("StreetName"), "ClosureDate")
-        .agg(F.bit_or(slots).alias("Slots"))
+    spans = expand_days(counted.withColumn("Span", within_a_day), *calendars.PERIOD_DATES, "ClosureDate").select(
+        F.col("ClosedStreetName").alias("StreetName"),
+        "ClosureDate",
+        F.greatest(F.col("Span")[0], F.col(START) - midnight).alias("First"),
+        F.when(day_off, 0).otherwise(F.least(F.col("Span")[1], F.col(END) - midnight)).alias("Stop"),
     )
+    return spans.groupBy("StreetName", "ClosureDate").agg(_union_of_spans("First", "Stop").alias("Closed"))
+
+
+def trading_weeks(opening_hours: DataFrame) -> DataFrame:
+    """Per ``Usage``, a map from each weekday on which it trades, Monday being 1, to those minutes."""
+    days = opening_hours.groupBy("usage_name", "weekday").agg(
+        _union_of_spans("open_minute", "close_minute").alias("Open")
+    )
+    week = F.map_from_entries(F.collect_list(F.struct("weekday", "Open")))
+    return days.groupBy(F.col("usage_name").alias("Usage")).agg(week.alias("Week"))
 
 
 def prorated_compensation(
-    silver: Silver, policy: Policy = STANDARD, trading: TradingHours = TradingHours()
+    silver: Silver, opening_hours: DataFrame, policy: Policy = STANDARD, usual: tuple[int, int] = USUAL_TRADING
 ) -> DataFrame:
     """Each paid business with the trading hours it lost, and its payout scaled to them.
 
-    ``EquivalentDays`` is the lost hours in whole trading days; it never exceeds the paid days.
+    A use that ``opening_hours`` does not list trades during the ``usual`` minutes of every day.
+    ``EquivalentDays`` adds up the lost share of each day's trading time; a day without trade adds nothing.
     """
-    usual = slots_of(trading.usual)
-    special = {usage: slots_of(hours) for usage, hours in trading.by_usage.items()}
-    openings = sorted({usual, *special.values()})
-    lost = (F.sum(F.bit_count(F.col("Slots").bitwiseAND(opening))) for opening in openings)
-    streets = (
-        closed_slots(silver.closures, policy, trading.weekend)
-        .groupBy("StreetName")
-        .agg(F.count("*").alias("ClosedDays"), F.array(*lost).alias("LostSlots"))
+    weeks = write_aside(trading_weeks(opening_hours))
+    listed = weeks.selectExpr("Usage", "Usage AS Timetable")
+    premises = silver.businesses.select("BusinessId", "StreetName", "Area", "Usage")
+    businesses, closed = materialize_all(
+        lookup(premises, listed, ["Usage"], "left").withColumn("Timetable", F.struct("Timetable")),
+        closed_minutes(silver.closures, policy),
     )
-
-    opening = F.lit(openings.index(usual))
-    for usage, slots in special.items():
-        opening = F.when(F.col("Usage") == usage, openings.index(slots)).otherwise(opening)
-    lost_slots = F.get("LostSlots", opening)
-    open_slots = F.get(F.lit([slots.bit_count() for slots in openings]), opening)
-    return (
-        price_businesses(silver.businesses, streets, policy, addresses=silver.addresses)
-        .withColumns(
-            {"LostTradingHours": lost_slots / SLOTS_PER_HOUR, "EquivalentDays": lost_slots / open_slots}
-        )
-        .selectExpr(
-            "BusinessId",
-            "StreetName",
-            "Area",
-            "CompensatedDays",
-            "LostTradingHours",
-            "EquivalentDays",
-            "EquivalentDays * DailyCompensation AS ProratedCompensation",
-            "TotalCompensation AS StandardCompensation",
+    # A street has a row for each timetable and for each day, however many businesses and closures it has.
+    timetables = businesses.select("StreetName", "Timetable", F.col("Timetable.Timetable").alias("Usage")).distinct()
+    listed_minutes = F.try_element_at("Week", F.weekday("ClosureDate") + 1)
+    usual_minutes = _by_hour("array({})", ", ", lambda hour: _span_in_hour(*usual, hour))
+    lost = _by_hour("{}", " + ", lambda hour: f"bit_count(Open[{hour}] & Closed[{hour}])")
+    traded = _by_hour("{}", " + ", lambda hour: f"bit_count(Open[{hour}])")
+    losses = (
+        lookup(timetables, weeks, ["Usage"], "left")
+        .join(closed, "StreetName")
+        .withColumn("Open", F.when(F.isnull("Week"), usual_minutes).otherwise(listed_minutes))
+        .withColumns({"Lost": lost, "Traded": traded})
+        .groupBy("StreetName", "Timetable")
+        .agg(
+            F.count("*").alias("ClosedDays"),
+            F.zeroifnull(F.sum("Lost") / 60).alias("LostTradingHours"),
+            F.zeroifnull(F.sum(F.try_divide("Lost", "Traded"))).alias("EquivalentDays"),
         )
     )
+    return price_businesses(businesses, losses, policy, by=["StreetName", "Timetable"]).selectExpr(
+        "BusinessId",
+        "StreetName",
+        "Area",
+        "CompensatedDays",
+        "LostTradingHours",
+        "EquivalentDays",
+        "EquivalentDays * DailyCompensation AS ProratedCompensation",
+        "TotalCompensation AS StandardCompensation",
+    )
+
+
+def _union_of_spans(first: str, stop: str) -> Column:
+    """Aggregate: the minutes from ``first`` up to ``stop`` of any row in the group."""
+    return _by_hour("array({})", ", ", lambda hour: f"bit_or({_span_in_hour(first, stop, hour)})")
+
+
+def _span_in_hour(first: str | int, stop: str | int, hour: int) -> str:
+    from_first, from_stop = (
+        f"shiftleft(-1L, int(least(greatest({minute} - {60 * hour}, 0), 60)))" for minute in (first, stop)
+    )
+    return f"{from_first} & ~{from_stop}"
 
 
-def _slots_of_clock_range(clock: str) -> Column:
-    """The half hours touched by a range such as ``[22, 0, 5, 15]``, which runs past midnight."""
-    start, stop = (f"({clock}[{i}] + {clock}[{i + 1}] / 60) * {SLOTS_PER_HOUR}" for i in (0, 2))
-    from_start, until_stop = f"shiftleft(-1L, int(floor({start})))", f"~shiftleft(-1L, int(ceil({stop})))"
-    slots = f"IF({start} < {stop}, {from_start} & {until_stop}, {from_start} | {until_stop})"
-    return F.expr(f"{slots} & {slots_of((0, 24))}")
+def _by_hour(template: str, separator: str, term: Callable[[int], str]) -> Column:
+    return F.expr(template.format(separator.join(map(term, range(24)))))

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streetdues.plans.gold import pin_inputs
 from streetdues.plans.history import business_history
 from streetdues.plans.inputs import load_closures, load_paid, load_silver, load_versions
 from streetdues.policy import STANDARD, Period, Policy
 from streetdues.scenarios import budget, hours, policies, rules
-from streetdues.sources.feeds import COMPENSATION_POLICIES
+from streetdues.sources.feeds import COMPENSATION_POLICIES, OPENING_HOURS
+from streetdues.sources.folders import Folder
 
 
 def policy_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost every set of payment rules in the policy table."""
     scenarios = list(policies.read_scenarios(COMPENSATION_POLICIES.read(spark, data_dir)))
     span = Period.spanning(scenario.policy.period for scenario in scenarios)
-    return policies.cost_scenarios(load_silver(spark, data_dir, span), scenarios)
+    return policies.cost_scenarios(pin_inputs(load_silver(spark, data_dir, span)), scenarios)
 
 
 def pay_once_savings(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
@@ -32,7 +34,8 @@ def corrected_business_compensation(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
     """Set each payout beside the one that the written rules intend, without the four quirks."""
-    return rules.compare_payouts(load_silver(spark, data_dir, policy.period), policy.corrected(), policy)
+    silver = pin_inputs(load_silver(spark, data_dir, policy.period))
+    return rules.compare_payouts(silver, policy.corrected(), policy)
 
 
 def as_of_compensation(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
@@ -42,8 +45,15 @@ def as_of_compensation(spark: SparkSession, data_dir: str, policy: Policy = STAN
 
 
 def hours_prorated_compensation(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
-    """Scale each payout to the trading hours that closures really took away."""
-    return hours.prorated_compensation(load_silver(spark, data_dir, policy.period), policy)
+    """Scale each payout to the trading hours that closures really took away.
+
+    If the data folder has no table of opening hours, every business is taken to keep the usual ones.
+    """
+    if Folder(spark, OPENING_HOURS.location(data_dir)).exists():
+        opening_hours = OPENING_HOURS.read(spark, data_dir)
+    else:
+        opening_hours = spark.createDataFrame([], OPENING_HOURS.schema).limit(0)
+    return hours.prorated_compensation(load_silver(spark, data_dir, policy.period), opening_hours, policy)
 
 
 def budget_rate(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:

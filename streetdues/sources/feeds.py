@@ -105,6 +105,9 @@ COMPENSATION_POLICIES = InputTable(
     " daily_cap double, whole_last_day boolean, pay_unknown_area boolean, drop_inverted boolean,"
     " all_periods boolean",
 )
+OPENING_HOURS = InputTable(
+    "opening_hours", "span_id bigint, usage_name string, weekday int, open_minute int, close_minute int"
+)
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 from itertools import pairwise
 
 import pytest
@@ -13,65 +13,73 @@ from pyspark.sql import functions as F
 from streetdues.crosscheck import statement
 from streetdues.plans.gold import paid_businesses
 from streetdues.quality.jobs import table_audit
+from streetdues.review.anomalies import OVERALL_WEIGHT
 from streetdues.review.jobs import payout_anomaly_scores
 from streetdues.review.payouts import money_unit_sample
 from streetdues.scenarios import hours
 from streetdues.scenarios.budget import affordable_rates
 from streetdues.scenarios.jobs import hours_prorated_compensation
+from streetdues.sources.feeds import OPENING_HOURS
 from tests.building import closure, deliver, feature, frame, page, silver_of
 from tests.comparing import assert_rows, rows_of, sql_rows
 
 
-def test_descriptions_and_night_flags_are_read_as_hours(spark):
+def test_descriptions_and_night_flags_are_read_as_minutes(spark):
     cases = {
-        ("07:00-19:00", "1"): [(7, 19)],
-        ("9:10 - 16:31", None): [(9, 17)],
-        ("22:00-05:00", "0"): [(22, 5)],
-        ("07:00-10:00, 16:00-24:00", "0"): [(7, 10), (16, 24)],
-        ("words " * 2_000 + "06:00-07:00", "0"): [(6, 7)],
-        ("All day", "1"): [(0, 24)],
-        ("כל היום", "כן"): [(0, 24)],
-        ("nights, one lane open", "0"): [(22, 6)],
-        ("weekdays until dusk", "0"): [(6, 18)],
-        ("for a fortnight, 25:00-26:00", "N"): [(0, 24)],
-        (None, "Y"): [(22, 6)],
-        (None, None): [(0, 24)],
+        ("07:00-19:00", "1"): [(420, 1140)],
+        ("9:10 - 16:31", None): [(550, 991)],
+        ("22:00-05:00", "0"): [(1320, 300)],
+        ("07:00-10:00, 16:00-24:00", "0"): [(420, 600), (960, 1440)],
+        ("words " * 2_000 + "06:00-07:00", "0"): [(360, 420)],
+        ("All day", "1"): [hours.ALL_DAY],
+        ("כל היום", "כן"): [hours.ALL_DAY],
+        ("nights, one lane open", "0"): [hours.NIGHT],
+        ("weekdays until dusk", "0"): [hours.DAYLIGHT],
+        ("for a fortnight, 25:00-26:00", "N"): [hours.ALL_DAY],
+        (None, "Y"): [hours.NIGHT],
+        (None, None): [hours.ALL_DAY],
     }
     given = frame(spark, "ClosureDescription string, NightClosureRaw string", cases)
     assert_rows(
-        hours.read_schedules(given).groupBy(*given.columns).agg(F.bit_or("Described")),
-        [(*case, sum(map(hours.slots_of, spans))) for case, spans in cases.items()],
+        hours.read_schedules(given).select(*given.columns, "Daily"),
+        [(*case, list(span)) for case, spans in cases.items() for span in spans],
     )
 
 
-def test_lost_trading_hours_match_walking_through_every_half_hour(spark):
-    chance, half_hour = random.Random(5), timedelta(minutes=30)
+def test_lost_trading_hours_match_walking_through_every_minute(spark):
+    chance, minute = random.Random(5), timedelta(minutes=1)
     applies = {
         "all day": lambda moment: True,
-        "07:00-15:00": lambda moment: 7 <= moment.hour < 15,
+        "9:10-16:31": lambda moment: time(9, 10) <= moment.time() < time(16, 31),
         "19:00-02:00": lambda moment: not 2 <= moment.hour < 19,
         "weekdays until dusk": lambda moment: moment.weekday() not in (4, 5) and 6 <= moment.hour < 18,
     }
     lines, closed = [], set()
     for number in range(30):
-        street, text, length = chance.choice("ABC"), chance.choice(list(applies)), chance.randint(1, 200)
-        start = datetime(2023, 3, 1) + chance.randrange(1_500) * half_hour
-        times = (f"{time:%d/%m/%Y %H:%M}" for time in (start, start + length * half_hour))
+        street, text, length = chance.choice("ABC"), chance.choice(list(applies)), chance.randint(1, 6_000)
+        start = datetime(2023, 3, 1) + chance.randrange(45_000) * minute
+        times = (f"{moment:%d/%m/%Y %H:%M}" for moment in (start, start + length * minute))
         lines.append(closure(number, street, *times, shaot=text))
-        moments = (start + n * half_hour for n in range(length))
+        moments = (start + n * minute for n in range(length))
         closed |= {(street, moment) for moment in moments if applies[text](moment)}
     # A later phase of the first closure is not paid for, so it costs no hours either.
     lines.append({**lines[0], "tr_from": "01/09/2023 0:00", "tr_to": "09/09/2023 0:00"})
 
-    opening = {"shop": range(8, 20), "bar": [*range(18, 24), 0, 1]}
-    premises = list(enumerate((street, usage) for street in "ABC" for usage in opening))
-    features = [feature(n, street, 10, shimush=usage) for n, (street, usage) in premises]
-    silver = silver_of(spark, lines, features)
+    spans = [(day, *span) for day in (4, 5, 6) for span in [(0, 95), (1085, 1300), (1200 + day, 1440)]]
+    trading = {
+        "bar": {day: {m for d, *span in spans if d == day for m in range(*span)} for day in range(1, 8)},
+        None: dict.fromkeys(range(1, 8), range(*hours.USUAL_TRADING)),
+    }
+    premises = list(enumerate((street, usage) for street in "ABC" for usage in ("bar", "unlisted", None)))
+    silver = silver_of(spark, lines, [feature(n, street, 10, shimush=usage) for n, (street, usage) in premises])
     expected = []
     for number, (street, usage) in premises:
-        lost = sum(name == street and moment.hour in opening[usage] for name, moment in closed) / 2
-        expected.append((number, lost, lost / len(opening[usage]) * 1_000))
-    found = hours.prorated_compensation(silver, trading=hours.TradingHours(by_usage={"bar": (18, 2)}))
+        week = trading.get(usage, trading[None])
+        days = [(week[moment.isoweekday()], moment) for name, moment in closed if name == street]
+        shares = [1 / len(minutes) for minutes, moment in days if 60 * moment.hour + moment.minute in minutes]
+        expected.append((number, len(shares) / 60, sum(shares) * 1_000))
+    opening_hours = frame(spark, OPENING_HOURS.schema, [(n, "bar", *span) for n, span in enumerate(spans)])
+    found = hours.prorated_compensation(silver, opening_hours)
     assert_rows(found.select("BusinessId", "LostTradingHours", "ProratedCompensation"), expected)
 
 
@@ -136,9 +144,13 @@ def test_anomaly_scores_match_going_through_each_business_by_hand(spark, tmp_pat
         return counts[number] * math.log(1 + len(counts) / sum(counts.values()))
 
     def surprise_of_area(number: int) -> float:
-        peers = [value for other, value in logs.items() if uses[other] == uses[number]]
-        ordered = sorted(peers if uses[number] and len(peers) >= 20 else logs.values())
-        low, median, high = (ordered[math.ceil(share * len(ordered)) - 1] for share in (0.25, 0.5, 0.75))
+        peers = sorted(value for other, value in logs.items() if uses[number] and uses[other] == uses[number])
+        groups = [(sorted(logs.values()), OVERALL_WEIGHT), (peers, len(peers))]
+        low, median, high = (
+            sum(weight * ordered[math.ceil(share * len(ordered)) - 1] for ordered, weight in groups if weight)
+            / (OVERALL_WEIGHT + len(peers))
+            for share in (0.25, 0.5, 0.75)
+        )
         return abs(logs.get(number, median) - median) / ((high - low) / 2) * math.log(2)
 
     def score(number: int) -> float:
