@@ -11,7 +11,7 @@ from datetime import date
 from typing import Any
 
 from streetdues.jobs import all_jobs
-from streetdues.plans import tables
+from streetdues.plans import stages, tables
 from streetdues.plans.backfill import backfill_years
 from streetdues.plans.incremental import apply_update
 from streetdues.plans.inputs import load_businesses
@@ -33,6 +33,11 @@ STREAMS = {
     "street_compensation": payouts.start_street_compensation,
     "business_compensation": payouts.start_business_compensation,
 }
+STAGES = {
+    "closures": (stages.closure_stage, 1),
+    "businesses": (stages.business_stage, 1),
+    "gold": (stages.gold_stage, 2),
+}
 
 _SWITCHES = [field.name for field in fields(Policy) if isinstance(field.default, bool)]
 
@@ -53,7 +58,8 @@ def _list(_: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job, and show or write its result."""
     job = all_jobs()[arguments.job]
-    given = {name: getattr(arguments, name) for name in ("target", "cutoff", "refit")}
+    given = {name: getattr(arguments, name) for name in ("target", "namespace_prefix", "cutoff", "refit")}
+    given["csv_options"] = _csv_options(arguments)
     result = job(build_session(), arguments.data, **_options(job, arguments, **given))
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -65,10 +71,18 @@ def _refresh(arguments: argparse.Namespace) -> None:
     """Rebuild the bronze, silver and gold tables from landed files."""
     warehouse, policy = _warehouse(arguments), _policy(arguments)
     locations = (arguments.closures, arguments.businesses)
-    run_refresh(warehouse, *locations, policy, resume=arguments.resume, strict=arguments.strict)
+    run_refresh(warehouse, *locations, policy, arguments.resume, arguments.strict, _csv_options(arguments))
     if arguments.export:
         for table in (tables.gold_businesses(policy.period), tables.gold_streets(policy.period)):
-            print(export_csv(warehouse.read_table(table), f"{arguments.export}/{table.name}"))
+            export_csv(warehouse.read_table(table), f"{arguments.export}/{table.name}")
+
+
+def _stage(arguments: argparse.Namespace) -> None:
+    """Run one stage from catalog tables to catalog tables."""
+    stage, n_tables = STAGES[arguments.stage]
+    if not len(arguments.read) == len(arguments.write) == n_tables:
+        raise SystemExit(f"the {arguments.stage} stage reads {n_tables} and writes {n_tables} of the tables")
+    stage(build_session(), *arguments.read, *arguments.write, arguments.format, **_options(stage, arguments))
 
 
 def _update(arguments: argparse.Namespace) -> None:
@@ -103,7 +117,11 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _warehouse(arguments: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), arguments.target, arguments.namespace_prefix)
+    return Warehouse(build_session(), arguments.target, arguments.namespace_prefix, buckets=arguments.buckets)
+
+
+def _csv_options(arguments: argparse.Namespace) -> dict[str, str] | None:
+    return dict(option.partition("=")[::2] for option in arguments.csv_option) or None
 
 
 def _policy(arguments: argparse.Namespace) -> Policy:
@@ -136,6 +154,10 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--target", required=True, help="the warehouse's folder")
     stored.add_argument("--namespace-prefix", default="", help="put before bronze, silver and gold")
+    stored.add_argument("--buckets", type=int, help="deal updated tables into this many buckets")
+
+    csv = argparse.ArgumentParser(add_help=False)
+    csv.add_argument("--csv-option", action="append", default=[], metavar="NAME=VALUE", help="for closure files")
 
     parser = argparse.ArgumentParser(prog="streetdues")
     commands = parser.add_subparsers(required=True)
@@ -147,24 +169,31 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_list)
 
-    run = command(_run, rules)
+    run = command(_run, csv, rules)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--data", required=True, help="a folder of feed tables, or a warehouse")
     run.add_argument("--target", help="where the job keeps its tables, export or model")
+    run.add_argument("--namespace-prefix", help="put before bronze, silver and gold")
     run.add_argument("--output", help="a new folder for the result, as Parquet")
     run.add_argument("--cutoff", type=date.fromisoformat, help="the day that divides early from late")
     run.add_argument("--refit", action=argparse.BooleanOptionalAction, help="or use the saved model")
 
-    refresh = command(_refresh, stored, rules)
+    refresh = command(_refresh, stored, csv, rules)
     refresh.add_argument("--closures", required=True, help="CSV file, folder or .parquet archive")
     refresh.add_argument("--businesses", required=True, help="JSON file, folder or .parquet archive")
     refresh.add_argument("--resume", action="store_true", help="skip what the last run finished")
     refresh.add_argument("--strict", action="store_true", help="fail on unreadable values")
     refresh.add_argument("--export", help="also export both gold tables as CSV under this folder")
 
+    stage = command(_stage, rules)
+    stage.add_argument("stage", choices=STAGES)
+    stage.add_argument("--read", nargs="+", required=True, help="a table; for gold: closures, businesses")
+    stage.add_argument("--write", nargs="+", required=True, help="a table; for gold: businesses, streets")
+    stage.add_argument("--format", default="parquet", help="the format of the written tables")
+
     update = command(_update, stored, rules)
     update.add_argument("--data", required=True, help="a folder of feed tables with the new rows")
-    update.add_argument("--name", required=True, help="names the update, which is applied once")
+    update.add_argument("--name", required=True, help="names the update, so that it is safe to repeat")
 
     backfill = command(_backfill, stored, rules)
     backfill.add_argument("years", type=int, nargs="+")

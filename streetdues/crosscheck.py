@@ -16,21 +16,21 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 @cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+def _files(*folders: Path) -> dict[str, Path]:
+    return {path.stem: path for folder in (Path(__file__).parent, *folders) for path in folder.rglob("*.sql")}
 
 
-def has_statement(name: str) -> bool:
-    return name in _files()
+def has_statement(name: str, *folders: Path) -> bool:
+    return name in _files(*folders)
 
 
-def statement(name: str) -> str:
-    """The statement in ``<name>.sql`` together with everything that it uses."""
+def statement(name: str, *folders: Path) -> str:
+    """The statement in ``<name>.sql``, in the library or further ``folders``, with everything that it uses."""
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
         if part not in parts:
-            text = _files()[part].read_text(encoding="utf-8")
+            text = _files(*folders)[part].read_text(encoding="utf-8")
             for line in _USES.findall(text):
                 for used in line.split(", "):
                     include(used)

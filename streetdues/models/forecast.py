@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +18,18 @@ from streetdues.sources.scratch import materialize
 
 RECENT_DAYS = (1, 7, 30)
 
-# With fewer streets than this to learn from, each street is expected to go on at its own rate.
-MIN_TRAINING_STREETS = 30
+# Pulls the learned correction towards none, about as strongly as one more street would.
+RIDGE = 1.0
+
+_N_RATES = 3 + len(RECENT_DAYS)
 
 
 def forecast_street_cost(silver: Silver, known_until: date, policy: Policy = STANDARD) -> Learned:
     """For each street closed up to ``known_until``: its closed days after that, forecast and actual.
 
-    The model is trained on the same task moved back in time. It learns to predict the last known
-    days from those before them, and is then applied to all known days. Nothing after
-    ``known_until`` reaches it. The baseline gives every street the average street's past rate.
+    A street is expected to go on at its own rate, with a correction from a ridge regression. That is
+    trained on the same task moved back in time: it learns the last known days from those before them.
+    Nothing after ``known_until`` reaches it. The baseline gives every street the average street's past rate.
     """
     period, days = policy.period, DaySets(policy.period)
     past = Period(period.first_day, known_until)
@@ -49,12 +50,10 @@ def forecast_street_cost(silver: Silver, known_until: date, policy: Policy = STA
     )
     present = _as_seen_in(streets, past, days)
     earlier = Period(past.first_day, known_until - timedelta(days=ahead.days))
-    training = _as_seen_in(streets, earlier, days).selectExpr("Rates", "PastDays - SeenDays AS Label")
-    if training.count() >= MIN_TRAINING_STREETS:
-        regression = GeneralizedLinearRegression(featuresCol="Rates", labelCol="Label", regParam=0.01)
-        predicted = regression.fit(training).transform(present)
-    else:
-        predicted = present.withColumn("prediction", F.col("PastDays") * ahead.days / past.days)
+    surplus = F.expr("PastDays - SeenDays") - F.col("SeenDays") * ahead.days / max(earlier.days, 1)
+    weights = _fit_ridge(_as_seen_in(streets, earlier, days).withColumn("Surplus", surplus))
+    correction = sum(weight * F.col("Rates")[place] for place, weight in enumerate(weights))
+    predicted = present.withColumn("prediction", F.col("PastDays") * ahead.days / past.days + correction)
 
     forecast = predicted.selectExpr(
         "StreetName",
@@ -71,19 +70,27 @@ def forecast_street_cost(silver: Silver, known_until: date, policy: Policy = STA
     return Learned(forecast, evaluation)
 
 
+def _fit_ridge(training: DataFrame) -> list[float]:
+    """The weights of ``Rates`` that explain ``Surplus``, from normal equations that Spark sums."""
+    columns = [*(f"Rates[{place}]" for place in range(_N_RATES)), "Surplus"]
+    products = (f"zeroifnull(sum({one} * {other}))" for one in columns[:-1] for other in columns)
+    equations = np.reshape(training.selectExpr(*products).first(), (_N_RATES, -1))
+    return np.linalg.solve(equations[:, :-1] + RIDGE * np.eye(_N_RATES), equations[:, -1]).tolist()
+
+
 def _as_seen_in(streets: DataFrame, seen: Period, days: DaySets) -> DataFrame:
     """The streets closed during ``seen``, described by ``Rates`` from that time alone.
 
-    They are how often it was closed, how often a new spell began, and how closed it was lately.
+    They are a constant, how often it was closed, how often a new spell began, and how closed it was lately.
     """
     length = max(seen.days, 1)
     lately = (
         days.count_between("Seen", seen.last_day - timedelta(days=span - 1), seen.last_day) / span
         for span in RECENT_DAYS
     )
-    rates = F.array(days.count("Seen") / length, days.count_runs("Seen") / length, *lately)
+    rates = F.array(F.lit(1.0), days.count("Seen") / length, days.count_runs("Seen") / length, *lately)
     return (
         streets.withColumn("Seen", days.between("Known", seen.first_day, seen.last_day))
-        .withColumns({"SeenDays": days.count("Seen"), "Rates": array_to_vector(rates)})
+        .withColumns({"SeenDays": days.count("Seen"), "Rates": rates})
         .where("SeenDays > 0")
     )

@@ -1,8 +1,8 @@
 """Fitting, saving and judging the models that estimate one field of a record from its others.
 
-A model sees a record as a list of ``Traits`` such as ``use=kiosk``. It is a generalised linear
-model over the commonest traits, so its size is fixed, and a missing or unseen value simply adds
-nothing to the estimate. Records with the same traits are merged into one weighted row first, which
+A model sees a record as a list of ``Traits`` such as ``use=kiosk``. It is a linear or logistic
+ridge model over the hashes of all traits, so its size is fixed, no trait is left out, and a rare one
+moves the estimate little. Records with the same traits are merged into one weighted row first, which
 gives the same fit: the data is read once, and the solver's passes run on the merged rows.
 
 The examples given to these functions have the columns ``Traits``, ``Label`` (null where unknown)
@@ -15,18 +15,22 @@ import logging
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetdues.sources.editions import Editions
+from streetdues.sources.editions import Edition, Editions
 from streetdues.sources.scratch import materialize, write_aside
 
 log = logging.getLogger(__name__)
 
-MAX_TRAITS = 512
-MIN_EXAMPLES_PER_TRAIT = 5
+TRAIT_SLOTS = 1 << 18
+
+# Each trait's effect is pulled towards none as if by this many examples.
+RIDGE = 1.0
 
 # Labels beyond these quantiles are pulled in to them, so absurd values cannot drag the fit.
 _TRUSTED_QUANTILES = (0.005, 0.995)
@@ -81,9 +85,9 @@ def learn(examples: DataFrame, target: Target, model_location: str, refit: bool
     training, unseen = examples.where("Training"), examples.where("NOT Training")
     labels = _describe_labels(training, target)
     if refit:
-        model = _fit(_merge_alike(training, labels, target), target)
+        model = _fit(_merge_alike(training, labels, target), target, labels.count)
         _save(model, Editions(examples.sparkSession, model_location))
-        estimates = model.transform(unseen)
+        estimates = _estimate(model, unseen)
     else:
         estimates = apply_saved(unseen, model_location)
 
@@ -95,7 +99,7 @@ def learn(examples: DataFrame, target: Target, model_location: str, refit: bool
 def apply_saved(examples: DataFrame, model_location: str) -> DataFrame:
     """Add the ``Estimate`` of the model that was last saved at ``model_location``."""
     editions = Editions(examples.sparkSession, model_location)
-    return PipelineModel.load(editions.current_location()).transform(examples)
+    return _estimate(PipelineModel.load(f"{editions.location}/{editions.required().folder}"), examples)
 
 
 def evaluate(estimates: DataFrame, baseline: float, squared: bool) -> Evaluation:
@@ -122,42 +126,38 @@ def _describe_labels(training: DataFrame, target: Target) -> _Labels:
 
 
 def _merge_alike(training: DataFrame, labels: _Labels, target: Target) -> DataFrame:
-    """One row per list of traits, with the number of its ``Examples`` and their mean ``Label``."""
+    """One row per list of traits, and per flag, with the number of its ``Examples`` and their mean ``Label``."""
     if not labels.count:
         log.warning("%s: no rows to learn from, so every estimate is the prior", target.name)
-        prior = (F.lit(["prior"]).alias("Traits"), F.lit(target.prior).alias("Label"))
-        training = training.sparkSession.range(1).select(*prior)
+        weights = {0.0: 1 - target.prior, 1.0: target.prior} if target.is_flag else {target.prior: 1.0}
+        rows = [([], *example) for example in weights.items()]
+        return training.sparkSession.createDataFrame(rows, "Traits array<string>, Label double, Examples double")
     trusted = F.least(F.greatest("Label", F.lit(labels.lowest)), F.lit(labels.highest))
-    merged = training.groupBy("Traits").agg(F.count("*").alias("Examples"), F.avg(trusted).alias("Label"))
-    return materialize(merged)
+    alike = training.groupBy("Traits", F.col("Label") * int(target.is_flag))
+    return materialize(alike.agg(F.count("*").alias("Examples"), F.avg(trusted).alias("Label")))
 
 
-def _fit(merged: DataFrame, target: Target) -> PipelineModel:
-    encoder = CountVectorizerModel.from_vocabulary(_commonest_traits(merged) or ["none"], "Traits", "Encoded")
-    regression = GeneralizedLinearRegression(
+def _fit(merged: DataFrame, target: Target, n_examples: int) -> PipelineModel:
+    encoder = HashingTF(numFeatures=TRAIT_SLOTS, inputCol="Traits", outputCol="Encoded")
+    regression = (LogisticRegression if target.is_flag else LinearRegression)(
         featuresCol="Encoded",
         labelCol="Label",
         weightCol="Examples",
-        predictionCol="Estimate",
-        family="binomial" if target.is_flag else "gaussian",
-        regParam=0.001,
-        maxIter=10,
-        tol=0.01,
+        regParam=RIDGE / max(n_examples, 1),
+        standardization=False,
+        maxIter=50,
+        tol=1e-3,
     )
     return PipelineModel([encoder, regression.fit(encoder.transform(merged))])
 
 
-def _commonest_traits(merged: DataFrame) -> list[str]:
-    counts = (
-        merged.select(F.explode("Traits").alias("Trait"), "Examples")
-        .groupBy("Trait")
-        .agg(F.sum("Examples").alias("Examples"))
-        .where(F.col("Examples") >= MIN_EXAMPLES_PER_TRAIT)
-    )
-    return [row.Trait for row in counts.orderBy(F.desc("Examples"), "Trait").take(MAX_TRAITS)]
+def _estimate(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    scored = model.transform(examples)
+    estimate = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
+    return scored.select(*examples.columns, estimate.alias("Estimate"))
 
 
 def _save(model: PipelineModel, editions: Editions) -> None:
-    edition = editions.draft()
-    model.save(editions.location(edition))
-    editions.publish(edition)
+    edition = Edition.whole(editions.draft())
+    model.save(f"{editions.location}/{edition.folder}")
+    editions.switch_to(edition)

@@ -19,9 +19,3 @@ def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
 
     both = packed(old, "Old").join(packed(new, "New"), "_key", "full")
     return both.where("NOT Old <=> New").drop("_key")
-
-
-def as_upserts(changes: DataFrame, deleted: str) -> DataFrame:
-    """``row_changes`` as rows to write: the new row, or the old one with ``deleted`` set."""
-    latest = changes.select(F.coalesce("New", "Old").alias("_row"), F.isnull("New").alias(deleted))
-    return latest.select("_row.*", deleted)

@@ -25,5 +25,5 @@ def backfill_years(
     """
     policies = {year: replace(policy, period=Period.year(year)) for year in years}
     totals = {year: business_compensation(silver, yearly) for year, yearly in policies.items()}
-    warehouse.overwrite_partitions(totals, YEARLY_COMPENSATION)
+    warehouse.overwrite_parts(totals, YEARLY_COMPENSATION)
     return warehouse.read_table(YEARLY_COMPENSATION)

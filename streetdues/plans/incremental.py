@@ -1,24 +1,39 @@
-"""Bringing silver and gold up to date by recomputing only the streets that new rows touch."""
+"""Bringing payouts up to date by recomputing only the streets that new rows touch.
+
+Beside a table of payouts lie two narrow working tables in buckets by street: the periods that count,
+and the premises of the businesses. An update reads and replaces only the buckets of its streets.
+
+Payouts are written first and the tables that they were derived from last. An update that was cut off
+therefore finds the same work when it is applied again, and one that was finished finds none.
+"""
 
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetdues.operators.changes import as_upserts, row_changes
-from streetdues.operators.joins import lookup
+from streetdues.operators.joins import lookup, salted_lookup
 from streetdues.plans import calendars, gold, silver, tables
 from streetdues.plans.merges import newer_businesses
 from streetdues.policy import STANDARD, Policy
 from streetdues.session import side_by_side
 from streetdues.sources.scratch import materialize
-from streetdues.sources.warehouse import DELETED, Table, Warehouse
+from streetdues.sources.warehouse import Buckets, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-RECOMPUTED_STREETS = Table("gold", "last_recomputed_streets")
+PREMISES = ("BusinessId", "StreetName", "Area")
+
+
+def periods_table(payouts: Table) -> Table:
+    return Table(payouts.layer, f"{payouts.name}_periods", bucket_by="ClosedStreetName", listed=False)
+
+
+def premises_table(payouts: Table) -> Table:
+    return Table(payouts.layer, f"{payouts.name}_premises", bucket_by="StreetName", listed=False)
 
 
 def apply_update(
@@ -27,69 +42,91 @@ def apply_update(
     pages: DataFrame,
     update: str,
     policy: Policy = STANDARD,
-) -> None:
-    """Apply new closure lines and register pages to the stored silver and gold tables.
+) -> DataFrame:
+    """Apply new closure lines and register pages to silver and gold, and return the repriced streets.
 
     ``policy`` is the one that the gold tables were priced by. Afterwards all four tables equal those
-    of a full refresh. Each step is stored under the name ``update`` and happens once, so an update
-    that was cut off, or finished, can be applied again.
+    of a full refresh. The closure lines are stored under the name ``update``, so the update can be
+    applied again, also with further rows. The first update after a refresh deals the tables into buckets.
     """
-    new_closures = silver.clean_closures(raw_closures)
-    new_businesses = newer_businesses(warehouse, tables.SILVER_BUSINESSES, pages)
-    added = silver.Silver(
-        *side_by_side(
-            warehouse.spark,
-            lambda: warehouse.upsert_rows(new_businesses, tables.SILVER_BUSINESSES, update),
-            lambda: warehouse.append_rows(new_closures, tables.SILVER_CLOSURES, update),
-        )
+    payouts, street_totals = tables.gold_businesses(policy.period), tables.gold_streets(policy.period)
+    _lay_out_by_street(warehouse, payouts, policy)
+    closures, incoming = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.overwrite_parts(
+            {f"update-{update}": silver.clean_closures(raw_closures)}, tables.SILVER_CLOSURES
+        ),
+        lambda: materialize(silver.clean_businesses(pages)),
     )
+    register = warehouse.open_buckets(tables.SILVER_BUSINESSES, incoming)
+    changed = materialize(newer_businesses(incoming, register.rows))
+    periods = calendars.candidate_periods(closures, policy)
+    streets = reprice(warehouse, periods, changed, register, policy, payouts, street_totals)
+    log.info("update %s: %d streets recomputed", update, streets.count())
+    return streets
 
-    business_table = tables.gold_businesses(policy.period)
-    touched = touched_streets(added, warehouse.read_table(business_table), policy)
-    # Stored first, as the streets that businesses have left are forgotten once gold is updated.
-    streets = warehouse.overwrite_table(touched, RECOMPUTED_STREETS, update)
-    payouts = materialize(reprice_streets(silver.read_silver(warehouse), streets, policy))
-
-    def update_gold(table: Table, fresh: DataFrame) -> None:
-        stale = on_streets(warehouse.read_table(table), streets)
-        replace_rows(warehouse, table, stale, fresh, update)
 
+def reprice(
+    warehouse: Warehouse,
+    periods: DataFrame,
+    changed: DataFrame,
+    register: Buckets,
+    policy: Policy,
+    payouts: Table,
+    street_totals: Table | None = None,
+) -> DataFrame:
+    """Take in candidate ``periods`` and the ``changed`` businesses of ``register``; return the repriced streets.
+
+    Those are the streets whose number of closed days changes, and those that a changed business is or was
+    on. A main road gets new closures all the time but seldom a new day, and is then left alone.
+    """
+    arriving = _premises(changed)
+    visited = arriving.select("StreetName").union(_premises(register.matching(changed)).select("StreetName"))
+    in_question = periods.select("ClosedStreetName").union(visited)
+    stored_periods = warehouse.open_buckets(periods_table(payouts), in_question, like=periods)
+    chosen, closed = recount_streets(stored_periods.rows, periods, policy)
+    streets = materialize(closed.where("Changed").select("StreetName").union(visited).distinct())
+
+    premises = warehouse.open_buckets(premises_table(payouts), streets, like=arriving)
+    staying = lookup(premises.rows, changed.select("BusinessId"), ["BusinessId"], "left_anti", null_safe=True)
+    residents = materialize(staying.unionByName(arriving))
+    priced = gold.price_businesses(residents, closed.join(streets, "StreetName", "left_semi"), policy)
+    fresh = {payouts: materialize(gold.as_business_table(priced))}
+    if street_totals:
+        fresh[street_totals] = gold.totals_by_street(fresh[payouts])
+
+    side_by_side(warehouse.spark, *(partial(_replace_streets, warehouse, streets, *new) for new in fresh.items()))
+    side_by_side(warehouse.spark, partial(stored_periods.replace, chosen), partial(premises.replace, residents))
+    register.upsert(changed)
+    return streets
+
+
+def recount_streets(stored: DataFrame, candidates: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The periods that count among both, and each street's ``ClosedDays`` with whether they ``Changed``."""
+    chosen = materialize(calendars.distinct_closure_streets(stored.unionByName(candidates), policy))
+    before = calendars.calendars_of_periods(stored, policy).selectExpr("StreetName", "ClosedDays AS Before")
+    after = calendars.calendars_of_periods(chosen, policy).join(before, "StreetName", "left")
+    changed = ~F.equal_null("ClosedDays", "Before")
+    return chosen, materialize(after.select("StreetName", "ClosedDays", changed.alias("Changed")))
+
+
+def _lay_out_by_street(warehouse: Warehouse, payouts: Table, policy: Policy) -> None:
+    """Derive the working tables from silver, unless that was done since silver was last replaced."""
+    stored = silver.read_silver(warehouse)
+    origins = (warehouse.last_edition(table).run for table in (tables.SILVER_CLOSURES, tables.SILVER_BUSINESSES))
+    write = partial(warehouse.replace_buckets, run=" ".join((*origins, policy.digest)))
     side_by_side(
         warehouse.spark,
-        lambda: update_gold(business_table, payouts),
-        lambda: update_gold(tables.gold_streets(policy.period), gold.totals_by_street(payouts)),
+        lambda: write(calendars.closure_street_periods(stored.closures, policy), periods_table(payouts)),
+        lambda: write(_premises(stored.businesses), premises_table(payouts)),
     )
-    log.info("update %s: %d streets recomputed", update, streets.count())
-
-
-def touched_streets(added: silver.Silver, payouts: DataFrame, policy: Policy) -> DataFrame:
-    """The streets of new closures, and those that changed businesses are on or were paid on."""
-    closed = calendars.candidate_periods(added.closures, policy).select("ClosedStreetName")
-    left = of_businesses(payouts, added.businesses).select("StreetName")
-    streets = added.businesses.select("StreetName").union(left).union(closed)
-    return streets.where("StreetName IS NOT NULL").distinct()
-
-
-def reprice_streets(stored: silver.Silver, streets: DataFrame, policy: Policy) -> DataFrame:
-    """The gold business rows of ``streets``. Other streets are left out before any grouping."""
-    candidates = calendars.candidate_periods(stored.closures, policy)
-    periods = calendars.distinct_closure_streets(on_streets(candidates, streets, "ClosedStreetName"), policy)
-    closed = calendars.calendars_of_periods(periods, policy)
-    return gold.as_business_table(gold.price_businesses(stored.businesses, closed, policy))
-
-
-def on_streets(rows: DataFrame, streets: DataFrame, column: str = "StreetName") -> DataFrame:
-    """The rows whose ``column`` is a ``StreetName`` in ``streets``."""
-    names = streets.select(F.col("StreetName").alias(column))
-    return lookup(rows, names, [column], "left_semi")
 
 
-def of_businesses(rows: DataFrame, businesses: DataFrame) -> DataFrame:
-    """The rows whose ``BusinessId`` is one of ``businesses``. The null id matches itself."""
-    ids = businesses.selectExpr("BusinessId AS WantedId")
-    return rows.join(ids, F.equal_null("BusinessId", "WantedId"), "left_semi")
+def _premises(businesses: DataFrame) -> DataFrame:
+    return businesses.select(*PREMISES).where("StreetName IS NOT NULL")
 
 
-def replace_rows(warehouse: Warehouse, table: Table, stale: DataFrame, fresh: DataFrame, label: str) -> None:
-    """Turn the ``stale`` part of a table into ``fresh``, writing only the rows that differ."""
-    warehouse.upsert_rows(as_upserts(row_changes(stale, fresh, table.key), DELETED), table, label)
+def _replace_streets(warehouse: Warehouse, streets: DataFrame, table: Table, fresh: DataFrame) -> None:
+    stored = warehouse.open_buckets(table, streets, like=fresh)
+    others = salted_lookup(stored.rows, streets, ["StreetName"], fresh.columns, "left_anti")
+    stored.replace(fresh.unionByName(others))

@@ -1,23 +1,26 @@
 """The jobs that store the tables of the daily dataflow, each run on a data folder.
 
-They take the warehouse's folder as ``target``. Without one they write to a new folder under
-``spark.checkpoint.dir``. With a warehouse as their data folder, the silver and gold jobs build on
-its stored tables, so that a scheduler can run each stage as a task of its own.
+They take the warehouse's folder as ``target``. Without one, the stages of the daily job replace the
+published tables (see ``Warehouse``), and all other jobs work on private tables that the catalog does not name.
+With a warehouse as their data folder, the silver and gold jobs build on its stored tables, so that a
+scheduler can run each stage as a task of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from streetdues.operators.nested import explode_features, flatten_features
-from streetdues.plans import backfill, bronze, gold, incremental, merges, recovery, refresh, silver, tables
+from streetdues.plans import backfill, bronze, gold, incremental, merges, refresh, silver, tables
 from streetdues.plans.inputs import load_closure_lines, load_documents, load_silver, store_silver
 from streetdues.policy import STANDARD, Policy
 from streetdues.session import side_by_side
+from streetdues.sources.business_json import sent_members
+from streetdues.sources.closure_csv import DOUBLED_QUOTES, read_closure_files
 from streetdues.sources.export import export_csv, read_csv_export
 from streetdues.sources.feeds import BUSINESS_FILES, BUSINESS_PAGES, CLOSURE_FILES, RAW_CLOSURES, read_feeds
 from streetdues.sources.scratch import materialize, new_folder
@@ -29,66 +32,104 @@ FIRST_CLOSING = date(2024, 1, 1)
 PAYOUT_CHANGES = Table("gold", "payout_changes")
 
 
-def bronze_closures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def bronze_closures(
+    spark: SparkSession, data_dir: str, target: str | None = None, namespace_prefix: str = ""
+) -> DataFrame:
     """Store the lines of the closure CSV files as text, refusing files with a foreign header."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, namespace_prefix)
     lines = bronze.land_closures(warehouse, CLOSURE_FILES.location(data_dir))
     tables.report_table(warehouse, tables.BRONZE_CLOSURES)
     return lines
 
 
-def bronze_businesses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def bronze_businesses(
+    spark: SparkSession, data_dir: str, target: str | None = None, namespace_prefix: str = ""
+) -> DataFrame:
     """Store each register reply as one nested row, and list the features that were stored."""
-    warehouse = Warehouse(spark, target)
-    documents = bronze.land_businesses(warehouse, BUSINESS_FILES.location(data_dir))
-    tables.report_table(warehouse, tables.BRONZE_BUSINESSES)
+    documents = _land_businesses(Warehouse(spark, target, namespace_prefix), data_dir)
     return flatten_features(explode_features(documents, ["FileId"]), ["FileId", "Position"])
 
 
-def silver_closures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def bronze_member_recovery(
+    spark: SparkSession, data_dir: str, target: str | None = None, namespace_prefix: str = ""
+) -> DataFrame:
+    """Store the register replies, and recover from that table every member as it was sent."""
+    return sent_members(_land_businesses(Warehouse(spark, target, namespace_prefix), data_dir))
+
+
+def silver_closures(
+    spark: SparkSession, data_dir: str, target: str | None = None, namespace_prefix: str = ""
+) -> DataFrame:
     """Store the typed closures that name both streets, and report those that run backwards."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, namespace_prefix)
     closures = silver.publish_closures(warehouse, load_closure_lines(spark, data_dir))
     silver.report_inverted_closures(warehouse)
     return closures
 
 
-def silver_businesses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def silver_businesses(
+    spark: SparkSession, data_dir: str, target: str | None = None, namespace_prefix: str = ""
+) -> DataFrame:
     """Store the latest version of every business in the register."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, namespace_prefix)
     businesses = silver.publish_businesses(warehouse, load_documents(spark, data_dir))
     tables.report_table(warehouse, tables.SILVER_BUSINESSES)
     return businesses
 
 
 def gold_business_compensation(
-    spark: SparkSession, data_dir: str, target: str | None = None, policy: Policy = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    policy: Policy = STANDARD,
+    namespace_prefix: str = "",
 ) -> DataFrame:
     """Store both silver tables and, from them, what each business is owed."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, namespace_prefix)
     return gold.publish_business_totals(warehouse, store_silver(warehouse, data_dir), policy)
 
 
 def gold_street_compensation(
-    spark: SparkSession, data_dir: str, target: str | None = None, policy: Policy = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    policy: Policy = STANDARD,
+    namespace_prefix: str = "",
 ) -> DataFrame:
     """Store what the closures of each street cost."""
     streets = gold.street_compensation(load_silver(spark, data_dir, policy.period), policy)
-    return Warehouse(spark, target).overwrite_table(streets, tables.gold_streets(policy.period))
+    warehouse = Warehouse(spark, target, namespace_prefix)
+    return warehouse.overwrite_table(streets, tables.gold_streets(policy.period))
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, target: str | None = None, policy: Policy = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    policy: Policy = STANDARD,
+    csv_options: Mapping[str, str] | None = None,
+    namespace_prefix: str = "",
 ) -> DataFrame:
     """Rebuild all six tables from the landed files, and return the gold business table."""
-    warehouse = Warehouse(spark, target)
-    refresh.run_refresh(warehouse, *_file_locations(data_dir), policy)
+    warehouse = Warehouse(spark, target, namespace_prefix)
+    refresh.run_refresh(warehouse, *_file_locations(data_dir), policy, csv_options=csv_options)
     return warehouse.read_table(tables.gold_businesses(policy.period))
 
 
-def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a refresh that dies while writing the silver businesses, and its restart."""
-    return recovery.rehearse_restart(spark, *_file_locations(data_dir), tables.SILVER_BUSINESSES)
+def csv_quoting_impact(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    policy: Policy = STANDARD,
+    csv_options: Mapping[str, str] = DOUBLED_QUOTES,
+) -> DataFrame:
+    """Refresh unpublished tables with other CSV options, and set each payout beside the usual one."""
+    trial = Warehouse(spark, target, namespace_prefix=None)
+    refresh.run_refresh(trial, *_file_locations(data_dir), policy, csv_options=csv_options)
+    usual_lines = read_closure_files(spark, CLOSURE_FILES.location(data_dir)).rows
+    usual = silver.read_silver(trial)._replace(closures=silver.clean_closures(usual_lines))
+    with_options = trial.read_table(tables.gold_businesses(policy.period))
+    return refresh.beside_default(with_options, gold.business_compensation(usual, policy))
 
 
 def daily_refresh_changes(
@@ -97,9 +138,10 @@ def daily_refresh_changes(
     target: str | None = None,
     policy: Policy = STANDARD,
     cutoff: date = FIRST_CLOSING,
+    namespace_prefix: str = "",
 ) -> DataFrame:
     """Refresh as of ``cutoff`` and again with everything since, and store whose payout moved."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse.private_unless_at(spark, target, namespace_prefix)
     on_time, _ = _split_feeds(spark, data_dir, cutoff)
     before, _ = refresh.refresh_from_feeds(warehouse, *on_time, policy)
     after, _ = refresh.refresh_from_feeds(warehouse, *read_feeds(spark, data_dir), policy)
@@ -112,21 +154,25 @@ def incremental_gold_refresh(
     target: str | None = None,
     policy: Policy = STANDARD,
     cutoff: date = FIRST_CLOSING,
+    namespace_prefix: str = "",
 ) -> DataFrame:
     """Build the tables as of ``cutoff``, apply what came since, and return the street table."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse.private_unless_at(spark, target, namespace_prefix)
     on_time, late = _split_feeds(spark, data_dir, cutoff)
     refresh.refresh_from_feeds(warehouse, *on_time, policy)
-    base = warehouse.last_edition(tables.SILVER_CLOSURES).number
-    incremental.apply_update(warehouse, *late, f"since-{cutoff}-onto-{base}", policy)
+    incremental.apply_update(warehouse, *late, f"since-{cutoff}", policy)
     return warehouse.read_table(tables.gold_streets(policy.period))
 
 
 def business_upsert(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = FIRST_CLOSING
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: date = FIRST_CLOSING,
+    namespace_prefix: str = "",
 ) -> DataFrame:
     """Load the register as of ``cutoff`` and merge in the later pages quarter by quarter."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse.private_unless_at(spark, target, namespace_prefix)
     pages = BUSINESS_PAGES.read(spark, data_dir)
     for name, batch in merges.quarterly_batches(pages, BUSINESS_PAGES, cutoff):
         merges.merge_business_pages(warehouse, batch, name)
@@ -134,10 +180,14 @@ def business_upsert(
 
 
 def closure_corrections_merge(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = FIRST_CLOSING
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: date = FIRST_CLOSING,
+    namespace_prefix: str = "",
 ) -> DataFrame:
     """Load the closures as of ``cutoff`` and merge in later corrections quarter by quarter."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse.private_unless_at(spark, target, namespace_prefix)
     lines = RAW_CLOSURES.read(spark, data_dir)
     for name, batch in merges.quarterly_batches(lines, RAW_CLOSURES, cutoff):
         merges.merge_closure_corrections(warehouse, batch, name)
@@ -150,9 +200,10 @@ def yearly_compensation_backfill(
     target: str | None = None,
     years: Sequence[int] = (2022, 2023, 2024),
     rerun: Sequence[int] = (2023,),
+    namespace_prefix: str = "",
 ) -> DataFrame:
     """Price each of ``years`` into one partitioned table, then replace the years in ``rerun``."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse.private_unless_at(spark, target, namespace_prefix)
     inputs = gold.pin_inputs(load_silver(spark, data_dir))
     backfill.backfill_years(warehouse, inputs, years)
     return backfill.backfill_years(warehouse, inputs, rerun)
@@ -184,6 +235,12 @@ def gold_csv_export(
     return business_lines.union(street_lines)
 
 
+def _land_businesses(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    documents = bronze.land_businesses(warehouse, BUSINESS_FILES.location(data_dir))
+    tables.report_table(warehouse, tables.BRONZE_BUSINESSES)
+    return documents
+
+
 def _split_feeds(spark: SparkSession, data_dir: str, cutoff: date) -> tuple[list[DataFrame], list[DataFrame]]:
     """Both feeds as they were before ``cutoff``, and what has arrived in them since."""
     on_time = [feed.arrived_before(cutoff) for feed in (RAW_CLOSURES, BUSINESS_PAGES)]

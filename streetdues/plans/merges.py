@@ -1,4 +1,8 @@
-"""Keeping one current row per business and per closure record as new batches arrive."""
+"""Keeping one current row per business and per closure record as new batches arrive.
+
+Both tables lie in buckets of their key, and a merge reads and replaces only the buckets of its batch.
+It keeps the highest-ranking row of each key, so it can be repeated, also with a batch that has grown.
+"""
 
 from __future__ import annotations
 
@@ -12,45 +16,38 @@ from streetdues.functions.utc import quarter_name, utc_date
 from streetdues.plans import silver
 from streetdues.session import side_by_side
 from streetdues.sources.feeds import Feed
-from streetdues.sources.scratch import write_apart
+from streetdues.sources.scratch import staged, staged_apart
 from streetdues.sources.warehouse import Table, Warehouse
 
-CURRENT_BUSINESSES = Table("silver", "business_current", key=("BusinessId",))
-CURRENT_CLOSURES = Table("silver", "street_closures_current", key=("ObjectId",))
+CURRENT_BUSINESSES = Table("silver", "business_current", bucket_by="BusinessId")
+CURRENT_CLOSURES = Table("silver", "street_closures_current", bucket_by="ObjectId")
 CLOSURES_WITHOUT_ID = Table("silver", "street_closures_without_id")
 
 
 def quarterly_batches(rows: DataFrame, feed: Feed, cutoff: date) -> Iterator[tuple[str, DataFrame]]:
     """The rows from before ``cutoff`` as batch ``initial``, then one batch per later quarter."""
     yield "initial", rows.where(feed.arrived_before(cutoff))
-    later = rows.where(~feed.arrived_before(cutoff))
-    for quarter, folder in write_apart(later, quarter_name(utc_date(feed.arrival))).items():
-        yield quarter, rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
+    with staged_apart(rows.where(~feed.arrived_before(cutoff)), quarter_name(utc_date(feed.arrival))) as later:
+        for quarter, folder in later.items():
+            yield quarter, rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-def newer_businesses(warehouse: Warehouse, table: Table, pages: DataFrame) -> DataFrame:
-    """The businesses in ``pages`` that ``table`` lacks or holds in a version of lower rank.
 
-    Only three columns of the stored table are read, and no earlier page.
-    """
-    incoming = silver.clean_businesses(pages)
-    if not warehouse.exists(table):
-        return incoming
+def newer_businesses(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``incoming`` businesses that ``stored`` lacks or holds in a version of lower rank."""
     rank = F.struct(*silver.VERSION_RANK)
-    stored = warehouse.read_table(table).select(
-        F.col("BusinessId").alias("StoredId"), rank.alias("StoredRank")
-    )
+    ranks = stored.select(F.col("BusinessId").alias("StoredId"), rank.alias("StoredRank"))
     outranked = F.equal_null("BusinessId", "StoredId") & (F.col("StoredRank") >= rank)
-    return incoming.join(stored, outranked, "left_anti")
+    return incoming.join(ranks, outranked, "left_anti")
 
 
 def merge_business_pages(warehouse: Warehouse, pages: DataFrame, batch: str) -> None:
     """Merge register pages into the current businesses, noting ``batch`` on the rows it changes.
 
-    Old versions and repeats change nothing, so a batch may be merged again or out of order.
+    Old versions and repeats change nothing, so batches may come in any order.
     """
-    newer = newer_businesses(warehouse, CURRENT_BUSINESSES, pages)
-    warehouse.upsert_rows(newer.withColumn("LastBatch", F.lit(batch)), CURRENT_BUSINESSES)
+    with staged(silver.clean_businesses(pages).withColumn("LastBatch", F.lit(batch))) as incoming:
+        stored = warehouse.open_buckets(CURRENT_BUSINESSES, incoming)
+        stored.upsert(newer_businesses(incoming, stored.rows))
 
 
 def current_closures(records: DataFrame) -> DataFrame:
@@ -67,21 +64,21 @@ def current_closures(records: DataFrame) -> DataFrame:
 
 
 def merge_closure_corrections(warehouse: Warehouse, raw: DataFrame, batch: str) -> None:
-    """Merge raw closure lines into the current closures; lines without an id go to a side table.
+    """Merge raw closure lines into the current closures.
 
-    ``batch`` names the lines. Merging a batch of the same name again changes nothing.
+    Lines without an id go to a side table, where they take the place of an earlier ``batch`` of that name.
     """
     closures = silver.clean_closures(raw, keep=["landed_at"]).selectExpr(
         "* EXCEPT (landed_at)", "landed_at AS LandedAt"
     )
-    records = closures.where("ObjectId IS NOT NULL").withColumn("FirstLandedAt", F.col("LandedAt"))
-    if warehouse.exists(CURRENT_CLOSURES):
-        # Spark cannot split this side of a semi join, so an id that is sent over and over goes in once.
-        ids = records.select("ObjectId").distinct()
-        corrected = warehouse.read_table(CURRENT_CLOSURES).join(ids, "ObjectId", "left_semi")
-        records = records.unionByName(corrected)
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.upsert_rows(current_closures(records), CURRENT_CLOSURES, batch),
-        lambda: warehouse.append_rows(closures.where("ObjectId IS NULL"), CLOSURES_WITHOUT_ID, batch),
-    )
+
+    def merge_records() -> None:
+        records = closures.where("ObjectId IS NOT NULL").withColumn("FirstLandedAt", F.col("LandedAt"))
+        with staged(records) as incoming:
+            stored = warehouse.open_buckets(CURRENT_CLOSURES, incoming)
+            stored.replace(current_closures(incoming.unionByName(stored.rows)))
+
+    def set_aside() -> None:
+        warehouse.overwrite_parts({batch: closures.where("ObjectId IS NULL")}, CLOSURES_WITHOUT_ID)
+
+    side_by_side(warehouse.spark, merge_records, set_aside)

@@ -15,16 +15,16 @@ REFUSED_CLOSURE_FILES = Table("bronze", "refused_closure_files")
 REFUSED_BUSINESS_FILES = Table("bronze", "refused_business_files")
 
 SILVER_CLOSURES = Table("silver", "street_closures_silver")
-SILVER_BUSINESSES = Table("silver", "business_silver", key=("BusinessId",))
+SILVER_BUSINESSES = Table("silver", "business_silver", bucket_by="BusinessId")
 INVERTED_CLOSURES = Table("silver", "inverted_closures")
 
 
 def gold_businesses(period: Period) -> Table:
-    return Table("gold", f"annual_business_compensation_{period.label}", key=("BusinessId",))
+    return Table("gold", f"annual_business_compensation_{period.label}", bucket_by="StreetName")
 
 
 def gold_streets(period: Period) -> Table:
-    return Table("gold", f"annual_street_compensation_{period.label}", key=("StreetName",))
+    return Table("gold", f"annual_street_compensation_{period.label}", bucket_by="StreetName")
 
 
 def report_table(warehouse: Warehouse, table: Table) -> int:

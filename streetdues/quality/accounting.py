@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from streetdues.functions.money import sum_or_zero
 from streetdues.functions.utc import date_literal, start_of_day, utc_date
 from streetdues.operators.cleaning import all_present, any_present
+from streetdues.operators.nested import unpivot_endpoints
 from streetdues.plans import calendars, silver
 from streetdues.policy import STANDARD, Policy
+from streetdues.sources.scratch import materialize
 
 CLOSURE_OUTCOMES = ("missing_street", "missing_start", "in_period", "last_day", "outside_period")
 
@@ -45,8 +47,8 @@ def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (audit(name, rows) for name, rows in tables.items()))
 
 
-def closure_outcomes(raw: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """How many raw closure lines leave the job at each step, and how many are paid for.
+def feed_outcomes(raw: DataFrame, pages: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """How many closure lines and register records leave the job at each step, and how many are paid for.
 
     ``last_day`` counts the closures that are lost only because they start during the last day.
     """
@@ -59,12 +61,15 @@ def closure_outcomes(raw: DataFrame, policy: Policy = STANDARD) -> DataFrame:
         .when(during_last_day, "last_day")
         .otherwise("outside_period")
     )
-    judged = silver.conform_closures(raw).select(outcome.alias("Outcome"))
-    counts = (F.count_if(F.col("Outcome") == name).alias(name) for name in CLOSURE_OUTCOMES)
-    return _as_outcome_rows("closures", judged.agg(*counts))
+    judged = silver.conform_closures(raw).select(outcome.alias("Outcome"), *silver.STREET_NAMES)
+    mentions = unpivot_endpoints(judged, ["Outcome"], silver.STREET_NAMES, "ClosedStreetName")
+    tally = materialize(mentions.groupBy("Outcome", "ClosedStreetName").count())
+    lines = (F.expr(f"zeroifnull(sum(IF(Outcome = '{name}', count, 0)) div 2) AS {name}") for name in CLOSURE_OUTCOMES)
+    closed_streets = tally.where("Outcome = 'in_period'").select("ClosedStreetName")
+    return _as_outcome_rows("closures", tally.agg(*lines)).unionByName(_business_outcomes(pages, closed_streets))
 
 
-def business_outcomes(pages: DataFrame, closures: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+def _business_outcomes(pages: DataFrame, closed_streets: DataFrame) -> DataFrame:
     """How many register records are empty, superseded by a later version, paid or unpaid.
 
     Records are counted per business and then per street, so only streets are joined.
@@ -85,7 +90,6 @@ def business_outcomes(pages: DataFrame, closures: DataFrame, policy: Policy = ST
             F.count_if(F.col("Versions") > 0).alias("Kept"),
         )
     )
-    closed_streets = calendars.candidate_periods(closures, policy).select("ClosedStreetName").distinct()
     kept, closed = F.col("Kept"), F.isnotnull("ClosedStreetName")
     counts = streets.join(closed_streets, F.col("StreetName") == F.col("ClosedStreetName"), "left").agg(
         sum_or_zero("Empty").alias("empty"),

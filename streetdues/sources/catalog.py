@@ -1,32 +1,95 @@
-"""Naming stored files in Spark's catalog, so that anyone can query them with SQL.
+"""Tables in Spark's catalog, by names of two or three parts.
 
-Only external tables and views are made. Replacing such an entry never touches a file.
+``read_table``, ``overwrite_table`` and ``replace_table`` work on ordinary tables, whoever made them. The
+``point_`` functions give a name to files that are already stored, and never touch a file.
 """
 
 from __future__ import annotations
 
 import threading
 from collections.abc import Mapping
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Branches of a job run in threads, and may reach the same namespace at the same time.
 _ONE_AT_A_TIME = threading.RLock()
 
 
-def ensure_layer(spark: SparkSession, namespace: str, location: str) -> None:
+class SchemaChanged(ValueError):
+    """A write was refused because its columns differ from the stored table's."""
+
+
+class Entry(NamedTuple):
+    """What the catalog knows about a name. ``kind`` is ``MANAGED``, ``EXTERNAL`` or ``VIEW``."""
+
+    columns: dict[str, str]
+    kind: str | None
+    file_format: str | None
+    location: str
+
+
+def describe(spark: SparkSession, name: str) -> Entry | None:
+    with _ONE_AT_A_TIME:
+        if not spark.catalog.tableExists(name):
+            return None
+        lines = [row[:2] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()]
+    columns, details = dict(takewhile(lambda line: line[1], lines)), dict(lines)
+    return Entry(columns, details.get("Type"), details.get("Provider"), details.get("Location", ""))
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """What the table holds now, also if another application has written it. A missing table is an error."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def ensure_layer(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create a layer's namespace if it is missing."""
     with _ONE_AT_A_TIME:
         if not spark.catalog.databaseExists(namespace):
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_text(location)}")
+            place = f"LOCATION {_text(location)}" if location else ""
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} {place}")
+
+
+def overwrite_table(rows: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
+    """Create a managed table or replace its rows, and return them as stored. A changed schema is refused."""
+    entry = describe(rows.sparkSession, name)
+    return replace_table(conform(rows, entry.columns, name) if entry else rows, name, file_format)
+
+
+def replace_table(rows: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
+    """Create a managed table or replace its rows and its schema, and return the rows as stored."""
+    ensure_layer(rows.sparkSession, _namespace(name))
+    rows.write.saveAsTable(name, file_format, "overwrite", overwriteSchema=True)
+    return rows.sparkSession.table(name)
+
+
+def conform(rows: DataFrame, columns: Mapping[str, str], name: str) -> DataFrame:
+    """``rows`` in the order of a table's ``columns``, provided that all names and types are the same."""
+    given = dict(rows.dtypes)
+    differences = [
+        f"{column} is {columns.get(column, 'absent')} in the table but {given.get(column, 'absent')} here"
+        for column in {**columns, **given}
+        if columns.get(column) != given.get(column)
+    ]
+    if differences:
+        raise SchemaChanged(f"{name}: {'; '.join(differences)}")
+    return rows if rows.columns == list(columns) else rows.select(*columns)
+
+
+def column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
 
 
 def point_table(spark: SparkSession, name: str, schema: StructType, file_format: str, location: str) -> None:
     """Make ``name`` the table at ``location``. With an unchanged schema that is a single step."""
     with _ONE_AT_A_TIME:
-        entry = _describe(spark, name)
-        if entry.get("Provider") == file_format and _has_schema(spark, name, schema):
+        entry = describe(spark, name)
+        alike = entry and list(entry.columns.items()) == list(column_types(schema).items())
+        if alike and (entry.kind, entry.file_format) == ("EXTERNAL", file_format):
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
         else:
             _recreate(spark, name, entry, schema, f"{file_format} LOCATION {_text(location)}")
@@ -39,12 +102,12 @@ def point_partitions(
     file_format: str,
     location: str,
     column: str,
-    partitions: Mapping[int, str],
+    partitions: Mapping[str, str],
 ) -> None:
     """Make ``name`` a table partitioned by ``column``, with each partition at its own location."""
     with _ONE_AT_A_TIME:
-        entry = _describe(spark, name)
-        if entry.get("Location") != location:
+        entry = describe(spark, name)
+        if not entry or entry.location != location:
             layout = f"{file_format} PARTITIONED BY ({column}) LOCATION {_text(location)}"
             _recreate(spark, name, entry, schema, layout)
         for value, folder in partitions.items():
@@ -53,34 +116,20 @@ def point_partitions(
             spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {_text(folder)}")
 
 
-def point_view(spark: SparkSession, name: str, query: str) -> None:
-    """Make ``name`` the result of ``query``."""
-    with _ONE_AT_A_TIME:
-        if _describe(spark, name).get("Type") == "EXTERNAL":
-            spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-
-
-def _describe(spark: SparkSession, name: str) -> dict[str, str]:
-    """What the catalog knows about an entry that is about to be replaced; empty if it is missing."""
-    namespace, table = name.split(".")
-    listed = spark.sql(f"SHOW TABLE EXTENDED IN {namespace} LIKE {_text(table)}").collect()
-    entry = dict(line.partition(": ")[::2] for row in listed for line in row.information.splitlines())
-    if entry.get("Type") == "MANAGED":
-        raise ValueError(f"{name} is a managed table; replacing it would delete its files")
-    return entry
-
-
-def _recreate(
-    spark: SparkSession, name: str, entry: Mapping[str, str], schema: StructType, layout: str
-) -> None:
+def _recreate(spark: SparkSession, name: str, entry: Entry | None, schema: StructType, layout: str) -> None:
+    if entry and entry.kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table; pointing it elsewhere would delete its files")
     if entry:
-        spark.sql(f"DROP {'VIEW' if entry['Type'] == 'VIEW' else 'TABLE'} {name}")
+        spark.sql(f"DROP {'VIEW' if entry.kind == 'VIEW' else 'TABLE'} {name}")
+    ensure_layer(spark, _namespace(name))
     spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING {layout}")
 
 
-def _has_schema(spark: SparkSession, name: str, schema: StructType) -> bool:
-    return spark.table(name).schema.simpleString() == schema.simpleString()
+def _namespace(name: str) -> str:
+    namespace = name.rpartition(".")[0]
+    if not namespace:
+        raise ValueError(f"a table name needs a namespace: {name!r}")
+    return namespace
 
 
 def _text(value: str) -> str:

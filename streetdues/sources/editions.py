@@ -1,92 +1,80 @@
-"""Write first, publish second: outputs as numbered folders that are never changed.
+"""Write first, switch second: outputs that are never seen half-written.
 
-Overwriting files in place shows readers a half-written result and loses the old one if the job
-dies. Here each write goes to a new folder, an *edition*, and a marker file publishes it afterwards.
-Nothing is deleted, so running queries keep their files; superseded editions can be expired by the
-storage's own retention rules.
+Overwriting files in place shows readers a partial result and loses the old one if the job dies. Here
+each write goes to a new folder, and a small pointer file is switched afterwards. Nothing is deleted,
+so running queries keep their files; the storage's own retention rules can expire the old folders.
 """
 
 from __future__ import annotations
 
-import re
+import json
+import uuid
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from streetdues.sources.folders import Folder
 
-FULL = "full"
-CHANGES = "changes"
-
-_MARKER = "_PUBLISHED"
-_NAME = re.compile(rf"(\d+)-({FULL}|{CHANGES})(?:-([\w.-]+))?", re.ASCII)
+_POINTER = "_CURRENT"
 
 
 class Edition(NamedTuple):
-    """One write: all rows (``FULL``) or what differs from the editions before (``CHANGES``).
-
-    The label names the run or batch that wrote it, so that a repeat can be recognised.
+    """The state of an output after a write. Folders are relative to the output's location.
+
+    Attributes:
+        folder: Where that write went.
+        parts: The folder of each part. Parts that the write left alone lie in earlier folders.
+        run: Names the run that last wrote the output whole.
+        schema: The columns, if the output is a table.
+        buckets: The number of buckets, if the parts are the buckets of a key.
     """
 
-    number: int
-    kind: str
-    label: str | None
+    folder: str
+    parts: dict[str, str]
+    run: str
+    schema: str | None = None
+    buckets: int | None = None
 
-    @property
-    def name(self) -> str:
-        return "-".join(filter(None, (f"{self.number:06d}", self.kind, self.label)))
+    @classmethod
+    def whole(cls, folder: str, run: str | None = None, schema: str | None = None) -> Edition:
+        return cls(folder, {"whole": folder}, run or folder, schema)
 
 
 class Editions:
     """The editions of one output. One job at a time may write them; any number may read."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._folder = Folder(spark, location)
+        self._spark, self._folder = spark, Folder(spark, location)
+        self.location = self._folder.location
+
+    @staticmethod
+    def draft() -> str:
+        """A name for the folder of the next write. Names sort by time and are never reused."""
+        return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:6]}"
 
-    def location(self, edition: Edition) -> str:
-        return f"{self._folder.location}/{edition.name}"
+    def current(self) -> Edition | None:
+        return Edition(**json.loads(self._folder.read(_POINTER))) if self._folder.exists(_POINTER) else None
 
-    def draft(self, kind: str = FULL, label: str | None = None) -> Edition:
-        """The edition to write next. It never reuses the folder of a write that was cut off."""
-        started = self._newest_first()
-        edition = Edition(started[0].number + 1 if started else 1, kind, label)
-        if not _NAME.fullmatch(edition.name):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
+    def required(self) -> Edition:
+        if not (edition := self.current()):
+            raise FileNotFoundError(f"nothing is published at {self.location}")
         return edition
 
-    def publish(self, edition: Edition) -> None:
-        self._folder.create(f"{edition.name}/{_MARKER}")
-
-    def current(self) -> list[Edition]:
-        """The last published full edition, followed by the changes published since."""
-        found = []
-        for edition in filter(self._is_published, self._newest_first()):
-            found.append(edition)
-            if edition.kind == FULL:
-                break
-        return found[::-1]
-
-    def current_location(self) -> str:
-        """The folder of the last published full edition."""
-        current = self.current()
-        if not current:
-            raise FileNotFoundError(f"nothing is published at {self._folder.location}")
-        return self.location(current[0])
+    def switch_to(self, edition: Edition) -> None:
+        self._folder.put(_POINTER, json.dumps(edition._asdict(), indent=1).encode())
 
     def superseded(self) -> list[str]:
-        """The folders from before the last published full edition, which no new reader will open."""
-        first_needed = min((edition.number for edition in self.current()), default=0)
-        return sorted(self.location(old) for old in self._newest_first() if old.number < first_needed)
-
-    def labelled(self, label: str) -> Edition | None:
-        """The published edition with this label, if there is one."""
-        candidates = (edition for edition in self._newest_first() if edition.label == label)
-        return next(filter(self._is_published, candidates), None)
-
-    def _is_published(self, edition: Edition) -> bool:
-        return self._folder.exists(f"{edition.name}/{_MARKER}")
-
-    def _newest_first(self) -> list[Edition]:
-        names = filter(None, map(_NAME.fullmatch, self._folder.children()))
-        editions = (Edition(int(name[1]), name[2], name[3]) for name in names)
-        return sorted(editions, key=lambda edition: edition.number, reverse=True)
+        """The folders of earlier writes that no new reader will open."""
+        if not (edition := self.current()):
+            return []
+        in_use = set(edition.parts.values())
+        partly_in_use = {folder.partition("/")[0] for folder in in_use} - in_use
+        folders = []
+        for name in self._folder.children():
+            if name in partly_in_use:
+                inside = Folder(self._spark, f"{self.location}/{name}").children()
+                folders += (f"{name}/{part}" for part in inside if not part.startswith("_"))
+            elif name[0].isdigit() and name < edition.folder:
+                folders.append(name)
+        return sorted(f"{self.location}/{folder}" for folder in folders if folder not in in_use)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from streetdues.sources.editions import Editions
+from streetdues.sources.folders import Folder
+from streetdues.sources.scratch import temporary_folder
 
 # Quoting as in RFC 4180. Spark's defaults would escape with backslashes and trim values.
 _DIALECT = {
@@ -15,21 +18,28 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_FILE_NAME = re.compile(r"export-\d+\.csv")
 
 
-def export_csv(rows: DataFrame, location: str) -> str:
-    """Publish ``rows`` as the export at ``location``, and return the folder of its CSV files.
+def export_csv(rows: DataFrame, location: str) -> None:
+    """Make the folder ``location`` hold ``rows`` as CSV files, in the place of any earlier export.
 
-    The new export takes the place of any earlier one at the moment it is complete.
+    The files have fixed names, and take their new content once all of it is written. Those that a smaller
+    export does not need keep only their header. Unlike Spark's overwrite mode this never empties the
+    folder, so a mistyped location or a failed job costs no data.
     """
-    editions = Editions(rows.sparkSession, location)
-    edition = editions.draft()
-    rows.write.options(**_DIALECT).csv(editions.location(edition))
-    editions.publish(edition)
-    return editions.location(edition)
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, location)
+    earlier = set(filter(_FILE_NAME.fullmatch, folder.children()))
+    with temporary_folder(spark, inside=folder.location) as draft:
+        rows.write.options(**_DIALECT).csv(draft)
+        written = sorted(name for name in Folder(spark, draft).children() if name.endswith(".csv"))
+        renamed = {f"export-{number:05d}.csv": name for number, name in enumerate(written)}
+        for final, name in renamed.items():
+            Folder(spark, f"{draft}/{name}").move_to(f"{folder.location}/{final}")
+    for name in earlier - renamed.keys():
+        folder.put(name, f"{','.join(rows.columns)}\n".encode())
 
 
 def read_csv_export(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
-    """The rows of the current export at ``location``. A line that does not fit is an error."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST")
-    return reader.csv(Editions(spark, location).current_location(), schema)
+    """The rows of the export at ``location``. A line that does not fit is an error."""
+    return spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST").csv(location, schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -10,7 +12,7 @@ class Folder:
     """A folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark, self._hadoop_path = spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._hadoop_path(location)
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
@@ -31,8 +33,26 @@ class Folder:
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
     def move_to(self, location: str) -> None:
-        if not self._files.rename(self._path, self._hadoop_path(location)):
-            raise OSError(f"could not move {self.location} to {location}")
+        """Give a folder a new name, or put a file in the place of another, in one step."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._path.toUri(), self._files.getConf())
+        context.rename(self._path, self._hadoop_path(location), options)
+
+    def read(self, child: str) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._hadoop_path(self._path, child))
+        try:
+            return stream.readAllBytes()
+        finally:
+            stream.close()
+
+    def put(self, child: str, content: bytes) -> None:
+        """Give a small file new content, so that a reader gets either the old or the new one."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.create(draft, content)
+        Folder(self._spark, f"{self.location}/{draft}").move_to(f"{self.location}/{child}")
 
     def create(self, child: str, content: bytes = b"") -> None:
         """Write a small new file. It is an error if the file exists."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from streetdues.session import side_by_side
+from streetdues.session import is_local, side_by_side
 from streetdues.sources.folders import Folder
 
 
@@ -20,14 +21,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="streetdues-")
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not folder and not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="streetdues-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -35,6 +34,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/streetdues/{purpose}-{uuid.uuid4().hex}"
 
 
+def is_scratch(location: str) -> bool:
+    """Whether ``location`` lies in a folder that ``new_folder`` has named, in this run or an earlier one."""
+    return re.search(r"/streetdues/[\w-]+-[0-9a-f]{32}(/|$)", location) is not None
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for results that are read several times."""
     shared_folder(rows.sparkSession)
@@ -58,10 +62,16 @@ def write_aside(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """``write_aside`` for a result that is needed only inside the block; its folder is removed after it."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    try:
+    with temporary_folder(rows.sparkSession) as folder:
         yield _through_files(rows, folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, inside: str | None = None) -> Iterator[str]:
+    """A new path in the shared folder, or a hidden one ``inside`` another, that is removed after the block."""
+    folder = f"{inside}/_draft-{uuid.uuid4().hex}" if inside else new_folder(spark, "stage")
+    try:
+        yield folder
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
@@ -73,12 +83,13 @@ def _through_files(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def write_apart(rows: DataFrame, part: Column) -> dict[str, str]:
-    """Write ``rows`` in one pass to a Parquet folder for each value of ``part``, and return the folders.
+@contextmanager
+def staged_apart(rows: DataFrame, part: Column) -> Iterator[dict[str, str]]:
+    """Write ``rows`` in one pass to a Parquet folder for each value of ``part``, for the length of the block.
 
     The values are a few plain names, such as quarters. Each part can then be read without the others.
     """
-    folder = new_folder(rows.sparkSession, "parts")
-    rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
-    names = sorted(Folder(rows.sparkSession, folder).children())
-    return {name.removeprefix("part="): f"{folder}/{name}" for name in names if name.startswith("part=")}
+    with temporary_folder(rows.sparkSession) as folder:
+        rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
+        names = sorted(Folder(rows.sparkSession, folder).children())
+        yield {name.removeprefix("part="): f"{folder}/{name}" for name in names if name.startswith("part=")}

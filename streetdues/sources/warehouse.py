@@ -1,44 +1,36 @@
 """The stored tables: plain Parquet folders under one root, named in Spark's catalog.
 
-Every write is a new edition (see ``editions``), so a table is never seen half-written and a job
-may read the table that it is replacing. A write that carries the label of a run or batch happens
-once: repeating it returns what was stored the first time.
+A table is replaced whole or part by part, always through a new folder (see ``editions``). It is
+therefore never seen half-written, and a job may read the table that it is replacing. The parts are
+years, batches, or the hash buckets of a key; an update reads and replaces only its own buckets.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streetdues.session import side_by_side
+from streetdues.operators.joins import lookup
+from streetdues.session import input_bytes, side_by_side, tasks_for
 from streetdues.sources import catalog
-from streetdues.sources.editions import CHANGES, FULL, Edition, Editions
+from streetdues.sources.editions import Edition, Editions
 from streetdues.sources.folders import Folder
-from streetdues.sources.scratch import new_folder
+from streetdues.sources.scratch import is_scratch, new_folder
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
-DELETED = "_deleted"
-
-_WITH_APPENDS = "SELECT * FROM {full} UNION ALL SELECT * EXCEPT (_deleted, _edition) FROM {changes}"
-_WITH_UPSERTS = """
-WITH changes AS (SELECT * FROM {{changes}})
-SELECT * EXCEPT (_deleted, _edition)
-FROM (SELECT *, false AS _deleted, 0 AS _edition FROM {{full}} UNION ALL SELECT * FROM changes) AS stored
-LEFT ANTI JOIN changes AS changed ON {same_key} AND stored._edition < changed._edition
-WHERE NOT _deleted
-"""
-
+MIN_BUCKETS = 16
 
-class SchemaChanged(ValueError):
-    """A write was refused because its columns differ from the stored table's."""
+_PART_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -46,241 +38,232 @@ class Table:
     """A table's place in the warehouse.
 
     Attributes:
-        key: The columns that identify a row, for tables that are updated row by row.
-        partition_by: An integer column, for tables that are replaced part by part.
+        bucket_by: The column by which rows are looked up and replaced, for tables that are updated.
+        partition_by: An integer column that names the parts, for tables that are replaced part by part.
         listed: Whether it gets a name in the catalog. The working tables of a job do not.
     """
 
     layer: str
     name: str
-    key: tuple[str, ...] = ()
+    bucket_by: str | None = None
     partition_by: str | None = None
     listed: bool = True
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """The stored ``rows`` of some buckets of a table, and a way to ``replace`` them, once and all together."""
+
+    key: str
+    rows: DataFrame
+    replace: Callable[[DataFrame], None]
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with a key of ``rows``. The null key matches itself."""
+        return lookup(self.rows, rows.select(self.key), [self.key], "left_semi", null_safe=True)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the stored rows with their keys."""
+        others = lookup(self.rows, rows.select(self.key), [self.key], "left_anti", null_safe=True)
+        self.replace(others.unionByName(rows))
+
+
 class Warehouse:
     """Reads and writes the tables under ``root``.
 
     Args:
-        root: A folder on shared storage. Without one, a new folder under ``spark.checkpoint.dir``.
-        namespace_prefix: Put before the layer names in the catalog, to keep environments apart.
+        root: A folder on shared storage. Without one, a table that is already published is replaced where
+            it lies, and any other goes to a new folder under ``spark.checkpoint.dir``.
+        namespace_prefix: Put before the layer names in the catalog, to keep environments apart. It may
+            begin with the name of a catalog. With None the catalog is left alone.
         file_format: Any self-describing file format of Spark, such as ``parquet`` or ``orc``.
-        max_changes: After this many appends or upserts a table is rewritten in one piece.
+        buckets: The number of buckets of updated tables; one with another number is dealt out anew by its
+            next update. By default the number follows the size of what is first written.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str | None = None,
-        namespace_prefix: str = "",
+        namespace_prefix: str | None = "",
         file_format: str = "parquet",
-        max_changes: int = 16,
+        buckets: int | None = None,
     ) -> None:
         self.spark = spark
         self.root = Folder(spark, root or new_folder(spark, "warehouse")).location
         self.namespace_prefix = namespace_prefix
         self.file_format = file_format
-        self.max_changes = max_changes
-        self._written_schemas: dict[str, StructType] = {}
+        self.buckets = buckets
+        self._has_root = bool(root)
+        self._locations: dict[Table, str] = {}
+
+    @classmethod
+    def private_unless_at(cls, spark: SparkSession, root: str | None, namespace_prefix: str = "") -> Warehouse:
+        """The warehouse at ``root``. Without one, an empty one that no published table is affected by."""
+        return cls(spark, root, namespace_prefix if root else None)
 
     def location(self, table: Table) -> str:
-        return f"{self.root}/{table.layer}/{table.name}"
+        if table not in self._locations:
+            inside = f"/{table.layer}/{table.name}"
+            entry = None if self._has_root else self._entry(table)
+            root, found, _ = (entry.location if entry else "").rpartition(f"{inside}/")
+            self._locations[table] = (root if found and not is_scratch(root) else self.root) + inside
+        return self._locations[table]
 
     def catalog_name(self, table: Table) -> str:
-        return f"{self.namespace_prefix}{table.layer}.{table.name}"
+        return f"{self.namespace_prefix or ''}{table.layer}.{table.name}"
 
     def last_edition(self, table: Table) -> Edition | None:
-        """The last finished write, or None if there is none yet."""
-        return next(reversed(self._editions(table).current()), None)
+        """The state after the last finished write, or None if there is none yet."""
+        return self._editions(table).current()
 
     def exists(self, table: Table) -> bool:
-        return bool(self._partitions(table) if table.partition_by else self.last_edition(table))
+        return self.last_edition(table) is not None
 
     def read_table(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        if table.partition_by:
-            return self._read_partitions(table)
-        editions = self._editions(table)
-        folders = [editions.location(edition) for edition in editions.current()]
-        if not folders:
-            raise FileNotFoundError(f"no finished table at {self.location(table)}")
-        full = self._read(folders[0])
-        if len(folders) == 1:
-            return full
-        return self.spark.sql(_with_changes(table), full=full, changes=self._read(*folders[1:]))
-
-    def overwrite_table(self, rows: DataFrame, table: Table, label: str | None = None) -> DataFrame:
-        """Replace the table's rows and return them as stored. A changed schema is refused."""
-        return self.replace_table(self._conform(rows, table), table, label)
-
-    def replace_table(self, rows: DataFrame, table: Table, label: str | None = None) -> DataFrame:
-        """Replace the table's rows and its schema, and return the rows as stored."""
-        last = self.last_edition(table) if label else None
-        if last and last.label == label:
+        edition = self._editions(table).required()
+        return self._read(table, edition, edition.parts)
+
+    def overwrite_table(self, rows: DataFrame, table: Table, run: str | None = None) -> DataFrame:
+        """``replace_table``, but a schema that differs from the stored or the named table's is refused."""
+        return self.replace_table(self._conform(rows, table), table, run)
+
+    def replace_table(self, rows: DataFrame, table: Table, run: str | None = None) -> DataFrame:
+        """Replace the table's rows and schema, unless ``run`` already has, and return the rows as stored."""
+        edition = self.last_edition(table) if run else None
+        if edition and edition.run == run:
             log.info("%s is already finished", self.catalog_name(table))
         else:
-            self._write(rows, self._editions(table), FULL, label)
-        self.register(table)
-        return self.read_table(table)
+            edition = Edition.whole(Editions.draft(), run, rows.schema.json())
+            self._save(rows, table, edition.folder)
+        self.publish(table, edition)
+        return self._read(table, edition, edition.parts)
 
-    def append_rows(self, rows: DataFrame, table: Table, label: str) -> DataFrame:
-        """Add rows to a table without a key, and return the added rows as stored."""
-        if table.key:
-            raise ValueError(f"{table.name} has a key; upsert into it instead")
-        return self._write_changes(rows, table, label)
+    def overwrite_parts(self, parts: Mapping[str | int, DataFrame], table: Table) -> DataFrame:
+        """Add or replace the named parts of a table and no others, and return their rows as stored."""
+        if table.partition_by:
+            parts = {name: rows.select(F.lit(name).alias(table.partition_by), "*") for name, rows in parts.items()}
+        parts = {_part_name(name): self._conform(rows, table) for name, rows in parts.items()}
+        draft = Editions.draft()
+        folders = {name: f"{draft}/{name}" for name in parts}
+        side_by_side(self.spark, *(partial(self._save, parts[name], table, folders[name]) for name in parts))
+        last = self.last_edition(table) or Edition(draft, {}, draft, next(iter(parts.values())).schema.json())
+        edition = last._replace(folder=draft, parts=last.parts | folders)
+        self.publish(table, edition)
+        return self._read(table, edition, parts)
+
+    def append_batch(self, rows: DataFrame, table: Table, number: int) -> None:
+        """Add a stream's batch to a table that holds only such batches, unless it is there already."""
+        location, draft = self.location(table), Editions.draft()
+        if not Folder(self.spark, location).exists(f"batch-{number}"):
+            self._save(self._conform(rows, table), table, draft)
+            Folder(self.spark, f"{location}/{draft}").move_to(f"{location}/batch-{number}")
+        self.publish(table, Edition(draft, {"batches": "batch-*"}, draft, rows.schema.json()))
+
+    def replace_buckets(self, rows: DataFrame, table: Table, run: str) -> None:
+        """Replace the whole table by ``rows`` in buckets, unless ``run`` already has."""
+        last = self.last_edition(table)
+        if not last or last.run != run:
+            self._write_buckets(table, {}, run, self._bucket_count(rows), rows)
+
+    def open_buckets(self, table: Table, keys: DataFrame, like: DataFrame | None = None) -> Buckets:
+        """The buckets that the ``bucket_by`` values of ``keys`` fall into.
+
+        A missing table is empty, with the columns of ``like`` or else of ``keys``. A table that was
+        written in one piece is a single bucket, and is dealt out when that is replaced.
+        """
+        last = self.last_edition(table)
+        if last and last.buckets and self.buckets in (None, last.buckets):
+            count = last.buckets
+            wanted = {f"bucket={number}" for (number,) in keys.select(_bucket(table, count)).distinct().collect()}
+            rows = self._read(table, last, wanted & last.parts.keys())
+            others = {name: folder for name, folder in last.parts.items() if name not in wanted}
+        else:
+            first = keys if like is None else like
+            rows = self._read(table, last, last.parts) if last else first.limit(0)
+            count, others = self._bucket_count(rows if last else first), {}
+        write = partial(self._write_buckets, table, others, last.run if last else Editions.draft(), count)
+        return Buckets(table.bucket_by, rows, lambda new_rows: write(self._conform(new_rows, table)))
 
-    def upsert_rows(self, rows: DataFrame, table: Table, label: str | None = None) -> DataFrame:
-        """Insert or replace one row per key, and return those rows as stored. Null keys match.
+    def superseded_folders(self) -> Iterator[str]:
+        """The folders that no table needs any more. They may expire once no running query reads them."""
+        for layer in LAYERS:
+            for name in sorted(Folder(self.spark, f"{self.root}/{layer}").children()):
+                yield from Editions(self.spark, f"{self.root}/{layer}/{name}").superseded()
 
-        A row whose optional column ``_deleted`` is true removes its key instead. Only the given
-        rows are written, so the cost follows the size of the batch and not that of the table.
-        """
-        if not table.key:
-            raise ValueError(f"{table.name} has no key to upsert by")
-        return self._write_changes(rows, table, label)
+    def publish(self, table: Table, edition: Edition) -> None:
+        """Make a completely written edition the current one. Subclasses can audit it first."""
+        self._editions(table).switch_to(edition)
+        if self._is_listed(table):
+            self._register(table, edition)
+
+    def _register(self, table: Table, edition: Edition) -> None:
+        """Point the table's name at its files. A name that must not move gets a copy of the rows instead."""
+        name, location, entry = self.catalog_name(table), self.location(table), self._entry(table)
+        described = (self.spark, name, _schema(edition), self.file_format)
+        if entry and not self._may_move(entry, location):
+            catalog.replace_table(self._read(table, edition, edition.parts), name, entry.file_format)
+        elif table.partition_by:
+            folders = {value: f"{location}/{folder}" for value, folder in edition.parts.items()}
+            catalog.point_partitions(*described, location, table.partition_by, folders)
+        else:
+            folders = ",".join(edition.parts.values()) or edition.folder
+            catalog.point_table(*described, f"{location}/{{{folders}}}" if "," in folders else f"{location}/{folders}")
 
-    def overwrite_partitions(self, parts: Mapping[int, DataFrame], table: Table) -> None:
-        """Replace the given partitions of a table and no others. The rows lack the partition column."""
+    def _may_move(self, entry: catalog.Entry, location: str) -> bool:
+        is_ours = entry.location.startswith(location) or is_scratch(entry.location)
+        return entry.kind != "MANAGED" and (self._has_root or is_ours)
 
-        def write(value: int, rows: DataFrame) -> None:
-            rows = self._conform(rows.withColumn(table.partition_by, F.lit(value)), table)
-            self._write(rows.drop(table.partition_by), self._editions(table, value), FULL, None)
+    def _is_listed(self, table: Table) -> bool:
+        return table.listed and self.namespace_prefix is not None
 
-        try:
-            side_by_side(self.spark, *(partial(write, *part) for part in parts.items()))
-        finally:
-            if self.exists(table):
-                self.register(table)
+    def _entry(self, table: Table) -> catalog.Entry | None:
+        return catalog.describe(self.spark, self.catalog_name(table)) if self._is_listed(table) else None
 
-    def superseded_folders(self) -> Iterator[str]:
-        """The folders that no table needs any more, for the storage's retention rules to expire.
+    def _editions(self, table: Table) -> Editions:
+        return Editions(self.spark, self.location(table))
 
-        Running queries may still read them, and they are the record of which labels were written.
-        They should be kept for as long as a query can last or a batch can be sent again.
-        """
+    def _conform(self, rows: DataFrame, table: Table) -> DataFrame:
+        if entry := self._entry(table):
+            rows = catalog.conform(rows, entry.columns, self.catalog_name(table)).select(*rows.columns)
+        if last := self.last_edition(table):
+            rows = catalog.conform(rows, catalog.column_types(_schema(last)), self.catalog_name(table))
+        return rows
 
-        def folders_in(location: str) -> list[str]:
-            return [f"{location}/{name}" for name in sorted(Folder(self.spark, location).children())]
+    def _read(self, table: Table, edition: Edition, parts: Iterable[str]) -> DataFrame:
+        if folders := [f"{self.location(table)}/{edition.parts[name]}" for name in sorted(parts)]:
+            return self.spark.read.load(folders, self.file_format, _schema(edition))
+        return self.spark.createDataFrame([], _schema(edition)).limit(0)
 
-        for layer in LAYERS:
-            for table in folders_in(f"{self.root}/{layer}"):
-                partitions = [folder for folder in folders_in(table) if "=" in folder.removeprefix(table)]
-                for location in (table, *partitions):
-                    yield from Editions(self.spark, location).superseded()
-
-    def register(self, table: Table) -> None:
-        """Point the table's name in the catalog at its current files."""
-        if not table.listed:
-            return
-        self.ensure_layer(table.layer)
-        name, location = self.catalog_name(table), self.location(table)
-        if table.partition_by:
-            schema, parts = self.read_table(table).schema, self._partitions(table)
-            catalog.point_partitions(
-                self.spark, name, schema, self.file_format, location, table.partition_by, parts
-            )
-            return
-        editions = self._editions(table)
-        full, *changes = map(editions.location, editions.current())
-        if changes:
-            base, *parts = (f"(SELECT * FROM {self.file_format}.`{folder}`)" for folder in (full, *changes))
-            query = _with_changes(table).format(full=base, changes=f"({' UNION ALL '.join(parts)})")
-            catalog.point_view(self.spark, name, query)
-        else:
-            catalog.point_table(self.spark, name, self._schema(full), self.file_format, full)
+    def _save(self, rows: DataFrame, table: Table, folder: str, *partition_by: str) -> None:
+        rows.write.save(f"{self.location(table)}/{folder}", self.file_format, partitionBy=list(partition_by))
 
-    def ensure_layer(self, layer: str) -> None:
-        catalog.ensure_layer(self.spark, f"{self.namespace_prefix}{layer}", f"{self.root}/{layer}")
+    def _bucket_count(self, rows: DataFrame) -> int:
+        return self.buckets or max(MIN_BUCKETS, tasks_for(rows.sparkSession, input_bytes(rows)))
 
-    def publish(self, editions: Editions, edition: Edition) -> None:
-        """Make a completely written edition the current one. Subclasses can audit it first."""
-        editions.publish(edition)
-
-    def _editions(self, table: Table, partition: int | None = None) -> Editions:
-        part = "" if partition is None else f"/{table.partition_by}={partition}"
-        return Editions(self.spark, self.location(table) + part)
-
-    def _schema(self, folder: str) -> StructType:
-        known = self._written_schemas.get(folder)
-        return known or self.spark.read.load(folder, self.file_format).schema
-
-    def _read(self, *folders: str) -> DataFrame:
-        return self.spark.read.load(list(folders), self.file_format, self._schema(folders[0]))
-
-    def _write(self, rows: DataFrame, editions: Editions, kind: str, label: str | None) -> Edition:
-        edition = editions.draft(kind, label)
-        if kind == CHANGES:
-            rows = rows.withColumn("_edition", F.lit(edition.number))
-        rows.write.save(editions.location(edition), self.file_format)
-        self._written_schemas[editions.location(edition)] = rows.schema
-        self.publish(editions, edition)
-        return edition
-
-    def _write_changes(self, rows: DataFrame, table: Table, label: str | None) -> DataFrame:
-        editions = self._editions(table)
-        edition = editions.labelled(label) if label else None
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        if edition:
-            log.info("%s already holds batch %s", self.catalog_name(table), label)
-        elif self.exists(table):
-            edition = self._write(self._conform(rows, table), editions, CHANGES, label)
-        else:
-            edition = self._write(_without_deleted(rows), editions, FULL, label)
+    def _write_buckets(self, table: Table, others: dict[str, str], run: str, count: int, rows: DataFrame) -> None:
+        # Rebalancing gives a small bucket one file, and spreads that of a hot key over many tasks.
+        dealt = rows.withColumn("bucket", _bucket(table, count)).hint("rebalance", F.col("bucket"))
+        draft = Editions.draft()
+        self._save(dealt.sortWithinPartitions("bucket", table.bucket_by), table, draft, "bucket")
+        written = Folder(self.spark, f"{self.location(table)}/{draft}").children()
+        parts = {name: f"{draft}/{name}" for name in written if name.startswith("bucket=")}
+        if strays := sorted(parts.keys() & others.keys()):
+            raise ValueError(f"{table.name}: rows were given for {strays[0]}, which was not opened")
+        self.publish(table, Edition(draft, others | parts, run, rows.schema.json(), count))
 
-        if len(editions.current()) > self.max_changes:
-            self._write(self.read_table(table), editions, FULL, None)
-        self.register(table)
-        written = self._read(editions.location(edition))
-        return written if edition.kind == FULL else _without_deleted(written)
 
-    def _conform(self, rows: DataFrame, table: Table) -> DataFrame:
-        """``rows`` in the stored column order, provided that all names and types are the same."""
-        if not self.exists(table):
-            return rows
-        if table.partition_by:
-            schema = self.read_table(table).schema
-        else:
-            schema = self._schema(self._editions(table).current_location())
-        stored = {field.name: field.dataType.simpleString() for field in schema}
-        given = dict(rows.dtypes)
-        marks = [DELETED] if given.pop(DELETED, None) else []
-        differences = [
-            f"{name} is {stored.get(name, 'absent')} in the table but {given.get(name, 'absent')} here"
-            for name in {**stored, **given}
-            if stored.get(name) != given.get(name)
-        ]
-        if differences:
-            raise SchemaChanged(f"{self.catalog_name(table)}: {'; '.join(differences)}")
-        return rows if rows.columns == [*stored, *marks] else rows.select(*stored, *marks)
-
-    def _partitions(self, table: Table) -> dict[int, str]:
-        """The folder of each finished partition."""
-        prefix = f"{table.partition_by}="
-        names = Folder(self.spark, self.location(table)).children()
-        folders = {}
-        for value in sorted(int(n.removeprefix(prefix)) for n in names if n.startswith(prefix)):
-            editions = self._editions(table, value)
-            folders.update({value: editions.location(edition) for edition in editions.current()})
-        return folders
-
-    def _read_partitions(self, table: Table) -> DataFrame:
-        parts = [
-            self._read(folder).select(F.lit(value).alias(table.partition_by), "*")
-            for value, folder in self._partitions(table).items()
-        ]
-        if not parts:
-            raise FileNotFoundError(f"no finished partition at {self.location(table)}")
-        return reduce(DataFrame.unionByName, parts)
-
-
-def _with_changes(table: Table) -> str:
-    """SQL for a table's rows, given its last ``{full}`` edition and the ``{changes}`` since."""
-    if not table.key:
-        return _WITH_APPENDS
-    same_key = " AND ".join(f"stored.{name} <=> changed.{name}" for name in table.key)
-    return _WITH_UPSERTS.format(same_key=same_key)
-
-
-def _without_deleted(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(DELETED)).drop(DELETED, "_edition")
+def _bucket(table: Table, count: int) -> Column:
+    # Shuffles use another hash, so the rows of a few buckets still spread over all tasks of a join.
+    return F.pmod(F.xxhash64(table.bucket_by), F.lit(count))
+
+
+def _schema(edition: Edition) -> StructType:
+    return StructType.fromJson(json.loads(edition.schema))
+
+
+def _part_name(name: str | int) -> str:
+    if not _PART_NAME.fullmatch(str(name)):
+        raise ValueError(f"the name of a part may hold only letters, digits, '_', '.' and '-': {name!r}")
+    return str(name)

@@ -18,33 +18,30 @@ from streetdues.sources.warehouse import Table, Warehouse
 from streetdues.streaming.runtime import CATCH_UP, Pace, launch, on_batches
 
 ANNOUNCED_DAYS = Table("gold", "announced_street_days")
-ANNOUNCED_CALENDARS = Table("gold", "announced_street_calendars", key=("StreetName",), listed=False)
+ANNOUNCED_CALENDARS = Table("gold", "announced_street_calendars", bucket_by="StreetName", listed=False)
 
 
-def announce_days(warehouse: Warehouse, raw: DataFrame, batch: str, policy: Policy = STANDARD) -> None:
+def announce_days(warehouse: Warehouse, raw: DataFrame, batch: int, policy: Policy = STANDARD) -> None:
     """Append the street days that these closure lines are the first to close.
 
     Every period of a closure counts, because an announcement cannot be taken back. What has been
     announced is remembered as one calendar per street. Deduplicating the stream of days instead
     would keep a key per street and day, and send all copies of a popular one to a single task.
 
-    The days are stored before the calendars and both under the name ``batch``, so a batch that is
+    The days are stored under the number ``batch`` and before the calendars, so a batch that is
     repeated after a failure neither loses nor doubles a day.
     """
     days = DaySets(policy.period)
     closures = clean_closures(lines_of_years(raw, policy.period))
-    arriving = calendars_of_periods(candidate_periods(closures, policy), policy)
-    if warehouse.exists(ANNOUNCED_CALENDARS):
-        known = arriving.join(warehouse.read_table(ANNOUNCED_CALENDARS), "StreetName", "left")
-    else:
-        known = arriving.withColumn("Announced", F.lit(None).cast("array<bigint>"))
+    arriving = materialize(calendars_of_periods(candidate_periods(closures, policy), policy))
+    stored = warehouse.open_buckets(ANNOUNCED_CALENDARS, arriving.selectExpr("StreetName", "Calendar AS Announced"))
+    known = arriving.join(stored.rows, "StreetName", "left")
     grown = materialize(
         known.withColumn("Fresh", days.difference("Calendar", "Announced")).where(days.count("Fresh") > 0)
     )
     fresh_days = grown.select("StreetName", F.explode_outer(days.dates("Fresh")).alias("ClosureDate"))
-    warehouse.append_rows(fresh_days, ANNOUNCED_DAYS, batch)
-    announced = grown.select("StreetName", days.either("Fresh", "Announced").alias("Announced"))
-    warehouse.upsert_rows(announced, ANNOUNCED_CALENDARS, batch)
+    warehouse.append_batch(fresh_days, ANNOUNCED_DAYS, batch)
+    stored.upsert(grown.select("StreetName", days.either("Fresh", "Announced").alias("Announced")))
 
 
 def start_closed_street_days(
@@ -53,4 +50,4 @@ def start_closed_street_days(
     """Run ``announce_days`` on every batch of the closure feed."""
     raw = RAW_CLOSURES.read_stream(warehouse.spark, data_dir, **pace.source_options)
     writer = on_batches(raw, partial(announce_days, warehouse, policy=policy))
-    return [launch(writer, warehouse, ANNOUNCED_DAYS.name, pace, policy)]
+    return [launch(writer, warehouse, ANNOUNCED_DAYS.name, pace, policy, RAW_CLOSURES.location(data_dir))]

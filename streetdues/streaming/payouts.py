@@ -1,33 +1,29 @@
 """Keeping the compensation current as closures, and perhaps register pages, arrive.
 
-Spark's state holds the chosen period of each closure id and street, and the latest version of each
-business. Each batch stores the entries that it has touched, and reprices only their streets and
-businesses. A period that arrives late can displace the chosen one, so amounts may also fall.
+Each batch reprices only the streets that it touches (see ``plans.incremental``), and is safe to repeat
+after a failure. A period that arrives late can displace the chosen one, so amounts may also fall.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streetdues.plans import calendars, gold
-from streetdues.plans.incremental import on_streets
+from streetdues.plans.incremental import PREMISES, periods_table, recount_streets, reprice
 from streetdues.plans.silver import clean_closures, lines_of_years
 from streetdues.policy import STANDARD, Policy
-from streetdues.session import side_by_side
 from streetdues.sources.feeds import BUSINESS_PAGES, RAW_CLOSURES
 from streetdues.sources.scratch import materialize
-from streetdues.sources.warehouse import DELETED, Table, Warehouse
+from streetdues.sources.warehouse import Table, Warehouse
 from streetdues.streaming.ingest import running_latest_versions
 from streetdues.streaming.runtime import CATCH_UP, Pace, launch, on_batches
 
-STREET_PAYOUTS = Table("gold", "street_compensation_stream", key=("StreetName",))
-BUSINESS_PAYOUTS = Table("gold", "business_compensation_stream", key=("BusinessId",))
+STREET_PAYOUTS = Table("gold", "street_compensation_stream", bucket_by="StreetName")
+BUSINESS_PAYOUTS = Table("gold", "business_compensation_stream", bucket_by="StreetName")
 
-_EXPOSURE = Table("gold", f"{STREET_PAYOUTS.name}_exposure", listed=False)
-_PREMISES = Table("gold", f"{BUSINESS_PAYOUTS.name}_premises", key=("BusinessId",), listed=False)
-_CLOSED_DAYS = Table("gold", f"{BUSINESS_PAYOUTS.name}_closed_days", key=("StreetName",), listed=False)
+_EXPOSURE = Table("gold", f"{STREET_PAYOUTS.name}_exposure", bucket_by="StreetName", listed=False)
+_REGISTER = Table("gold", f"{BUSINESS_PAYOUTS.name}_register", bucket_by="BusinessId", listed=False)
 
 
 def start_street_compensation(
@@ -38,15 +34,19 @@ def start_street_compensation(
     policy: Policy = STANDARD,
 ) -> list[StreamingQuery]:
     """Keep the street totals current against the register ``businesses`` as of the first start."""
-    if not warehouse.exists(_EXPOSURE):
-        warehouse.overwrite_table(gold.street_exposure(businesses, policy), _EXPOSURE)
+    warehouse.replace_buckets(gold.street_exposure(businesses, policy), _EXPOSURE, run="first start")
 
-    def reprice(periods: DataFrame, _: str) -> None:
-        closed = _recount_streets(warehouse, STREET_PAYOUTS, periods, policy)
-        warehouse.upsert_rows(gold.price_streets(warehouse.read_table(_EXPOSURE), closed), STREET_PAYOUTS)
+    def apply(periods: DataFrame, _: int) -> None:
+        periods = materialize(calendars.distinct_closure_streets(periods, policy))
+        stored = warehouse.open_buckets(periods_table(STREET_PAYOUTS), periods)
+        chosen, closed = recount_streets(stored.rows, periods, policy)
+        changed = closed.where("Changed")
+        totals = gold.price_streets(warehouse.open_buckets(_EXPOSURE, changed).rows, changed)
+        warehouse.open_buckets(STREET_PAYOUTS, changed, like=totals).upsert(totals)
+        stored.replace(chosen)
 
-    writer = on_batches(_running_periods(warehouse, data_dir, pace, policy), reprice)
-    return [launch(writer, warehouse, STREET_PAYOUTS.name, pace, policy)]
+    writer = on_batches(_arriving_periods(warehouse, data_dir, pace, policy), apply)
+    return [launch(writer, warehouse, STREET_PAYOUTS.name, pace, policy, RAW_CLOSURES.location(data_dir))]
 
 
 def start_business_compensation(
@@ -57,56 +57,26 @@ def start_business_compensation(
     Both run through one query, so the table has a single writer and a single record of progress.
     """
 
-    def reprice(updates: DataFrame, batch: str) -> None:
+    def apply(updates: DataFrame, _: int) -> None:
         updates = materialize(updates)
         periods = updates.where("Period IS NOT NULL").select("Period.*")
-        premises = updates.where("Premises IS NOT NULL").select("Premises.*")
-        changed_streets, changed_premises = side_by_side(
-            warehouse.spark,
-            lambda: _store_closed_days(warehouse, periods, batch, policy),
-            lambda: warehouse.upsert_rows(premises, _PREMISES, batch),
-        )
-        residents = on_streets(warehouse.read_table(_PREMISES), changed_streets)
-        affected = materialize(residents.unionByName(changed_premises).distinct())
-        priced = gold.price_businesses(affected, warehouse.read_table(_CLOSED_DAYS), policy, "left")
-        totals = gold.as_business_table(priced).withColumn(DELETED, F.isnull("CompensatedDays"))
-        warehouse.upsert_rows(totals, BUSINESS_PAYOUTS, batch)
-
-    writer = on_batches(_running_updates(warehouse, data_dir, pace, policy), reprice)
-    return [launch(writer, warehouse, BUSINESS_PAYOUTS.name, pace, policy)]
-
-
-def _running_periods(warehouse: Warehouse, data_dir: str, pace: Pace, policy: Policy) -> DataFrame:
+        changed = updates.where("Premises IS NOT NULL").select("Premises.*")
+        reprice(warehouse, periods, changed, warehouse.open_buckets(_REGISTER, changed), policy, BUSINESS_PAYOUTS)
+
+    writer = on_batches(_running_updates(warehouse, data_dir, pace, policy), apply)
+    return [launch(writer, warehouse, BUSINESS_PAYOUTS.name, pace, policy, BUSINESS_PAGES.location(data_dir))]
+
+
+def _arriving_periods(warehouse: Warehouse, data_dir: str, pace: Pace, policy: Policy) -> DataFrame:
     raw = RAW_CLOSURES.read_stream(warehouse.spark, data_dir, **pace.source_options)
-    return calendars.closure_street_periods(clean_closures(lines_of_years(raw, policy.period)), policy)
+    return calendars.candidate_periods(clean_closures(lines_of_years(raw, policy.period)), policy)
 
 
 def _running_updates(warehouse: Warehouse, data_dir: str, pace: Pace, policy: Policy) -> DataFrame:
-    """One stream whose rows hold either a ``Period`` or the ``Premises`` of a business."""
+    """One stream whose rows hold either a ``Period`` or the ``Premises`` of a business's latest version."""
     pages = BUSINESS_PAGES.read_stream(warehouse.spark, data_dir, **pace.source_options)
-    premises = running_latest_versions(pages, ["BusinessId", "StreetName", "Area"]).drop("VersionsSeen")
-    periods = _running_periods(warehouse, data_dir, pace, policy)
+    premises = running_latest_versions(pages, PREMISES).drop("VersionsSeen")
+    periods = _arriving_periods(warehouse, data_dir, pace, policy)
     return periods.selectExpr("struct(*) AS Period").unionByName(
         premises.selectExpr("struct(*) AS Premises"), allowMissingColumns=True
     )
-
-
-def _recount_streets(warehouse: Warehouse, payouts: Table, periods: DataFrame, policy: Policy) -> DataFrame:
-    """Store a batch's periods beside ``payouts``, and count the ``ClosedDays`` of their streets anew."""
-    key = calendars.PERIOD_KEY + (calendars.PERIOD_DATES if policy.all_periods else ())
-    table = Table(payouts.layer, f"{payouts.name}_periods", key=key, listed=False)
-    streets = warehouse.upsert_rows(periods, table).selectExpr("ClosedStreetName AS StreetName").distinct()
-    of_streets = on_streets(warehouse.read_table(table), streets, "ClosedStreetName")
-    return calendars.calendars_of_periods(of_streets, policy).select("StreetName", "ClosedDays")
-
-
-def _store_closed_days(warehouse: Warehouse, periods: DataFrame, batch: str, policy: Policy) -> DataFrame:
-    """Store and return the streets whose number of closed days a batch has changed.
-
-    A main road gets new closures in every batch but seldom a new day, and its many businesses are
-    then left alone. A batch that is repeated after a failure returns the same streets again.
-    """
-    closed = _recount_streets(warehouse, BUSINESS_PAYOUTS, periods, policy)
-    if warehouse.exists(_CLOSED_DAYS):
-        closed = closed.join(warehouse.read_table(_CLOSED_DAYS), closed.columns, "left_anti")
-    return warehouse.upsert_rows(closed, _CLOSED_DAYS, batch)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streetdues.policy import Policy
-from streetdues.session import shuffle_partitions
+from streetdues.session import tasks_for
 from streetdues.sources.folders import Folder
 from streetdues.sources.warehouse import Warehouse
 
@@ -47,30 +47,37 @@ CATCH_UP = Pace()
 
 
 def launch(
-    writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace, policy: Policy | None = None
+    writer: DataStreamWriter,
+    warehouse: Warehouse,
+    name: str,
+    pace: Pace,
+    policy: Policy | None = None,
+    source: str | None = None,
 ) -> StreamingQuery:
     """Start or resume a stream. Its progress and state live beside the tables that it feeds.
 
     A stream that prices by a ``policy`` resumes only under the same one, as its table would
-    otherwise hold amounts under both.
+    otherwise hold amounts under both. The width of the state is fixed by the first start, and follows
+    what the folder ``source`` holds by then.
     """
     spark, location = warehouse.spark, f"{warehouse.root}/streams/{name}"
     if policy:
         _hold_to_policy(Folder(spark, f"{location}_policy"), policy)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
-    with _unless_set(spark, defaults):
+    is_first_start = not Folder(spark, location).exists()
+    width = tasks_for(spark, Folder(spark, source).size() if source and is_first_start else None)
+    with _unless_set(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(width)}):
         return writer.trigger(**trigger).start(checkpointLocation=location)
 
 
 def on_batches(
-    rows: DataFrame, apply: Callable[[DataFrame, str], object], mode: str = "update"
+    rows: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "update"
 ) -> DataStreamWriter:
-    """Hand ``apply`` the rows of each batch and its name; of an aggregation, the rows it has touched.
+    """Hand ``apply`` the rows of each batch and its number; of an aggregation, the rows it has touched.
 
-    A batch that is repeated after a failure has the same rows and name, so an upsert of them is safe.
+    A batch that is repeated after a failure has the same rows and number, so an upsert of them is safe.
     """
-    return rows.writeStream.outputMode(mode).foreachBatch(lambda batch, n: apply(batch, f"batch-{n}"))
+    return rows.writeStream.outputMode(mode).foreachBatch(apply)
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:

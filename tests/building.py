@@ -71,6 +71,11 @@ def closure(closure_id, street, start, end, to=None, **fields) -> dict:
     }
 
 
+def csv_text(*lines: dict) -> str:
+    records = ([line.get(name) or "" for name in CLOSURE_FIELDS] for line in lines)
+    return "\n".join(map(",".join, (CLOSURE_FIELDS, *records)))
+
+
 def feature(business_id, street, area, version=1, **attributes) -> dict:
     """A register record. A higher ``version`` was imported later."""
     usual = {

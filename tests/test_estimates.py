@@ -15,10 +15,11 @@ from streetdues.finance import accruals, breakdowns
 from streetdues.geo.districts import assign_districts
 from streetdues.models import businesses, closures, forecast
 from streetdues.models.jobs import TRAINED_UNTIL
-from streetdues.models.learning import apply_saved
+from streetdues.models.learning import Target, apply_saved, learn, traits
 from streetdues.plans.gold import paid_businesses
 from streetdues.plans.inputs import load_silver
 from streetdues.plans.silver import END, START, Silver
+from streetdues.sources.scratch import materialize
 from streetdues.streets.durations import frequent_streets
 from tests.building import closure, feature, frame, silver_of
 from tests.comparing import assert_rows, rows_of, sql_rows
@@ -73,7 +74,7 @@ def test_frequent_streets_hold_their_bounds_among_far_more_names_than_the_sketch
     ]
 
 
-def test_districts_are_compact_settled_and_repeatable(spark, data_dir):
+def test_districts_are_compact_and_settled(spark, data_dir):
     paid = paid_businesses(load_silver(spark, data_dir))
     districts = assign_districts(paid)
     x, y, cluster, centre_x, centre_y = columns_of(districts, *districts.columns[1:])
@@ -83,7 +84,14 @@ def test_districts_are_compact_settled_and_repeatable(spark, data_dir):
     assert np.allclose(abs(places - own_centres), abs(places[:, None] - centres).min(axis=1))
     assert all(abs(places[own_centres == centre].mean() - centre) <= 0.02 * spread for centre in centres)
     assert np.sqrt(np.mean(abs(places - own_centres) ** 2)) <= 0.45 * spread
-    assert rows_of(assign_districts(paid.repartition(5))) == rows_of(districts)
+
+
+def test_districts_do_not_depend_on_how_the_work_is_divided(sample, settings):
+    paid, found = materialize(paid_businesses(sample)), []
+    for partitions in (4, 8, 200):
+        settings({"spark.sql.shuffle.partitions": str(partitions)})
+        found.append(rows_of(assign_districts(paid.repartition(min(partitions, 11)))))
+    assert found[0] == found[1] == found[2]
 
 
 @pytest.mark.parametrize("positions", [1, 3, 8, 9])
@@ -131,6 +139,15 @@ def test_a_later_run_uses_the_saved_model_unless_it_is_to_refit(spark, tmp_path)
     assert estimates == pytest.approx([12, 12, 30])
 
 
+def test_every_trait_is_learned_however_many_there_are(spark, tmp_path):
+    kind = F.col("id") % 1_500
+    examples = spark.range(45_000).select(
+        traits(kind=kind).alias("Traits"), (kind % 2 * 2.0).alias("Label"), (F.col("id") >= 1_500).alias("Training")
+    )
+    _, evaluation = learn(examples, Target("parity", is_flag=False, prior=0.0), str(tmp_path))
+    assert evaluation.rows == 1_500 and evaluation.error < 0.05 * evaluation.baseline_error
+
+
 def test_licence_model_beats_the_overall_share_without_seeing_the_flag(sample, tmp_path):
     training = sample.businesses.where("ImportDate < '2024-01-01' AND RequiresLicense IN (0, 1)")
     estimates, _ = businesses.estimate_license_flags(sample.businesses, TRAINED_UNTIL, str(tmp_path))
@@ -172,6 +189,12 @@ def test_estimates_are_usable_with_little_or_nothing_to_learn_from(
     assert ((chances >= 0) & (chances <= 1)).all()
 
 
+def test_a_forecast_without_anything_to_learn_from_goes_on_at_the_same_rate(spark):
+    silver = silver_of(spark, [closure(1, "Alder", "01/09", "30/09")], [])
+    found, _ = forecast.forecast_street_cost(silver, KNOWN_UNTIL)
+    assert_rows(found.select("ForecastDays"), [(30 * 92 / 273,)])
+
+
 def test_forecast_beats_the_average_street_and_ignores_the_future(spark, sample, sample_dir):
     found, evaluation = forecast.forecast_street_cost(sample, KNOWN_UNTIL)
     assert_rows(found.select(found.columns[:4]), sql_rows(statement("street_days_by_quarter"), sample_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -11,23 +12,19 @@ from streetdues import cli
 from streetdues.crosscheck import statement
 from streetdues.plans import gold, jobs, merges, tables
 from streetdues.plans.bronze import FilesRefused
-from streetdues.plans.incremental import RECOMPUTED_STREETS, apply_update
+from streetdues.plans.incremental import apply_update, periods_table, premises_table
 from streetdues.plans.ledger import daily_ledger
-from streetdues.plans.recovery import Interrupted, InterruptedWarehouse
 from streetdues.plans.refresh import refresh_from_feeds, refreshed_tables, run_refresh
 from streetdues.policy import STANDARD, Policy
 from streetdues.quality.accounting import Unbalanced, reconcile, require_balanced
-from streetdues.sources.closure_csv import HEADER
-from streetdues.sources.feeds import CLOSURE_FIELDS
-from tests.building import closure, deliver, feature, page, pages, raw_closures, silver_of
+from streetdues.sources.warehouse import Warehouse
+from tests.building import closure, csv_text, deliver, feature, page, pages, raw_closures, silver_of
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.failing import Interrupted, InterruptedWarehouse
 
 SIX_TABLES = refreshed_tables(STANDARD.period)
 GOLD_BUSINESSES, GOLD_STREETS = SIX_TABLES[-2:]
-
-
-def csv_text(*lines: dict) -> str:
-    return "\n".join([HEADER, *(",".join(line.get(name) or "" for name in CLOSURE_FIELDS) for line in lines)])
+WORKING_TABLES = (periods_table(GOLD_BUSINESSES), premises_table(GOLD_BUSINESSES))
 
 
 @pytest.fixture
@@ -52,7 +49,7 @@ def test_running_twice_leaves_the_same_six_tables(warehouse, landing):
     first, written = [rows_of(warehouse.read_table(table)) for table in SIX_TABLES], editions(warehouse)
     run_refresh(warehouse, *landing)
     assert [rows_of(warehouse.spark.table(warehouse.catalog_name(table))) for table in SIX_TABLES] == first
-    assert not set(written) & set(editions(warehouse))
+    assert all(before != after for before, after in zip(written, editions(warehouse)))
     assert_rows(warehouse.read_table(GOLD_BUSINESSES), [(1, "Alder", 20, 3, 6_000, 300, 2_000)])
     refused = warehouse.read_table(tables.REFUSED_CLOSURE_FILES)
     assert_rows(refused.drop("FileId"), [("error.csv", "bad_header")])
@@ -98,12 +95,14 @@ def test_resuming_starts_over_if_files_or_rules_have_changed(warehouse, landing,
     assert total(Policy(rate=50)) == 4_000
 
 
-def test_command_line_refreshes_updates_and_reports(spark, landing, tmp_path, capsys):
+def test_command_line_refreshes_updates_and_reports(spark, landing, tmp_path):
     target = str(tmp_path / "warehouse")
     stored = ["--target", target, "--namespace-prefix", "cli_", "--rate", "10"]
     export = ["--export", str(tmp_path / "export")]
-    cli.main(["refresh", "--closures", landing[0], "--businesses", landing[1], *export, *stored])
-    exported = spark.read.csv(capsys.readouterr().out.split()[0], header=True)
+    for options in (["--csv-option", "nullValue=Alder"], ["--resume"]):
+        cli.main(["refresh", "--closures", landing[0], "--businesses", landing[1], *export, *stored, *options])
+        exported = spark.read.csv(f"{export[1]}/{GOLD_BUSINESSES.name}", header=True)
+        assert exported.count() == (options == ["--resume"])
     assert_rows(exported.select("BusinessId", "TotalCompensation"), [("1", "600.0")])
 
     deliver(tmp_path / "new", "raw_closures", [closure(5, "Birch", "01/06", None)])
@@ -122,13 +121,14 @@ def test_command_line_refreshes_updates_and_reports(spark, landing, tmp_path, ca
 
 def test_each_stage_runs_as_a_task_of_its_own_on_the_stored_tables(spark, awkward_dir, tmp_path, capsys):
     target = str(tmp_path / "warehouse")
+    place = {"target": target, "namespace_prefix": "tasks_"}
     for land in (jobs.bronze_closures, jobs.bronze_businesses):
-        land(spark, awkward_dir, target)
+        land(spark, awkward_dir, **place)
     for clean in (jobs.silver_closures, jobs.silver_businesses):
-        clean(spark, target, target)
-    payouts = jobs.gold_business_compensation(spark, target, target)
+        clean(spark, target, **place)
+    payouts = jobs.gold_business_compensation(spark, target, **place)
     assert_matches_sql(payouts, statement("full_refresh"), awkward_dir)
-    assert_rows(jobs.gold_street_compensation(spark, target, target), gold.totals_by_street(payouts))
+    assert_rows(jobs.gold_street_compensation(spark, target, **place), gold.totals_by_street(payouts))
 
     stored = ["--target", target, "--namespace-prefix", "tasks_"]
     for years in (["2022", "2023"], ["2023"]):
@@ -137,7 +137,8 @@ def test_each_stage_runs_as_a_task_of_its_own_on_the_stored_tables(spark, awkwar
     assert_rows(yearly.where("Year = 2023").drop("Year"), payouts)
     cli.main(["superseded", *stored])
     (folder,) = capsys.readouterr().out.split()
-    assert folder.endswith("annual_business_compensation/Year=2023/000001-full")
+    assert "/annual_business_compensation/" in folder and folder.endswith("/2023")
+    assert not any(folder.removeprefix("file:") in name for name in yearly.inputFiles())
 
 
 EARLY = (
@@ -154,7 +155,7 @@ LATE = (
 
 @pytest.mark.parametrize(
     "failing",
-    [None, tables.SILVER_CLOSURES, GOLD_BUSINESSES, GOLD_STREETS],
+    [None, tables.SILVER_CLOSURES, GOLD_BUSINESSES, GOLD_STREETS, *WORKING_TABLES, tables.SILVER_BUSINESSES],
     ids=lambda table: table.name if table else "twice",
 )
 def test_an_update_equals_a_full_refresh_when_applied_again(spark, warehouse, failing):
@@ -164,7 +165,7 @@ def test_an_update_equals_a_full_refresh_when_applied_again(spark, warehouse, fa
         with pytest.raises(Interrupted):
             apply_update(InterruptedWarehouse(spark, warehouse.root, failing), *update)
     else:
-        apply_update(warehouse, *update)
+        assert_rows(apply_update(warehouse, *update), list(zip(["Alder", "Birch", "Cedar", "Fir", "Open"])))
     apply_update(warehouse, *update)
 
     everything = silver_of(spark, EARLY[0] + LATE[0], EARLY[1] + LATE[1])
@@ -172,8 +173,27 @@ def test_an_update_equals_a_full_refresh_when_applied_again(spark, warehouse, fa
     assert_rows(warehouse.read_table(tables.SILVER_BUSINESSES), everything.businesses)
     assert_rows(warehouse.read_table(GOLD_BUSINESSES), gold.business_compensation(everything))
     assert_rows(warehouse.read_table(GOLD_STREETS), gold.street_compensation(everything))
-    recomputed = warehouse.read_table(RECOMPUTED_STREETS)
-    assert_rows(recomputed, list(zip(["Alder", "Birch", "Cedar", "Fir", "Open"])))
+
+
+def test_a_one_row_update_reads_and_writes_only_its_buckets(spark, warehouse):
+    lines = [closure(number, f"Street {number}", "01/03", None) for number in range(200)]
+    features = [feature(number, f"Street {number}", 10) for number in range(200)]
+    refresh_from_feeds(warehouse, raw_closures(spark, lines), pages(spark, features))
+    apply_update(warehouse, raw_closures(spark, []), pages(spark, []), "first")
+    bucketed = [tables.SILVER_BUSINESSES, GOLD_BUSINESSES, GOLD_STREETS, *WORKING_TABLES]
+    before = {table: set(warehouse.read_table(table).inputFiles()) for table in (*bucketed, tables.SILVER_CLOSURES)}
+
+    # Every file of another bucket is made unreadable, so that opening one would fail the update.
+    keys = spark.sql("SELECT 7L AS BusinessId, 'Street 7' AS StreetName, 'Street 7' AS ClosedStreetName")
+    needed = {name for table in bucketed for name in warehouse.open_buckets(table, keys).rows.inputFiles()}
+    assert len(needed) == len(bucketed)
+    for name in set().union(*before.values()) - needed:
+        Path(name.removeprefix("file:")).write_bytes(b"damaged")
+    apply_update(warehouse, raw_closures(spark, []), pages(spark, [feature(7, "Street 7", 20, 2)]), "second")
+
+    assert all(len(set(warehouse.read_table(table).inputFiles()) - before[table]) == 1 for table in bucketed)
+    street = warehouse.open_buckets(GOLD_STREETS, keys).matching(keys)
+    assert_rows(street.select("TotalCompensation"), [(2_000,)])
 
 
 def test_merging_pages_again_or_late_changes_nothing(spark, warehouse):
@@ -201,6 +221,23 @@ def test_corrections_merge_in_any_order_and_only_once(spark, warehouse):
     assert_rows(warehouse.read_table(merges.CLOSURES_WITHOUT_ID).select("FromStreetName"), [("Elm",)])
 
 
+def test_merging_a_grown_feed_again_equals_a_fresh_merge(spark, warehouse, tmp_path):
+    def arrive(day: int, *ids: str | None) -> None:
+        lines = [closure(day, "Alder", "01/03", None, ID=line, landed_at=datetime(2024, 2, day)) for line in ids]
+        deliver(tmp_path, "raw_closures", lines)
+
+    def merge(target: Warehouse) -> list[list[tuple]]:
+        jobs.closure_corrections_merge(spark, str(tmp_path), target.root, namespace_prefix=warehouse.namespace_prefix)
+        return [rows_of(target.read_table(table)) for table in (merges.CURRENT_CLOSURES, merges.CLOSURES_WITHOUT_ID)]
+
+    arrive(1, "1", None)
+    merge(warehouse)
+    arrive(20, "1", "2", None)
+    again = merge(warehouse)
+    assert again == merge(Warehouse(spark, str(tmp_path / "fresh")))
+    assert [[row[:2] for row in rows] for rows in again] == [[(1, 20), (2, 20)], [(None, 1), (None, 20)]]
+
+
 def test_reconciliation_fails_on_wrong_or_missing_streets(spark):
     silver = silver_of(spark, *EARLY)
     businesses = gold.business_compensation(silver)

@@ -11,7 +11,7 @@ import pytest
 
 from streetdues.operators.nested import explode_features, flatten_features
 from streetdues.sources.business_json import read_json_documents
-from streetdues.sources.closure_csv import BYTE_ORDER_MARK, HEADER, read_closure_files
+from streetdues.sources.closure_csv import BYTE_ORDER_MARK, DOUBLED_QUOTES, HEADER, read_closure_files
 from streetdues.sources.export import export_csv, read_csv_export
 from streetdues.sources.feeds import BUSINESS_FILES, CLOSURE_FILES
 from streetdues.sources.scratch import new_folder, shared_folder
@@ -58,7 +58,44 @@ def test_loose_csv_files_land_like_their_archive_even_when_split(spark, settings
     packed = read_closure_files(spark, CLOSURE_FILES.location(sample_dir))
     loose = read_closure_files(spark, unpacked(spark, sample_dir, CLOSURE_FILES, tmp_path))
     assert_rows(loose.rows.drop("FileId"), packed.rows.drop("FileId"))
-    assert_rows(loose.refused.drop("FileId"), packed.refused.where("Reason != 'empty'").drop("FileId"))
+    assert_rows(loose.refused.drop("FileId"), packed.refused.drop("FileId"))
+
+
+@pytest.mark.parametrize(("options", "field"), [(None, '"c"""'), (DOUBLED_QUOTES, 'c"')])
+def test_loose_csv_files_in_subfolders_or_without_bytes_are_landed_or_refused(spark, tmp_path, options, field):
+    (tmp_path / "2023").mkdir()
+    bodies = {"a.csv": f'{HEADER}\r\n"c"""\r\n{HEADER}\n', "2023/b.csv": f"{BYTE_ORDER_MARK}{HEADER}\nb"}
+    bodies |= {"2023/no bytes%.csv": "", "mark.csv": BYTE_ORDER_MARK, "late.csv": f"\n{HEADER}\nx"}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body.encode())
+    landed = read_closure_files(spark, str(tmp_path), options)
+    assert_rows(landed.rows.select("ID"), [(field,), ("ID",), ("b",)])
+    refused = [("no bytes%.csv", "empty"), ("mark.csv", "empty"), ("late.csv", "bad_header")]
+    assert_rows(landed.refused.drop("FileId"), refused)
+
+
+def test_csv_options_change_only_what_they_name(spark, sample_dir, tmp_path):
+    location = CLOSURE_FILES.location(sample_dir)
+    usual, doubled = (rows_of(read_closure_files(spark, location, given).rows) for given in (None, DOUBLED_QUOTES))
+
+    def unescaped(field):
+        return field[1:-1].replace('""', '"') if str(field).startswith('"') else field
+
+    assert usual != doubled
+    assert_rows(doubled, [tuple(map(unescaped, row)) for row in usual])
+    semicolons = archive(tmp_path, CLOSURE_FILES, f"{HEADER.replace(',', ';')}\n1,5;2", f"{HEADER}\n3")
+    assert_rows(read_closure_files(spark, semicolons, {"sep": ";"}).rows.select("ID", "id_rechov"), [("1,5", "2")])
+    with pytest.raises(ValueError, match="multiline"):
+        read_closure_files(spark, location, {"multiLine": "true"})
+
+
+def test_loose_json_files_in_subfolders_or_without_bytes_are_landed_or_refused(spark, tmp_path):
+    (tmp_path / "2023").mkdir()
+    (tmp_path / "2023" / "b.json").write_text('{"features": []}')
+    (tmp_path / "nothing.json").touch()
+    landed = read_json_documents(spark, str(tmp_path))
+    assert_rows(landed.rows.select("features"), [([],)])
+    assert_rows(landed.refused.drop("FileId"), [("nothing.json", "invalid_json")])
 
 
 def test_loose_json_files_land_like_their_archive(spark, sample_dir, tmp_path):
@@ -74,13 +111,14 @@ def test_a_json_misfit_costs_one_value(spark, tmp_path):
         {"id_esek": 1.5, "ms_bayit": 2.0, "shetach": 3, "shimush": "true"},
         {"id_esek": True, "ms_bayit": [1], "shetach": {}, "shimush": False, "unknown": 1},
     ]
-    body = json.dumps({"features": [*({"attributes": a} for a in attributes), None]}, indent=1)
-    documents = read_json_documents(spark, archive(tmp_path, BUSINESS_FILES, body)).rows
+    features = [*({"attributes": a} for a in attributes), None]
+    no_objects = [json.dumps(features[0]), [features[0]], {"attributes": json.dumps(attributes[0])}]
+    bodies = (json.dumps({"features": listed}, indent=1) for listed in (features, features + no_objects))
+    documents = read_json_documents(spark, archive(tmp_path, BUSINESS_FILES, *bodies)).rows
     flat = flatten_features(explode_features(documents), ["Position"])
-    assert_rows(
-        flat.select("Position", *attributes[0]),
-        [(1, 12, "7", 61.5, "café "), (2, None, "2.0", 3.0, "true"), (3, *[None] * 4), (4, *[None] * 4)],
-    )
+    typed = [(1, 12, "7", 61.5, "café "), (2, None, "2.0", 3.0, "true")] * 2
+    nothing = [(position, *[None] * 4) for position in (3, 4, 3, 4, 5, 6, 7)]
+    assert_rows(flat.select("Position", *attributes[0]), typed + nothing)
 
 
 def test_a_number_sent_for_a_text_keeps_its_spelling(spark, tmp_path):
@@ -99,6 +137,8 @@ def test_only_complete_feature_documents_land(spark, tmp_path):
         '{"features": []}{"features": []}': "invalid_json",
         '{"features": []},{"features": []}': "invalid_json",
         '{"features": []}]}': "invalid_json",
+        '{"features": []}],"x":[1': "invalid_json",
+        '{"features": []},{"closed":true}]}': "invalid_json",
         '{"features": [],}': "invalid_json",
         "{'features': []}": "invalid_json",
         '{"features": [{"attributes": {"shetach": NaN}}]}': "invalid_json",
@@ -111,7 +151,7 @@ def test_only_complete_feature_documents_land(spark, tmp_path):
     }
     whole = ' {"broken": 1, "features": []}\n'
     landed = read_json_documents(spark, archive(tmp_path, BUSINESS_FILES, whole, *faults))
-    assert_rows(landed.rows, [(1, [])])
+    assert_rows(landed.rows, [(1, [], whole)])
     assert_rows(landed.refused.drop("FileName"), list(enumerate(faults.values(), 2)))
 
 
@@ -121,10 +161,12 @@ def test_export_reads_back_exactly_and_replaces_the_last_one(spark, tmp_path):
     numbers = [0.1 + 0.2, 1e-300, math.nan, math.inf, -math.inf, None]
     schema = "name string, number double"
     rows = frame(spark, schema, [(name, number) for name in names for number in numbers if name or number])
-    export_csv(frame(spark, schema, [("earlier", 1.0)]), str(tmp_path))
-    folder = Path(export_csv(rows.repartition(3), str(tmp_path)).removeprefix("file:"))
+    export_csv(frame(spark, schema, [("earlier", float(n)) for n in range(99)]).repartition(5), str(tmp_path))
+    export_csv(rows.repartition(3), str(tmp_path))
+    with pytest.raises(Exception, match="lost"):
+        export_csv(spark.range(1).selectExpr("string(raise_error('lost')) AS name"), str(tmp_path))
     assert repr(rows_of(read_csv_export(spark, str(tmp_path), schema))) == repr(rows_of(rows))
-    assert [part.read_bytes().split(b"\n")[0] for part in folder.glob("*.csv")] == [b"name,number"] * 3
+    assert [part.read_bytes().split(b"\n")[0] for part in tmp_path.rglob("[!.]*")] == [b"name,number"] * 5
 
 
 def test_working_folders_lie_in_the_checkpoint_folder(spark):

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from streetdues import cli
 from streetdues.crosscheck import statement
-from streetdues.plans.recovery import InterruptedWarehouse
+from streetdues.plans.incremental import periods_table
 from streetdues.plans.silver import clean_businesses
 from streetdues.policy import Policy
 from streetdues.sources.closure_csv import HEADER
@@ -18,6 +18,7 @@ from streetdues.streaming import announcements, ingest, payouts
 from streetdues.streaming.runtime import Pace, wait_for
 from tests.building import closure, deliver, feature, landed_files, page, pages
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.failing import InterruptedWarehouse
 
 
 @pytest.fixture
@@ -136,10 +137,17 @@ def test_business_totals_follow_whichever_feed_advances(warehouse, inbox):
     advance(data_dir, [(None, "Birch", 6_000)])
 
     # A closure that adds no day has no business written again.
+    files = warehouse.read_table(payouts.BUSINESS_PAYOUTS).inputFiles()
     advance(inbox([closure(3, "Birch", "01/04", None)]), [(None, "Birch", 6_000)])
-    table = payouts.BUSINESS_PAYOUTS
-    last_write = f"{warehouse.location(table)}/{warehouse.last_edition(table).name}"
-    assert warehouse.spark.read.parquet(last_write).isEmpty()
+    assert warehouse.read_table(payouts.BUSINESS_PAYOUTS).inputFiles() == files
+
+
+def test_street_totals_survive_a_crash_between_their_two_tables(spark, warehouse, inbox):
+    register = clean_businesses(pages(spark, [feature(1, "Alder", 10)]))
+    start, data_dir = payouts.start_street_compensation, inbox([closure(1, "Alder", "10/03", "14/03")])
+    crash(start, warehouse, periods_table(payouts.STREET_PAYOUTS), data_dir, register)
+    wait_for(start(warehouse, inbox([closure(2, "Alder", "14/03", "15/03")]), register))
+    assert_rows(warehouse.read_table(payouts.STREET_PAYOUTS).select("TotalCompensation"), [(6_000,)])
 
 
 def test_a_stream_does_not_resume_under_other_rules(warehouse, inbox):

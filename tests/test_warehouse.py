@@ -5,14 +5,15 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 
-from streetdues.sources.warehouse import DELETED, SchemaChanged, Table, Warehouse
+from streetdues.sources import catalog
+from streetdues.sources.catalog import SchemaChanged
+from streetdues.sources.warehouse import Table, Warehouse
 from tests.building import frame
 from tests.comparing import assert_rows
 
 PLAIN = Table("silver", "plain")
-KEYED = Table("silver", "keyed", key=("id",))
+KEYED = Table("silver", "keyed", bucket_by="id")
 YEARLY = Table("gold", "yearly", partition_by="Year")
 
 
@@ -25,11 +26,16 @@ def assert_table(warehouse: Warehouse, table: Table, expected: list[tuple]) -> N
     """The rows are the same for this process, for a new one, and by name in the catalog."""
     stored = warehouse.read_table(table)
     reopened = Warehouse(warehouse.spark, warehouse.root, file_format=warehouse.file_format)
-    by_name = warehouse.spark.table(warehouse.catalog_name(table)).select(*stored.columns)
-    for found in (stored, reopened.read_table(table), by_name):
+    by_name = warehouse.spark.table(warehouse.catalog_name(table))
+    assert sorted(by_name.columns) == sorted(stored.columns)
+    for found in (stored, reopened.read_table(table), by_name.select(*stored.columns)):
         assert_rows(found, expected)
 
 
+def upsert(warehouse: Warehouse, rows, table: Table = KEYED) -> None:
+    warehouse.open_buckets(table, rows).upsert(rows)
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_overwriting_replaces_all_rows_but_not_what_was_already_read(warehouse, rows, file_format):
     warehouse.file_format = file_format
@@ -50,72 +56,107 @@ def test_a_changed_schema_is_refused_unless_replacing_is_asked_for(warehouse, ro
     assert_table(warehouse, PLAIN, [(2, True)])
 
 
-@pytest.mark.parametrize("write", ["overwrite_table", "upsert_rows"])
+@pytest.mark.parametrize("write", [Warehouse.overwrite_table, upsert])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, rows, write):
-    warehouse.overwrite_table(rows([(1, "a")]), KEYED)
+    write(warehouse, rows([(1, "a")]), KEYED)
     failing = spark.range(4).selectExpr("int(id) AS id", "IF(id = 3, raise_error('lost'), 'x') AS name")
     with pytest.raises(Exception, match="lost"):
-        getattr(warehouse, write)(failing, KEYED)
+        write(warehouse, failing, KEYED)
     assert_table(warehouse, KEYED, [(1, "a")])
-    getattr(warehouse, write)(rows([(1, "b")]), KEYED)
+    write(warehouse, rows([(1, "b")]), KEYED)
     assert_table(warehouse, KEYED, [(1, "b")])
 
 
-@pytest.mark.parametrize("max_changes", [2, 16])
-def test_upserts_insert_replace_and_delete(warehouse, rows, max_changes):
-    warehouse.max_changes = max_changes
+def test_buckets_take_inserts_replacements_and_deletions(warehouse, rows):
     batches = [
         [(1, "a"), (None, "b"), (9, None)],
         [(None, "c"), (2, "d")],
         [(1, None), (2, "e")],
-        [(1, "f"), (None, None)],
+        [(2, None), (None, None)],
+        [(1, "f")],
     ]
     expected = {}
     for batch in batches:
-        written = warehouse.upsert_rows(rows(batch).withColumn(DELETED, F.isnull("name")), KEYED)
-        assert_rows(written, [row for row in batch if row[1]])
+        stored = warehouse.open_buckets(KEYED, rows(batch))
+        stored.replace(stored.rows.exceptAll(stored.matching(rows(batch))).union(rows(batch).dropna(subset="name")))
         expected.update(batch)
         assert_table(warehouse, KEYED, [row for row in expected.items() if row[1]])
 
 
-def test_a_labelled_batch_is_appended_once_even_after_compaction(warehouse, rows):
-    warehouse.max_changes = 2
-    for number in (1, 2, 2, 3, 1, 4, 2):
-        assert_rows(warehouse.append_rows(rows([(number, "x")]), PLAIN, f"b{number}"), [(number, "x")])
-    assert_table(warehouse, PLAIN, [(number, "x") for number in (1, 2, 3, 4)])
+def test_an_update_reads_and_writes_only_its_own_bucket(warehouse, rows):
+    warehouse.replace_buckets(rows((number, "old") for number in range(320)), KEYED, "load")
+    before, change = set(warehouse.read_table(KEYED).inputFiles()), rows([(7, "new")])
+    stored = warehouse.open_buckets(KEYED, change)
+    with pytest.raises(ValueError, match="not opened"):
+        stored.replace(rows((number, "stray") for number in range(9)))
+    stored.upsert(change)
+    after = set(warehouse.read_table(KEYED).inputFiles())
+    assert len(before) == len(after) == 16 and len(after - before) == 1
+    assert set(stored.rows.inputFiles()) == before - after
+    assert_table(warehouse, KEYED, [(number, "new" if number == 7 else "old") for number in range(320)])
+
+    replaced, abandoned = (folder.removeprefix("file:") for folder in warehouse.superseded_folders())
+    assert replaced in stored.rows.inputFiles()[0]
+    assert not any(folder in name for folder in (f"{replaced}/", abandoned) for name in after)
+
+
+def test_an_update_deals_out_a_table_that_is_in_one_piece_or_in_too_few_buckets(warehouse, rows):
+    warehouse.overwrite_table(rows((number, "x") for number in range(400)), KEYED)
+    for warehouse.buckets, files in ((None, 16), (20, 20)):
+        upsert(warehouse, rows([(400, "x")]))
+        assert len(warehouse.read_table(KEYED).inputFiles()) == files
+    assert_table(warehouse, KEYED, [(number, "x") for number in range(401)])
+
+
+def test_a_batch_is_appended_once(warehouse, rows):
+    for number, name in [(1, "a"), (2, "b"), (2, "again"), (1, "again")]:
+        warehouse.append_batch(rows([(number, name)]), PLAIN, number)
+    assert_table(warehouse, PLAIN, [(1, "a"), (2, "b")])
+    assert not list(warehouse.superseded_folders())
 
 
 def test_a_partition_is_replaced_alone_even_by_nothing(spark, warehouse, rows):
-    warehouse.overwrite_partitions({year: rows([(year % 10, "old")]) for year in (2022, 2023, 2024)}, YEARLY)
-    untouched = {name for name in warehouse.read_table(YEARLY).inputFiles() if "=2022" in name}
-    warehouse.overwrite_partitions({2023: rows([(7, "new")]), 2024: rows([])}, YEARLY)
+    warehouse.overwrite_parts({year: rows([(year % 10, "old")]) for year in (2022, 2023, 2024)}, YEARLY)
+    untouched = {name for name in warehouse.read_table(YEARLY).inputFiles() if "/2022/" in name}
+    warehouse.overwrite_parts({2023: rows([(7, "new")]), 2024: rows([])}, YEARLY)
     assert_table(warehouse, YEARLY, [(2022, 2, "old"), (2023, 7, "new")])
     assert untouched and untouched <= set(warehouse.read_table(YEARLY).inputFiles())
     assert spark.sql(f"SHOW PARTITIONS {warehouse.catalog_name(YEARLY)}").count() == 3
 
 
-def test_superseded_folders_are_those_that_the_table_does_not_read(warehouse, rows):
-    warehouse.max_changes = 2
-    for number in range(4):
-        warehouse.upsert_rows(rows([(number, "x")]), KEYED)
-    superseded = [folder.split("/")[-1] for folder in warehouse.superseded_folders()]
-    in_use = {name.split("/")[-2] for name in warehouse.read_table(KEYED).inputFiles()}
-    assert superseded == ["000001-full", "000002-changes", "000003-changes"]
-    assert in_use == {"000004-full", "000005-changes"}
+@pytest.mark.parametrize("kind", ["MANAGED", "EXTERNAL"])
+def test_someone_elses_table_with_another_schema_is_left_intact(spark, warehouse, rows, tmp_path, kind):
+    name = warehouse.catalog_name(PLAIN)
+    catalog.ensure_layer(spark, name.partition(".")[0])
+    place = {"path": str(tmp_path / "theirs")} if kind == "EXTERNAL" else {}
+    rows([(1, "theirs")]).drop("id").write.saveAsTable(name, **place)
+    for writer in (warehouse, Warehouse(spark, None, warehouse.namespace_prefix)):
+        with pytest.raises(SchemaChanged, match="id is absent in the table"):
+            writer.overwrite_table(rows([(2, "ours")]), PLAIN)
+        assert not writer.exists(PLAIN)
+    assert_rows(spark.table(name), [("theirs",)])
+
+
+def test_a_managed_table_gets_the_rows_and_stays_managed_in_its_format(spark, warehouse, rows):
+    warehouse.namespace_prefix = f"spark_catalog.{warehouse.namespace_prefix}"
+    catalog.overwrite_table(rows([(1, "theirs")]), warehouse.catalog_name(PLAIN), "orc")
+    warehouse.overwrite_table(rows([(2, "ours")]), PLAIN)
+    assert_table(warehouse, PLAIN, [(2, "ours")])
+    assert catalog.describe(spark, warehouse.catalog_name(PLAIN))[1:3] == ("MANAGED", "orc")
 
 
-def test_someone_elses_managed_table_is_never_dropped(spark, warehouse, rows):
-    warehouse.ensure_layer(PLAIN.layer)
-    rows([(1, "theirs")]).write.saveAsTable(warehouse.catalog_name(PLAIN))
-    with pytest.raises(ValueError, match="managed table"):
-        warehouse.overwrite_table(rows([(2, "ours")]), PLAIN)
-    assert_rows(spark.table(warehouse.catalog_name(PLAIN)), [(1, "theirs")])
+def test_a_run_without_a_root_never_moves_a_published_table(spark, warehouse, rows):
+    warehouse.overwrite_table(rows([(1, "published")]), PLAIN)
+    Warehouse.private_unless_at(spark, None, warehouse.namespace_prefix).overwrite_table(rows([(2, "trial")]), PLAIN)
+    assert_table(warehouse, PLAIN, [(1, "published")])
+    Warehouse(spark, None, warehouse.namespace_prefix).overwrite_table(rows([(3, "next")]), PLAIN)
+    assert_table(warehouse, PLAIN, [(3, "next")])
 
 
 def test_misuse_is_reported(warehouse, rows):
     with pytest.raises(FileNotFoundError):
         warehouse.read_table(PLAIN)
-    with pytest.raises(ValueError, match="no key"):
-        warehouse.upsert_rows(rows([]), PLAIN)
-    with pytest.raises(ValueError, match="label"):
-        warehouse.append_rows(rows([]), PLAIN, "../elsewhere")
+    with pytest.raises(ValueError, match="name of a part"):
+        warehouse.overwrite_parts({"../elsewhere": rows([])}, PLAIN)
+    with pytest.raises(ValueError, match="needs a namespace"):
+        catalog.replace_table(rows([]), "bare")
