@@ -39,6 +39,9 @@ _PADDING = 0
 # How many bits of difference in cost halve a language's odds. A phrase is about 16 bits.
 _BITS_PER_HALVING = 8.0
 
+# The cost of a text in a language that was not learned: its bytes, uncompressed.
+_UNKNOWN_BITS_PER_BYTE = 8
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -50,9 +53,9 @@ class LanguageModel:
     def identify(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """A struct of ``lang_pred``, its ``score`` from 0 to 1, and the text's ``bits_per_byte`` in it.
 
-        The score is the winner's share of the odds. Ties go to the first language by name. A text
-        that is null or has no letter is ``und`` with score 0 and no ``bits_per_byte``, and so is every
-        text if no language was learned.
+        The score is the winner's share of the odds, against the other languages and against none of them.
+        Ties go to the first language by name. A text that is null or has no letter is ``und`` with score 0
+        and no ``bits_per_byte``, and so is every text if no language was learned.
         """
         model = spark.sparkContext.broadcast(self)
         result = "lang_pred string, score double, bits_per_byte double"
@@ -62,17 +65,20 @@ class LanguageModel:
 def learn_languages(
     labelled: DataFrame, passages: int = PASSAGES, passage_chars: int = PASSAGE_CHARS
 ) -> LanguageModel:
-    """Build references from rows of ``doc_id``, ``text`` and ``lang``; those without label or letter are left out.
+    """Build references from rows of ``text`` and ``lang``; those without label or letter are left out.
 
-    The sample is bounded: for each language, ``passages`` rows chosen by hash give ``passage_chars``
-    characters each, from a place chosen by hash. Passages that repeat count once.
+    The sample is bounded: for each language, ``passages`` different texts chosen by hash give
+    ``passage_chars`` characters each, from a place chosen by hash. Copies therefore count once.
     """
-    draw = F.xxhash64("doc_id")
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = rows.select("lang", whole_text().alias("text"), draw.alias("draw"))
+    rows = rows.select("lang", whole_text().alias("text"), (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
+    # Only draws that can be among the lowest travel, so a task gets a bounded number however many tasks send them.
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).collect()
+    cut_offs = F.create_map(*(F.lit(part) for lang, size in sizes for part in (lang, (2 * passages + 64) / size)))
+    drawn = rows.where(F.col("draw") <= cut_offs.cast("map<string, double>")[F.col("lang")])
     start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - passage_chars + 1, F.lit(1))) + 1
-    cut = rows.select("lang", "draw", F.substring("text", start.cast("int"), passage_chars).alias("passage"))
-    sample = top_per_key(cut, ["lang"], [F.col("draw"), F.col("passage")], passages, "place")
+    cut = drawn.select("lang", "draw", F.substring("text", start.cast("int"), passage_chars).alias("passage"))
+    sample = top_per_key(cut.distinct(), ["lang"], [F.col("draw"), F.col("passage")], passages, "place")
     by_language = sorted(sample.groupBy("lang").agg(F.sort_array(F.collect_set("passage"))).collect())
     references = _letters(pa.array([" ".join(found) for _, found in by_language], pa.string()))
     return LanguageModel(tuple(language for language, _ in by_language), tuple(references))
@@ -162,7 +168,8 @@ def _identify(model: LanguageModel, texts: pa.Array) -> pa.Array:
         costs = count_phrases(spelled, _worker_counters(model.references))[known] * phrase_bits
         least = costs.min(axis=1)
         names[known] = np.array(model.languages, object)[costs.argmin(axis=1)]
-        scores[known] = 1 / np.exp2((least[:, None] - costs) / _BITS_PER_HALVING).sum(axis=1)
+        rivals = np.column_stack((costs, _UNKNOWN_BITS_PER_BYTE * sizes[known]))
+        scores[known] = np.exp2(-np.logaddexp2.reduce((least[:, None] - rivals) / _BITS_PER_HALVING, axis=1))
         rates[known] = least / np.maximum(sizes[known], 1)
     columns = [pa.array(names, pa.string()), scores, pa.array(rates, mask=~known)]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
