@@ -1,6 +1,6 @@
 """The main text of web pages, from wrappers that are induced site by site.
 
-Pages are shuffled once, to meet others of their host. A wrapper needs only a cohort of about a hundred,
+Pages are shuffled once, to meet others of their host. A wrapper needs only a cohort of a few dozen,
 so a large host is dealt out by a hash over many cohorts, each with its own wrapper. Every page is
 aligned and counted in one cohort, and no task holds more than two cohorts at a time.
 """
@@ -19,10 +19,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from streetdues.llm.tasks import Batches, map_batches, slices, whole_text
 from streetdues.llm.wrappers import main_texts
 
-COHORT_PAGES = 128
+COHORT_PAGES = 32
 COHORT_CHARS = 4 << 20
 
-# The hosts that are dealt out, and so the size of a broadcast. Any other has too few pages to matter.
+# The hosts that are dealt out, and so the size of a broadcast. Any other has less than a 50,000th of all
+# pages, which one task reads cohort by cohort.
 _LARGEST_HOSTS = 50_000
 
 

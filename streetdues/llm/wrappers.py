@@ -2,8 +2,8 @@
 
 The pages' trees are aligned one after another to a growing tree of slots by simple tree matching (Yang,
 1991), and unmatched nodes become new slots. Siblings of the same shape, such as paragraphs, share one.
-Text that nearly all pages have in the same slot is template. The content is what varies, in the slot
-where the site keeps most of its varying text.
+Text that nearly all pages have in the same slot is template, and so is a slot that they all fill with
+links. The content is what varies, in the slot where the site keeps most of its varying text.
 
 Menus, adverts and comments vary too, and a lone page has nothing to be compared with. Elements that
 declare themselves to be such furniture are therefore template from the start.
@@ -48,11 +48,12 @@ class Shape:
 
 @dataclass(eq=False, slots=True)
 class Slot:
-    """A node of the wrapper. ``texts`` counts on how many pages each block of text was found in it."""
+    """A node of the wrapper, with the number of pages on which it held each of its ``texts``, or only links."""
 
     key: tuple
     children: list[Slot] = field(default_factory=list)
     texts: Counter[str] = field(default_factory=Counter)
+    only_links: int = 0
 
 
 def simple_tree_matching(shape: Shape, slot: Slot) -> tuple[int, dict[int, int]]:
@@ -96,8 +97,12 @@ class Wrapper:
         self._slot_of: dict[Node, Slot] = {}
         for page in pages:
             self._align(page)
-            for slot, text in {(self._slot_of[block.node], block.text) for block in page.blocks}:
-                slot.texts[text] += 1
+            filled = defaultdict(list)
+            for block in page.blocks:
+                filled[self._slot_of[block.node]].append(block)
+            for slot, blocks in filled.items():
+                slot.texts.update({block.text for block in blocks})
+                slot.only_links += all(map(_is_link, blocks))
 
     def contents(self) -> list[str]:
         """The content of each page, its blocks joined by line breaks."""
@@ -130,7 +135,8 @@ class Wrapper:
 
     def _varying_blocks(self, page: Page) -> list[Block]:
         blocks, needed = page.blocks, max(2, CONSTANT_SHARE * len(self._pages))
-        varying = [block for block in blocks if self._slot_of[block.node].texts[block.text] < needed]
+        slots = [self._slot_of[block.node] for block in blocks]
+        varying = [block for block, slot in zip(blocks, slots) if max(slot.texts[block.text], slot.only_links) < needed]
         if len(self._pages) >= SURE_WITNESSES:
             return varying
         in_doubt = {self._slot_of[block.node] for block in varying}
@@ -213,6 +219,11 @@ def _ancestry(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
+def _is_link(block: Block) -> bool:
+    # A title often links to its own page.
+    return block.link_chars > len(block.text) / 2 and block.node.label.tag not in ("h1", "h2")
+
+
 def _key(label: Label) -> tuple:
     # Names after the first often tell a page's state or topic, and would keep equal nodes apart.
     return label.tag, label.names[:1]
