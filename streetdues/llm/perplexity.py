@@ -21,7 +21,9 @@ from streetdues.llm.arrays import Words, row_sums
 from streetdues.llm.mixing import END, BitCode, Mixer, count_bits, events_of
 from streetdues.llm.tasks import Batches, of_text, slices, sum_over_tasks, whole_text
 
-SLOTS = 1 << 22
+# New contexts keep turning up at about the square root of a corpus's size, and the count table grows so too.
+MIN_SLOTS, MAX_SLOTS = 1 << 22, 1 << 26
+_SLOTS_PER_ROOT_OF_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -48,11 +50,11 @@ class MixingModel:
         return of_text(spark, measure, "log10_probability double, bits_per_byte double", text)
 
 
-def learn_mixing_model(training: DataFrame, slots: int = SLOTS) -> MixingModel:
+def learn_mixing_model(training: DataFrame, max_slots: int = MAX_SLOTS) -> MixingModel:
     """Learn from the whole ``text`` of every row; null is empty, and a repeated row counts each time.
 
-    All contexts are hashed into a table of ``slots`` rows of 8 bytes, which is all that is broadcast.
-    Without any row, every byte costs 8 bits.
+    All contexts are hashed into a table that grows with the corpus, up to ``max_slots`` rows of 8 bytes;
+    that is all that is broadcast. Without any row, every byte costs 8 bits.
     """
     texts = training.select(whole_text().alias("text"))
 
@@ -63,7 +65,9 @@ def learn_mixing_model(training: DataFrame, slots: int = SLOTS) -> MixingModel:
             frequencies[END] += len(words.of_text) - 1
         return frequencies
 
-    code = BitCode.for_counts(sum_over_tasks(texts, tally_bytes, 256))
+    frequencies = sum_over_tasks(texts, tally_bytes, 256)
+    code = BitCode.for_counts(frequencies)
+    slots = min(max_slots, max(MIN_SLOTS, int(_SLOTS_PER_ROOT_OF_BYTES * math.sqrt(frequencies.sum()))))
 
     def tally_bits(batches: Batches) -> np.ndarray:
         table = np.zeros((slots, 2), np.uint32)

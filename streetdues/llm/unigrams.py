@@ -68,6 +68,7 @@ def score_unigrams(documents: DataFrame, model: UnigramModel, common_words: int
     """
     spark = documents.sparkSession
     common = spark.sparkContext.broadcast(_commonest(model.vocabulary, common_words))
+    total = model.n_tokens + SMOOTHING * (model.n_distinct + 1)
 
     def look_up(texts: pa.Array) -> pa.Array:
         words = Words.split(texts)
@@ -76,29 +77,27 @@ def score_unigrams(documents: DataFrame, model: UnigramModel, common_words: int
         counts = np.zeros(len(distinct))
         counts[places.drop_null()] = common.value["count"].filter(places.is_valid())
         is_rare = (counts == 0)[numbers]
-        logs = np.where(counts > 0, np.log10(counts + SMOOTHING), 0)[numbers]
+        logs = np.where(counts > 0, np.log10((counts + SMOOTHING) / total), 0)[numbers]
         rare = pa.ListArray.from_arrays(bounds_of(row_sums(is_rare, words.of_text)), distinct.take(numbers[is_rare]))
         columns = [np.diff(words.of_text), row_sums(logs, words.of_text, np.float64), rare]
         return pa.StructArray.from_arrays(columns, ["n_words", "log_counts", "rare"])
 
-    looked_up = of_text(spark, look_up, "n_words long, log_counts double, rare array<string>")
+    looked_up = of_text(spark, look_up, "n_words long, of_common double, rare array<string>")
     carried = F.struct(documents.drop("text", "n_tokens", "n_known", "base_score")["*"])
     rows = documents.select(carried.alias("carried"), looked_up.alias("found"))
     rows = write_aside(rows.select("carried", "found.*", F.monotonically_increasing_id().alias("row")))
 
     rare = lookup(rows.select("row", F.explode("rare").alias("word")), model.vocabulary, ["word"], "left")
     of_rare = rare.groupBy("row").agg(
-        F.sum(F.log10(F.zeroifnull("count") + SMOOTHING)).alias("rare_log_counts"),
+        F.sum(F.log10((F.zeroifnull("count") + SMOOTHING) / total)).alias("of_rare"),
         F.count_if(F.isnull("count")).alias("n_unknown"),
     )
-    n_tokens = F.col("n_words") + 1
-    log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts") + math.log10(model.n_texts + SMOOTHING)
-    log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
+    of_end = math.log10((model.n_texts + SMOOTHING) / total)
     return rows.join(of_rare, "row", "left").select(
         "carried.*",
-        n_tokens.alias("n_tokens"),
+        (F.col("n_words") + 1).alias("n_tokens"),
         (F.col("n_words") - F.zeroifnull("n_unknown") + int(model.n_texts > 0)).alias("n_known"),
-        (log_counts - n_tokens * log_total).alias("base_score"),
+        (F.col("of_common") + F.zeroifnull("of_rare") + of_end).alias("base_score"),
     )
 
 
