@@ -7,6 +7,8 @@ tables are treated as the docstring of the stage's operator says.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streetdues.llm import recipes
@@ -15,7 +17,7 @@ from streetdues.llm.language import keep_identified
 from streetdues.llm.packing import pack_pieces
 from streetdues.llm.quality import keep_good
 from streetdues.llm.simhash import drop_near_duplicates
-from streetdues.sources.scratch import write_aside
+from streetdues.sources.scratch import staged, write_aside
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet and read by the next."""
+    """Apply all stages to the folder's documents.
+
+    Each result is stored as Parquet and read by the next stage. All but the last are removed at the end.
+    """
     docs = recipes.table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = write_aside(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last) = STAGES
+    with ExitStack() as stored:
+        for _, stage in filters:
+            docs = stored.enter_context(staged(stage(spark, docs, sf_dir)))
+        return write_aside(last(spark, docs, sf_dir))
