@@ -72,7 +72,7 @@ class PositionalIndex:
         A phrase matches if every term occurs within ``slop`` words of where its rarest term puts it;
         of equally rare terms the first decides. Each match gives ``phrase_id``, ``document``, ``start``,
         ``length`` and ``displacement``, the sum of those distances, which is 0 for the exact phrase.
-        Phrases with a null id, a null term or no terms match nothing.
+        Phrases with a null id, a null or empty term, or no terms match nothing.
         """
         slots = write_aside(self._slots_by_rarity(phrases))
         rarest = self._starts(slots.where("rarity = 1"), 0)
@@ -97,7 +97,8 @@ class PositionalIndex:
 
     def _slots_by_rarity(self, phrases: DataFrame) -> DataFrame:
         """A row for each term of each phrase, numbered from the one with the shortest list."""
-        slots = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
+        slots = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
+        slots = slots.withColumn("term", F.nullif("term", F.lit(_END)))
         sizes = self.postings.groupBy("term").agg(F.count("*").alias("list_size"))
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("list_size"), "offset")
         return lookup(slots, sizes, ["term"], "left").withColumn("rarity", F.row_number().over(rarest_first))
