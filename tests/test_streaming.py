@@ -161,4 +161,4 @@ def test_a_stream_does_not_resume_under_other_rules(warehouse, inbox):
 def test_a_feed_in_a_single_file_can_be_streamed(warehouse, sample_dir):
     wait_for(ingest.start_late_closure_monitor(warehouse, sample_dir))
     figures = warehouse.read_table(ingest.LANDING_FIGURES)
-    assert_matches_sql(figures, statement("stream_late_closure_monitor"), sample_dir)
+    assert_matches_sql(figures, statement("landing_figures"), sample_dir)
