@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import sys
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetdues.llm.arrays import SPACE, all_characters, bounds_of, code_points, followed_by, row_sums
-from streetdues.llm.tasks import of_text, whole_text
+from streetdues.llm.tasks import of_text, whole_text, worker_model
 from streetdues.operators.ranking import top_per_key
 
 UNDETERMINED = "und"
@@ -195,6 +195,5 @@ def _letter_table() -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=1)
 def _worker_counters(references: tuple[bytes, ...]) -> list[PhraseCounter]:
-    return [PhraseCounter(reference) for reference in references]
+    return worker_model(references, lambda: [PhraseCounter(reference) for reference in references])

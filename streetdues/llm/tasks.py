@@ -6,7 +6,7 @@ Null texts arrive as empty ones, and bytes that are not UTF-8 as replacement cha
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,27 @@ SLICE_BYTES = 2 << 20
 _SUM_CHUNK = 1 << 15
 _SUM_FAN_IN = 1 << 10
 
+# Each batch is held several times outside the executor's heap, so Spark's default of 64 MB is too much.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 << 20
+
+_held_by_worker: dict[Hashable, object] = {}
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Send the package to the executors, and limit the size of Arrow batches unless the session does."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def worker_model[Model](key: Hashable, build: Callable[[], Model]) -> Model:
+    """A costly object that a Python worker keeps from task to task. It keeps one, whatever it ran before."""
+    if key not in _held_by_worker:
+        _held_by_worker.clear()
+        pa.default_memory_pool().release_unused()
+        _held_by_worker[key] = build()
+    return _held_by_worker[key]
+
 
 def whole_text(column: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
@@ -39,7 +60,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema) -> DataFrame:
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 
@@ -56,7 +77,7 @@ def of_text(
         runs = runs_within(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
         return pa.concat_arrays([compute(texts[run]) for run in runs])
 
-    ship_package(spark)
+    prepare_tasks(spark)
     return from_texts(whole_text(text))
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -22,12 +21,12 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
 from streetdues.llm.arrays import SPACE, bounds_of, from_binary, ragged_range, runs_within, to_binary
-from streetdues.llm.tasks import Batches, map_batches, slices, whole_text
+from streetdues.llm.tasks import Batches, map_batches, slices, whole_text, worker_model
 
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 48 << 20
-_LOOKUP_BYTES = 12 << 20
+_LOOKUP_BYTES = 16 << 20
 _IDS_AT_ONCE = 1 << 19
 _FRAGMENT_BYTES_PER_CALL = 1 << 13
 
@@ -137,11 +136,10 @@ class FragmentEncoder:
             self._ids = self._ids[: self._bounds[-1]]
 
 
-@lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> FragmentEncoder:
     # A task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return FragmentEncoder(definition)
+    return worker_model(definition, lambda: FragmentEncoder(definition))
 
 
 def _works_word_by_word(definition: dict) -> bool:
