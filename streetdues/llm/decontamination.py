@@ -57,7 +57,7 @@ def contamination(
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
     """The whole rows that ``contamination`` finds clean. Each is judged by its own text, whatever its id."""
     judged = contamination(documents.select(row_identity().alias("doc_id"), "text"), benchmark, **rule)
-    return without(documents, write_aside(judged.where("contaminated").select("doc_id")))
+    return without(documents, write_aside(judged.where("contaminated").select("doc_id").distinct()))
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:

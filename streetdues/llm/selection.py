@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streetdues.operators.joins import lookup
 from streetdues.operators.ranking import top_per_key
 
 BROADCAST_ROWS = 200_000
+BROADCAST_TEXT_BYTES = 16 << 20
 
 
 def row_identity() -> Column:
@@ -17,19 +19,24 @@ def row_identity() -> Column:
     )
 
 
-def keep_once(documents: DataFrame, identities: DataFrame) -> DataFrame:
-    """One row of ``documents`` for each distinct ``row_identity`` in the only column of ``identities``."""
-    rows = documents.select(row_identity().alias("identity"), F.struct("*").alias("row"))
-    once = top_per_key(rows, ["identity"], [F.col("identity")], 1, "copy")
-    return once.join(identities.toDF("identity").distinct(), "identity", "left_semi").select("row.*")
-
-
 def without(documents: DataFrame, identities: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose ``row_identity`` is not in the only column of stored ``identities``."""
-    rows = documents.select(row_identity().alias("identity"), F.struct("*").alias("row"))
-    return rows.join(broadcast_if_few(identities.toDF("identity")), "identity", "left_anti").select("row.*")
+    return _meeting(documents, identities, "left_anti").select("row.*")
+
+
+def one_of_each(documents: DataFrame, identities: DataFrame) -> DataFrame:
+    """One row of ``documents`` for each ``row_identity`` in the only column of stored ``identities``."""
+    wanted = _meeting(documents, identities, "left_semi")
+    return top_per_key(wanted, ["identity"], [F.col("identity")], 1, "copy").select("row.*")
 
 
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
-    """Mark a stored table of short rows for broadcasting if a count shows it to be small; else it is shuffled."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    """Mark a stored table for broadcasting if it has few rows and little text; otherwise it is shuffled."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind == "string")
+    n_rows, text_bytes = stored.agg(F.count("*"), F.zeroifnull(F.sum(sum(texts, F.lit(0))))).first()
+    return F.broadcast(stored) if n_rows <= BROADCAST_ROWS and text_bytes <= BROADCAST_TEXT_BYTES else stored
+
+
+def _meeting(documents: DataFrame, identities: DataFrame, how: str) -> DataFrame:
+    rows = documents.select(row_identity().alias("identity"), F.struct("*").alias("row"))
+    return lookup(rows, broadcast_if_few(identities.toDF("identity")), ["identity"], how)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from streetdues.llm.arrays import Words, bounds_of, ragged_range, row_numbers
-from streetdues.llm.selection import keep_once, row_identity
+from streetdues.llm.selection import one_of_each, row_identity, without
 from streetdues.llm.tasks import Batches, map_batches, of_text
 from streetdues.operators.components import connected_components, smallest_reachable
 from streetdues.operators.joins import lookup, salted_lookup
@@ -71,7 +71,10 @@ def drop_near_duplicates(
     """
     bits = fingerprint(documents.sparkSession, "text", shingle_words)
     printed = write_aside(documents.select(row_identity().alias("doc_id"), bits.alias("fingerprint")))
-    return keep_once(documents, _components(printed, radius).select("component_id"))
+    copies = group_fingerprints(printed, radius).groupBy("doc_id", F.expr("doc_id <=> component_id AS stays")).count()
+    surplus = write_aside(copies.where("count > 1 OR NOT stays"))
+    single, repeated = without(documents, surplus.select("doc_id")), surplus.where("stays").select("doc_id")
+    return single if repeated.isEmpty() else single.union(one_of_each(documents, repeated))
 
 
 def group_fingerprints(printed: DataFrame, radius: int = RADIUS, **sizes: int) -> DataFrame:
