@@ -29,12 +29,13 @@ from streetdues.llm.arrays import bounds_of, from_binary, to_binary
 from streetdues.llm.tasks import Batches, map_batches, slices, sum_over_tasks
 from streetdues.llm.tokenizing import ID_TYPE
 from streetdues.operators.ranking import running_totals
-from streetdues.session import shuffle_partitions
+from streetdues.session import shuffle_partitions, tasks_for
 from streetdues.sources.folders import Folder
 from streetdues.sources.scratch import staged
 
 BLOCK_BYTES = 1 << 20
 
+_USUAL_BYTES_PER_ID = 1.5
 _MAGIC = b"SVB1"
 _HEADER = struct.Struct("<4sIQI")
 _ENTRY = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("id_is_null", "?")])
@@ -55,17 +56,20 @@ def write_token_files(tokens: DataFrame, location: str, n_ids: int, block_bytes:
     """Write rows of integer ``doc_id`` and ``ids``, as ``tokenize`` makes them, to a new folder.
 
     All ids are below ``n_ids``. Ids of equal frequency are ranked by value. Null document ids come
-    first, and rows that share one are all written, ordered by their coded bytes. Null ``ids`` count
+    first, and rows that share one are all written, ordered by a hash of their ids. Null ``ids`` count
     as none. An empty table gives an empty index.
     """
     folder = Folder(tokens.sparkSession, location)
     rows = tokens.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))
-    with staged(rows) as stored:
-        id_of_rank = np.argsort(-_frequencies(stored, n_ids), kind="stable").astype(ID_TYPE)
+    with staged(rows.withColumn("place", _place())) as stored:
+        frequencies = _frequencies(stored, n_ids)
+        id_of_rank = np.argsort(-frequencies, kind="stable").astype(ID_TYPE)
         folder.create("ranks.bin", id_of_rank.tobytes())
-        # Range bounds are sampled from coded rows, which is cheap beside shuffling uncoded ones.
-        order = ("doc_id", F.xxhash64("control", "data"))
-        ordered = _coded(stored, id_of_rank).repartitionByRange(*order).sortWithinPartitions(*order)
+        # Rows are coded before they are shuffled. Spark's own ranges would code them all once more for a sample.
+        n_shards = tasks_for(tokens.sparkSession, int(_USUAL_BYTES_PER_ID * frequencies.sum()))
+        cuts = stored.approxQuantile("place", [number / n_shards for number in range(1, n_shards + 1)], 0.1 / n_shards)
+        dealt = _coded(stored, id_of_rank, cuts[:-1]).repartitionById(n_shards, "shard")
+        ordered = dealt.sortWithinPartitions("doc_id", "place", "control", "data")
         with staged(_write_shards(ordered, folder.location, block_bytes)) as blocks:
             index = running_totals(blocks, [F.col("shard"), F.col("offset")], {"start": F.col("n_tokens")})
             index.withColumn("start", F.expr("start - n_tokens")).write.parquet(f"{folder.location}/index")
@@ -108,17 +112,32 @@ def _frequencies(tokens: DataFrame, n_ids: int) -> np.ndarray:
     return sum_over_tasks(tokens.select("ids"), tally, n_ids)
 
 
-def _coded(tokens: DataFrame, id_of_rank: np.ndarray) -> DataFrame:
+def _place() -> Column:
+    """A number that never falls as ``doc_id`` rises, and that spreads the rows of one id by their tokens."""
+    spread = F.xxhash64("ids") / 2.0**66
+    return F.coalesce(F.col("doc_id") + spread, 2.0**64 * (spread - 1))
+
+
+def _coded(tokens: DataFrame, id_of_rank: np.ndarray, cuts: list[float]) -> DataFrame:
     rank_of_id = np.argsort(id_of_rank).astype(ID_TYPE)
 
     def encode(batches: Batches) -> Batches:
         for batch in slices(batches, "ids"):
             ids, bounds = from_binary(batch["ids"], ID_TYPE)
             control, data = streamvbyte.encode(rank_of_id.take(ids), bounds)
-            columns = [batch["doc_id"], np.diff(bounds), to_binary(*control), to_binary(*data)]
-            yield pa.record_batch(columns, names=["doc_id", "n_tokens", "control", "data"])
+            yield pa.record_batch(
+                {
+                    "shard": np.searchsorted(cuts, batch["place"]).astype(np.int32),
+                    "doc_id": batch["doc_id"],
+                    "place": batch["place"],
+                    "n_tokens": np.diff(bounds),
+                    "control": to_binary(*control),
+                    "data": to_binary(*data),
+                }
+            )
 
-    return map_batches(tokens, encode, "doc_id long, n_tokens long, control binary, data binary")
+    schema = "shard int, doc_id long, place double, n_tokens long, control binary, data binary"
+    return map_batches(tokens, encode, schema)
 
 
 def _write_shards(ordered: DataFrame, location: str, block_bytes: int) -> DataFrame:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
-from itertools import chain
+import re
+from collections.abc import Callable, Iterator
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +31,12 @@ _LOOKUP_BYTES = 16 << 20
 _IDS_AT_ONCE = 1 << 19
 _FRAGMENT_BYTES_PER_CALL = 1 << 13
 
-# Published split patterns in which white space never continues a token that holds anything else.
+# New fragments are tokenized this many to a text, with a word between them that none of them holds.
+_JOINED = 32
+_SEPARATOR = " ~"
+_JOINABLE = r"^[ \n][^~]*[\p{L}\p{N}\p{P}]$"
+
+# Published split patterns in which white space never continues another token, nor punctuation a word.
 _WORD_PATTERNS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+",
     r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",
@@ -75,7 +81,8 @@ class FragmentEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._cuts_at_spaces = _works_word_by_word(json.loads(definition))
+        can_cut = _works_word_by_word(json.loads(definition))
+        self._separator = self._encode_each([_SEPARATOR])[0].tolist() if can_cut else []
         self._memory = memory
         self._known = pa.array([], pa.string())
         self._ids = np.zeros(0, ID_TYPE)
@@ -98,13 +105,16 @@ class FragmentEncoder:
             yield run, self._ids[ragged_range(starts[numbers[part]], lengths[part])], bounds_of(sizes[run])
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """Where texts start, and where a blank or line end follows what is certainly not white space."""
+        """Where texts start, a blank or line end follows what is not white space, or ``,`` or ``.`` a letter."""
         is_cut = np.zeros(len(data) + 1, bool)
+        if self._separator:
+            last, following = data[1:-1], data[2:]
+            is_ink = (last > SPACE) & (last < 0x80)
+            wide = np.flatnonzero(last >= 0x80)
+            is_ink[wide] = ~_MAY_BE_WIDE_SPACE[data[wide]]
+            is_cut[2:-1] = is_ink & ((following == SPACE) | (following == ord("\n")))
+            is_cut[2:-1] |= (last - ord("a") < 26) & ((following == ord(",")) | (following == ord(".")))
         is_cut[text_bounds] = True
-        if self._cuts_at_spaces:
-            gaps = np.flatnonzero((data[2:] == SPACE) | (data[2:] == ord("\n")))
-            last = data[1:][gaps]
-            is_cut[2:][gaps[(last > SPACE) & ((last < 0x80) | ~_MAY_BE_WIDE_SPACE[data[gaps]])]] = True
         return np.flatnonzero(is_cut)
 
     def _entries_of(self, fragments: pa.Array) -> np.ndarray:
@@ -114,20 +124,31 @@ class FragmentEncoder:
         entries = np.full(len(fragments), -1)
         entries[asked[hits]] = hits
         new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._known) + np.arange(len(new))
-        self._learn(fragments.take(new))
+        joinable = np.asarray(pc.match_substring_regex(fragments.take(new), _JOINABLE)) & bool(self._separator)
+        for wanted, encode in ((new[joinable], self._encode_joined), (new[~joinable], self._encode_each)):
+            entries[wanted] = len(self._known) + np.arange(len(wanted))
+            self._learn(fragments.take(wanted), encode)
         return entries
 
-    def _learn(self, fragments: pa.Array) -> None:
-        ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for run in runs_within(pc.binary_length(fragments).to_numpy(), _FRAGMENT_BYTES_PER_CALL):
-            encoded = self._tokenizer.encode_batch_fast(fragments[run].to_pylist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encoded]
-            ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
-            lengths.append(np.fromiter(map(len, lists), np.int64))
+    def _learn(self, fragments: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+        runs = runs_within(pc.binary_length(fragments).to_numpy(), _FRAGMENT_BYTES_PER_CALL)
+        ids, lengths = zip((self._ids, np.diff(self._bounds)), *(encode(fragments[run].to_pylist()) for run in runs))
         self._known = pa.concat_arrays([self._known, fragments])
         self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
 
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
+        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE), np.fromiter(map(len, lists), np.int64)
+
+    def _encode_joined(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for fragments that can stand in one text, which spares the tokenizer's cost per text."""
+        ids, _ = self._encode_each([_SEPARATOR.join((*group, "")) for group in batched(fragments, _JOINED)])
+        ends = np.flatnonzero(ids == self._separator[0])
+        if len(ends) != len(fragments) or len(self._separator) > 1:
+            return self._encode_each(fragments)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
     def _forget_surplus(self) -> None:
         """Keep the fragments that were met first, since common ones are met early."""
         while self._known.nbytes + self._ids.nbytes > self._memory and len(self._known):
@@ -158,10 +179,7 @@ def _works_word_by_word(definition: dict) -> bool:
             for step in splitters
         )
         and any(step.get("invert") or step.get("use_regex") for step in splitters)
-        and not any(
-            token["rstrip"] or token["content"].split() != [token["content"]]
-            for token in definition["added_tokens"]
-        )
+        and not any(token["rstrip"] or re.search(r"[\s,.]", token["content"]) for token in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )
 
