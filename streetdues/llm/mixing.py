@@ -7,15 +7,17 @@ probability map then corrects the mixed prediction. Weights and map are learned
 bits, see them, take a gradient step, go on.
 
 All that a prediction depends on is packed into one 64-bit *event*: the four preceding bytes, the byte
-itself, and 24 bits of hash of the word so far. Equal events in a slice of texts are worked out once.
+itself, and 24 bits of hash of the word so far. Equal events are mostly worked out once.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from streetdues.llm.arrays import Words, bounds_of, ragged_range, row_sums, scrambled
 
@@ -31,6 +33,8 @@ _MAX_LOG_ODDS = 11.99
 _PRIOR_COUNT = np.float32(0.2)
 _WEIGHT_RATE, _MAP_RATE = 0.15, 0.02
 _EVENTS_AT_ONCE = 1 << 13
+_EVENTS_HELD = 1 << 21
+_REMEMBERED_BITS = 22
 
 # Before any learning, the mixer takes the mean of the five predictions.
 _FIRST_WEIGHTS = np.linspace(1, 1 / N_CONTEXTS, N_CONTEXTS, dtype=np.float32)[:, None]
@@ -51,14 +55,27 @@ def events_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
         events[bounds[:-1][np.diff(bounds) > place] + place] &= ~np.uint64((1 << 8 * (4 - place)) - 1)
 
     lengths = np.insert(np.diff(words.bounds), words.of_text[1:], 1)
-    word_start = np.repeat(bounds_of(lengths)[:-1], lengths)
-    picks = ((np.arange(len(data)) - word_start).astype(np.uint16) & 31) << 8 | data
+    starts = bounds_of(lengths)[:-1]
+    places = np.arange(len(data), dtype=np.uint16) - np.repeat(starts.astype(np.uint16), lengths)
     sums = np.zeros(len(data), np.uint32)
-    np.cumsum(_BYTE_HASHES.take(picks[:-1]), out=sums[1:])
-    events |= (sums - sums.take(word_start)).astype(np.uint64) << 40
+    np.cumsum(_BYTE_HASHES.take(((places & 31) << 8 | data)[:-1]), out=sums[1:], dtype=np.uint32)
+    sums -= np.repeat(sums[starts], lengths)
+    events.view("<u4")[1::2] |= sums << 8
     return events, bounds
 
 
+def tallied(slices: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct events of a few slices at a time, and how often each occurs."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for events in slices:
+        held.append(np.unique(events, return_counts=True))
+        if sum(len(distinct) for distinct, _ in held) > _EVENTS_HELD:
+            yield _merged(held)
+            held = []
+    if held:
+        yield _merged(held)
+
+
 @dataclass(frozen=True)
 class BitCode:
     """Each byte's path through a Huffman tree, as ragged arrays of the nodes passed and the bits taken."""
@@ -98,9 +115,8 @@ class Decisions:
         self.slots += self.nodes
 
 
-def count_bits(counts: np.ndarray, code: BitCode, events: np.ndarray) -> None:
-    """Add the bits of ``events`` to a table with a row of two counts for each slot."""
-    distinct, repeats = np.unique(events, return_counts=True)
+def count_bits(counts: np.ndarray, code: BitCode, distinct: np.ndarray, repeats: np.ndarray) -> None:
+    """Add the bits of ``tallied`` events to a table with a row of two counts for each slot."""
     for start in range(0, len(distinct), _EVENTS_AT_ONCE):
         part = slice(start, start + _EVENTS_AT_ONCE)
         made = Decisions(distinct[part], code, len(counts))
@@ -121,12 +137,11 @@ class Mixer:
         weights, self._corrections = np.split(self.parameters, [N_CONTEXTS * _N_GATES])
         self._weights = weights.reshape(N_CONTEXTS, _N_GATES)
 
-    def learn(self, events: np.ndarray) -> None:
-        """Predict ``events``, which the counts include, a few at a time, with an AdaGrad step after each few.
+    def learn(self, distinct: np.ndarray, repeats: np.ndarray) -> None:
+        """Predict ``tallied`` events, which the counts include, a few at a time, each time with an AdaGrad step.
 
         A bit's own occurrence is taken out of the counts first, or rare contexts would seem infallible.
         """
-        distinct, repeats = np.unique(events, return_counts=True)
         n_steps = max(min(len(distinct) // 64, 32), -(-len(distinct) // _EVENTS_AT_ONCE))
         for step in range(n_steps):
             made = Decisions(distinct[step::n_steps], self._code, len(self._counts))
@@ -145,7 +160,7 @@ class Mixer:
 
     def costs(self, events: np.ndarray) -> np.ndarray:
         """The number of bits that it takes to code each event."""
-        parts = []
+        parts = [np.zeros(0)]
         for start in range(0, len(events), _EVENTS_AT_ONCE):
             made = Decisions(events[start : start + _EVENTS_AT_ONCE], self._code, len(self._counts))
             _, _, mixed, cells = self._predict(made, counted=False)
@@ -171,5 +186,36 @@ class Mixer:
         return inputs, gates, mixed, cells
 
 
+class CostMemory:
+    """A mixer's costs, with the last event of each hash value remembered."""
+
+    def __init__(self, mixer: Mixer) -> None:
+        self._mixer = mixer
+        # No event has all its bits set, as none follows an end mark.
+        self._events = np.full(1 << _REMEMBERED_BITS, np.iinfo(np.uint64).max, np.uint64)
+        self._costs = np.zeros(1 << _REMEMBERED_BITS, np.float32)
+
+    def costs(self, events: np.ndarray) -> np.ndarray:
+        cells = self._cells(events)
+        costs, missed = self._costs.take(cells), np.flatnonzero(self._events.take(cells) != events)
+        encoded = pa.array(events.take(missed)).dictionary_encode()
+        new = encoded.dictionary.to_numpy()
+        costs[missed] = self._mixer.costs(new).take(encoded.indices)
+        self._events[cells[missed]], self._costs[cells[missed]] = events[missed], costs[missed]
+        return costs
+
+    @staticmethod
+    def _cells(events: np.ndarray) -> np.ndarray:
+        return (events * np.uint64(0x9E3779B97F4A7C15) >> (64 - _REMEMBERED_BITS)).view(np.int64)
+
+
+def _merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    events, repeats = map(np.concatenate, zip(*tallies))
+    order = np.argsort(events, kind="stable")
+    events = events.take(order)
+    firsts = np.flatnonzero(np.append(True, events[1:] != events[:-1]))
+    return events.take(firsts), np.add.reduceat(repeats.take(order), firsts)
+
+
 def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds))

@@ -9,8 +9,9 @@ learns its own mixer, and their parameters are averaged by how much each has see
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from streetdues.llm.arrays import Words, row_sums
-from streetdues.llm.mixing import END, BitCode, Mixer, count_bits, events_of
-from streetdues.llm.tasks import Batches, of_text, slices, sum_over_tasks, whole_text
+from streetdues.llm.mixing import END, BitCode, CostMemory, Mixer, count_bits, events_of, tallied
+from streetdues.llm.tasks import Batches, of_text, slices, sum_over_tasks, whole_text, worker_model
 
 # New contexts keep turning up at about the square root of a corpus's size, and the count table grows so too.
 MIN_SLOTS, MAX_SLOTS = 1 << 22, 1 << 26
@@ -31,6 +32,10 @@ class MixingModel:
     code: BitCode
     counts: Broadcast
     parameters: np.ndarray
+    identity: uuid.UUID = field(default_factory=uuid.uuid4)
+
+    def mixer(self) -> Mixer:
+        return Mixer(self.code, self.counts.value, self.parameters)
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """A struct of a text's ``log10_probability`` and its ``bits_per_byte``, the end mark being a byte.
@@ -41,9 +46,8 @@ class MixingModel:
 
         def measure(texts: pa.Array) -> pa.Array:
             events, bounds = events_of(Words.split(texts))
-            encoded = pa.array(events).dictionary_encode()
-            costs = Mixer(self.code, self.counts.value, self.parameters).costs(encoded.dictionary.to_numpy())
-            bits = row_sums(costs.take(encoded.indices), bounds, np.float64)
+            memory = worker_model(self.identity, lambda: CostMemory(self.mixer()))
+            bits = row_sums(memory.costs(events), bounds, np.float64)
             columns = [-bits * math.log10(2), bits / np.diff(bounds)]
             return pa.StructArray.from_arrays(columns, ["log10_probability", "bits_per_byte"])
 
@@ -71,8 +75,8 @@ def learn_mixing_model(training: DataFrame, max_slots: int = MAX_SLOTS) -> Mixin
 
     def tally_bits(batches: Batches) -> np.ndarray:
         table = np.zeros((slots, 2), np.uint32)
-        for words in _words(batches):
-            count_bits(table, code, events_of(words)[0])
+        for distinct, repeats in _events(batches):
+            count_bits(table, code, distinct, repeats)
         return table
 
     table = sum_over_tasks(texts, tally_bits, 2 * slots).astype(np.float32).reshape(slots, 2)
@@ -80,8 +84,8 @@ def learn_mixing_model(training: DataFrame, max_slots: int = MAX_SLOTS) -> Mixin
 
     def tally_parameters(batches: Batches) -> np.ndarray:
         mixer = Mixer(code, counts.value)
-        for words in _words(batches):
-            mixer.learn(events_of(words)[0])
+        for distinct, repeats in _events(batches):
+            mixer.learn(distinct, repeats)
         say = np.sqrt(mixer.squared_gradients)
         return np.stack((say * mixer.parameters, say))
 
@@ -91,3 +95,7 @@ def learn_mixing_model(training: DataFrame, max_slots: int = MAX_SLOTS) -> Mixin
 
 def _words(batches: Batches) -> Iterator[Words]:
     return (Words.split(batch["text"]) for batch in slices(batches))
+
+
+def _events(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return tallied(events_of(words)[0] for words in _words(batches))

@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from streetdues.llm import mixing
 from streetdues.llm.arrays import Words
-from streetdues.llm.mixing import Mixer, count_bits, events_of
+from streetdues.llm.mixing import CostMemory, Mixer, count_bits, events_of, tallied
 from streetdues.llm.perplexity import learn_mixing_model
 from streetdues.llm.unigrams import count_words, score_unigrams
 from tests.comparing import assert_rows, rows_of
@@ -52,19 +53,28 @@ def test_an_event_knows_only_the_bytes_before_it_in_its_own_text():
 
 def test_the_counts_of_all_tasks_add_up_to_those_of_one_pass(model):
     expected = np.zeros(model.counts.value.shape, np.uint32)
-    count_bits(expected, model.code, events(*(text for _, text in TRAINING)))
+    count_bits(expected, model.code, *np.unique(events(*(text for _, text in TRAINING)), return_counts=True))
     assert (model.counts.value == expected).all()
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
-    mixer, every_byte = Mixer(model.code, model.counts.value, model.parameters), np.arange(256, dtype=np.uint64) << 32
+    mixer, every_byte = model.mixer(), np.arange(256, dtype=np.uint64) << 32
     for event in events("Thaner on qzx 🌳"):
         assert np.exp2(-mixer.costs(event & ~every_byte[-1] | every_byte)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_learned_weights_beat_the_mean_of_the_predictors(model):
-    unseen, counts = events(prose(500, 2_000)), model.counts.value
-    assert Mixer(model.code, counts, model.parameters).costs(unseen).sum() < Mixer(model.code, counts).costs(unseen).sum()
+    unseen = events(prose(500, 2_000))
+    assert model.mixer().costs(unseen).sum() < Mixer(model.code, model.counts.value).costs(unseen).sum()
+
+
+def test_tallying_and_remembering_events_change_nothing(model, monkeypatch):
+    monkeypatch.setattr(mixing, "_EVENTS_HELD", 900)
+    monkeypatch.setattr(mixing, "_REMEMBERED_BITS", 8)
+    slices, memory = [events(prose(number // 2, 100)) for number in range(9)], CostMemory(model.mixer())
+    tallies = [Counter(dict(zip(*tally))) for tally in tallied(slices)]
+    assert 1 < len(tallies) < 9 and sum(tallies, Counter()) == Counter(np.concatenate(slices))
+    assert all(memory.costs(part) == pytest.approx(model.mixer().costs(part), rel=1e-5) for part in slices)
 
 
 def test_unseen_prose_costs_far_fewer_bits_than_its_shuffled_letters(spark, model):
