@@ -80,7 +80,7 @@ def score_unigrams(documents: DataFrame, model: UnigramModel, common_words: int
         logs = np.where(counts > 0, np.log10((counts + SMOOTHING) / total), 0)[numbers]
         rare = pa.ListArray.from_arrays(bounds_of(row_sums(is_rare, words.of_text)), distinct.take(numbers[is_rare]))
         columns = [np.diff(words.of_text), row_sums(logs, words.of_text, np.float64), rare]
-        return pa.StructArray.from_arrays(columns, ["n_words", "log_counts", "rare"])
+        return pa.StructArray.from_arrays(columns, ["n_words", "of_common", "rare"])
 
     looked_up = of_text(spark, look_up, "n_words long, of_common double, rare array<string>")
     carried = F.struct(documents.drop("text", "n_tokens", "n_known", "base_score")["*"])
