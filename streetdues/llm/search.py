@@ -3,7 +3,8 @@
 The index is a folder of ``vafile`` segments of bounded size and ``index``, a Parquet table of their
 names. A search deals blocks of queries and shelves of segment names out to tasks, so no indexed vector
 is shuffled. A task carries its queries' best scores from segment to segment, which rules out ever more
-vectors by their approximations alone, and reports ``k`` rows per query.
+vectors by their approximations alone, and reports ``k`` rows per query. Blocks and shelves have bounded
+sizes, so a larger search has more tasks and not longer ones.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ SEGMENT_VALUES = 1 << 21
 QUERY_BLOCK_VALUES = 1 << 20
 
 _BOUNDS_AT_ONCE = 1 << 20
+_SEGMENTS_PER_SHELF = 64
 
 
 def fixed_point(vector: Column | str, scale: int = SCALE) -> Column:
@@ -75,8 +77,9 @@ def top_k(
     location = files.full_location(spark, location)
     segments, asked = spark.read.parquet(f"{location}/index"), write_aside(_usable(queries).distinct())
     n_values = asked.agg(F.sum(F.size("vector") + k)).first()[0] or 1
-    n_blocks = math.ceil(n_values / block_values)
-    n_shelves = max(1, min(segments.count(), math.ceil(shuffle_partitions(spark) / n_blocks)))
+    n_blocks, n_segments = math.ceil(n_values / block_values), segments.count()
+    to_fill_tasks = min(n_segments, math.ceil(shuffle_partitions(spark) / n_blocks))
+    n_shelves = max(1, to_fill_tasks, n_segments // _SEGMENTS_PER_SHELF)
 
     def search(block: pa.Table, shelf: pa.Table) -> pa.Table:
         ids, vectors = block["vec_id"].to_pylist(), block["vector"].combine_chunks()
