@@ -22,9 +22,7 @@ def commonest_values(rows: DataFrame, value: Column, count: int) -> DataFrame:
         .selectExpr("total", "posexplode_outer(top) AS (place, found)")
         .groupBy("found.item")
         .agg(F.sum("found.count").alias("count"), F.expr("sum(IF(place > 0, 0, total)) AS total"))
-        .selectExpr(
-            f"slice(array_sort(collect_list(struct(item, count)), (a, b) -> int(sign(b.count - a.count))), 1, {count})",
-            "zeroifnull(sum(total))",
-        )
-        .toDF("Top", "Total")
+        .agg(F.expr("collect_list(struct(item, count)) FILTER (WHERE count > 0)"), F.zeroifnull(F.sum("total")))
+        .toDF("Found", "Total")
+        .selectExpr(f"slice(array_sort(Found, (a, b) -> int(sign(b.count - a.count))), 1, {count}) AS Top", "Total")
     )

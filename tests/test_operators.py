@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from streetdues.operators import sketches
 from streetdues.operators import cleaning, intervals
 from streetdues.operators.changes import as_upserts, row_changes
 from streetdues.operators.components import connected_components
@@ -189,3 +190,12 @@ def test_typo_join_finds_exactly_the_texts_one_edit_apart(spark, chance):
     lefts, rights = frame(spark, "a string", zip(left)), frame(spark, "b string", zip(right))
     found = one_edit_apart(lefts, "a", rights, "b")
     assert_rows(found, [pair for pair in itertools.product(left, right) if one_edit(*pair)])
+
+
+@pytest.mark.parametrize(("n_rows", "n_hot"), [(0, 0), (60_000, 0), (60_000, 20_000)])
+def test_sketches_of_several_lanes_find_a_hot_value_or_none(spark, monkeypatch, n_rows, n_hot):
+    monkeypatch.setattr(sketches, "_TASKS_PER_LANE", 2)
+    value = F.greatest("id", F.lit(n_hot - 1))
+    top, total = sketches.commonest_values(spark.range(n_rows, numPartitions=8), value, 100).first()
+    assert total == n_rows
+    assert [tuple(found) for found in top] == [(n_hot - 1, pytest.approx(n_hot, abs=n_rows / 50))] * bool(n_hot)
