@@ -1,5 +1,9 @@
 """Preparing a text corpus for training language models: extraction, filtering, scoring and packing.
 
-The operators take DataFrames and read only the columns that their docstrings name, so other
-columns may have any name. ``queries`` applies each operator to the tables of a data folder.
+``queries`` applies each operator to the tables of a data folder. Unless its docstring says otherwise, an operator
+
+- reads only the columns that it names, so other columns may have any name; a filter returns them unchanged;
+- works on the whole of a text, however long, and takes a null text for an empty one;
+- gives every row its own result, also a repeated row or one with a null id;
+- gives no rows for an empty table.
 """

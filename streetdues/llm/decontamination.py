@@ -29,7 +29,8 @@ def contamination(
 
     Null texts have no words, and an item without words has no window. Every row of ``documents`` gets
     its own result, also with a null or repeated id. An item with a null id hits words but is not
-    listed. Repeated items count once. With an empty benchmark nothing is hit.
+    listed. Repeated items count once. With an empty benchmark nothing is hit, and no documents give
+    no rows. Texts of any length are searched whole, and other columns are ignored.
     """
     windows = write_aside(_windows(benchmark, window_words))
     phrases = write_aside(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))

@@ -32,10 +32,12 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
 
     Blocks are in page order, joined by line breaks. The text is empty if the html is null or has no
     content. Pages whose address is null or names no host count as one site. Pages with the same text are
-    one witness for the template, so copies keep their content. Every row gets a result, whatever its id.
+    one witness for the template, so copies keep their content. Every row gets a result from its whole html,
+    whatever its id. Other columns are ignored, and an empty table gives no rows.
     """
     host = F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    rows = pages.select("page_id", "url", whole_text("html").alias("html"), F.xxhash64(F.coalesce(host, F.lit(""))).alias("site"))
+    site = F.xxhash64(F.coalesce(host, F.lit("")))
+    rows = pages.select("page_id", "url", whole_text("html").alias("html"), site.alias("site"))
     large = rows.groupBy("site").count().where(F.col("count") >= 2 * cohort_pages)
     largest = large.orderBy(F.desc("count"), "site").limit(_LARGEST_HOSTS)
     draw = F.xxhash64("page_id", "url")

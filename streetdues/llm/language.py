@@ -85,7 +85,10 @@ def learn_languages(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id`` and the fields of ``LanguageModel.identify`` for every row, also null-id and repeated ones."""
+    """``doc_id`` and the fields of ``LanguageModel.identify`` for every row, also null-id and repeated ones.
+
+    Texts of any length are parsed whole. Other columns are ignored, and an empty table gives no rows.
+    """
     found = documents.select("doc_id", model.identify(documents.sparkSession).alias("found"))
     return found.select("doc_id", "found.*")
 

@@ -41,7 +41,7 @@ class MixingModel:
         """A struct of a text's ``log10_probability`` and its ``bits_per_byte``, the end mark being a byte.
 
         Scoring teaches the model nothing, so equal texts get equal scores wherever they are. A null or
-        blank text is only the end mark.
+        blank text is only the end mark, and a long one is scored whole. No other column is read.
         """
 
         def measure(texts: pa.Array) -> pa.Array:

@@ -98,7 +98,11 @@ def learn_quality(
 
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` on) for every row, whatever its id."""
+    """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` on) for every row, whatever its id.
+
+    A score depends on the whole text alone, so repeated rows score alike, and null scores as empty text.
+    Other columns are ignored, and an empty table gives no rows.
+    """
     scored = documents.select("doc_id", model.score(documents.sparkSession).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -71,7 +71,7 @@ def top_k(
     With ``skip_own``, rows with the query's id are left out. Queries with a null id, vector or component
     take no part. A repeated query counts once, and different ones with one id share a list. The shorter
     of two vectors is filled up with zeros, and a score beyond 64 bits stops at the limit. Without
-    queries or indexed rows the result is empty.
+    queries or indexed rows the result is empty. Other columns are ignored.
     """
     spark = queries.sparkSession
     location = files.full_location(spark, location)

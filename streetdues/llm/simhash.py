@@ -56,7 +56,8 @@ def near_duplicate_groups(
     Fingerprints are linked if they differ in at most ``radius`` bits, and ``component_id`` is the
     smallest id that can be reached by links. Texts without words are linked through their fingerprint
     0. Repeated rows each get a result. A null id takes part, but names only a group without other
-    ids. An empty table gives no rows.
+    ids. All shingles of a long text vote, and a tied bit is 0. Other columns are ignored, and an empty
+    table gives no rows.
     """
     bits = fingerprint(documents.sparkSession, "text", shingle_words)
     return group_fingerprints(write_aside(documents.select("doc_id", bits.alias("fingerprint"))), radius)
@@ -120,7 +121,7 @@ def links(
 def _components(printed: DataFrame, radius: int, **sizes: int) -> DataFrame:
     """The ``component_id`` of each distinct fingerprint."""
     distinct = write_aside(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(write_aside(links(distinct, radius, **sizes)), "one", "other")
+    roots = connected_components(links(distinct, radius, **sizes), "one", "other")
     linked = write_aside(distinct.join(roots.withColumnRenamed("Node", "fingerprint"), "fingerprint"))
     smallest = linked.groupBy("Component").agg(F.min("first_id").alias("component_id"))
     named = salted_lookup(linked, smallest, ["Component"], ["fingerprint"])

@@ -57,7 +57,8 @@ def write_token_files(tokens: DataFrame, location: str, n_ids: int, block_bytes:
 
     All ids are below ``n_ids``. Ids of equal frequency are ranked by value. Null document ids come
     first, and rows that share one are all written, ordered by a hash of their ids. Null ``ids`` count
-    as none. An empty table gives an empty index.
+    as none, and a document larger than ``block_bytes`` is a block of its own. Other columns are ignored, and
+    an empty table gives an empty index.
     """
     folder = Folder(tokens.sparkSession, location)
     rows = tokens.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))

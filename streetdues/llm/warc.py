@@ -70,7 +70,8 @@ def write_archive(
     ``min_shared_bytes``, that with the smallest id is a response and the others revisit it. Null ids
     count as the largest. Rows that tie on the smallest id are all responses, and repeated rows give
     equal records. White space and control characters in an address are percent-encoded, and a null
-    address has no header. Records are dated ``captured``, by default now. An empty table gives an empty index.
+    address has no header. Records are dated ``captured``, by default now. A record larger than
+    ``frame_bytes`` gets a frame of its own. Other columns are ignored, and an empty table gives an empty index.
     """
     location = files.full_location(pages.sparkSession, location)
     date = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"

@@ -151,7 +151,8 @@ class Wrapper:
             if node.label.tag == "article":
                 return _with_descendants(page, {node})
         siblings = main.parent.children if main.parent else [main]
-        alike = {node for node in siblings if node.label == main.label and (node.label.names or node.label.tag == "section")}
+        is_telling = main.label.names or main.label.tag == "section"
+        alike = {node for node in siblings if is_telling and node.label == main.label}
         titles = {node for node in siblings[: siblings.index(main)] if node.label.tag == "h1"}
         return _with_descendants(page, {main} | alike | titles)
 

@@ -46,7 +46,7 @@ def test_contamination_equals_a_scan(spark, settings, monkeypatch, broadcast_row
     items = [(9, QUESTION), (9, QUESTION), (10, quoting(3, 16)), (None, "no id"), (2, "ÄÖ"), (3, "la " * 14)]
     items += [(4, None), (5, "?!"), (6, "word"), (7, "äö İı"), (8, prose(99, 30_000)[-90:])]
     texts = [QUESTION.upper().replace(" ", "_-"), quoting(0, 12), "No ID here", "la " * 40, f"{QUESTION} " * 3]
-    texts += [quoting(2, 15, 247), quoting(2, 15, 248), QUESTION.replace("q9", "q9 extra"), QUESTION.replace("q9", "q8")]
+    texts += [quoting(2, 15, 247), quoting(2, 15, 248), *(QUESTION.replace("q9", new) for new in ("q9 extra", "q8"))]
     rows = with_odd_rows(texts)
     expected = [(doc_id, *scanned(text, items)) for doc_id, text in rows]
     assert [row[-1] for row in expected[5:9]] == [True, False, False, False]
@@ -85,4 +85,5 @@ def test_phrase_and_proximity_search_equal_a_scan(spark, tmp_path, slop):
     index = PositionalIndex.build(documents(spark, enumerate(map(" ".join, texts))), str(tmp_path / "index"))
     unusable = [(None, ["a"]), (90, ["a", None]), (91, []), (92, None), (93, [""])]
     found = index.search(frame(spark, "phrase_id long, terms array<string>", [*enumerate(phrases), *unusable]), slop)
-    assert_rows(found.join(index.documents(), "document").select("phrase_id", "doc_id", "start", "displacement"), expected)
+    found = found.join(index.documents(), "document")
+    assert_rows(found.select("phrase_id", "doc_id", "start", "displacement"), expected)

@@ -28,7 +28,8 @@ LAYOUTS = {
         <footer>&copy; {advert}</footer></body></html>""",
     "anonymous": """<div class="k1">Welcome to the Gazette, which has been around for a very long time.</div>
         <div class="qa"><div class="zz"><ul>{menu}</ul></div>
-        <div class="xy"><h1><a href="/{number}">{title}</a></h1>{body}<p>Reprinting is not allowed.</p><ul>{menu}</ul></div>
+        <div class="xy"><h1><a href="/{number}">{title}</a></h1>{body}
+        <p>Reprinting is not allowed.</p><ul>{menu}</ul></div>
         <div class="uv"><div class="w"><b>Reader</b><p>{comment}</p></div></div></div><div class="ft">{advert}</div>""",
     "table": """<table><tr><td colspan=2>The Gazette<tr><td class=l><ul>{menu}</ul>
         <td class=r><h2>{title}</h2>{body}<tr><td class=b>{advert}</table>""",

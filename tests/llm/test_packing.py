@@ -92,7 +92,8 @@ def test_packed_pieces_fill_their_sequences_without_gaps_and_spell_their_documen
         assert 4 * offset == len(sequences[sequence_id]) <= 4 * 16 - len(ids)
         sequences[sequence_id] += ids
     assert_rows(assemble_sequences(packed).select("sequence_id", "ids"), list(sequences.items()))
-    assert list(sequences) == list(range(len(sequences))) and len(sequences) < 1.01 * sum(row[3] for row in expected) / 16
+    assert list(sequences) == list(range(len(sequences)))
+    assert len(sequences) < 1.01 * sum(row[3] for row in expected) / 16
 
 
 def test_no_pieces_pack_to_nothing_and_impossible_ones_are_refused(spark):

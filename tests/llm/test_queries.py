@@ -6,11 +6,14 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from streetdues.crosscheck import statement
 from streetdues.llm import queries
+from streetdues.llm.__main__ import main
 from streetdues.llm.recipes import table
-from tests.comparing import assert_matches_sql, rows_of
+from streetdues.llm.tokenizing import vocabulary_file
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 
 def remainder(doc_id: int, modulus: int) -> int:
@@ -41,3 +44,14 @@ def test_context_mixing_compresses_held_out_texts(spark, sample_dir):
     assert scores.held_out.tolist() == [remainder(doc_id, 5) == 1 for doc_id in scores.doc_id]
     assert set(scores.train_tokens) == {scores.n_tokens[~scores.held_out].sum()}
     assert (scores.score < 0).all() and scores.bits_per_byte[scores.held_out].median() < 2.8
+
+
+def test_the_command_line_stores_token_files_and_their_summary(spark, sample_dir, tmp_path):
+    main(["stored_token_ids", "--data", sample_dir, "--output", f"{tmp_path}/out", "--target", f"{tmp_path}/ids"])
+    tokenizer, start, expected = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json")), 0, []
+    for doc_id, text in sorted(rows_of(table(spark, sample_dir, "documents"), "doc_id", "text")):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+    assert start < sum(shard.stat().st_size for shard in tmp_path.rglob("*.svb")) < 1.7 * start

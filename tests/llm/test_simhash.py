@@ -45,7 +45,9 @@ def test_groups_of_texts_equal_all_pairs(spark):
     assert_rows(near_duplicate_groups(documents(spark, rows)), expected)
 
 
-@pytest.mark.parametrize(("radius", "neighbourhood_size", "tile_size"), [(3, 10**6, 99), (3, 40, 8), (0, 1, 8), (6, 99, 30)])
+@pytest.mark.parametrize(
+    ("radius", "neighbourhood_size", "tile_size"), [(3, 10**6, 99), (3, 40, 8), (0, 1, 8), (6, 99, 30)]
+)
 def test_no_way_of_dividing_the_work_loses_a_link(spark, radius, neighbourhood_size, tile_size):
     chance = random.Random(radius)
 

@@ -61,8 +61,9 @@ def test_files_give_back_every_document_in_order_of_id(spark, tmp_path):
     # What an attempt leaves behind when its executor is lost.
     (tmp_path / "shards" / "000000-lost.svb").write_bytes(b"SVB1")
 
-    expected = [(doc_id, [*encoders(name)[0].encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in rows]
-    doc_ids, starts, lengths, ids = zip(*sorted(rows_of(read_token_files(spark, str(tmp_path))), key=lambda row: row[1]))
+    plain, stored = encoders(name)[0], rows_of(read_token_files(spark, str(tmp_path)))
+    expected = [(doc_id, [*plain.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in rows]
+    doc_ids, starts, lengths, ids = zip(*sorted(stored, key=lambda row: row[1]))
     assert_rows(list(zip(doc_ids, (np.frombuffer(found, ID_TYPE).tolist() for found in ids))), expected)
     assert list(doc_ids) == sorted(doc_ids, key=lambda doc_id: -1 if doc_id is None else doc_id)
     assert list(starts) == list(accumulate(lengths[:-1], initial=0))
