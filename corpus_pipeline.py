@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. All but the
-last return whole rows of those documents. Null ids, null texts, repeated rows, further columns and empty
-tables are treated as the docstring of the stage's operator says.
+last return whole rows of those documents, with any further columns unchanged, whatever their names.
+
+Every stage judges a row by its whole text, however long, and not by its id, which may be null or shared.
+Nulls in other columns drop no row. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,27 +23,45 @@ from streetdues.sources.scratch import staged, write_aside
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the labelled languages."""
+    """Drop texts that are null, have no letter, or are not clearly in one of the labelled languages.
+
+    Rows without a ``lang`` teach nothing but are judged like the rest; if no row has one, none stays.
+    Repeated rows stay or go together.
+    """
     return keep_identified(docs, recipes.language_model(docs))
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that resemble those labelled as junk. If no document has a label, all stay."""
+    """Drop texts that resemble those labelled as junk.
+
+    A null text is scored as an empty one, a score on the threshold stays, and repeated rows stay or go
+    together. If no document has a label, all stay.
+    """
     return keep_good(docs, recipes.quality_model(docs, recipes.table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that with the smallest id. Blank texts are one group."""
+    """Keep one row of each group of near duplicates, that with the smallest id.
+
+    Null ids come last, and a repeated row stays once. Null and blank texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts of which a twentieth or more quotes the benchmark. Texts without words stay."""
+    """Drop texts of which a twentieth or more quotes the benchmark.
+
+    Null texts and those without words stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, recipes.table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List the token ids of each piece of each row, with its sequence and offset. Null texts are empty."""
+    """List the token ids of each piece of each row, with its sequence and offset.
+
+    A null or empty text is only its end id, a long one is cut into pieces, and a repeated row is packed
+    each time. Other columns are left behind.
+    """
     return pack_pieces(recipes.training_pieces(docs))
 
 
