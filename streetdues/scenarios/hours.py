@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetdues.operators.intervals import expand_days
-from streetdues.operators.joins import lookup, salted_lookup
+from streetdues.operators.joins import lookup
 from streetdues.operators.nested import unpivot_endpoints
 from streetdues.plans import calendars
 from streetdues.plans.gold import price_businesses
@@ -78,7 +78,8 @@ def closed_minutes(closures: DataFrame, policy: Policy = STANDARD, weekend: tupl
     times = (F.when(timed, F.expr(f"unix_seconds({time}) div 60")).alias(time) for time in (START, END))
     in_period = read_schedules(calendars.closures_in_period(closures, policy))
     described = ["StreetClosureId", *STREET_NAMES, *calendars.PERIOD_DATES, "Daily", "WeekdaysOnly", *times]
-    rows = unpivot_endpoints(materialize(in_period.select(described).distinct()), ["*"], STREET_NAMES, "ClosedStreetName")
+    scheduled = materialize(in_period.select(described).distinct())
+    rows = unpivot_endpoints(scheduled, ["*"], STREET_NAMES, "ClosedStreetName")
     period = [*calendars.PERIOD_KEY, *calendars.PERIOD_DATES]
     chosen = calendars.distinct_closure_streets(rows.select(*period), policy)
     counted = lookup(rows, chosen, period, "left_semi", null_safe=True)

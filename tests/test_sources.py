@@ -11,7 +11,7 @@ import pytest
 
 from streetdues.operators.nested import explode_features, flatten_features
 from streetdues.sources.business_json import read_json_documents
-from streetdues.sources.closure_csv import BYTE_ORDER_MARK, DOUBLED_QUOTES, HEADER, read_closure_files
+from streetdues.sources.closure_csv import BYTE_ORDER_MARK, DOUBLED_QUOTES, HEADER, read_closure_files, read_raw_csv
 from streetdues.sources.export import export_csv, read_csv_export
 from streetdues.sources.feeds import BUSINESS_FILES, CLOSURE_FILES
 from streetdues.sources.scratch import new_folder, shared_folder
@@ -30,6 +30,11 @@ def unpacked(spark, data_dir: str, feed, folder: Path) -> str:
     return str(folder)
 
 
+def test_any_csv_file_can_be_read_as_text_under_its_own_header(spark, tmp_path):
+    (tmp_path / "other.csv").write_text("code;name\n007;\n")
+    assert read_raw_csv(spark, str(tmp_path), sep=";").first().asDict() == {"code": "007", "name": None}
+
+
 def test_csv_fields_are_split_but_not_otherwise_touched(spark, tmp_path):
     cases = {
         "a,b,c": ("a", "b", "c"),
