@@ -10,9 +10,8 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from streetdues.operators import sketches
-from streetdues.operators import cleaning, intervals
-from streetdues.operators.changes import as_upserts, row_changes
+from streetdues.operators import cleaning, intervals, sketches
+from streetdues.operators.changes import row_changes
 from streetdues.operators.components import connected_components
 from streetdues.operators.history import change_history
 from streetdues.operators.joins import lookup, salted_lookup
@@ -66,8 +65,8 @@ def test_salting_changes_no_row_even_if_the_census_is_wrong(spark, how):
 def test_row_changes_are_inserts_updates_and_deletes(spark):
     old = frame(spark, "key int, value double", [(None, 1.0), (1, math.nan), (2, 2.0), (3, None)])
     new = frame(spark, "key int, value double", [(None, 5.0), (1, math.nan), (3, None), (4, 4.0)])
-    upserts = as_upserts(row_changes(old, new, ["key"]), "gone")
-    assert_rows(upserts, [(None, 5.0, False), (2, 2.0, True), (4, 4.0, False)])
+    changes = row_changes(old, new, ["key"]).select("Old.*", "New.*")
+    assert_rows(changes, [(None, 1.0, None, 5.0), (2, 2.0, None, None), (None, None, 4, 4.0)])
 
 
 def test_positions_and_running_totals_carry_over_between_ranges(spark, settings, chance):
