@@ -14,9 +14,10 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import takewhile
 from operator import itemgetter
 
 from streetdues.llm.dom import Block, Label, Node, Page
@@ -117,7 +118,9 @@ class Wrapper:
             # Where the site keeps its text counts for more than what is longest on this one page.
             main = max(of_page, key=lambda node: of_page[node] + 2 * of_site[self._slot_of[node]], default=None)
             inside = self._region(page, main)
-            return "\n".join(block.text for block in blocks if block.node in inside)
+            before, article = takewhile(lambda block: block.node not in inside, blocks), _within(blocks, inside)
+            title = [] if _titles(article) or not article else _titles(before)[-1:]
+            return "\n".join(block.text for block in title + article)
 
         return list(map(main_text, self._pages, contents, shares))
 
@@ -144,7 +147,7 @@ class Wrapper:
         return [block for block in blocks if self._slot_of[block.node] in in_doubt or block.node in in_article]
 
     def _region(self, page: Page, main: Node | None) -> set[Node]:
-        """The article element around ``main``, or else ``main`` with its like siblings and a title before them."""
+        """The article element around ``main``, or else ``main`` with its like siblings."""
         if main is None:
             return set()
         for node in _ancestry(main):
@@ -153,8 +156,7 @@ class Wrapper:
         siblings = main.parent.children if main.parent else [main]
         is_telling = main.label.names or main.label.tag == "section"
         alike = {node for node in siblings if is_telling and node.label == main.label}
-        titles = {node for node in siblings[: siblings.index(main)] if node.label.tag == "h1"}
-        return _with_descendants(page, {main} | alike | titles)
+        return _with_descendants(page, {main} | alike)
 
 
 def _merge_children(shape: Shape, slot: Slot) -> dict[Shape, Slot]:
@@ -177,14 +179,14 @@ def _without_furniture(page: Page) -> Page:
     articles = [node for node in page.nodes if _is_article(node.label)]
     in_article = _with_descendants(page, set(articles))
     titles = [node for node in page.nodes if node.label.tag == "h1"]
-    heart = next((node for node in titles if node in in_article), None) or next(iter(articles or titles), None)
+    heart = next((node for node in titles if node in in_article), None) or next(iter(articles or titles[::-1]), None)
     around_heart = set(_ancestry(heart))
     declared = {
         node
         for node in page.nodes
         if node.label.hidden
         or node.label.tag in _FURNITURE_TAGS
-        or (_is_header(node.label) and node not in in_article)
+        or (_is_header(node.label) and node not in in_article and not (node in around_heart and node.parent.parent))
         or (_is_named_furniture(node.label) and node not in around_heart)
     }
     furniture = _with_descendants(page, declared)
@@ -192,21 +194,39 @@ def _without_furniture(page: Page) -> Page:
     return page
 
 
+def _within(blocks: list[Block], nodes: set[Node]) -> list[Block]:
+    return [block for block in blocks if block.node in nodes]
+
+
+def _titles(blocks: Iterable[Block]) -> list[Block]:
+    return [block for block in blocks if block.node.label.tag == "h1"]
+
+
 def _container_shares(page: Page, blocks: list[Block]) -> dict[Node, float]:
-    """Each container's share of the text outside links. Text in a container within it counts half."""
+    """Each container's share of the text outside links.
+
+    Text in a container within it counts half, and paragraphs that stand beside the title count triple.
+    """
     mass: defaultdict[Node, float] = defaultdict(float)
-    for block in blocks:
-        mass[block.node] += len(block.text) - block.link_chars
+    titled = {_container_of(block.node): 0.0 for block in _titles(blocks)}
+    for node, text, link_chars in blocks:
+        mass[node] += len(text) - link_chars
+        if (container := _container_of(node if node.children else node.parent)) in titled:
+            titled[container] += 2 * (len(text) - link_chars)
     total, shares = sum(mass.values()), {}
     for node in reversed(page.nodes):
         if amount := mass.get(node):
             if node.label.tag in _CONTAINER_TAGS:
-                shares[node] = amount / total + _is_article(node.label)
+                shares[node] = (amount + titled.get(node, 0)) / total + _is_article(node.label)
                 amount /= 2
             mass[node.parent] += amount
     return shares
 
 
+def _container_of(node: Node | None) -> Node | None:
+    return next((above for above in _ancestry(node) if above.label.tag in _CONTAINER_TAGS), None)
+
+
 def _with_descendants(page: Page, nodes: set[Node]) -> set[Node]:
     for node in page.nodes:
         if node.parent in nodes:

@@ -31,6 +31,12 @@ LAYOUTS = {
         <div class="xy"><h1><a href="/{number}">{title}</a></h1>{body}
         <p>Reprinting is not allowed.</p><ul>{menu}</ul></div>
         <div class="uv"><div class="w"><b>Reader</b><p>{comment}</p></div></div></div><div class="ft">{advert}</div>""",
+    "bare": """<div><h1>The Gazette</h1></div><div><ul>{menu}</ul></div><div><h1>{title}</h1>{divs}</div>
+        <div><h3>Have your say</h3><div><p>{comment}</p></div><div><p>{comment} {advert}</p></div></div>""",
+    "chatty": """<div class="a"><div class="b"><header><h1>{title}</h1></header>{body}</div>
+        <div class="c"><p>{comment}<p>{comment} {comment}<p>{advert} {comment} {comment}</div></div>""",
+    "split": """<header><h1>The Gazette</h1></header><div class="with-sidebar"><div class="t"><h1>{title}</h1></div>
+        <div class="x">{body}</div><div class="y"><p>{comment}</div><div class="sidebar">{advert}</div></div>""",
     "table": """<table><tr><td colspan=2>The Gazette<tr><td class=l><ul>{menu}</ul>
         <td class=r><h2>{title}</h2>{body}<tr><td class=b>{advert}</table>""",
 }
@@ -45,6 +51,7 @@ def site(layout: str, n_pages: int) -> list[tuple[str, str]]:
             number=number,
             title=title,
             body="".join(f"<p>{text.replace(' ', ' \n <i></i>', 1)}" for text in paragraphs),
+            divs="".join(f"<div>{text}</div>" for text in paragraphs),
             menu="".join(f'<li><a href="/{n}">{prose(number + n, 3)}</a>' for n in range(5)),
             advert=prose(-number, 8),
             comment=prose(number + 7, 12 if number % 4 else 60),
