@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetdues.functions.utc import SECONDS_PER_DAY
-from streetdues.operators.joins import lookup
+from streetdues.operators.joins import salted_lookup
 from streetdues.sources.scratch import materialize, write_aside
 
 VERSIONS_PER_TASK = 10_000
@@ -54,7 +54,9 @@ def change_history(
     if hot_keys.isEmpty():
         return in_one_window(versions)
     hot_keys = write_aside(hot_keys)
-    ordinary, hot = (lookup(versions, hot_keys, [key], how) for how in ("left_anti", "left_semi"))
+    ordinary, hot = (
+        salted_lookup(versions, hot_keys, [key], versions.columns, how) for how in ("left_anti", "left_semi")
+    )
     return in_one_window(ordinary).unionByName(in_slices(hot))
 
 

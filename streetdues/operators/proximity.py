@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetdues.operators.joins import lookup, salted_lookup
+from streetdues.operators.joins import salted_lookup
 from streetdues.session import side_by_side
 from streetdues.sources.scratch import write_aside
 
@@ -77,9 +77,10 @@ def _levels(points: DataFrame, side: float, points_per_visit: int) -> Iterator[_
             yield _Level(side, placed)
             return
         crowded = write_aside(crowded)
-        sites = write_aside(lookup(placed, crowded, _CELL, "left_semi"))
+        sparse, dense = (salted_lookup(placed, crowded, _CELL, ["Id"], how) for how in ("left_anti", "left_semi"))
+        sites = write_aside(dense)
         sub_cells = _in_cells(_bounding_boxes(sites, side / _SPLIT), side)
-        yield _Level(side, write_aside(lookup(placed, crowded, _CELL, "left_anti").unionByName(sub_cells)))
+        yield _Level(side, write_aside(sparse.unionByName(sub_cells)))
         # A circle's rim crosses many of the smaller cells, so each of them may list fewer points.
         side, capacity = side / _SPLIT, max(1, points_per_visit // 8)
 
