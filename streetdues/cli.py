@@ -171,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command(_run, csv, rules)
     run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("--data", required=True, help="a folder of feed tables, or a warehouse")
+    run.add_argument("--data", required=True, help="a folder of feed tables, a warehouse, or catalog:[prefix]")
     run.add_argument("--target", help="where the job keeps its tables, export or model")
     run.add_argument("--namespace-prefix", help="put before bronze, silver and gold")
     run.add_argument("--output", help="a new folder for the result, as Parquet")

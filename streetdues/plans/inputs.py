@@ -2,6 +2,9 @@
 
 A data folder either holds the feed tables, which are then cleaned on the fly, or is a warehouse,
 whose stored tables are used. Only jobs about arrival times or landed files need the feeds.
+
+In place of a folder, ``catalog:`` and a namespace prefix stand for the bronze and silver tables that the
+catalog has under their usual names, whoever wrote them.
 """
 
 from __future__ import annotations
@@ -10,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streetdues.plans import gold, silver, tables
 from streetdues.policy import Period, Policy
+from streetdues.sources import catalog
 from streetdues.sources.feeds import BUSINESS_PAGES, RAW_CLOSURES, Feed, read_feeds
 from streetdues.sources.folders import Folder
-from streetdues.sources.warehouse import LAYERS, Warehouse
+from streetdues.sources.warehouse import LAYERS, Table, Warehouse
+
+CATALOG = "catalog:"
 
 
 def holds_feed(spark: SparkSession, data_dir: str, feed: Feed) -> bool:
-    """True if the data folder holds ``feed``, and false if it is a warehouse."""
+    """True if the data folder holds ``feed``, and false if it is a warehouse or the catalog."""
+    if data_dir.startswith(CATALOG):
+        return False
     if Folder(spark, feed.location(data_dir)).exists():
         return True
     if not any(map(Folder(spark, data_dir).exists, LAYERS)):
@@ -28,20 +36,20 @@ def load_closure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closure lines as they were received, every column as text."""
     if holds_feed(spark, data_dir, RAW_CLOSURES):
         return RAW_CLOSURES.read(spark, data_dir)
-    return Warehouse(spark, data_dir).read_table(tables.BRONZE_CLOSURES)
+    return _stored(spark, data_dir, tables.BRONZE_CLOSURES)
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register's replies as they were received, each with its list of ``features``."""
     if holds_feed(spark, data_dir, BUSINESS_PAGES):
         return BUSINESS_PAGES.read(spark, data_dir)
-    return Warehouse(spark, data_dir).read_table(tables.BRONZE_BUSINESSES)
+    return _stored(spark, data_dir, tables.BRONZE_BUSINESSES)
 
 
 def load_closures(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The clean closures. With a ``period``, those that cannot reach into it may be left out."""
     if not holds_feed(spark, data_dir, RAW_CLOSURES):
-        return Warehouse(spark, data_dir).read_table(tables.SILVER_CLOSURES)
+        return _stored(spark, data_dir, tables.SILVER_CLOSURES)
     lines = RAW_CLOSURES.read(spark, data_dir)
     return silver.clean_closures(silver.lines_of_years(lines, period) if period else lines)
 
@@ -62,7 +70,7 @@ def load_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each business."""
     if holds_feed(spark, data_dir, BUSINESS_PAGES):
         return silver.clean_businesses(BUSINESS_PAGES.read(spark, data_dir))
-    return Warehouse(spark, data_dir).read_table(tables.SILVER_BUSINESSES)
+    return _stored(spark, data_dir, tables.SILVER_BUSINESSES)
 
 
 def load_silver(spark: SparkSession, data_dir: str, period: Period | None = None) -> silver.Silver:
@@ -89,3 +97,9 @@ def load_paid(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
 def load_paid_and_unpaid(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
     """All businesses, with ``Paid`` and the amounts of those that ``policy`` pays."""
     return gold.paid_and_unpaid_businesses(load_silver(spark, data_dir, policy.period), policy)
+
+
+def _stored(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    if data_dir.startswith(CATALOG):
+        return catalog.read_table(spark, f"{data_dir.removeprefix(CATALOG)}{table.layer}.{table.name}")
+    return Warehouse(spark, data_dir).read_table(table)

@@ -110,6 +110,9 @@ class Warehouse:
             self._locations[table] = (root if found and not is_scratch(root) else self.root) + inside
         return self._locations[table]
 
+    def is_listed(self, table: Table) -> bool:
+        return table.listed and self.namespace_prefix is not None
+
     def catalog_name(self, table: Table) -> str:
         return f"{self.namespace_prefix or ''}{table.layer}.{table.name}"
 
@@ -195,7 +198,7 @@ class Warehouse:
     def publish(self, table: Table, edition: Edition) -> None:
         """Make a completely written edition the current one. Subclasses can audit it first."""
         self._editions(table).switch_to(edition)
-        if self._is_listed(table):
+        if self.is_listed(table):
             self._register(table, edition)
 
     def _register(self, table: Table, edition: Edition) -> None:
@@ -215,11 +218,8 @@ class Warehouse:
         is_ours = entry.location.startswith(location) or is_scratch(entry.location)
         return entry.kind != "MANAGED" and (self._has_root or is_ours)
 
-    def _is_listed(self, table: Table) -> bool:
-        return table.listed and self.namespace_prefix is not None
-
     def _entry(self, table: Table) -> catalog.Entry | None:
-        return catalog.describe(self.spark, self.catalog_name(table)) if self._is_listed(table) else None
+        return catalog.describe(self.spark, self.catalog_name(table)) if self.is_listed(table) else None
 
     def _editions(self, table: Table) -> Editions:
         return Editions(self.spark, self.location(table))

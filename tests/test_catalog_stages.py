@@ -46,6 +46,15 @@ def test_stages_run_alone_and_again_on_tables_of_another_writer(spark, own):
     assert {catalog.describe(spark, name)[1:3] for name in (clean[0], *priced)} == {("MANAGED", "orc")}
 
 
+def test_jobs_read_silver_tables_of_another_writer_from_the_catalog(spark, warehouse):
+    prefix = warehouse.namespace_prefix
+    catalog.ensure_layer(spark, f"{prefix}silver")
+    for rows, table in zip(silver_of(spark, CLOSURES, BUSINESSES), (tables.SILVER_BUSINESSES, tables.SILVER_CLOSURES)):
+        rows.write.saveAsTable(warehouse.catalog_name(table))
+    payouts = jobs.gold_business_compensation(spark, f"catalog:{prefix}", namespace_prefix=prefix)
+    assert_rows(payouts.select("BusinessId", "TotalCompensation"), [(1, 6_000), (None, 1_500)])
+
+
 def test_only_the_business_stage_replaces_a_schema(spark, own):
     clean = silver_of(spark, CLOSURES, BUSINESSES)
     given = {"lines": raw_closures(spark, CLOSURES), "pages": pages(spark, BUSINESSES), **clean._asdict()}
