@@ -15,7 +15,7 @@ from tests.building import frame
 CLASHING = """component_id copy count document draw fingerprint found identity ids label length name offset
     part payload piece position predicted rank row score sequence_id site start term""".split()
 
-ODD_TEXTS = [None, "", " \t\r\n", "12 + 34", "Word", "two WORDS", "ÄÖ İı ß 🌳 é", "a\x00b\xa0c  d\x1ce"]
+ODD_TEXTS = [None, "", " \t\r\n", "12 + 34", "Word", "two WORDS", "ÄÖ İı ß 🌳 e\u0301", "a\x00b\xa0c\u2003 d\x1ce"]
 
 
 def prose(seed: int, n_words: int, syllables: str = "th an er on re in ed st ou ing") -> str:

@@ -23,7 +23,7 @@ from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import documents, prose, with_clashes, with_odd_rows
 
 TOKENS = "doc_id long, ids binary"
-FRAGMENTS = [*" \n\t\r\xa0 　\x85\x1c'.,~1aAΣé́🌳", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\xa0\u2003\u3000\x85\x1c'.,~1aAΣé\u0301🌳", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @cache
