@@ -22,7 +22,6 @@ _TIME_SHAPES = {
 }
 
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
-_NUMBER = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 
 def parse_integer(text: Column, strict: bool = False) -> Column:
@@ -31,18 +30,6 @@ def parse_integer(text: Column, strict: bool = False) -> Column:
     return _or_fail(value, text, "integer") if strict else value
 
 
-def parse_number(text: Column) -> Column:
-    """A double written in decimal or scientific notation."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
-
-
-def parse_whole_number(text: Column) -> Column:
-    """A 64-bit integer in any notation of a number, so ``5.0`` and ``5e2`` count but ``5.5`` not."""
-    exact = text.try_cast("decimal(38,18)")
-    from_decimal = F.when(exact % 1 == 0, exact.try_cast("long"))
-    return F.coalesce(text.try_cast("long"), F.when(text.rlike(_NUMBER), from_decimal))
-
-
 def parse_timestamp(text: Column, time_format: str, strict: bool = False) -> Column:
     """A real UTC time written exactly as ``CLOSURE_TIME`` or ``REGISTER_TIME`` says.
 

@@ -96,6 +96,7 @@ class Warehouse:
         self.buckets = buckets
         self._has_root = bool(root)
         self._locations: dict[Table, str] = {}
+        self._entries_before_write: dict[Table, catalog.Entry | None] = {}
 
     @classmethod
     def private_unless_at(cls, spark: SparkSession, root: str | None, namespace_prefix: str = "") -> Warehouse:
@@ -200,6 +201,7 @@ class Warehouse:
         self._editions(table).switch_to(edition)
         if self.is_listed(table):
             self._register(table, edition)
+            del self._entries_before_write[table]
 
     def _register(self, table: Table, edition: Edition) -> None:
         """Point the table's name at its files. A name that must not move gets a copy of the rows instead."""
@@ -219,14 +221,17 @@ class Warehouse:
         return entry.kind != "MANAGED" and (self._has_root or is_ours)
 
     def _entry(self, table: Table) -> catalog.Entry | None:
-        return catalog.describe(self.spark, self.catalog_name(table)) if self.is_listed(table) else None
+        if self.is_listed(table) and table not in self._entries_before_write:
+            self._entries_before_write[table] = catalog.describe(self.spark, self.catalog_name(table))
+        return self._entries_before_write.get(table)
 
     def _editions(self, table: Table) -> Editions:
         return Editions(self.spark, self.location(table))
 
     def _conform(self, rows: DataFrame, table: Table) -> DataFrame:
+        self._entries_before_write.pop(table, None)
         if entry := self._entry(table):
-            rows = catalog.conform(rows, entry.columns, self.catalog_name(table)).select(*rows.columns)
+            catalog.conform(rows, entry.columns, self.catalog_name(table))
         if last := self.last_edition(table):
             rows = catalog.conform(rows, catalog.column_types(_schema(last)), self.catalog_name(table))
         return rows

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from streetdues.functions import parsing, utc
+from streetdues.functions import marked_json, parsing, utc
 from tests.building import frame
 from tests.comparing import assert_rows
 
@@ -25,6 +25,10 @@ def expect(spark, settings, request):
     return check
 
 
+def of_json_string(reader):
+    return lambda _: F.expr(reader("concat(' ', given)"))
+
+
 def test_integers_are_ascii_digits_within_32_bits(expect):
     readable = {"5": 5, " 5 ": 5, "\t5\n": 5, "+5": 5, "-05": -5, "2147483647": 2**31 - 1}
     unreadable = [None, "", " ", "1.5", "5.", "1e2", "+", "5 5", "2147483648", "\x005", "\xa05", "٥"]
@@ -32,9 +36,9 @@ def test_integers_are_ascii_digits_within_32_bits(expect):
 
 
 def test_numbers_sent_as_text(expect):
-    expect(parsing.parse_number, {"61.0": 61.0, "-1e2": -100.0, ".5": 0.5, "5d": None, "NaN": None})
+    expect(of_json_string(marked_json.as_double), {"61.0": 61.0, "-1e2": -100.0, ".5": 0.5, "5d": None, "NaN": None})
     expect(
-        parsing.parse_whole_number,
+        of_json_string(marked_json.as_long),
         {"5.0": 5, "5e2": 500, str(2**63 - 1): 2**63 - 1, str(2**63): None, "5.5": None, "1e99": None},
     )
 
