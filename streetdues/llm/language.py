@@ -33,6 +33,8 @@ PASSAGES = 600
 PASSAGE_CHARS = 128
 MIN_SCORE = 0.5
 
+_LETTER = r"\p{L}"
+
 # Pads the last window of a text. It leaves the automaton's state and the count of phrases alone.
 _PADDING = 0
 
@@ -70,7 +72,7 @@ def learn_languages(
     The sample is bounded: for each language, ``passages`` different texts chosen by hash give
     ``passage_chars`` characters each, from a place chosen by hash. Copies therefore count once.
     """
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     rows = rows.select("lang", whole_text().alias("text"), (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
     # Only draws that can be among the lowest travel, so a task gets a bounded number however many tasks send them.
     sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).collect()
@@ -94,7 +96,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The whole rows whose text is in a learned language with a score of at least ``min_score``."""
+    """The whole rows whose text is in a learned language with a score of at least ``min_score``.
+
+    If no language was learned there is nothing to judge by, and every text with a letter stays.
+    """
+    if not model.languages:
+        return documents.where(whole_text().rlike(_LETTER))
     found = model.identify(documents.sparkSession)
     return documents.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
@@ -164,7 +171,7 @@ def count_phrases(texts: list[bytes], counters: list[PhraseCounter]) -> np.ndarr
 def _identify(model: LanguageModel, texts: pa.Array) -> pa.Array:
     spelled = _letters(texts)
     sizes = np.array([len(text) for text in spelled])
-    known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) & bool(model.languages)
+    known = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False) & bool(model.languages)
     names, scores, rates = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
     if known.any():
         phrase_bits = np.log2([max(len(reference), 256) for reference in model.references])

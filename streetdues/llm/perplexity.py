@@ -23,7 +23,7 @@ from streetdues.llm.mixing import END, BitCode, CostMemory, Mixer, count_bits, e
 from streetdues.llm.tasks import Batches, of_text, slices, sum_over_tasks, whole_text, worker_model
 
 # New contexts keep turning up at about the square root of a corpus's size, and the count table grows so too.
-MIN_SLOTS, MAX_SLOTS = 1 << 22, 1 << 26
+MIN_SLOTS, MAX_SLOTS = 1 << 22, 1 << 24
 _SLOTS_PER_ROOT_OF_BYTES = 128
 
 

@@ -58,7 +58,10 @@ class QualityModel:
     probabilities: np.ndarray
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
-        """The probability that a text is of good quality. A null text is scored as an empty one."""
+        """The probability that a text is of good quality. A null text is scored as an empty one.
+
+        A text that resembles no example gets the ridge score of the average one.
+        """
 
         def probability(texts: pa.Array) -> pa.Array:
             ridge = self.prior + self.features(text_statistics(texts)) @ self.weights

@@ -181,12 +181,14 @@ def _without_furniture(page: Page) -> Page:
     titles = [node for node in page.nodes if node.label.tag == "h1"]
     heart = next((node for node in titles if node in in_article), None) or next(iter(articles or titles[::-1]), None)
     around_heart = set(_ancestry(heart))
+    # A header around the title belongs to the article, unless it is the page's own.
+    of_article = in_article | (around_heart - set(page.nodes[0].children))
     declared = {
         node
         for node in page.nodes
         if node.label.hidden
         or node.label.tag in _FURNITURE_TAGS
-        or (_is_header(node.label) and node not in in_article and not (node in around_heart and node.parent.parent))
+        or (_is_header(node.label) and node not in of_article)
         or (_is_named_furniture(node.label) and node not in around_heart)
     }
     furniture = _with_descendants(page, declared)

@@ -76,3 +76,8 @@ def test_the_sample_is_bounded_and_the_same_with_copies_or_other_partitions(labe
 def test_no_labels_and_ties_have_a_defined_result(spark, rows, expected):
     found = identify_languages(documents(spark, [(1, SAME)]), learn_languages(frame(spark, LABELLED, rows)))
     assert_rows(found.select("lang_pred", "score"), [expected])
+
+
+def test_without_any_language_the_filter_drops_only_texts_without_a_letter(spark):
+    kept = keep_identified(documents(spark, [(1, SAME), (2, None), (3, "12")]), language.LanguageModel((), ()))
+    assert_rows(kept.select("doc_id"), [(1,)])
