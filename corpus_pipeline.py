@@ -25,19 +25,20 @@ from streetdues.sources.scratch import staged, write_aside
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in one of the labelled languages.
 
-    Rows without a ``lang`` teach nothing but are judged like the rest; if no row has one, none stays.
-    Repeated rows stay or go together.
+    Rows without a ``lang`` teach nothing but are judged like the rest; if no row has one, every text
+    with a letter stays. Repeated rows stay or go together.
     """
     return keep_identified(docs, recipes.language_model(docs))
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that resemble those labelled as junk.
+    """Drop texts that resemble those that the folder's labels mark as junk.
 
     A null text is scored as an empty one, a score on the threshold stays, and repeated rows stay or go
     together. If no document has a label, all stay.
     """
-    return keep_good(docs, recipes.quality_model(docs, recipes.table(spark, sf_dir, "labels")))
+    labelled = (recipes.table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return keep_good(docs, recipes.quality_model(*labelled))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
