@@ -34,6 +34,9 @@ class Folder:
 
     def move_to(self, location: str) -> None:
         """Give a folder a new name, or put a file in the place of another, in one step."""
+        # A local rename replaces its target by itself. Other file systems have to be asked to.
+        if self.location.startswith("file:") and self._files.rename(self._path, self._hadoop_path(location)):
+            return
         hadoop = self._spark._jvm.org.apache.hadoop.fs
         options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
