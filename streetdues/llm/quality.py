@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetdues.llm.selection import is_few
 from streetdues.llm.statistics import NAMES, text_statistics
 from streetdues.llm.tasks import Batches, of_text, sum_over_tasks
 from streetdues.sources.scratch import staged
@@ -87,6 +88,9 @@ def learn_quality(
     spark = documents.sparkSession
     statistics = of_text(spark, lambda texts: _as_lists(text_statistics(texts)), "array<double>")
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    # Texts are never shuffled. They meet few labels by broadcast, and many as statistics.
+    if is_few(known):
+        documents = documents.join(F.broadcast(known.select("doc_id")), "doc_id", "left_semi")
     # Copies have the same statistics and so the same fold: none is scored by a model that saw its twin.
     examples = documents.select("doc_id", statistics.alias("statistics")).join(known, "doc_id")
     examples = examples.select("statistics", "label", F.pmod(F.xxhash64("statistics"), F.lit(_FOLDS)).alias("fold"))

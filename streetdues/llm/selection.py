@@ -30,11 +30,16 @@ def one_of_each(documents: DataFrame, identities: DataFrame) -> DataFrame:
     return top_per_key(wanted, ["identity"], [F.col("identity")], 1, "copy").select("row.*")
 
 
-def broadcast_if_few(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcasting if it has few rows and little text; otherwise it is shuffled."""
+def is_few(stored: DataFrame) -> bool:
+    """Whether a table has few enough rows, and little enough text in them, to be broadcast."""
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind == "string")
     n_rows, text_bytes = stored.agg(F.count("*"), F.zeroifnull(F.sum(sum(texts, F.lit(0))))).first()
-    return F.broadcast(stored) if n_rows <= BROADCAST_ROWS and text_bytes <= BROADCAST_TEXT_BYTES else stored
+    return n_rows <= BROADCAST_ROWS and text_bytes <= BROADCAST_TEXT_BYTES
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcasting if it is small enough; otherwise it is shuffled."""
+    return F.broadcast(stored) if is_few(stored) else stored
 
 
 def _meeting(documents: DataFrame, identities: DataFrame, how: str) -> DataFrame:
