@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streetdues.operators.nested import explode_features, flatten_features
 from streetdues.plans import calendars, gold, history, inputs, ledger, silver
 from streetdues.policy import STANDARD, Policy
+from streetdues.sources.scratch import materialize
 
 
 def typed_closure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +78,10 @@ def ledger_totals(spark: SparkSession, data_dir: str, policy: Policy = STANDARD)
 def businesses_by_compensation(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Number all paid businesses from the largest payout down."""
     totals = gold.business_compensation(inputs.load_silver(spark, data_dir, policy.period), policy)
-    return gold.businesses_by_compensation(totals)
+    return gold.businesses_by_compensation(materialize(totals))
 
 
 def streets_by_compensation(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Number all streets from the costliest down, with the cost accumulated so far."""
     totals = gold.street_compensation(inputs.load_silver(spark, data_dir, policy.period), policy)
-    return gold.streets_by_compensation(totals)
+    return gold.streets_by_compensation(materialize(totals))
