@@ -164,7 +164,7 @@ def _worker_encoder(definition: str) -> FragmentEncoder:
 
 
 def _works_word_by_word(definition: dict) -> bool:
-    """Whether every step of a tokenizer is known to give the same ids for texts cut before white space."""
+    """Whether every step of a tokenizer is known to give the same ids for texts cut between words."""
     normalizers = _steps(definition["normalizer"], "normalizers")
     splitters = _steps(definition["pre_tokenizer"], "pretokenizers")
     return (

@@ -104,6 +104,8 @@ class Wrapper:
             for slot, blocks in filled.items():
                 slot.texts.update({block.text for block in blocks})
                 slot.only_links += all(map(_is_link, blocks))
+        self._needed = max(2, CONSTANT_SHARE * len(pages))
+        self._is_sure = len(pages) >= SURE_WITNESSES and not self._are_near_copies()
 
     def contents(self) -> list[str]:
         """The content of each page, its blocks joined by line breaks."""
@@ -136,11 +138,21 @@ class Wrapper:
                 self._alignments[above] = _merge_children(*above)
             self._slot_of[node] = self._alignments[above][shape_of[node]]
 
+    def _are_near_copies(self) -> bool:
+        """Whether the pages agree on most of the text in their fullest slot."""
+
+        def size(slot: Slot, least_pages: float = 1) -> int:
+            return sum(len(text) * pages for text, pages in slot.texts.items() if pages >= least_pages)
+
+        fullest = max(dict.fromkeys(self._slot_of.values()), key=size)
+        return size(fullest, self._needed) > size(fullest) / 2
+
     def _varying_blocks(self, page: Page) -> list[Block]:
-        blocks, needed = page.blocks, max(2, CONSTANT_SHARE * len(self._pages))
+        """The blocks that are not template. In doubt, constant text beside varying text or in an article stays."""
+        blocks, needed = page.blocks, self._needed
         slots = [self._slot_of[block.node] for block in blocks]
         varying = [block for block, slot in zip(blocks, slots) if max(slot.texts[block.text], slot.only_links) < needed]
-        if len(self._pages) >= SURE_WITNESSES:
+        if self._is_sure:
             return varying
         in_doubt = {self._slot_of[block.node] for block in varying}
         in_article = _with_descendants(page, {node for node in page.nodes if _is_article(node.label)})

@@ -72,6 +72,13 @@ def test_copies_of_one_page_do_not_turn_its_article_into_template():
     assert main_texts(list(pages)) == list(articles)
 
 
+def test_a_site_of_near_copies_keeps_what_they_share():
+    html, article = site("declared", 4)[3]
+    last_words = article[-20:]
+    pages, articles = ([text.replace(last_words, f"{last_words} {n}") for n in range(30)] for text in (html, article))
+    assert main_texts(pages) == articles
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
