@@ -123,6 +123,12 @@ def test_a_ledger_from_several_sources_pays_a_repeated_day_once(spark, silver):
     assert_rows(totals.where("BusinessId = 1"), [(1, "Alder", 50, 6, 30_000, 600, 5_000)])
 
 
+def test_a_day_sent_with_two_amounts_is_paid_once_at_the_higher(spark, silver):
+    entries = [(None, "Alder", area, date(2023, 3, day), 100 * area) for day, area in [(1, 50.0), (1, 60.0), (2, 50.0)]]
+    totals = totals_by_business(frame(spark, daily_ledger(silver).schema.toNullable().toDDL(), entries))
+    assert_rows(totals, [(None, "Alder", 60, 2, 11_000, 11_000 / 60, 5_500)])
+
+
 def test_skipping_other_years_loses_no_closure_that_is_paid_for(spark):
     unreadable = [None, "99/99/2020 8:00", "99/99/2023 8:00"]
     times = [*unreadable, *(f"15/06/{year} 8:00" for year in range(2021, 2027))]
