@@ -21,6 +21,7 @@ from streetdues.policy import STANDARD, Period, Policy
 from streetdues.session import build_session
 from streetdues.sources.export import export_csv
 from streetdues.sources.feeds import read_feeds
+from streetdues.sources.scratch import releasing_work
 from streetdues.sources.warehouse import Warehouse
 from streetdues.streaming import announcements, ingest, payouts
 from streetdues.streaming.runtime import Pace, wait_for
@@ -46,7 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("streetdues").setLevel(logging.INFO)
-    arguments.command(arguments)
+    with releasing_work():
+        arguments.command(arguments)
 
 
 def _list(_: argparse.Namespace) -> None:

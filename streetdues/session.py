@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -77,5 +78,5 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """
     inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        futures = [pool.submit(inherit_job_group(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit_job_group(action)) for action in actions]
     return [future.result() for future in futures]

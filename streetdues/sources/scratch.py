@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from streetdues.session import is_local, side_by_side
 from streetdues.sources.folders import Folder
 
+_to_release: ContextVar[ExitStack | None] = ContextVar("to_release", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -56,7 +59,31 @@ def write_aside(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, and in a loop joins multiply estimates from
     pass to pass. Files have a real size, so Spark broadcasts them exactly when they are small.
     """
-    return _through_files(rows, new_folder(rows.sparkSession, "pass"))
+    return _through_files(rows, working_folder(rows.sparkSession))
+
+
+def write_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``write_aside`` the rows of ``compute``, and remove the working folders that it made on the way."""
+    folder = working_folder(spark)
+    with releasing_work():
+        return _through_files(compute(), folder)
+
+
+def working_folder(spark: SparkSession) -> str:
+    """A new path that lasts until the innermost ``releasing_work`` block ends, and outside one for good."""
+    block = _to_release.get()
+    return new_folder(spark, "pass") if block is None else block.enter_context(temporary_folder(spark))
+
+
+@contextmanager
+def releasing_work() -> Iterator[None]:
+    """Remove, when the block ends or fails, the working folders that were made in it.
+
+    The DataFrames that operators return read from such folders, so they must be written or collected inside.
+    """
+    with ExitStack() as block:
+        block.callback(_to_release.reset, _to_release.set(block))
+        yield
 
 
 @contextmanager

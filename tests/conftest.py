@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 
 from streetdues.session import build_session
+from streetdues.sources.folders import Folder
+from streetdues.sources.scratch import shared_folder
 from streetdues.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables, write_empty_tables
 
@@ -54,6 +56,14 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex[:8]}_")
 
 
+@pytest.fixture
+def new_scratch(spark):
+    """Lists the folders in the shared working space that were not there when the test began."""
+    space = Folder(spark, f"{shared_folder(spark)}/streetdues")
+    before = set(space.children())
+    return lambda: set(space.children()) - before
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     if "TEST_DATA_DIR" not in os.environ:
