@@ -19,7 +19,7 @@ from streetdues.llm.language import keep_identified
 from streetdues.llm.packing import pack_pieces
 from streetdues.llm.quality import keep_good
 from streetdues.llm.simhash import drop_near_duplicates
-from streetdues.sources.scratch import staged, write_aside
+from streetdues.sources.scratch import releasing_work, staged, write_outcome
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,11 +78,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents.
 
-    Each result is stored as Parquet and read by the next stage. All but the last are removed at the end.
+    Each result is stored as Parquet and read by the next stage. Once it is stored, the stage's working
+    folders and the result before it are removed. Only the last result is left at the end.
     """
     docs = recipes.table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     with ExitStack() as stored:
         for _, stage in filters:
-            docs = stored.enter_context(staged(stage(spark, docs, sf_dir)))
-        return write_aside(last(spark, docs, sf_dir))
+            previous = stored.pop_all()
+            with previous, releasing_work():
+                docs = stored.enter_context(staged(stage(spark, docs, sf_dir)))
+        return write_outcome(spark, lambda: last(spark, docs, sf_dir))
