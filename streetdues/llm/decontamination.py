@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streetdues.llm.postings import PositionalIndex, words
 from streetdues.llm.selection import broadcast_if_few, row_identity, without
 from streetdues.operators.joins import lookup
-from streetdues.sources.scratch import new_folder, write_aside
+from streetdues.sources.scratch import working_folder, write_aside
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -35,7 +35,7 @@ def contamination(
     windows = write_aside(_windows(benchmark, window_words))
     phrases = write_aside(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
     terms = phrases.select(F.explode("terms").alias("term")).distinct()
-    index = PositionalIndex.build(documents, new_folder(documents.sparkSession, "postings"), terms)
+    index = PositionalIndex.build(documents, working_folder(documents.sparkSession), terms)
     matches = write_aside(index.search(phrases))
 
     sources = broadcast_if_few(lookup(windows, phrases, ["terms"]).select("phrase_id", "item_id"))

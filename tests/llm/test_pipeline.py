@@ -23,7 +23,7 @@ UNWANTED = [
 
 
 @pytest.mark.parametrize("wanted", [CLEAN + ODD_BUT_CLEAN, []], ids=["planted", "empty"])
-def test_exactly_the_clean_documents_are_packed(spark, tmp_path, wanted):
+def test_exactly_the_clean_documents_are_packed(spark, tmp_path, new_scratch, wanted):
     rows = [(*row, "en" if len(row[1] or "") % 9 else None, None, None) for row in wanted and wanted + JUNK + UNWANTED]
     labels = [(doc_id, int(doc_id < 100), None) for doc_id, _ in wanted and CLEAN + JUNK]
     tables = {
@@ -35,3 +35,4 @@ def test_exactly_the_clean_documents_are_packed(spark, tmp_path, wanted):
         with_clashes(table).write.parquet(str(tmp_path / f"{name}.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert_rows(packed.where("piece = 0").select("doc_id"), [(doc_id,) for doc_id, _ in wanted])
+    assert len(new_scratch()) == 1
