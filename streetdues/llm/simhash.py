@@ -4,16 +4,16 @@ Distinct fingerprints are gathered into tiles of one population count each. Two
 whole, by exclusive-or and bit counts, unless their population counts differ by more than the radius,
 which proves that they hold no link.
 
-To keep that work in proportion to the corpus, tiles are formed inside neighbourhoods. The bits are cut
-into ``radius + 1`` bands, of which linked fingerprints must share one, and a neighbourhood is the
-fingerprints that agree on the first bits of a band. It is as many bits as bring a neighbourhood down
-to a few thousand fingerprints; the links are the same for any number.
+To keep that work in proportion to the corpus, tiles are formed inside neighbourhoods: the fingerprints
+that agree on the bits of a mask. Linked fingerprints agree under at least one of the masks (Manku, Jain
+and Das Sarma, 2007). A mask has as many bits as bring a neighbourhood down to some thousand fingerprints,
+also in a corpus of hundreds of billions; the links are the same for any number.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ SEED = 42
 NEIGHBOURHOOD_SIZE = 1 << 14
 TILE_SIZE = 1 << 11
 
-_CELL = ["band", "prefix", "population"]
+_CELL = ["mask", "masked", "population"]
 _PAIRS_AT_ONCE = 1 << 16
 
 
@@ -97,8 +97,8 @@ def links(
     """
     tiles = _tiles(distinct, radius, neighbourhood_size, tile_size)
     reaching = tiles.select(
-        "band",
-        "prefix",
+        "mask",
+        "masked",
         F.explode(F.sequence("population", F.col("population") + radius)).alias("population"),
         F.struct("population", "part").alias("origin"),
         F.col("members").alias("visitors"),
@@ -118,6 +118,24 @@ def links(
     return map_batches(dealt.select("visitors", "members"), compare, "one long, other long")
 
 
+def neighbourhood_masks(radius: int, wanted_bits: int) -> list[int]:
+    """Masks of about ``wanted_bits`` bits, of which any ``radius`` changed bits leave at least one untouched.
+
+    The 64 bits are cut into bands, and each way of leaving out ``radius`` bands gives a mask. More bands
+    allow wider masks but need more of them, so the number is the one that makes the fewest comparisons.
+    """
+
+    def comparisons(n_bands: int) -> int:
+        missing_bits = wanted_bits - (n_bands - radius) * (64 // n_bands)
+        return math.comb(n_bands, radius) << max(0, missing_bits)
+
+    n_bands = min(range(radius + 1, radius + 65), key=comparisons)
+    width = 64 // n_bands
+    choices = combinations(range(n_bands), n_bands - radius)
+    places = ([band * width + bit for band in bands for bit in range(width)] for bands in choices)
+    return sorted({sum(1 << place for place in of_mask[:wanted_bits]) for of_mask in places})
+
+
 def _components(printed: DataFrame, radius: int, **sizes: int) -> DataFrame:
     """The ``component_id`` of each distinct fingerprint."""
     distinct = write_aside(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
@@ -132,16 +150,13 @@ def _components(printed: DataFrame, radius: int, **sizes: int) -> DataFrame:
 
 def _tiles(distinct: DataFrame, radius: int, neighbourhood_size: int, tile_size: int) -> DataFrame:
     """The fingerprints of each neighbourhood and population count, a crowded cell in several parts."""
-    band_bits = 64 // (radius + 1)
-    prefix_bits = min(band_bits, math.ceil(math.log2(max(1, distinct.count() / neighbourhood_size))))
-    prefixes = [
-        F.shiftrightunsigned("fingerprint", band * band_bits).bitwiseAND((1 << prefix_bits) - 1)
-        for band in range(radius + 1 if prefix_bits else 1)
-    ]
+    wanted_bits = math.ceil(math.log2(max(1, distinct.count() / neighbourhood_size)))
+    masks = np.array(neighbourhood_masks(radius, wanted_bits), np.uint64).view(np.int64).tolist()
+    masked = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
     placed = distinct.select(
         "fingerprint",
         F.bit_count("fingerprint").alias("population"),
-        F.posexplode(F.array(*prefixes)).alias("band", "prefix"),
+        F.posexplode(masked).alias("mask", "masked"),
     )
     cells = write_aside(placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / tile_size).alias("parts")))
     part = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).alias("part")

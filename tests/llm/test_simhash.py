@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import random
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import pytest
 from xxhash import xxh64_intdigest
 
-from streetdues.llm.simhash import drop_near_duplicates, group_fingerprints, links, near_duplicate_groups
+from streetdues.llm.simhash import (
+    drop_near_duplicates,
+    group_fingerprints,
+    links,
+    near_duplicate_groups,
+    neighbourhood_masks,
+)
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import blank_separated, documents, prose, with_odd_rows
@@ -46,7 +52,19 @@ def test_groups_of_texts_equal_all_pairs(spark):
 
 
 @pytest.mark.parametrize(
-    ("radius", "neighbourhood_size", "tile_size"), [(3, 10**6, 99), (3, 40, 8), (0, 1, 8), (6, 99, 30)]
+    ("radius", "wanted_bits", "n_masks"), [(3, 0, 1), (3, 16, 4), (3, 24, 10), (3, 30, 20), (1, 40, 3), (0, 64, 1)]
+)
+def test_every_change_within_the_radius_leaves_a_mask_untouched(radius, wanted_bits, n_masks):
+    masks = neighbourhood_masks(radius, wanted_bits)
+    assert [mask.bit_count() for mask in masks] == [wanted_bits] * n_masks
+    for changed in map(sum, combinations([1 << bit for bit in range(64)], radius)):
+        assert not all(mask & changed for mask in masks)
+
+
+# A neighbourhood of a millionth of a fingerprint gives these few rows the masks of a huge corpus.
+@pytest.mark.parametrize(
+    ("radius", "neighbourhood_size", "tile_size"),
+    [(3, 10**6, 99), (3, 40, 8), (0, 1, 8), (6, 99, 30), (3, 0.01, 8), (3, 1e-6, 8)],
 )
 def test_no_way_of_dividing_the_work_loses_a_link(spark, radius, neighbourhood_size, tile_size):
     chance = random.Random(radius)
