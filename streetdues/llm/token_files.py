@@ -29,7 +29,7 @@ from streetdues.llm.arrays import bounds_of, from_binary, to_binary
 from streetdues.llm.tasks import Batches, map_batches, slices, sum_over_tasks
 from streetdues.llm.tokenizing import ID_TYPE
 from streetdues.operators.ranking import running_totals
-from streetdues.session import shuffle_partitions, tasks_for
+from streetdues.session import tasks_for
 from streetdues.sources.folders import Folder
 from streetdues.sources.scratch import staged
 
@@ -99,7 +99,8 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
                 }
             )
 
-    blocks = spark.read.parquet(f"{location}/index").repartition(shuffle_partitions(spark))
+    index = spark.read.parquet(f"{location}/index")
+    blocks = index.repartition(tasks_for(spark, index.agg(F.sum("size")).first()[0]))
     return map_batches(blocks, decode, "doc_id long, start long, n_tokens long, ids binary")
 
 

@@ -26,7 +26,7 @@ from streetdues.llm.seekable import FRAME_BYTES, BundleReader, BundleWriter
 from streetdues.llm.selection import broadcast_if_few
 from streetdues.llm.tasks import SLICE_BYTES, Batches, map_batches, slices
 from streetdues.operators.joins import salted_lookup
-from streetdues.session import shuffle_partitions
+from streetdues.session import tasks_for
 from streetdues.sources.scratch import staged
 
 MIN_SHARED_BYTES = 100
@@ -118,7 +118,8 @@ def read_archive(spark: SparkSession, location: str, wanted: Column | None = Non
     index = spark.read.parquet(f"{location}/index")
     places = (index if wanted is None else index.where(wanted)).select("bundle", "frame", "offset", "length")
     # A row of the index stands for far more work than its size suggests, so Spark must not merge these tasks.
-    dealt = places.repartition(shuffle_partitions(spark), "bundle", F.expr("frame div 4"))
+    n_tasks = tasks_for(spark, places.agg(F.sum("length")).first()[0])
+    dealt = places.repartition(n_tasks, "bundle", F.expr("frame div 4"))
     return map_batches(dealt.sortWithinPartitions(*places.columns), fetch, from_arrow_schema(_RECORD))
 
 
