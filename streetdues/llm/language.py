@@ -34,6 +34,7 @@ PASSAGE_CHARS = 128
 MIN_SCORE = 0.5
 
 _LETTER = r"\p{L}"
+_WINDOWS_AT_ONCE = 2048
 
 # Pads the last window of a text. It leaves the automaton's state and the count of phrases alone.
 _PADDING = 0
@@ -61,7 +62,7 @@ class LanguageModel:
         """
         model = spark.sparkContext.broadcast(self)
         result = "lang_pred string, score double, bits_per_byte double"
-        return of_text(spark, lambda texts: _identify(model.value, texts), result, text)
+        return of_text(spark, lambda texts: _identify(model.value, texts), result, text, _WINDOWS_AT_ONCE * WINDOW)
 
 
 def learn_languages(

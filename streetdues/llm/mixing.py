@@ -68,12 +68,12 @@ def tallied(slices: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarr
     """The distinct events of a few slices at a time, and how often each occurs."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for events in slices:
-        held.append(np.unique(events, return_counts=True))
-        if sum(len(distinct) for distinct, _ in held) > _EVENTS_HELD:
-            yield _merged(held)
-            held = []
+        distinct, repeats = np.unique(events, return_counts=True)
+        held.append((distinct, repeats.astype(np.uint32)))
+        if sum(len(part) for part, _ in held) > _EVENTS_HELD:
+            yield _drain(held)
     if held:
-        yield _merged(held)
+        yield _drain(held)
 
 
 @dataclass(frozen=True)
@@ -209,12 +209,14 @@ class CostMemory:
         return (events * np.uint64(0x9E3779B97F4A7C15) >> (64 - _REMEMBERED_BITS)).view(np.int64)
 
 
-def _merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def _drain(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the tallies into one. The list is emptied before sorting, which frees their memory."""
     events, repeats = map(np.concatenate, zip(*tallies))
-    order = np.argsort(events, kind="stable")
-    events = events.take(order)
+    tallies.clear()
+    repeats = repeats.take(np.argsort(events, kind="stable"))
+    events.sort()
     firsts = np.flatnonzero(np.append(True, events[1:] != events[:-1]))
-    return events.take(firsts), np.add.reduceat(repeats.take(order), firsts)
+    return events.take(firsts), np.add.reduceat(repeats, firsts, dtype=np.uint32)
 
 
 def _squash(log_odds: np.ndarray) -> np.ndarray:

@@ -21,13 +21,13 @@ from streetdues.sources.shipping import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 _SUM_CHUNK = 1 << 15
 _SUM_FAN_IN = 1 << 10
 
 # Each batch is held several times outside the executor's heap, so Spark's default of 64 MB is too much.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 
 _held_by_worker: dict[Hashable, object] = {}
 
@@ -69,12 +69,13 @@ def of_text(
     compute: Callable[[pa.Array], pa.Array],
     result_type: str,
     text: Column | str = "text",
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """A column that ``compute`` derives from whole texts."""
+    """A column that ``compute`` derives from whole texts, about ``slice_bytes`` of them at a time."""
 
     @F.arrow_udf(result_type)
     def from_texts(texts: pa.Array) -> pa.Array:
-        runs = runs_within(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+        runs = runs_within(pc.binary_length(texts).to_numpy(), slice_bytes)
         return pa.concat_arrays([compute(texts[run]) for run in runs])
 
     prepare_tasks(spark)
