@@ -1,30 +1,29 @@
 """The main text of web pages, from wrappers that are induced site by site.
 
-Pages are shuffled once, to meet others of their host. A wrapper needs only a cohort of a few dozen,
-so a large host is dealt out by a hash over many cohorts, each with its own wrapper. Every page is
-aligned and counted in one cohort, and no task holds more than two cohorts at a time.
+Each page is parsed once, as it arrives, and only its tree and blocks are stored. All that is learned about
+a host is a sum over all its different pages, which Spark adds up and joins back to each page. So no task
+gathers the pages of a host, and neither their length nor the way they are dealt out changes a text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
-from operator import itemgetter
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from streetdues.llm.tasks import Batches, map_batches, slices, whole_text
-from streetdues.llm.wrappers import main_texts
+from streetdues.llm.tasks import Batches, map_batches, whole_text
+from streetdues.llm.wrappers import CONSTANT_SHARE, SURE_WITNESSES, Outline, Template, align, key_paths, read_page
+from streetdues.operators.joins import lookup, salted_lookup
+from streetdues.session import shuffle_partitions
+from streetdues.sources.scratch import write_aside, write_outcome
 
 COHORT_PAGES = 32
-COHORT_CHARS = 4 << 20
 
-# The hosts that are dealt out, and so the size of a broadcast. Any other has less than a 50,000th of all
-# pages, which one task reads cohort by cohort.
-_LARGEST_HOSTS = 50_000
+_LAYOUT = ["site", "layout_id"]
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
@@ -33,42 +32,116 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     Blocks are in page order, joined by line breaks. The text is empty if the html is null or has no
     content. Pages whose address is null or names no host count as one site. Pages with the same text are
     one witness for the template, so copies keep their content. Every row gets a result from its whole html,
-    whatever its id. Other columns are ignored, and an empty table gives no rows.
+    whatever its id. Other columns are ignored, and an empty table gives no rows. A task unpacks
+    ``cohort_pages`` pages at a time, which changes no result.
     """
     host = F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     site = F.xxhash64(F.coalesce(host, F.lit("")))
     rows = pages.select("page_id", "url", whole_text("html").alias("html"), site.alias("site"))
-    large = rows.groupBy("site").count().where(F.col("count") >= 2 * cohort_pages)
-    largest = large.orderBy(F.desc("count"), "site").limit(_LARGEST_HOSTS)
-    draw = F.xxhash64("page_id", "url")
-    part = F.pmod(draw, F.coalesce(F.expr(f"count div {cohort_pages}"), F.lit(1)))
-    gathered = (
-        rows.join(F.broadcast(largest), "site", "left")
-        .select(*rows.columns, part.alias("part"))
-        .repartition("site", "part")
-        .sortWithinPartitions("site", "part", draw, "html")
+    parts = "witness binary, layout string, outline string, blocks string"
+    parsed = _derive(_spread(rows), ["html"], read_page, parts, cohort_pages)
+    parsed = write_aside(parsed.withColumn("layout_id", F.unhex(F.sha1("layout"))))
+    wrappers = write_outcome(pages.sparkSession, lambda: _wrappers(parsed, cohort_pages))
+
+    def extract(outline, blocks, slots, shares, n_pages, constant, is_sure):
+        return (Template.of(constant, is_sure).main_text(Outline(outline, slots), blocks, dict(shares or ()), n_pages),)
+
+    given = ["outline", "blocks", "slots", "shares", "n_pages", "constant", "is_sure"]
+    wrapped = salted_lookup(parsed, wrappers, _LAYOUT, ["page_id", "url", "witness"])
+    return _derive(wrapped.select("page_id", "url", *given), given, extract, "text string", cohort_pages)
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal out pages that come in few partitions. A shuffle of all html pays only if it doubles the tasks."""
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(n_tasks) if 2 * rows.rdd.getNumPartitions() <= n_tasks else rows
+
+
+def _wrappers(parsed: DataFrame, cohort_pages: int) -> DataFrame:
+    """For each layout of a site: its ``slots``, the site's template, and the site's ``shares`` of text in them."""
+    first = F.min(F.struct("outline", "layout_id")).alias("first")
+    witnesses = write_aside(parsed.groupBy("site", "witness").agg(first).select("site", "first.*"))
+    layouts = write_aside(_aligned_layouts(parsed, witnesses, cohort_pages))
+    aligned = salted_lookup(witnesses, layouts, _LAYOUT, ["outline"]).drop("layout_id")
+    templates = write_aside(_templates(aligned, cohort_pages))
+
+    def weigh(outline, slots, constant, is_sure):
+        return (Template.of(constant, is_sure).slot_shares(Outline(outline, slots)),)
+
+    judged = salted_lookup(aligned, templates, ["site"], ["outline"], census=witnesses)
+    given = ["outline", "slots", "constant", "is_sure"]
+    shares = (
+        _derive(judged, given, weigh, "shares map<long, long>", cohort_pages)
+        .select("site", F.explode("shares").alias("slot", "share"))
+        .groupBy("site", "slot")
+        .agg(F.sum("share").alias("share"))
+    )
+    slots = layouts.select(*_LAYOUT, F.explode("slots").alias("slot"))
+    of_layout = (
+        salted_lookup(slots, shares, ["site", "slot"], ["layout_id"])
+        .groupBy(*_LAYOUT)
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("shares"))
     )
-    schema = rows.select("page_id", "url", F.col("html").alias("text")).schema
-    layout = to_arrow_schema(schema)
-
-    def extract(batches: Batches) -> Batches:
-        stream = chain.from_iterable(batch.to_pylist() for batch in slices(batches, "html"))
-        for _, of_site in groupby(stream, key=itemgetter("site", "part")):
-            for cohort in _cohorts(of_site, cohort_pages):
-                texts = main_texts([row["html"] for row in cohort])
-                yield pa.RecordBatch.from_pylist([row | {"text": text} for row, text in zip(cohort, texts)], layout)
-
-    return map_batches(gathered, extract, schema)
-
-
-def _cohorts(rows: Iterable[dict], cohort_pages: int) -> Iterator[list[dict]]:
-    """Cut a site's rows into full cohorts. What is left at the end joins the last one."""
-    full, filling, chars = [], [], 0
-    for row in rows:
-        filling.append(row)
-        chars += len(row["html"])
-        if len(filling) >= cohort_pages or chars >= COHORT_CHARS:
-            if full:
-                yield full
-            full, filling, chars = filling, [], 0
-    yield full + filling
+    return lookup(layouts.join(of_layout, _LAYOUT, "left"), templates, ["site"], "left")
+
+
+def _aligned_layouts(parsed: DataFrame, witnesses: DataFrame, cohort_pages: int) -> DataFrame:
+    """The ``slots`` of each layout under its site's most typical one, and the site's ``n_pages``."""
+    distinct = parsed.groupBy(*_LAYOUT).agg(F.first("layout").alias("layout"))
+    counted = distinct.join(witnesses.groupBy(*_LAYOUT).count(), _LAYOUT, "left")
+    traced = "layout string, paths array<long>"
+    layouts = write_aside(_derive(counted, ["layout"], lambda one: (one, key_paths(one)), traced, cohort_pages))
+    paths = layouts.select(*_LAYOUT, "count", F.explode("paths").alias("path"))
+    of_site = paths.groupBy("site", "path").agg(F.sum(F.zeroifnull("count")).alias("pages"))
+    # Every page has the path of the root, so the highest count is the number of pages.
+    agreements = (
+        salted_lookup(paths, of_site, ["site", "path"], ["layout_id"])
+        .groupBy(*_LAYOUT)
+        .agg(F.expr("2 * sum(pages) - count(*) * max(pages) AS agreement"), F.max("pages").alias("n_pages"))
+    )
+    best = F.max(F.struct("agreement", "layout"))["layout"].alias("typical")
+    typical = layouts.join(agreements, _LAYOUT).groupBy("site", "n_pages").agg(best)
+    paired = salted_lookup(layouts.select(*_LAYOUT, "layout"), typical, ["site"], ["layout_id"])
+    return _derive(paired, ["layout", "typical"], lambda *pair: (align(*pair),), "slots array<long>", cohort_pages)
+
+
+def _templates(aligned: DataFrame, cohort_pages: int) -> DataFrame:
+    """For each site with any text: what is ``constant`` in which slot, and whether that ``is_sure``."""
+    votes = "votes array<struct<slot: long, digest: long, size: long>>"
+    counts = (
+        _derive(aligned, ["outline", "slots"], lambda *page: (Outline(*page).votes(),), votes, cohort_pages)
+        .select("site", "n_pages", F.inline("votes"))
+        .groupBy("site", "n_pages", "slot", "digest", "size")
+        .count()
+    )
+    is_constant = F.col("count") >= F.greatest(F.lit(2), CONSTANT_SHARE * F.col("n_pages"))
+    chars = F.col("size") * F.col("count")
+    slots = counts.groupBy("site", "n_pages", "slot").agg(
+        F.sum(chars).alias("chars"),
+        F.sum(F.when(is_constant, chars).otherwise(0)).alias("shared"),
+        F.collect_list(F.when(is_constant, F.col("digest"))).alias("digests"),
+    )
+    fullest = F.max(F.struct("chars", "shared"))
+    # Nearly every page holds each of these, so there are about as many as one page has blocks.
+    constant = F.collect_list(F.when(F.size("digests") > 0, F.struct("slot", "digests")))
+    return slots.groupBy("site").agg(
+        F.map_from_entries(constant).alias("constant"),
+        ((F.max("n_pages") >= SURE_WITNESSES) & (2 * fullest["shared"] <= fullest["chars"])).alias("is_sure"),
+    )
+
+
+def _derive(rows: DataFrame, given: list[str], compute: Callable[..., tuple], made: str, at_once: int) -> DataFrame:
+    """Replace the ``given`` columns of each row by the columns ``made`` that ``compute`` returns for them."""
+    kept, added = rows.drop(*given).schema, StructType.fromDDL(made)
+    result_type = pa.struct(to_arrow_schema(added))
+
+    def derive(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            results = []
+            for start in range(0, len(batch), at_once):
+                columns = (batch[name][start : start + at_once].to_pylist() for name in given)
+                results.append(pa.array(list(map(compute, *columns)), result_type))
+            columns = batch.select(kept.names).columns + pa.concat_arrays(results).flatten()
+            yield pa.record_batch(columns, names=kept.names + added.names)
+
+    return map_batches(rows, derive, StructType(kept.fields + added.fields))

@@ -1,7 +1,8 @@
 """Wrapper induction: learning from pages of one site which of their text is template and which is content.
 
-The pages' trees are aligned one after another to a growing tree of slots by simple tree matching (Yang,
-1991), and unmatched nodes become new slots. Siblings of the same shape, such as paragraphs, share one.
+Each page's tree is aligned by simple tree matching (Yang, 1991) to the site's most typical layout, the one
+that differs least from those of all its pages. Unmatched nodes become new slots, and siblings of the same
+shape, such as paragraphs, share one. A slot is named by its path, so pages can be counted apart and summed.
 Text that nearly all pages have in the same slot is template, and so is a slot that they all fill with
 links. The content is what varies, in the slot where the site keeps most of its varying text.
 
@@ -11,6 +12,7 @@ declare themselves to be such furniture are therefore template from the start.
 
 from __future__ import annotations
 
+import json
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
@@ -19,14 +21,23 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import takewhile
 from operator import itemgetter
+from typing import NamedTuple
 
-from streetdues.llm.dom import Block, Label, Node, Page
+from xxhash import xxh3_128_digest, xxh64_intdigest
+
+from streetdues.llm.dom import Label, Node, Page
 
 CONSTANT_SHARE = 0.8
 
 # Fewer different pages than this may agree by chance, as two editions of one article do.
 SURE_WITNESSES = 5
 
+# Counted in place of a text's digest, which is never negative, when a page fills a slot with links alone.
+_ONLY_LINKS = -1
+
+# Shares are summed as whole numbers, so that the order of the pages cannot tip a choice.
+_WHOLE_SHARE = 1 << 24
+
 # Tags, and words in classes, ids and roles, that sites use for the parts around an article.
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object search select video".split())
 _FURNITURE_WORDS = frozenset(
@@ -41,20 +52,28 @@ _CONTAINER_TAGS = frozenset(("article", "body", "center", "div", "form", "main",
 
 @dataclass(eq=False, slots=True)
 class Shape:
-    """A subtree without its text and with equal siblings folded into one. Equal shapes are one object."""
+    """A subtree without its text and with equal siblings folded into one."""
 
-    key: tuple
-    children: tuple[Shape, ...]
+    key: str
+    children: list[Shape]
 
 
 @dataclass(eq=False, slots=True)
 class Slot:
-    """A node of the wrapper, with the number of pages on which it held each of its ``texts``, or only links."""
+    """A node of the tree that the pages of a site are aligned to."""
 
-    key: tuple
+    key: str
     children: list[Slot] = field(default_factory=list)
-    texts: Counter[str] = field(default_factory=Counter)
-    only_links: int = 0
+
+
+class Mark(NamedTuple):
+    """A block without its text: where it stands, the text's hash and length, and how much of it is in links."""
+
+    number: int
+    node: Node
+    digest: int
+    size: int
+    link_chars: int
 
 
 def simple_tree_matching(shape: Shape, slot: Slot) -> tuple[int, dict[int, int]]:
@@ -78,112 +97,189 @@ def simple_tree_matching(shape: Shape, slot: Slot) -> tuple[int, dict[int, int]]
     return size + 1, pairs
 
 
-def main_texts(cohort: list[str]) -> list[str]:
-    """The main text of each of some pages of one site. Pages that say the same are one witness."""
-    parsed = {html: _without_furniture(Page(html)) for html in dict.fromkeys(cohort)}
-    witness = {html: tuple(block.text for block in page.blocks) for html, page in parsed.items()}
-    different = dict(zip(witness.values(), parsed.values()))
-    texts = dict(zip(different, Wrapper(list(different.values())).contents()))
-    return [texts[witness[html]] for html in cohort]
-
-
-class Wrapper:
-    """The template that some different pages of a site have in common, and their content under it."""
-
-    def __init__(self, pages: list[Page]) -> None:
-        self._pages = pages
-        self._root = Slot(_key(Label("body")))
-        self._shapes: dict[tuple, Shape] = {}
-        self._alignments: dict[tuple[Shape, Slot], dict[Shape, Slot]] = {}
-        self._slot_of: dict[Node, Slot] = {}
-        for page in pages:
-            self._align(page)
-            filled = defaultdict(list)
-            for block in page.blocks:
-                filled[self._slot_of[block.node]].append(block)
-            for slot, blocks in filled.items():
-                slot.texts.update({block.text for block in blocks})
-                slot.only_links += all(map(_is_link, blocks))
-        self._needed = max(2, CONSTANT_SHARE * len(pages))
-        self._is_sure = len(pages) >= SURE_WITNESSES and not self._are_near_copies()
-
-    def contents(self) -> list[str]:
-        """The content of each page, its blocks joined by line breaks."""
-        contents = [self._varying_blocks(page) for page in self._pages]
-        shares = [_container_shares(page, blocks) for page, blocks in zip(self._pages, contents)]
-        of_site: Counter[Slot] = Counter()
-        for of_page in shares:
-            by_size = sorted(of_page.items(), key=itemgetter(1))
-            of_site.update({self._slot_of[node]: share / len(shares) for node, share in by_size})
-
-        def main_text(page: Page, blocks: list[Block], of_page: dict[Node, float]) -> str:
-            # Where the site keeps its text counts for more than what is longest on this one page.
-            main = max(of_page, key=lambda node: of_page[node] + 2 * of_site[self._slot_of[node]], default=None)
-            inside = self._region(page, main)
-            before, article = takewhile(lambda block: block.node not in inside, blocks), _within(blocks, inside)
-            title = [] if _titles(article) or not article else _titles(before)[-1:]
-            return "\n".join(block.text for block in title + article)
-
-        return list(map(main_text, self._pages, contents, shares))
-
-    def _align(self, page: Page) -> None:
-        shape_of: dict[Node, Shape] = {}
-        for node in reversed(page.nodes):
-            parts = _key(node.label), tuple(dict.fromkeys(map(shape_of.get, node.children)))
-            shape_of[node] = self._shapes.get(parts) or self._shapes.setdefault(parts, Shape(*parts))
-        self._slot_of[page.nodes[0]] = self._root
-        for node in page.nodes[1:]:
-            above = shape_of[node.parent], self._slot_of[node.parent]
-            if above not in self._alignments:
-                self._alignments[above] = _merge_children(*above)
-            self._slot_of[node] = self._alignments[above][shape_of[node]]
-
-    def _are_near_copies(self) -> bool:
-        """Whether the pages agree on most of the text in their fullest slot."""
-
-        def size(slot: Slot, least_pages: float = 1) -> int:
-            return sum(len(text) * pages for text, pages in slot.texts.items() if pages >= least_pages)
-
-        fullest = max(dict.fromkeys(self._slot_of.values()), key=size)
-        return size(fullest, self._needed) > size(fullest) / 2
-
-    def _varying_blocks(self, page: Page) -> list[Block]:
+def main_texts(site: list[str]) -> list[str]:
+    """The main text of each page of a site that fits in memory. Pages that say the same are one witness."""
+    if not site:
+        return []
+    read = list(map(read_page, site))
+    witnesses = {witness: (layout, outline) for witness, layout, outline, _ in sorted(read, key=itemgetter(2))[::-1]}
+    n_pages, paths = len(witnesses), {layout: key_paths(layout) for _, layout, _, _ in read}
+    pages_with = Counter(path for layout, _ in witnesses.values() for path in paths[layout])
+    typical = max(paths, key=lambda layout: (sum(2 * pages_with[path] - n_pages for path in paths[layout]), layout))
+    slots = {layout: align(layout, typical) for layout in paths}
+    different = [Outline(outline, slots[layout]) for layout, outline in witnesses.values()]
+    template, shares = Template.induced(different), Counter()
+    for page in different:
+        shares.update(template.slot_shares(page))
+    return [
+        template.main_text(Outline(outline, slots[layout]), blocks, shares, n_pages)
+        for _, layout, outline, blocks in read
+    ]
+
+
+def read_page(html: str) -> tuple[bytes, str, str, str]:
+    """A hash of what a page says, its layout, its stored ``Outline``, and its blocks, one to a line.
+
+    A layout lists the *places* of the page's shape, parents first, each as its parent's number and its key.
+    """
+    page = _without_furniture(Page(html))
+    shapes, shape_of = {}, {}
+    for node in reversed(page.nodes):
+        parts = _key(node.label), tuple(dict.fromkeys(map(shape_of.get, node.children)))
+        shape_of[node] = shapes.setdefault(parts, len(shapes))
+    places, place_of = {}, {}
+    for node in page.nodes:
+        place_of[node] = places.setdefault((place_of.get(node.parent), _key(node.label), shape_of[node]), len(places))
+    number_of = {node: number for number, node in enumerate(page.nodes)}
+    nodes = [(number_of.get(node.parent), node.label.tag, node.label.names, place_of[node]) for node in page.nodes]
+    marks = [(number_of[node], _digest(text), len(text), link_chars) for node, text, link_chars in page.blocks]
+    blocks = "\n".join(block.text for block in page.blocks)
+    return xxh3_128_digest(blocks.encode()), _stored([place[:2] for place in places]), _stored([nodes, marks]), blocks
+
+
+def key_paths(layout: str) -> list[int]:
+    """A hash for each place of a layout: of the keys that lead to it, and of how often they did before."""
+    paths, seen, numbered = [], Counter(), []
+    for parent, key in json.loads(layout):
+        paths.append(path := _digest(key, 0 if parent is None else paths[parent]))
+        numbered.append(_digest(str(seen[path]), path))
+        seen[path] += 1
+    return numbered
+
+
+def align(layout: str, typical: str) -> list[int]:
+    """The slot of each place of a layout: a hash of its parent's slot, its key and its rank among equal keys.
+
+    A matched node has the rank of its partner in ``typical``, and any other the lowest rank that is still free.
+    """
+
+    def slots(shape: Shape, slot: Slot, name: int) -> Iterator[int]:
+        yield name
+        alike, ranks = defaultdict(list), []
+        for child in slot.children:
+            ranks.append(len(alike[child.key]))
+            alike[child.key].append(child)
+        rank_of = {row: ranks[column] for row, column in simple_tree_matching(shape, slot)[1].items()}
+        taken, lowest = {(shape.children[row].key, rank) for row, rank in rank_of.items()}, Counter()
+        for row, child in enumerate(shape.children):
+            while (child.key, lowest[child.key]) in taken:
+                lowest[child.key] += 1
+            rank = rank_of.get(row, lowest[child.key])
+            taken.add((child.key, rank))
+            partner = alike[child.key][rank] if rank < len(alike[child.key]) else Slot(child.key)
+            yield from slots(child, partner, _digest(f"{rank} {child.key}", name))
+
+    return list(slots(_tree(layout, Shape), _tree(typical, Slot), 0))
+
+
+class Outline:
+    """A page without its text: its ``nodes``, the slot of each, and a mark for each of its ``blocks``."""
+
+    def __init__(self, stored: str, slots: list[int]) -> None:
+        nodes, marks = json.loads(stored)
+        self.nodes: list[Node] = []
+        self.slot_of: dict[Node, int] = {}
+        for parent, tag, names, place in nodes:
+            node = Node(Label(tag, tuple(names)), None if parent is None else self.nodes[parent])
+            if node.parent:
+                node.parent.children.append(node)
+            self.nodes.append(node)
+            self.slot_of[node] = slots[place]
+        self.blocks = [Mark(number, self.nodes[node], *rest) for number, (node, *rest) in enumerate(marks)]
+
+    def votes(self) -> list[tuple[int, int, int]]:
+        """The slot, digest and size of each different text, and a vote for each slot that holds only links."""
+        texts = {(self.slot_of[block.node], block.digest, block.size) for block in self.blocks}
+        with_prose = {self.slot_of[block.node] for block in self.blocks if not _is_link(block)}
+        return [*texts, *{(slot, _ONLY_LINKS, 0) for slot, _, _ in texts if slot not in with_prose}]
+
+
+@dataclass(frozen=True)
+class Template:
+    """The slots and digests that nearly all different pages of a site share.
+
+    It ``is_sure`` unless the pages are few, or are near copies that agree on most text in their fullest slot.
+    """
+
+    constant: set[tuple[int, int]]
+    is_sure: bool
+
+    @classmethod
+    def of(cls, digests_by_slot: list[tuple[int, list[int]]] | None, is_sure: bool | None) -> Template:
+        return cls({(slot, digest) for slot, digests in digests_by_slot or () for digest in digests}, bool(is_sure))
+
+    @classmethod
+    def induced(cls, pages: list[Outline]) -> Template:
+        constant, chars, shared = set(), Counter(), Counter()
+        for (slot, digest, size), count in Counter(vote for page in pages for vote in page.votes()).items():
+            chars[slot] += size * count
+            if count >= max(2, CONSTANT_SHARE * len(pages)):
+                shared[slot] += size * count
+                constant.add((slot, digest))
+        most, agreed = max(((chars[slot], shared[slot]) for slot in chars), default=(0, 0))
+        return cls(constant, len(pages) >= SURE_WITNESSES and 2 * agreed <= most)
+
+    def slot_shares(self, page: Outline) -> dict[int, int]:
+        """For each slot, the largest share of the page's varying text that one of its containers holds."""
+        by_size = sorted(_container_shares(page, self._varying_blocks(page)).items(), key=itemgetter(1))
+        return {page.slot_of[node]: round(share * _WHOLE_SHARE) for node, share in by_size}
+
+    def main_text(self, page: Outline, lines: str, of_site: dict[int, int], n_pages: int) -> str:
+        """The content among a page's ``lines``, given the sum of the ``slot_shares`` of its site's pages."""
+        blocks = self._varying_blocks(page)
+        of_page = _container_shares(page, blocks)
+        # Where the site keeps its text counts for more than what is longest on this one page.
+        weight = 2 / (_WHOLE_SHARE * n_pages)
+        main = max(of_page, key=lambda node: of_page[node] + weight * of_site.get(page.slot_of[node], 0), default=None)
+        inside = _region(page, main)
+        before, article = takewhile(lambda block: block.node not in inside, blocks), _within(blocks, inside)
+        title = [] if _titles(article) or not article else _titles(before)[-1:]
+        texts = lines.split("\n")
+        return "\n".join(texts[block.number] for block in title + article)
+
+    def _varying_blocks(self, page: Outline) -> list[Mark]:
         """The blocks that are not template. In doubt, constant text beside varying text or in an article stays."""
-        blocks, needed = page.blocks, self._needed
-        slots = [self._slot_of[block.node] for block in blocks]
-        varying = [block for block, slot in zip(blocks, slots) if max(slot.texts[block.text], slot.only_links) < needed]
-        if self._is_sure:
+        blocks, slots = page.blocks, [page.slot_of[block.node] for block in page.blocks]
+        varying = [
+            block
+            for block, slot in zip(blocks, slots)
+            if self.constant.isdisjoint(((slot, block.digest), (slot, _ONLY_LINKS)))
+        ]
+        if self.is_sure:
             return varying
-        in_doubt = {self._slot_of[block.node] for block in varying}
+        in_doubt = {page.slot_of[block.node] for block in varying}
         in_article = _with_descendants(page, {node for node in page.nodes if _is_article(node.label)})
-        return [block for block in blocks if self._slot_of[block.node] in in_doubt or block.node in in_article]
-
-    def _region(self, page: Page, main: Node | None) -> set[Node]:
-        """The article element around ``main``, or else ``main`` with its like siblings."""
-        if main is None:
-            return set()
-        for node in _ancestry(main):
-            if node.label.tag == "article":
-                return _with_descendants(page, {node})
-        siblings = main.parent.children if main.parent else [main]
-        is_telling = main.label.names or main.label.tag == "section"
-        alike = {node for node in siblings if is_telling and node.label == main.label}
-        return _with_descendants(page, {main} | alike)
-
-
-def _merge_children(shape: Shape, slot: Slot) -> dict[Shape, Slot]:
-    """The slot of each child of ``shape``. Children without a match get new slots, in their place."""
-    pairs = simple_tree_matching(shape, slot)[1]
-    merged, slots, done = [], {}, 0
-    for row, child in enumerate(shape.children):
-        if row in pairs:
-            merged += slot.children[done : pairs[row] + 1]
-            done = pairs[row] + 1
-        else:
-            merged.append(Slot(child.key))
-        slots[child] = merged[-1]
-    slot.children = merged + slot.children[done:]
-    return slots
+        return [block for block, slot in zip(blocks, slots) if slot in in_doubt or block.node in in_article]
+
+
+def _region(page: Outline, main: Node | None) -> set[Node]:
+    """The article element around ``main``, or else ``main`` with its like siblings."""
+    if main is None:
+        return set()
+    for node in _ancestry(main):
+        if node.label.tag == "article":
+            return _with_descendants(page, {node})
+    siblings = main.parent.children if main.parent else [main]
+    is_telling = main.label.names or main.label.tag == "section"
+    alike = {node for node in siblings if is_telling and node.label == main.label}
+    return _with_descendants(page, {main} | alike)
+
+
+def _tree[Kind: (Shape, Slot)](layout: str, kind: type[Kind]) -> Kind:
+    nodes: list[Kind] = []
+    for parent, key in json.loads(layout):
+        nodes.append(kind(key, []))
+        if parent is not None:
+            nodes[parent].children.append(nodes[-1])
+    return nodes[0]
+
+
+def _stored(value: list) -> str:
+    return json.dumps(value, separators=(",", ":"))
+
+
+def _digest(text: str, seed: int = 0) -> int:
+    return xxh64_intdigest(text.encode(), seed) >> 1
 
 
 def _without_furniture(page: Page) -> Page:
@@ -208,25 +304,25 @@ def _without_furniture(page: Page) -> Page:
     return page
 
 
-def _within(blocks: list[Block], nodes: set[Node]) -> list[Block]:
+def _within(blocks: list[Mark], nodes: set[Node]) -> list[Mark]:
     return [block for block in blocks if block.node in nodes]
 
 
-def _titles(blocks: Iterable[Block]) -> list[Block]:
+def _titles(blocks: Iterable[Mark]) -> list[Mark]:
     return [block for block in blocks if block.node.label.tag == "h1"]
 
 
-def _container_shares(page: Page, blocks: list[Block]) -> dict[Node, float]:
+def _container_shares(page: Outline, blocks: list[Mark]) -> dict[Node, float]:
     """Each container's share of the text outside links.
 
     Text in a container within it counts half, and paragraphs that stand beside the title count triple.
     """
     mass: defaultdict[Node, float] = defaultdict(float)
     titled = {_container_of(block.node): 0.0 for block in _titles(blocks)}
-    for node, text, link_chars in blocks:
-        mass[node] += len(text) - link_chars
+    for _, node, _, size, link_chars in blocks:
+        mass[node] += size - link_chars
         if (container := _container_of(node if node.children else node.parent)) in titled:
-            titled[container] += 2 * (len(text) - link_chars)
+            titled[container] += 2 * (size - link_chars)
     total, shares = sum(mass.values()), {}
     for node in reversed(page.nodes):
         if amount := mass.get(node):
@@ -241,7 +337,7 @@ def _container_of(node: Node | None) -> Node | None:
     return next((above for above in _ancestry(node) if above.label.tag in _CONTAINER_TAGS), None)
 
 
-def _with_descendants(page: Page, nodes: set[Node]) -> set[Node]:
+def _with_descendants(page: Page | Outline, nodes: set[Node]) -> set[Node]:
     for node in page.nodes:
         if node.parent in nodes:
             nodes.add(node)
@@ -254,14 +350,14 @@ def _ancestry(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
-def _is_link(block: Block) -> bool:
+def _is_link(block: Mark) -> bool:
     # A title often links to its own page.
-    return block.link_chars > len(block.text) / 2 and block.node.label.tag not in ("h1", "h2")
+    return block.link_chars > block.size / 2 and block.node.label.tag not in ("h1", "h2")
 
 
-def _key(label: Label) -> tuple:
+def _key(label: Label) -> str:
     # Names after the first often tell a page's state or topic, and would keep equal nodes apart.
-    return label.tag, label.names[:1]
+    return f"{label.tag} {label.names[0]}" if label.names else label.tag
 
 
 def _words(label: Label) -> set[str]:

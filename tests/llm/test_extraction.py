@@ -138,3 +138,29 @@ def test_every_row_gets_its_text_and_a_large_host_is_spread(spark, settings):
     assert_rows([row[:3] for row in rows], [(*case[:2], case[3]) for case in cases])
     assert len({task for _, url, _, task in rows if "Big" in str(url)}) > 2
     assert extract_main_text(frame(spark, PAGES, [])).isEmpty()
+
+
+def texts_of_one_host(spark, pages: list[str], **options: int) -> list[str]:
+    given = frame(spark, PAGES, [(n, f"https://one.example/{n}", html) for n, html in enumerate(pages)])
+    return [text for _, text in sorted(rows_of(extract_main_text(given, **options), "page_id", "text"))]
+
+
+@pytest.mark.parametrize("cohort_pages", [3, 32, 1_000])
+def test_the_template_is_counted_over_the_whole_host_whatever_the_cohorts(spark, cohort_pages):
+    notice, shared = "<p>Reprinting is not allowed.</p>", "The council meets again in spring."
+    pages, articles = [], []
+    for n, (html, article) in enumerate(site("anonymous", 400)):
+        has_shared, has_notice = n % 10 < 7, n % 20 >= 3
+        pages.append(html.replace(notice, f"<p>{shared}</p>" * has_shared + notice * has_notice))
+        articles.append(article + f"\n{shared}" * has_shared)
+    assert texts_of_one_host(spark, pages, cohort_pages=cohort_pages) == articles
+
+
+def test_summing_over_tasks_equals_reading_each_site_in_memory(spark):
+    chance = random.Random(1)
+    tags = ["<p>", "<div>", "</div>", "<div class=a>", "<article>", "<h1>", "<li>", "<a href>", "x", "yy", "z z"]
+    sites = [["".join(chance.choices(tags, k=8)) + "<p>end" * (n % 2) for _ in range(n % 12)] for n in range(60)]
+    sites += [[html for html, _ in site(layout, n_pages)] for layout in LAYOUTS for n_pages in (2, 70)]
+    rows = [(n, f"//{host}.example", html) for host, pages in enumerate(sites) for n, html in enumerate(pages)]
+    texts = [text for pages in sites for text in main_texts(pages)]
+    assert_rows(extract_main_text(frame(spark, PAGES, rows)), [(*row[:2], text) for row, text in zip(rows, texts)])
