@@ -156,6 +156,12 @@ def test_the_template_is_counted_over_the_whole_host_whatever_the_cohorts(spark,
     assert texts_of_one_host(spark, pages, cohort_pages=cohort_pages) == articles
 
 
+def test_a_large_script_leaves_the_text_unchanged(spark):
+    pages, articles = zip(*site("anonymous", 12))
+    padded = [f"{html}<script>{'x' * ((4 if n < 2 else 1) << 20)}</script>" for n, html in enumerate(pages)]
+    assert texts_of_one_host(spark, padded) == list(articles)
+
+
 def test_summing_over_tasks_equals_reading_each_site_in_memory(spark):
     chance = random.Random(1)
     tags = ["<p>", "<div>", "</div>", "<div class=a>", "<article>", "<h1>", "<li>", "<a href>", "x", "yy", "z z"]
