@@ -1,7 +1,7 @@
 """Logistic context mixing in the manner of the PAQ compressors (Mahoney, 2005), on arrays.
 
 A byte is predicted bit by bit, along its Huffman code. For each bit, five predictors look up how often
-it was 0 and 1 in a hashed context: the last one to four bytes, and the word so far. Their log odds are
+it was 0 and 1 in a context: the last one to four bytes, and the hashed word so far. Their log odds are
 combined with weights that a gate picks by how much evidence the two longest contexts have. An adaptive
 probability map then corrects the mixed prediction. Weights and map are learned online: predict a few
 bits, see them, take a gradient step, go on.
@@ -98,28 +98,77 @@ class BitCode:
         nodes, bits = np.concatenate(paths).T
         return cls(nodes.copy(), bits.astype(np.uint8), bounds_of([len(path) for path in paths]))
 
+    def spell(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The length of the path of each pair's byte, and the nodes and bits of all those paths."""
+        symbols = pairs.astype(np.uint8)
+        lengths = np.diff(self.bounds).take(symbols)
+        steps = ragged_range(self.bounds.take(symbols), lengths)
+        return lengths, self.nodes.take(steps), self.bits.take(steps)
+
+
+@dataclass(frozen=True)
+class ContextCode(BitCode):
+    """A code with a slot for each sorted key of a context and a node, and a last, empty one for unseen keys."""
+
+    keys: np.ndarray
+
+    @classmethod
+    def of(cls, code: BitCode, keys: np.ndarray) -> ContextCode:
+        return cls(code.nodes, code.bits, code.bounds, np.append(keys, ~np.uint64(0)))
+
+    @staticmethod
+    def keys_of(pairs: np.ndarray, lengths: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return np.repeat(pairs >> 8 << 8, lengths, axis=-1) | nodes.view(np.uint64)
+
+    def slots(self, pairs: np.ndarray, lengths: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        keys = self.keys_of(pairs, lengths, nodes)
+        slots = np.searchsorted(self.keys, keys)
+        return np.where(self.keys.take(slots) == keys, slots, len(self.keys) - 1)
+
+
+@dataclass(frozen=True)
+class PathCode(BitCode):
+    """A code for counts that were fetched for certain ``pairs``: a slot for each step of each one's path."""
+
+    pairs: np.ndarray
+    firsts: np.ndarray
+
+    @classmethod
+    def of(cls, code: BitCode, pairs: np.ndarray) -> PathCode:
+        order, firsts = np.argsort(pairs), bounds_of(np.diff(code.bounds).take(pairs.astype(np.uint8)))
+        return cls(code.nodes, code.bits, code.bounds, pairs.take(order), firsts.take(order))
+
+    def slots(self, pairs: np.ndarray, lengths: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        shifts = self.firsts.take(np.searchsorted(self.pairs, pairs)) - bounds_of(lengths)[:-1]
+        return np.repeat(shifts, lengths, axis=-1) + np.arange(len(nodes))
+
+
+def pairs_of(events: np.ndarray) -> np.ndarray:
+    """A row for each kind of context, of numbers that join an event's context and, in the lowest 8 bits, its byte."""
+    history = events & np.uint64(0xFFFFFFFF)
+    # The word's last three bytes tell apart most words that share a hash.
+    ending = history >> 8
+    for shift in (0, 8, 16):
+        ending[(ending >> shift).astype(np.uint8) == ord(" ")] &= ~np.uint64((256 << shift) - 1)
+    contexts = np.stack((history >> 24, history >> 16, history >> 8, history, events >> 40 << 24 | ending))
+    contexts += np.arange(1, N_CONTEXTS + 1, dtype=np.uint64)[:, None] << 48
+    return contexts << 8 | (events >> 32).astype(np.uint8)
+
 
 class Decisions:
     """The bits that spell some events, and for each context the slot of the count table that predicts them."""
 
-    def __init__(self, events: np.ndarray, code: BitCode, n_slots: int) -> None:
-        symbols = (events >> 32).astype(np.uint8)
-        self.lengths = np.diff(code.bounds).take(symbols)
-        steps = ragged_range(code.bounds.take(symbols), self.lengths)
-        self.nodes, self.bits = code.nodes.take(steps), code.bits.take(steps)
-        history = events & np.uint64(0xFFFFFFFF)
-        contexts = np.stack((history >> 24, history >> 16, history >> 8, history, events >> 40))
-        contexts += np.arange(1, N_CONTEXTS + 1, dtype=np.uint64)[:, None] << 32
-        firsts = (scrambled(contexts) >> 32) * np.uint64(n_slots - 255) >> 32
-        self.slots = np.repeat(firsts.view(np.int64), self.lengths, axis=1)
-        self.slots += self.nodes
+    def __init__(self, events: np.ndarray, code: ContextCode | PathCode) -> None:
+        pairs = pairs_of(events)
+        self.lengths, self.nodes, self.bits = code.spell(pairs[0])
+        self.slots = code.slots(pairs, self.lengths, self.nodes)
 
 
-def count_bits(counts: np.ndarray, code: BitCode, distinct: np.ndarray, repeats: np.ndarray) -> None:
+def count_bits(counts: np.ndarray, code: ContextCode, distinct: np.ndarray, repeats: np.ndarray) -> None:
     """Add the bits of ``tallied`` events to a table with a row of two counts for each slot."""
     for start in range(0, len(distinct), _EVENTS_AT_ONCE):
         part = slice(start, start + _EVENTS_AT_ONCE)
-        made = Decisions(distinct[part], code, len(counts))
+        made = Decisions(distinct[part], code)
         amounts = np.repeat(repeats[part].astype(counts.dtype), made.lengths)
         for slots in made.slots:
             np.add.at(counts.ravel(), 2 * slots + made.bits, amounts)
@@ -130,7 +179,7 @@ class Mixer:
 
     N_PARAMETERS = N_CONTEXTS * _N_GATES + 255 * _MAP_STEPS
 
-    def __init__(self, code: BitCode, counts: np.ndarray, parameters: np.ndarray | None = None) -> None:
+    def __init__(self, code: ContextCode | PathCode, counts: np.ndarray, parameters: np.ndarray | None = None) -> None:
         self._code, self._counts = code, counts
         self.parameters = np.zeros(self.N_PARAMETERS, np.float32) if parameters is None else parameters
         self.squared_gradients = np.zeros(self.N_PARAMETERS)
@@ -144,7 +193,7 @@ class Mixer:
         """
         n_steps = max(min(len(distinct) // 64, 32), -(-len(distinct) // _EVENTS_AT_ONCE))
         for step in range(n_steps):
-            made = Decisions(distinct[step::n_steps], self._code, len(self._counts))
+            made = Decisions(distinct[step::n_steps], self._code)
             amounts = np.repeat(repeats[step::n_steps].astype(np.float32), made.lengths)
             inputs, gates, mixed, cells = self._predict(made, counted=True)
             mixer_error = amounts * (made.bits - _squash(mixed))
@@ -162,7 +211,7 @@ class Mixer:
         """The number of bits that it takes to code each event."""
         parts = [np.zeros(0)]
         for start in range(0, len(events), _EVENTS_AT_ONCE):
-            made = Decisions(events[start : start + _EVENTS_AT_ONCE], self._code, len(self._counts))
+            made = Decisions(events[start : start + _EVENTS_AT_ONCE], self._code)
             _, _, mixed, cells = self._predict(made, counted=False)
             against = (mixed + self._corrections.take(cells)) * (1 - 2 * made.bits.view(np.int8))
             parts.append(row_sums(np.log2(1 + np.exp(against)), bounds_of(made.lengths), np.float64))
@@ -186,29 +235,45 @@ class Mixer:
         return inputs, gates, mixed, cells
 
 
-class CostMemory:
-    """A mixer's costs, with the last event of each hash value remembered."""
+class KnownCosts:
+    """The costs of some events: of each hash value, the last one that was given."""
 
-    def __init__(self, mixer: Mixer) -> None:
-        self._mixer = mixer
+    def __init__(self) -> None:
         # No event has all its bits set, as none follows an end mark.
         self._events = np.full(1 << _REMEMBERED_BITS, np.iinfo(np.uint64).max, np.uint64)
         self._costs = np.zeros(1 << _REMEMBERED_BITS, np.float32)
 
-    def costs(self, events: np.ndarray) -> np.ndarray:
+    def remember(self, events: np.ndarray, costs: np.ndarray) -> None:
+        cells = self._cells(events)
+        self._events[cells], self._costs[cells] = events, costs
+
+    def recall(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each event, 0 for those that are not known, and the places of those."""
         cells = self._cells(events)
         costs, missed = self._costs.take(cells), np.flatnonzero(self._events.take(cells) != events)
-        encoded = pa.array(events.take(missed)).dictionary_encode()
-        new = encoded.dictionary.to_numpy()
-        costs[missed] = self._mixer.costs(new).take(encoded.indices)
-        self._events[cells[missed]], self._costs[cells[missed]] = events[missed], costs[missed]
-        return costs
+        costs[missed] = 0
+        return costs, missed
 
     @staticmethod
     def _cells(events: np.ndarray) -> np.ndarray:
         return (events * np.uint64(0x9E3779B97F4A7C15) >> (64 - _REMEMBERED_BITS)).view(np.int64)
 
 
+class CostMemory:
+    """A mixer's costs, with the last event of each hash value remembered."""
+
+    def __init__(self, mixer: Mixer) -> None:
+        self._mixer, self._known = mixer, KnownCosts()
+
+    def costs(self, events: np.ndarray) -> np.ndarray:
+        costs, missed = self._known.recall(events)
+        encoded = pa.array(events.take(missed)).dictionary_encode()
+        new = encoded.dictionary.to_numpy()
+        costs[missed] = self._mixer.costs(new).take(encoded.indices)
+        self._known.remember(events[missed], costs[missed])
+        return costs
+
+
 def _drain(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Merge the tallies into one. The list is emptied before sorting, which frees their memory."""
     events, repeats = map(np.concatenate, zip(*tallies))

@@ -1,39 +1,51 @@
 """Scoring texts by how well a context-mixing model of the corpus compresses them.
 
 The model sees a text as its words, with A-Z in lower case and a blank after each, and then an end
-mark. Learning reads all training texts three times: for the frequencies of bytes, for the bit counts of
-all contexts, and for the online pass of ``mixing.Mixer``. Counts are summed over the tasks. Each task
-learns its own mixer, and their parameters are averaged by how much each has seen of them.
+mark. Learning reads all training texts twice: for the frequencies of bytes, and for their distinct events.
+Those give the bit counts of all contexts. Each block of them then learns its own ``mixing.Mixer``, and
+the parameters are averaged by how much each has seen of them.
+
+Every context has counts of its own, so the table grows with the corpus. It is broadcast if it is
+measured to be small, and otherwise joined to the events of the scored texts, with the same result.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streetdues.llm.arrays import Words, row_sums
-from streetdues.llm.mixing import END, BitCode, CostMemory, Mixer, count_bits, events_of, tallied
+from streetdues.llm.contexts import CountTable, count_contexts, event_blocks, stored
+from streetdues.llm.mixing import END, BitCode, ContextCode, CostMemory, KnownCosts, Mixer, events_of
 from streetdues.llm.tasks import Batches, of_text, slices, sum_over_tasks, whole_text, worker_model
 
-# New contexts keep turning up at about the square root of a corpus's size, and the count table grows so too.
-MIN_SLOTS, MAX_SLOTS = 1 << 22, 1 << 24
-_SLOTS_PER_ROOT_OF_BYTES = 128
+# A slot takes 16 bytes with its key, so at most 128 MB are broadcast.
+MAX_SLOTS = 1 << 23
+COMMON_EVENTS = 1 << 21
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    code: BitCode
-    counts: Broadcast
+    """``index`` and ``counts`` hold the whole ``table``, or are None if it is too large to broadcast."""
+
+    table: CountTable
     parameters: np.ndarray
+    index: Broadcast | None = None
+    counts: Broadcast | None = None
     identity: uuid.UUID = field(default_factory=uuid.uuid4)
 
+    @property
+    def code(self) -> ContextCode:
+        return self._broadcasts()[0].value
+
     def mixer(self) -> Mixer:
         return Mixer(self.code, self.counts.value, self.parameters)
 
@@ -41,61 +53,121 @@ class MixingModel:
         """A struct of a text's ``log10_probability`` and its ``bits_per_byte``, the end mark being a byte.
 
         Scoring teaches the model nothing, so equal texts get equal scores wherever they are. A null or
-        blank text is only the end mark, and a long one is scored whole. No other column is read.
+        blank text is only the end mark, and a long one is scored whole. No other column is read. A column
+        cannot join, so this needs a model that was broadcast; ``score_mixing`` takes any.
         """
+        (index, counts), parameters, identity = self._broadcasts(), self.parameters, self.identity
 
         def measure(texts: pa.Array) -> pa.Array:
             events, bounds = events_of(Words.split(texts))
-            memory = worker_model(self.identity, lambda: CostMemory(self.mixer()))
+            memory = worker_model(identity, lambda: CostMemory(Mixer(index.value, counts.value, parameters)))
             bits = row_sums(memory.costs(events), bounds, np.float64)
             columns = [-bits * math.log10(2), bits / np.diff(bounds)]
             return pa.StructArray.from_arrays(columns, ["log10_probability", "bits_per_byte"])
 
         return of_text(spark, measure, "log10_probability double, bits_per_byte double", text)
 
+    def _broadcasts(self) -> tuple[Broadcast, Broadcast]:
+        if self.counts is None:
+            raise ValueError(f"{self.table.n_slots} slots were too many to broadcast; use score_mixing")
+        return self.index, self.counts
+
 
 def learn_mixing_model(training: DataFrame, max_slots: int = MAX_SLOTS) -> MixingModel:
     """Learn from the whole ``text`` of every row; null is empty, and a repeated row counts each time.
 
-    All contexts are hashed into a table that grows with the corpus, up to ``max_slots`` rows of 8 bytes;
-    that is all that is broadcast. Without any row, every byte costs 8 bits.
+    ``max_slots`` bounds the broadcast and changes no result. Without any row, every byte costs 8 bits.
     """
     texts = training.select(whole_text().alias("text"))
 
     def tally_bytes(batches: Batches) -> np.ndarray:
         frequencies = np.zeros(256, np.int64)
-        for words in _words(batches):
-            frequencies += np.bincount(words.data, minlength=256)
-            frequencies[END] += len(words.of_text) - 1
+        for batch in slices(batches):
+            frequencies += np.bincount(Words.split(batch["text"]).data, minlength=256)
+            frequencies[END] += len(batch)
         return frequencies
 
     frequencies = sum_over_tasks(texts, tally_bytes, 256)
-    code = BitCode.for_counts(frequencies)
-    slots = min(max_slots, max(MIN_SLOTS, int(_SLOTS_PER_ROOT_OF_BYTES * math.sqrt(frequencies.sum()))))
+    blocks = event_blocks(texts, int(frequencies.sum()))
+    table = count_contexts(blocks, BitCode.for_counts(frequencies))
 
-    def tally_bits(batches: Batches) -> np.ndarray:
-        table = np.zeros((slots, 2), np.uint32)
-        for distinct, repeats in _events(batches):
-            count_bits(table, code, distinct, repeats)
-        return table
-
-    table = sum_over_tasks(texts, tally_bits, 2 * slots).astype(np.float32).reshape(slots, 2)
-    counts = training.sparkSession.sparkContext.broadcast(table)
-
-    def tally_parameters(batches: Batches) -> np.ndarray:
-        mixer = Mixer(code, counts.value)
-        for distinct, repeats in _events(batches):
-            mixer.learn(distinct, repeats)
+    def learn(events, repeats, code, counts) -> pa.Table:
+        mixer = Mixer(code, counts)
+        mixer.learn(events, repeats)
         say = np.sqrt(mixer.squared_gradients)
-        return np.stack((say * mixer.parameters, say))
+        return pa.table({"learned": [np.stack((say * mixer.parameters, say)).tobytes()]})
 
-    weighted, say = sum_over_tasks(texts, tally_parameters, 2 * Mixer.N_PARAMETERS).reshape(2, -1)
-    return MixingModel(code, counts, (weighted / np.where(say > 0, say, 1)).astype(np.float32))
-
-
-def _words(batches: Batches) -> Iterator[Words]:
-    return (Words.split(batch["text"]) for batch in slices(batches))
-
-
-def _events(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return tallied(events_of(words)[0] for words in _words(batches))
+    def tally_parameters(batches: Batches) -> np.ndarray:
+        learned = (np.frombuffer(part.as_py()) for batch in batches for part in batch["learned"])
+        return sum(learned, np.zeros(2 * Mixer.N_PARAMETERS))
+
+    mixers = stored(training.sparkSession, lambda: table.apply(blocks, learn, "learned binary"))
+    weighted, say = sum_over_tasks(mixers, tally_parameters, 2 * Mixer.N_PARAMETERS).reshape(2, -1)
+    parameters = (weighted / np.where(say > 0, say, 1)).astype(np.float32)
+    if table.n_slots > max_slots:
+        return MixingModel(table, parameters)
+    return MixingModel(table, parameters, *map(training.sparkSession.sparkContext.broadcast, table.collected()))
+
+
+def score_mixing(
+    documents: DataFrame,
+    model: MixingModel,
+    beside: Callable[[DataFrame], DataFrame] = lambda rows: rows.drop("text"),
+    common_events: int = COMMON_EVENTS,
+) -> DataFrame:
+    """Replace each row's ``text`` by ``mixed``, the struct of ``MixingModel.score``, for a model of any size.
+
+    ``beside`` takes the text away and carries the other columns along. It can be another scorer, which
+    then shares the reading of the text. ``common_events`` bounds a broadcast and changes no result.
+    """
+    spark = documents.sparkSession
+    if model.counts is not None:
+        return beside(documents.withColumn("mixed", model.score(spark)))
+    costs = stored(spark, lambda: _event_costs(documents, model))
+    common = spark.sparkContext.broadcast(_commonest(costs, common_events))
+
+    def look_up(texts: pa.Array) -> pa.Array:
+        events, bounds = events_of(Words.split(texts))
+        bits, missed = common.value.recall(events)
+        rare = pa.ListArray.from_arrays(np.searchsorted(missed, bounds), events.take(missed).view(np.int64))
+        columns = [np.diff(bounds), row_sums(bits, bounds, np.float64), rare]
+        return pa.StructArray.from_arrays(columns, ["n_bytes", "of_common", "rare"])
+
+    looked_up = of_text(spark, look_up, "n_bytes long, of_common double, rare array<long>")
+
+    def number() -> DataFrame:
+        found = beside(documents.withColumn("mixed", looked_up))
+        carried = F.struct(found.drop("mixed")["*"], F.lit(0).alias("mixed")).alias("carried")
+        return found.select(carried, "mixed.*", F.monotonically_increasing_id().alias("row"))
+
+    rows = stored(spark, number)
+    rare = rows.select("row", F.explode("rare").alias("event")).join(costs.drop("count"), "event", "left")
+    cost = F.coalesce("cost", F.raise_error("the texts changed between two readings"))
+    bits = F.col("of_common") + F.zeroifnull("of_rare")
+    mixed = (-bits * math.log10(2)).alias("log10_probability"), (bits / F.col("n_bytes")).alias("bits_per_byte")
+    summed = rows.join(rare.groupBy("row").agg(F.sum(cost).alias("of_rare")), "row", "left")
+    return summed.select(F.col("carried").withField("mixed", F.struct(*mixed)).alias("carried")).select("carried.*")
+
+
+def _event_costs(documents: DataFrame, model: MixingModel) -> DataFrame:
+    """The ``count`` and the ``cost`` in bits of every distinct ``event`` of the texts."""
+    texts, parameters = documents.select(whole_text().alias("text")), model.parameters
+
+    def price(events, repeats, code, counts) -> pa.Table:
+        costs = Mixer(code, counts, parameters).costs(events).astype(np.float32)
+        return pa.table({"event": events.view(np.int64), "count": repeats, "cost": costs})
+
+    blocks = event_blocks(texts, documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    return model.table.apply(blocks, price, "event long, count long, cost float")
+
+
+def _commonest(costs: DataFrame, limit: int) -> KnownCosts:
+    """The costs of at most ``limit`` events, the commonest by the order of magnitude of their counts."""
+    magnitude = F.floor(4 * F.log2("count"))
+    lowest, n_events = math.inf, 0
+    for level, n_at_level in sorted(costs.groupBy(magnitude).count().collect(), reverse=True):
+        if (n_events := n_events + n_at_level) <= limit:
+            lowest = level
+    common, known = costs.where(magnitude >= lowest).toArrow().sort_by("count"), KnownCosts()
+    known.remember(common["event"].to_numpy().view(np.uint64), common["cost"].to_numpy())
+    return known

@@ -10,7 +10,7 @@ from streetdues.llm.decontamination import contamination
 from streetdues.llm.extraction import extract_main_text
 from streetdues.llm.language import identify_languages
 from streetdues.llm.packing import pack_pieces
-from streetdues.llm.perplexity import learn_mixing_model
+from streetdues.llm.perplexity import learn_mixing_model, score_mixing
 from streetdues.llm.quality import score_quality
 from streetdues.llm.recipes import table
 from streetdues.llm.search import build_index, fixed_point, top_k
@@ -74,8 +74,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = recipes.SCORING_FOLD.holds()
     training = documents.where(~held_out)
     unigrams, mixing = count_words(training), learn_mixing_model(training)
-    mixed = documents.select("doc_id", "text", mixing.score(spark).alias("mixed"))
-    return score_unigrams(mixed, unigrams).select(
+    scored = score_mixing(documents.select("doc_id", "text"), mixing, lambda rows: score_unigrams(rows, unigrams))
+    return scored.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -10,10 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from streetdues.llm import mixing
+from streetdues.llm import contexts, mixing
 from streetdues.llm.arrays import Words
 from streetdues.llm.mixing import CostMemory, Mixer, count_bits, events_of, tallied
-from streetdues.llm.perplexity import learn_mixing_model
+from streetdues.llm.perplexity import learn_mixing_model, score_mixing
 from streetdues.llm.unigrams import count_words, score_unigrams
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import blank_separated, documents, prose, with_odd_rows
@@ -93,3 +93,25 @@ def test_unseen_prose_costs_far_fewer_bits_than_its_shuffled_letters(spark, mode
 def test_without_training_every_byte_costs_eight_bits(spark):
     untrained = learn_mixing_model(documents(spark, []), max_slots=1 << 10)
     assert_rows(documents(spark, [(1, "text")]).select(untrained.score(spark)["bits_per_byte"]), [(8,)])
+
+
+def test_unseen_contexts_read_no_counts_of_others(model):
+    # Words made up for the test, of letters that share no byte with the training texts.
+    chance, seen = random.Random(1), set("".join(text or "" for _, text in TRAINING).encode())
+    letters = [letter for letter in "бвгджзклмнп" if seen.isdisjoint(letter.encode())]
+    unseen = np.concatenate([events("".join(chance.choices(letters, k=12)))[4:-1] for _ in range(50)])
+    without_counts = Mixer(model.code, np.zeros_like(model.counts.value), model.parameters)
+    assert (model.mixer().costs(unseen) == without_counts.costs(unseen)).all()
+
+
+@pytest.mark.parametrize("training", [TRAINING, []])
+def test_joined_counts_give_the_scores_of_broadcast_ones(spark, monkeypatch, training):
+    monkeypatch.setattr(contexts, "_TEXT_BYTES_PER_SHARD", 40_000)
+    monkeypatch.setattr(contexts, "_EVENTS_PER_BLOCK", 3_000)
+    whole, joined = (learn_mixing_model(documents(spark, training), max_slots) for max_slots in (1 << 18, -1))
+    given = documents(spark, with_odd_rows([prose(500, 300), "never SEEN qzx 🌳"]))
+    expected, found = (
+        score_mixing(given, model, common_events=200).select("doc_id", "row", "mixed.*") for model in (whole, joined)
+    )
+    assert whole.counts is not None and joined.counts is None
+    assert_rows(found, rows_of(expected))
