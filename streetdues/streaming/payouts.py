@@ -14,7 +14,7 @@ from streetdues.plans.incremental import PREMISES, periods_table, recount_street
 from streetdues.plans.silver import clean_closures, lines_of_years
 from streetdues.policy import STANDARD, Policy
 from streetdues.sources.feeds import BUSINESS_PAGES, RAW_CLOSURES
-from streetdues.sources.scratch import materialize
+from streetdues.sources.scratch import materialize, staged
 from streetdues.sources.warehouse import Table, Warehouse
 from streetdues.streaming.ingest import running_latest_versions
 from streetdues.streaming.runtime import CATCH_UP, Pace, launch, on_batches
@@ -57,11 +57,12 @@ def start_business_compensation(
     Both run through one query, so the table has a single writer and a single record of progress.
     """
 
-    def apply(updates: DataFrame, _: int) -> None:
-        updates = materialize(updates)
-        periods = updates.where("Period IS NOT NULL").select("Period.*")
-        changed = updates.where("Premises IS NOT NULL").select("Premises.*")
-        reprice(warehouse, periods, changed, warehouse.open_buckets(_REGISTER, changed), policy, BUSINESS_PAYOUTS)
+    def apply(batch: DataFrame, _: int) -> None:
+        # The stream's own session has no adaptive execution, so it neither narrows shuffles nor splits a busy street.
+        with staged(batch, warehouse.spark) as updates:
+            periods = updates.where("Period IS NOT NULL").select("Period.*")
+            changed = updates.where("Premises IS NOT NULL").select("Premises.*")
+            reprice(warehouse, periods, changed, warehouse.open_buckets(_REGISTER, changed), policy, BUSINESS_PAYOUTS)
 
     writer = on_batches(_running_updates(warehouse, data_dir, pace, policy), apply)
     return [launch(writer, warehouse, BUSINESS_PAYOUTS.name, pace, policy, BUSINESS_PAGES.location(data_dir))]

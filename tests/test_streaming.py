@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from streetdues import cli
 from streetdues.crosscheck import statement
-from streetdues.plans.incremental import periods_table
+from streetdues.plans.incremental import periods_table, premises_table
 from streetdues.plans.silver import clean_businesses
 from streetdues.policy import Policy
 from streetdues.sources.closure_csv import HEADER
@@ -142,6 +142,18 @@ def test_business_totals_follow_whichever_feed_advances(warehouse, inbox):
     assert warehouse.read_table(payouts.BUSINESS_PAYOUTS).inputFiles() == files
 
 
+def test_the_first_batch_of_business_totals_writes_one_file_per_bucket(warehouse, inbox, new_scratch):
+    lines = [closure(number, f"Street {number}", "01/03", None) for number in range(200)]
+    features = [feature(number, f"Street {number}", 10) for number in range(200)]
+    wait_for(payouts.start_business_compensation(warehouse, inbox(lines, features)))
+    totals = payouts.BUSINESS_PAYOUTS
+    for table in (totals, periods_table(totals), premises_table(totals)):
+        assert len(warehouse.read_table(table).inputFiles()) == 16
+    paid = warehouse.read_table(totals).select("BusinessId", "TotalCompensation")
+    assert_rows(paid, [(number, 1_000) for number in range(200)])
+    assert not new_scratch()
+
+
 def test_street_totals_survive_a_crash_between_their_two_tables(spark, warehouse, inbox):
     register = clean_businesses(pages(spark, [feature(1, "Alder", 10)]))
     start, data_dir = payouts.start_street_compensation, inbox([closure(1, "Alder", "10/03", "14/03")])

@@ -108,6 +108,15 @@ def test_an_update_deals_out_a_table_that_is_in_one_piece_or_in_too_few_buckets(
     assert_table(warehouse, KEYED, [(number, "x") for number in range(401)])
 
 
+def test_without_adaptive_execution_buckets_get_few_files_and_a_hot_one_several(spark, warehouse, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    scattered = spark.range(0, 4_000, 1, 8).selectExpr("int(IF(id % 2 = 0, 0, id)) AS id", "string(id) AS name")
+    upsert(warehouse, scattered)
+    assert len(warehouse.read_table(KEYED).inputFiles()) < 2 * 16
+    assert len(warehouse.open_buckets(KEYED, scattered.where("id = 0")).rows.inputFiles()) > 4
+    assert_rows(warehouse.read_table(KEYED), scattered)
+
+
 def test_a_batch_is_appended_once(warehouse, rows):
     for number, name in [(1, "a"), (2, "b"), (2, "again"), (1, "again")]:
         warehouse.append_batch(rows([(number, name)]), PLAIN, number)
