@@ -47,7 +47,8 @@ def merge_business_pages(warehouse: Warehouse, pages: DataFrame, batch: str) ->
     """
     with staged(silver.clean_businesses(pages).withColumn("LastBatch", F.lit(batch))) as incoming:
         stored = warehouse.open_buckets(CURRENT_BUSINESSES, incoming)
-        stored.upsert(newer_businesses(incoming, stored.rows))
+        with staged(newer_businesses(incoming, stored.rows)) as newer:
+            stored.upsert(newer)
 
 
 def current_closures(records: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def merge_closure_corrections(warehouse: Warehouse, raw: DataFrame, batch: str)
         records = closures.where("ObjectId IS NOT NULL").withColumn("FirstLandedAt", F.col("LandedAt"))
         with staged(records) as incoming:
             stored = warehouse.open_buckets(CURRENT_CLOSURES, incoming)
-            stored.replace(current_closures(incoming.unionByName(stored.rows)))
+            stored.merge(incoming, lambda known: current_closures(incoming.unionByName(known)))
 
     def set_aside() -> None:
         warehouse.overwrite_parts({batch: closures.where("ObjectId IS NULL")}, CLOSURES_WITHOUT_ID)

@@ -221,6 +221,28 @@ def test_corrections_merge_in_any_order_and_only_once(spark, warehouse):
     assert_rows(warehouse.read_table(merges.CLOSURES_WITHOUT_ID).select("FromStreetName"), [("Elm",)])
 
 
+def test_a_correction_regroups_only_the_records_that_it_names(spark, warehouse, settings, monkeypatch):
+    first, second = datetime(2023, 3, 1), datetime(2023, 4, 1)
+    original = [closure(n, "Alder", "01/03", None, ID=str(n), landed_at=first) for n in range(1_000)]
+    corrected = [closure(n, "Birch", "01/03", None, ID=str(n), landed_at=second) for n in range(950, 1_050)]
+    merges.merge_closure_corrections(warehouse, raw_closures(spark, original), "first")
+    regrouped, current_closures = [], merges.current_closures
+
+    def counting(records):
+        regrouped.append(records.count())
+        return current_closures(records)
+
+    monkeypatch.setattr(merges, "current_closures", counting)
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    expected = [(number, "Alder", first, first) for number in range(950)]
+    expected += [(number, "Birch", second, first if number < 1_000 else second) for number in range(950, 1_050)]
+    for _ in range(2):
+        merges.merge_closure_corrections(warehouse, raw_closures(spark, corrected), "second")
+        current = warehouse.read_table(merges.CURRENT_CLOSURES)
+        assert_rows(current.select("ObjectId", "FromStreetName", "LandedAt", "FirstLandedAt"), expected)
+    assert regrouped == [150, 200]
+
+
 def test_merging_a_grown_feed_again_equals_a_fresh_merge(spark, warehouse, tmp_path):
     def arrive(day: int, *ids: str | None) -> None:
         lines = [closure(day, "Alder", "01/03", None, ID=line, landed_at=datetime(2024, 2, day)) for line in ids]

@@ -6,9 +6,10 @@ from functools import partial
 
 import pytest
 
+from streetdues.operators.sieve import sieve_of, sift
 from streetdues.sources import catalog
 from streetdues.sources.catalog import SchemaChanged
-from streetdues.sources.warehouse import Table, Warehouse
+from streetdues.sources.warehouse import MAX_FILES_PER_BUCKET, Table, Warehouse
 from tests.building import frame
 from tests.comparing import assert_rows
 
@@ -117,6 +118,32 @@ def test_without_adaptive_execution_buckets_get_few_files_and_a_hot_one_several(
     assert_rows(warehouse.read_table(KEYED), scattered)
 
 
+@pytest.mark.parametrize(("words", "most"), [(1, 2_001), (1_024, 210)])
+def test_a_sieve_of_any_size_passes_every_row_of_its_keys_and_loses_no_other(rows, words, most):
+    stored = rows([(None, "x"), *((number % 1_000, "x") for number in range(2_000))])
+    wanted = stored.where("id IS NULL OR id % 10 = 0")
+    sieve = sieve_of(wanted, "id", words)
+    passed, held = sift(stored, "id", sieve, words)
+    assert sieve.count() <= words and passed.count() <= most
+    assert_rows(wanted.exceptAll(passed), [])
+    assert_rows(passed.union(held), stored)
+
+
+def test_upserts_into_large_buckets_replace_their_keys_and_keep_the_files_few(spark, warehouse, rows, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k"})
+    warehouse.buckets = 1
+    loaded = spark.range(3_000).selectExpr("int(id) AS id", "sha2(string(id), 256) AS name")
+    upsert(warehouse, loaded)
+    expected, files = dict(loaded.collect()), []
+    for number in range(MAX_FILES_PER_BUCKET):
+        batch = [(None, f"version {number}"), (number, "changed"), (-1 - number, "added")]
+        upsert(warehouse, rows(batch))
+        expected.update(batch)
+        files.append(len(warehouse.read_table(KEYED).inputFiles()))
+    assert files[0] == 2 and max(files) <= MAX_FILES_PER_BUCKET
+    assert_table(warehouse, KEYED, list(expected.items()))
+
+
 def test_a_batch_is_appended_once(warehouse, rows):
     for number, name in [(1, "a"), (2, "b"), (2, "again"), (1, "again")]:
         warehouse.append_batch(rows([(number, name)]), PLAIN, number)
