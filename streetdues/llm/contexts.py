@@ -7,6 +7,7 @@ measured number calls for. A block asks for each of its contexts once, so common
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -16,18 +17,25 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetdues.llm.arrays import Words, bounds_of, scrambled
-from streetdues.llm.mixing import BitCode, ContextCode, PathCode, events_of, pairs_of, tallied
-from streetdues.llm.tasks import Batches, map_batches, slices
-from streetdues.sources.scratch import write_outcome
+from streetdues.llm.arrays import Words, bounds_of, row_sums, scrambled
+from streetdues.llm.mixing import BitCode, ContextCode, ListedCosts, Mixer, PathCode, events_of, pairs_of, tallied
+from streetdues.llm.tasks import Batches, map_batches, slices, sum_over_tasks, worker_model
+from streetdues.sources.scratch import releasing_shuffles, releasing_work, write_outcome
 
 _TEXT_BYTES_PER_SHARD = 8 << 20
 _EVENTS_PER_BLOCK = 1 << 18
+_PENDING_BYTES = 8 << 20
+_N_MAGNITUDES = 256
 
 _SCHEMA = "shard long, origin long, size long, keys binary, values binary"
 _LAYOUT = pa.schema(
     {"shard": pa.int64(), "origin": pa.int64(), "size": pa.int64(), "keys": pa.binary(), "values": pa.binary()}
 )
+_COSTS_SCHEMA = "digest binary, n_bytes long, bits double"
+_PENDING_SCHEMA = f"{_SCHEMA}, places binary, texts array<struct<{_COSTS_SCHEMA}, n_rare long>>"
+
+# Parquet would first look at a row group's size after a hundred rows, and a packed row has megabytes.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": 1}
 
 
 @dataclass(frozen=True)
@@ -73,21 +81,13 @@ class CountTable:
 
 def event_blocks(texts: DataFrame, n_bytes: int) -> DataFrame:
     """Every distinct event of about ``n_bytes`` of ``text`` with its repeats, one block of them to a row."""
-    n_shards, block_size = 1 + n_bytes // _TEXT_BYTES_PER_SHARD, _EVENTS_PER_BLOCK
+    n_shards = 1 + n_bytes // _TEXT_BYTES_PER_SHARD
 
     def tally(batches: Batches) -> Batches:
         for events, repeats in tallied(events_of(Words.split(batch["text"]))[0] for batch in slices(batches)):
-            # Events that end in the same four bytes need mostly the same counts, so they stay together.
-            yield _dealt(events >> 8 & np.uint64(0xFFFFFFFF), n_shards, events, repeats.astype(np.int64))
+            yield _dealt(_endings(events), n_shards, events, repeats.astype(np.int64))
 
-    def merge(parts: pa.Table) -> pa.Table:
-        events, repeats = _summed(*_arrays(parts, np.int64))
-        shard, n_blocks = parts["shard"][0].as_py(), -(-len(events) // block_size)
-        rows = [_row(shard + n * n_shards, events[n::n_blocks], repeats[n::n_blocks]) for n in range(n_blocks)]
-        return pa.Table.from_pylist(rows, _LAYOUT)
-
-    groups = _by_shard(map_batches(texts, tally, _SCHEMA), n_shards)
-    return stored(texts.sparkSession, lambda: groups.applyInArrow(merge, _SCHEMA))
+    return _merged(map_batches(texts, tally, _SCHEMA), n_shards)
 
 
 def count_contexts(blocks: DataFrame, code: BitCode) -> CountTable:
@@ -112,11 +112,137 @@ def count_contexts(blocks: DataFrame, code: BitCode) -> CountTable:
     return CountTable(code, shards, n_shards, _size(shards))
 
 
+def text_costs(texts: DataFrame, table: CountTable, parameters: np.ndarray, seen: DataFrame, limit: int) -> DataFrame:
+    """For each row of a ``digest`` and a ``text``: the digest, the text's ``n_bytes`` and their cost in ``bits``.
+
+    The costs of at most ``limit`` events, the commonest in the blocks ``seen``, are broadcast. The texts are
+    read once, in runs that each leave a block of their other events, and those are joined.
+    """
+    spark, identity, most_held = texts.sparkSession, uuid.uuid4(), _PENDING_BYTES
+    common = spark.sparkContext.broadcast(_common_costs(table, parameters, seen, limit))
+
+    def look_up(batches: Batches) -> Batches:
+        known, held, n_held = worker_model(identity, lambda: ListedCosts(*common.value)), [], 0
+        for batch in slices(batches):
+            events, bounds = events_of(Words.split(batch["text"]))
+            costs, missed = known.recall(events)
+            columns = [np.diff(bounds), row_sums(costs, bounds, np.float64), np.diff(np.searchsorted(missed, bounds))]
+            # The digests are copied, as a view of them would keep the batch's texts in memory.
+            digests = pa.concat_arrays([batch["digest"]])
+            sums = pa.StructArray.from_arrays([digests, *columns], ["digest", "n_bytes", "bits", "n_rare"])
+            held.append((sums, events.take(missed)))
+            if (n_held := n_held + sums.nbytes + missed.nbytes) > most_held:
+                yield _pending(held)
+                held, n_held = [], 0
+        if held:
+            yield _pending(held)
+
+    runs = map_batches(texts, look_up, _PENDING_SCHEMA).withColumn("shard", F.monotonically_increasing_id())
+    pending = stored(spark, lambda: runs)
+    common.destroy()
+    return _completed(pending, table, parameters)
+
+
 def stored(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """``write_outcome``, and then the garbage collection that Spark waits for to free its shuffle files."""
-    rows = write_outcome(spark, compute)
-    spark._jvm.System.gc()
-    return rows
+    """``write_outcome`` for rows that may be large. It leaves no shuffle files either."""
+    with releasing_shuffles(spark):
+        return write_outcome(spark, compute, **_LARGE_ROWS)
+
+
+def _common_costs(table: CountTable, parameters: np.ndarray, seen: DataFrame, limit: int) -> tuple[np.ndarray, ...]:
+    """The events of ``_commonest``, the rarest first, and their costs."""
+
+    def price(events, repeats, code, counts) -> pa.Table:
+        costs = Mixer(code, counts, parameters).costs(events).astype(np.float32)
+        return pa.table({"event": events.view(np.int64), "count": repeats, "cost": costs})
+
+    schema = "event long, count long, cost float"
+    with releasing_work():
+        common = stored(seen.sparkSession, lambda: table.apply(_commonest(seen, limit), price, schema)).toArrow()
+    common = common.sort_by("count")
+    return common["event"].to_numpy().view(np.uint64), common["cost"].to_numpy()
+
+
+def _commonest(blocks: DataFrame, limit: int) -> DataFrame:
+    """Blocks of at most ``limit`` events in all, the commonest by the order of magnitude of their repeats."""
+
+    def magnitudes(repeats: np.ndarray) -> np.ndarray:
+        return (4 * np.log2(repeats)).astype(np.int64)
+
+    def tally(batches: Batches) -> np.ndarray:
+        levels = (np.bincount(magnitudes(repeats), minlength=_N_MAGNITUDES) for _, _, repeats in _blocks(batches))
+        return sum(levels, np.zeros(_N_MAGNITUDES))
+
+    n_from_level = sum_over_tasks(blocks, tally, _N_MAGNITUDES)[::-1].cumsum()
+    lowest = np.count_nonzero(n_from_level > limit)
+    n_shards = 1 + int(n_from_level.max(where=n_from_level <= limit, initial=0)) // _EVENTS_PER_BLOCK
+
+    def pick(batches: Batches) -> Batches:
+        for _, events, repeats in _blocks(batches):
+            common = magnitudes(repeats) >= lowest
+            yield _dealt(_endings(events[common]), n_shards, events[common], repeats[common])
+
+    return _merged(map_batches(blocks, pick, _SCHEMA), n_shards)
+
+
+def _pending(held: list[tuple[pa.StructArray, np.ndarray]]) -> pa.RecordBatch:
+    """A block of the rare events of some ``texts``, with their sums so far and the ``places`` of their events in it."""
+    sums, rare = zip(*held)
+    events, places, repeats = np.unique(np.concatenate(rare), return_inverse=True, return_counts=True)
+    block = pa.RecordBatch.from_pylist([_row(0, events, repeats)], _LAYOUT)
+    texts = pa.ListArray.from_arrays([0, sum(map(len, sums))], pa.concat_arrays(sums))
+    return block.append_column("places", [_packed(places.astype(np.uint32))]).append_column("texts", texts)
+
+
+def _completed(pending: DataFrame, table: CountTable, parameters: np.ndarray) -> DataFrame:
+    """Price each distinct event of the ``pending`` blocks once, and add the costs to the sums of their texts."""
+    n_shards = 1 + _size(pending) // (2 * _EVENTS_PER_BLOCK)
+
+    def ask(batches: Batches) -> Batches:
+        for block, events, repeats in _blocks(batches):
+            yield _dealt(_endings(events), n_shards, events, repeats, block)
+
+    def price(events, repeats, code, counts) -> pa.Table:
+        costs = Mixer(code, counts, parameters).costs(events).astype(np.float32)
+        return pa.table(_dealt(_endings(events), n_shards, events, costs))
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        events, costs = _summed(*_arrays(shard, np.float32))
+        rows = asked.to_pylist()
+        for row in rows:
+            found = costs.take(np.searchsorted(events, _unpacked(row["keys"], np.uint64)))
+            # The block knows what it asked of each shard, so only the costs travel back.
+            row.update(_row(row["origin"], events[:0], found, row["shard"]))
+        return pa.Table.from_pylist(rows, _LAYOUT)
+
+    def add(block: pa.Table, answers: pa.Table) -> pa.Table:
+        shards = _shards(_endings(_arrays(block, np.int64)[0]), n_shards)
+        costs = np.empty(len(shards), np.float32)
+        costs[np.argsort(shards, kind="stable")] = _arrays(answers.sort_by("origin"), np.float32)[1]
+        costs = costs.take(_unpacked(block["places"][0].as_py(), np.uint32))
+        digests, n_bytes, bits, n_rare = block["texts"][0].values.flatten()
+        of_rare = row_sums(costs, bounds_of(n_rare.to_numpy()), np.float64)
+        return pa.table({"digest": digests, "n_bytes": n_bytes, "bits": bits.to_numpy() + of_rare})
+
+    asked = map_batches(pending.select(_LAYOUT.names), ask, _SCHEMA)
+    priced = stored(pending.sparkSession, lambda: table.apply(_merged(asked, n_shards), price, _SCHEMA))
+    answers = _by_shard(asked, n_shards).cogroup(_by_shard(priced, n_shards)).applyInArrow(answer, _SCHEMA)
+    n_blocks = max(1, pending.count())
+    groups = _by_shard(pending, n_blocks).cogroup(_by_shard(answers, n_blocks))
+    return groups.applyInArrow(add, _COSTS_SCHEMA)
+
+
+def _merged(tallies: DataFrame, n_shards: int) -> DataFrame:
+    """Add up the repeats of each shard's events, and cut them into blocks."""
+    block_size = _EVENTS_PER_BLOCK
+
+    def merge(parts: pa.Table) -> pa.Table:
+        events, repeats = _summed(*_arrays(parts, np.int64))
+        shard, n_blocks = parts["shard"][0].as_py(), -(-len(events) // block_size)
+        rows = [_row(shard + n * n_shards, events[n::n_blocks], repeats[n::n_blocks]) for n in range(n_blocks)]
+        return pa.Table.from_pylist(rows, _LAYOUT)
+
+    return stored(tallies.sparkSession, lambda: _by_shard(tallies, n_shards).applyInArrow(merge, _SCHEMA))
 
 
 def _by_shard(rows: DataFrame, n_tasks: int):
@@ -141,12 +267,21 @@ def _blocks(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             yield block, *_arrays(batch.slice(place, 1), np.int64)
 
 
+def _endings(events: np.ndarray) -> np.ndarray:
+    # Events that end in the same four bytes need mostly the same counts, so they stay together.
+    return events >> 8 & np.uint64(0xFFFFFFFF)
+
+
+def _shards(by: np.ndarray, n_shards: int) -> np.ndarray:
+    return ((scrambled(by) >> 32) * np.uint64(n_shards) >> 32).astype(np.min_scalar_type(n_shards))
+
+
 def _dealt(by: np.ndarray, n_shards: int, keys: np.ndarray, values: np.ndarray, origin: int = 0) -> pa.RecordBatch:
     """A row for each shard that a hash of ``by`` sends some of the keys to."""
-    shards = ((scrambled(by) >> 32) * np.uint64(n_shards) >> 32).astype(np.min_scalar_type(n_shards))
+    shards = _shards(by, n_shards)
     order = np.argsort(shards, kind="stable")
     parts = np.split(order, np.flatnonzero(np.diff(shards.take(order))) + 1)
-    rows = [_row(int(shards[part[0]]), keys.take(part), values.take(part), origin) for part in parts]
+    rows = [_row(int(shards[part[0]]), keys.take(part), values.take(part), origin) for part in parts if len(part)]
     return pa.RecordBatch.from_pylist(rows, _LAYOUT)
 
 

@@ -259,6 +259,26 @@ class KnownCosts:
         return (events * np.uint64(0x9E3779B97F4A7C15) >> (64 - _REMEMBERED_BITS)).view(np.int64)
 
 
+class ListedCosts:
+    """The costs of all given events. Of those with one hash value, the last is the quickest to find."""
+
+    def __init__(self, events: np.ndarray, costs: np.ndarray) -> None:
+        self._known = KnownCosts()
+        self._known.remember(events, costs)
+        displaced = self._known.recall(events)[1]
+        displaced = displaced.take(np.argsort(events.take(displaced)))
+        self._events, self._costs = np.append(events.take(displaced), ~np.uint64(0)), costs.take(displaced)
+
+    def recall(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each event, 0 for those that are not listed, and the places of those."""
+        costs, missed = self._known.recall(events)
+        sought = events.take(missed)
+        places = np.searchsorted(self._events, sought)
+        found = self._events.take(places) == sought
+        costs[missed[found]] = self._costs.take(places[found])
+        return costs, missed[~found]
+
+
 class CostMemory:
     """A mixer's costs, with the last event of each hash value remembered."""
 

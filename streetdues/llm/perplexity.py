@@ -23,9 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetdues.llm.arrays import Words, row_sums
-from streetdues.llm.contexts import CountTable, count_contexts, event_blocks, stored
-from streetdues.llm.mixing import END, BitCode, ContextCode, CostMemory, KnownCosts, Mixer, events_of
+from streetdues.llm.contexts import CountTable, count_contexts, event_blocks, stored, text_costs
+from streetdues.llm.mixing import END, BitCode, ContextCode, CostMemory, Mixer, events_of
 from streetdues.llm.tasks import Batches, of_text, slices, sum_over_tasks, whole_text, worker_model
+from streetdues.operators.joins import lookup
+from streetdues.sources.scratch import releasing_shuffles
 
 # A slot takes 16 bytes with its key, so at most 128 MB are broadcast.
 MAX_SLOTS = 1 << 23
@@ -34,9 +36,13 @@ COMMON_EVENTS = 1 << 21
 
 @dataclass(frozen=True)
 class MixingModel:
-    """``index`` and ``counts`` hold the whole ``table``, or are None if it is too large to broadcast."""
+    """``index`` and ``counts`` hold the whole ``table``, or are None if it is too large to broadcast.
+
+    ``events`` has the blocks of the training texts' distinct events.
+    """
 
     table: CountTable
+    events: DataFrame
     parameters: np.ndarray
     index: Broadcast | None = None
     counts: Broadcast | None = None
@@ -102,11 +108,13 @@ def learn_mixing_model(training: DataFrame, max_slots: int = MAX_SLOTS) -> Mixin
         return sum(learned, np.zeros(2 * Mixer.N_PARAMETERS))
 
     mixers = stored(training.sparkSession, lambda: table.apply(blocks, learn, "learned binary"))
-    weighted, say = sum_over_tasks(mixers, tally_parameters, 2 * Mixer.N_PARAMETERS).reshape(2, -1)
+    with releasing_shuffles(training.sparkSession):
+        weighted, say = sum_over_tasks(mixers, tally_parameters, 2 * Mixer.N_PARAMETERS).reshape(2, -1)
     parameters = (weighted / np.where(say > 0, say, 1)).astype(np.float32)
     if table.n_slots > max_slots:
-        return MixingModel(table, parameters)
-    return MixingModel(table, parameters, *map(training.sparkSession.sparkContext.broadcast, table.collected()))
+        return MixingModel(table, blocks, parameters)
+    index, counts = map(training.sparkSession.sparkContext.broadcast, table.collected())
+    return MixingModel(table, blocks, parameters, index, counts)
 
 
 def score_mixing(
@@ -118,56 +126,22 @@ def score_mixing(
     """Replace each row's ``text`` by ``mixed``, the struct of ``MixingModel.score``, for a model of any size.
 
     ``beside`` takes the text away and carries the other columns along. It can be another scorer, which
-    then shares the reading of the text. ``common_events`` bounds a broadcast and changes no result.
+    then shares a reading of the text. ``common_events`` bounds a broadcast and changes no result.
+
+    A model that was not broadcast reads the texts once more, and each row finds its score by its text's SHA-256.
     """
     spark = documents.sparkSession
     if model.counts is not None:
         return beside(documents.withColumn("mixed", model.score(spark)))
-    costs = stored(spark, lambda: _event_costs(documents, model))
-    common = spark.sparkContext.broadcast(_commonest(costs, common_events))
-
-    def look_up(texts: pa.Array) -> pa.Array:
-        events, bounds = events_of(Words.split(texts))
-        bits, missed = common.value.recall(events)
-        rare = pa.ListArray.from_arrays(np.searchsorted(missed, bounds), events.take(missed).view(np.int64))
-        columns = [np.diff(bounds), row_sums(bits, bounds, np.float64), rare]
-        return pa.StructArray.from_arrays(columns, ["n_bytes", "of_common", "rare"])
-
-    looked_up = of_text(spark, look_up, "n_bytes long, of_common double, rare array<long>")
-
-    def number() -> DataFrame:
-        found = beside(documents.withColumn("mixed", looked_up))
-        carried = F.struct(found.drop("mixed")["*"], F.lit(0).alias("mixed")).alias("carried")
-        return found.select(carried, "mixed.*", F.monotonically_increasing_id().alias("row"))
-
-    rows = stored(spark, number)
-    rare = rows.select("row", F.explode("rare").alias("event")).join(costs.drop("count"), "event", "left")
-    cost = F.coalesce("cost", F.raise_error("the texts changed between two readings"))
-    bits = F.col("of_common") + F.zeroifnull("of_rare")
+    digest = F.unhex(F.sha2(whole_text(), 256))
+    texts = documents.select(digest.alias("digest"), whole_text().alias("text"))
+    costs = stored(spark, lambda: text_costs(texts, model.table, model.parameters, model.events, common_events))
+    # Copies of a text have equal costs, so one stands for all.
+    costs = costs.groupBy("digest").agg(F.min("n_bytes").alias("n_bytes"), F.min("bits").alias("bits"))
+
+    found = beside(documents.withColumn("mixed", digest))
+    carried = F.struct(found.drop("mixed")["*"], F.lit(0).alias("mixed")).alias("carried")
+    summed = lookup(found.select(carried, F.col("mixed").alias("digest")), costs, ["digest"], "left")
+    bits = F.coalesce("bits", F.raise_error("the texts changed between two readings"))
     mixed = (-bits * math.log10(2)).alias("log10_probability"), (bits / F.col("n_bytes")).alias("bits_per_byte")
-    summed = rows.join(rare.groupBy("row").agg(F.sum(cost).alias("of_rare")), "row", "left")
     return summed.select(F.col("carried").withField("mixed", F.struct(*mixed)).alias("carried")).select("carried.*")
-
-
-def _event_costs(documents: DataFrame, model: MixingModel) -> DataFrame:
-    """The ``count`` and the ``cost`` in bits of every distinct ``event`` of the texts."""
-    texts, parameters = documents.select(whole_text().alias("text")), model.parameters
-
-    def price(events, repeats, code, counts) -> pa.Table:
-        costs = Mixer(code, counts, parameters).costs(events).astype(np.float32)
-        return pa.table({"event": events.view(np.int64), "count": repeats, "cost": costs})
-
-    blocks = event_blocks(texts, documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    return model.table.apply(blocks, price, "event long, count long, cost float")
-
-
-def _commonest(costs: DataFrame, limit: int) -> KnownCosts:
-    """The costs of at most ``limit`` events, the commonest by the order of magnitude of their counts."""
-    magnitude = F.floor(4 * F.log2("count"))
-    lowest, n_events = math.inf, 0
-    for level, n_at_level in sorted(costs.groupBy(magnitude).count().collect(), reverse=True):
-        if (n_events := n_events + n_at_level) <= limit:
-            lowest = level
-    common, known = costs.where(magnitude >= lowest).toArrow().sort_by("count"), KnownCosts()
-    known.remember(common["event"].to_numpy().view(np.uint64), common["cost"].to_numpy())
-    return known

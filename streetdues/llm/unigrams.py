@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from streetdues.llm.arrays import Words, bounds_of, row_sums
 from streetdues.llm.tasks import Batches, map_batches, of_text, slices, whole_text
 from streetdues.operators.joins import lookup
-from streetdues.sources.scratch import write_aside
+from streetdues.sources.scratch import releasing_shuffles, write_aside
 
 SMOOTHING = 0.5
 COMMON_WORDS = 1 << 18
@@ -54,7 +54,8 @@ def count_words(training: DataFrame) -> UnigramModel:
         yield from _summed(held) if held else ()
 
     partial = map_batches(training.select(whole_text().alias("text")), count, "word string, count long")
-    vocabulary = write_aside(partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count")))
+    with releasing_shuffles(training.sparkSession):
+        vocabulary = write_aside(partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count")))
     totals = vocabulary.selectExpr("sum(count) filter (where word = '')", "sum(count)", "count(*)").first()
     return UnigramModel(vocabulary, *(total or 0 for total in totals))
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,24 @@ def model(spark):
     return learn_mixing_model(documents(spark, TRAINING), max_slots=1 << 18)
 
 
+@pytest.fixture
+def new_shuffle_bytes(spark):
+    """Measures the shuffle files that were not there when the test began."""
+    disk = spark._jsc.sc().env().blockManager().diskBlockManager()
+
+    def files() -> set[Path]:
+        return {path for folder in disk.localDirsString() for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def size(path: Path) -> int:
+        try:
+            return path.stat().st_size
+        except FileNotFoundError:
+            return 0
+
+    before = files()
+    return lambda: sum(map(size, files() - before))
+
+
 def events(*texts: str | None) -> np.ndarray:
     return events_of(Words.split(pa.array([text or "" for text in texts])))[0]
 
@@ -115,3 +136,44 @@ def test_joined_counts_give_the_scores_of_broadcast_ones(spark, monkeypatch, tra
     )
     assert whole.counts is not None and joined.counts is None
     assert_rows(found, rows_of(expected))
+
+
+@pytest.mark.parametrize(("rows", "common_events"), [(TRAINING, 0), (TRAINING, 1 << 18), ([], 200)])
+def test_joined_scores_hold_for_many_short_runs_of_texts(spark, model, monkeypatch, settings, rows, common_events):
+    monkeypatch.setattr(contexts, "_EVENTS_PER_BLOCK", 1_000)
+    monkeypatch.setattr(contexts, "_PENDING_BYTES", 50_000)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    joined = replace(model, index=None, counts=None)
+    expected, found = (
+        score_mixing(documents(spark, rows), one, common_events=common_events).select("doc_id", "row", "mixed.*")
+        for one in (model, joined)
+    )
+    assert_rows(found, rows_of(expected))
+
+
+def test_listed_costs_are_all_found_though_they_share_hash_values(monkeypatch):
+    monkeypatch.setattr(mixing, "_REMEMBERED_BITS", 4)
+    distinct = np.unique(events(prose(1, 100)))
+    expected = np.arange(len(distinct), dtype=np.float32)
+    expected[::2] = 0
+    costs, missed = mixing.ListedCosts(distinct[1::2][::-1], expected[1::2][::-1]).recall(distinct)
+    assert (costs == expected).all() and missed.tolist() == list(range(0, len(distinct), 2))
+
+
+def test_joined_scoring_does_not_shuffle_a_row_for_every_rare_byte(spark, model, settings, new_shuffle_bytes):
+    settings({"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(number, f"{number} {prose(1, 2_000, 'ka zu mo pi')}") for number in range(100)]
+    scored = score_mixing(documents(spark, rows), replace(model, index=None, counts=None), common_events=0)
+    assert len(scored.collect()) == len(rows)
+    assert new_shuffle_bytes() < sum(len(text) for _, text in rows)
+
+
+def test_learning_leaves_no_shuffle_files(spark, new_shuffle_bytes):
+    training = documents(spark, TRAINING)
+    assert learn_mixing_model(training, max_slots=-1).table.n_slots and count_words(training).n_tokens
+    # Spark removes them in the background. The sums over whole tables leave a few bytes.
+    deadline = time.monotonic() + 10
+    while new_shuffle_bytes() > 2_000 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert new_shuffle_bytes() <= 2_000

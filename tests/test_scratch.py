@@ -6,7 +6,7 @@ import pytest
 
 from streetdues.cli import main
 from streetdues.session import side_by_side
-from streetdues.sources.scratch import new_folder, releasing_work, write_aside, write_outcome
+from streetdues.sources.scratch import new_folder, releasing_shuffles, releasing_work, write_aside, write_outcome
 
 
 def test_a_block_releases_only_its_own_working_folders(spark, new_scratch):
@@ -35,6 +35,16 @@ def test_an_outcome_outlives_its_steps_but_not_the_block_around_it(spark, new_sc
     assert not new_scratch()
 
 
+@pytest.mark.parametrize("chosen", [None, "false", "true"])
+def test_releasing_shuffles_leaves_the_session_its_choice(spark, settings, chosen):
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    settings({key: chosen} if chosen else {})
+    with pytest.raises(OSError, match="on purpose"), releasing_shuffles(spark):
+        assert spark.conf.get(key) == (chosen or "true")
+        raise OSError("on purpose")
+    assert spark.conf.get(key, None) == chosen
+
+
 def test_a_command_leaves_its_output_and_no_working_folder(spark, sample_dir, tmp_path, new_scratch):
     main(["run", "nearby_unpaid_businesses", "--data", sample_dir, "--output", f"{tmp_path}/out"])
     assert not spark.read.parquet(f"{tmp_path}/out").isEmpty()
