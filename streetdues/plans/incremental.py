@@ -81,9 +81,11 @@ def reprice(
     on. A main road gets new closures all the time but seldom a new day, and is then left alone.
     """
     arriving = _premises(changed)
-    visited = arriving.select("StreetName").union(_premises(register.matching(changed)).select("StreetName"))
-    in_question = periods.select("ClosedStreetName").union(visited)
-    stored_periods = warehouse.open_buckets(periods_table(payouts), in_question, like=periods)
+    former = materialize(register.matching(changed).select("BusinessId", "StreetName"))
+    visited = arriving.select("StreetName").union(former.select("StreetName").dropna())
+    stored_periods = warehouse.open_buckets(
+        periods_table(payouts), visited.toDF("ClosedStreetName"), like=periods, more_keys=periods
+    )
     chosen, closed = recount_streets(stored_periods.rows, periods, policy)
     streets = materialize(closed.where("Changed").select("StreetName").union(visited).distinct())
 
@@ -97,7 +99,7 @@ def reprice(
 
     side_by_side(warehouse.spark, *(partial(_replace_streets, warehouse, streets, *new) for new in fresh.items()))
     side_by_side(warehouse.spark, partial(stored_periods.replace, chosen), partial(premises.replace, residents))
-    register.upsert(changed)
+    register.upsert(changed, matched=former)
     return streets
 
 

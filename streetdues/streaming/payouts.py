@@ -58,10 +58,12 @@ def start_business_compensation(
     """
 
     def apply(batch: DataFrame, _: int) -> None:
+        # Each file gets the rows of one feed. Parquet can skip those of the other by a flag, but not by a null struct.
+        flagged = batch.selectExpr("*", "Period IS NOT NULL AS IsPeriod")
         # The stream's own session has no adaptive execution, so it neither narrows shuffles nor splits a busy street.
-        with staged(batch, warehouse.spark) as updates:
-            periods = updates.where("Period IS NOT NULL").select("Period.*")
-            changed = updates.where("Premises IS NOT NULL").select("Premises.*")
+        with staged(flagged, warehouse.spark) as updates:
+            periods = updates.where("IsPeriod").select("Period.*")
+            changed = updates.where("NOT IsPeriod").select("Premises.*")
             reprice(warehouse, periods, changed, warehouse.open_buckets(_REGISTER, changed), policy, BUSINESS_PAYOUTS)
 
     writer = on_batches(_running_updates(warehouse, data_dir, pace, policy), apply)

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from streetdues import cli
 from streetdues.crosscheck import statement
+from streetdues.plans.gold import business_compensation
 from streetdues.plans.incremental import periods_table, premises_table
 from streetdues.plans.silver import clean_businesses
 from streetdues.policy import Policy
@@ -16,8 +17,9 @@ from streetdues.sources.closure_csv import HEADER
 from streetdues.sources.feeds import CLOSURE_FILES
 from streetdues.streaming import announcements, ingest, payouts
 from streetdues.streaming.runtime import Pace, wait_for
-from tests.building import closure, deliver, feature, landed_files, page, pages
+from tests.building import closure, deliver, feature, landed_files, page, pages, silver_of
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.counting import rows_read
 from tests.failing import InterruptedWarehouse
 
 
@@ -154,6 +156,26 @@ def test_the_first_batch_of_business_totals_writes_one_file_per_bucket(warehouse
     assert not new_scratch()
 
 
+def test_a_batch_of_business_totals_reads_its_periods_once_and_keeps_odd_rows(spark, warehouse, inbox, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    warehouse.buckets = 2
+    early_lines = [closure(None, "Street 1", "01/02", "03/02")]
+    early = [feature(number, f"Street {number}", 10) for number in range(10)]
+    early += [feature(None, "Street 1", 10), feature(10, None, 10)]
+    wait_for(payouts.start_business_compensation(warehouse, inbox(early_lines, early)))
+
+    late_lines = [closure(number or None, f"Street {number % 10}", "01/03", None) for number in range(1_000)] * 2
+    late = [feature(number, f"Street {number % 10}", None, 2) for number in range(5, 15)] * 2
+    late += [feature(None, "Street 2", 20, 2), feature(1, None, 10, 2)]
+    data_dir = inbox(late_lines, late)
+    read = rows_read(spark, lambda: wait_for(payouts.start_business_compensation(warehouse, data_dir)))
+
+    everything = silver_of(spark, early_lines + late_lines, early + late)
+    assert_rows(warehouse.read_table(payouts.BUSINESS_PAYOUTS), business_compensation(everything))
+    # A line is read from the feed, and then as the periods of its two streets.
+    assert 3 * len(late_lines) <= read < 4 * len(late_lines)
+
+
 def test_street_totals_survive_a_crash_between_their_two_tables(spark, warehouse, inbox):
     register = clean_businesses(pages(spark, [feature(1, "Alder", 10)]))
     start, data_dir = payouts.start_street_compensation, inbox([closure(1, "Alder", "10/03", "14/03")])
