closure_corrections_merge: pass over whole records once

Symptom: Every batch read all columns of the stored table twice, and the first load was written aside only to be read back once.
Evidence: 1.5 million closure lines cost 18,993,276 rows read. Of those, 3,517,339 were a second full scan to pick about 2,000 corrected rows per batch, and 1,105,970 were the staged first load.
Fix: Read whole records once. The pass that copies the unaffected rows now also sets the affected ones aside for the merge, and a first load goes straight into the table. Upserts share the copying pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1185 -> 1105 s, shuffle 2.91 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 4.69 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 3929 -> 3432 s, shuffle 18.41 -> 18.41 GB, spill 1.40 -> 0.00 GB, read 40.60 -> 26.88 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 906 -> 705 MB; with hot keys, at 1 GB of input CPU 990 -> 1103 s, shuffle 2.85 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 4.42 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -7,11 +7,17 @@ more rows through that a later exact step has to rule out.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIEVE_WORDS = 2**20
 
+# Takes rows and the name of their flag column. Gives the flagged rows, and the others or where it has put them.
+Split = Callable[[DataFrame, str], tuple[DataFrame, Any]]
+
 
 def sieve_of(rows: DataFrame, key: str, words: int = SIEVE_WORDS) -> DataFrame:
     """The sieve for the values of column ``key``. Null is a value like any other."""
@@ -19,15 +25,22 @@ def sieve_of(rows: DataFrame, key: str, words: int = SIEVE_WORDS) -> DataFrame:
     return rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
 
 
-def sift(rows: DataFrame, key: str, sieve: DataFrame, words: int = SIEVE_WORDS) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, key: str, sieve: DataFrame, words: int = SIEVE_WORDS, split: Split | None = None
+) -> tuple[DataFrame, Any]:
     """The rows whose ``key`` may be in the sieve, and those whose key surely is not.
 
-    ``words`` and the type of the key are those that the sieve was made with.
+    ``words`` and the type of the key are those that the sieve was made with. By default the two are filters,
+    each of which reads all ``rows``. A ``split`` that writes them apart reads them once.
     """
     word, bits = _marks(key, words)
     marked = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
     passes = F.equal_null(F.col("_bits").bitwiseAND(bits), bits)
-    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
+    return (split or _filter_both_ways)(marked.select(*rows.columns, passes.alias("_passes")), "_passes")
+
+
+def _filter_both_ways(rows: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
+    return rows.where(F.col(flag)).drop(flag), rows.where(~F.col(flag)).drop(flag)
 
 
 def _marks(key: str, words: int) -> tuple[Column, Column]:

@@ -7,6 +7,7 @@ It keeps the highest-ranking row of each key, so it can be repeated, also with a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -75,7 +76,8 @@ def merge_closure_corrections(warehouse: Warehouse, raw: DataFrame, batch: str)
 
     def merge_records() -> None:
         records = closures.where("ObjectId IS NOT NULL").withColumn("FirstLandedAt", F.col("LandedAt"))
-        with staged(records) as incoming:
+        # A merge reads its records several times, but the first load only once.
+        with staged(records) if warehouse.exists(CURRENT_CLOSURES) else nullcontext(records) as incoming:
             stored = warehouse.open_buckets(CURRENT_CLOSURES, incoming)
             stored.merge(incoming, lambda known: current_closures(incoming.unionByName(known)))
 

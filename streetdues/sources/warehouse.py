@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streetdues.operators.joins import lookup
-from streetdues.operators.sieve import sieve_of, sift
+from streetdues.operators.sieve import Split, sieve_of, sift
 from streetdues.session import input_bytes, side_by_side, task_bytes, tasks_for
 from streetdues.sources import catalog
 from streetdues.sources.editions import Edition, Editions
@@ -33,6 +33,8 @@ MIN_BUCKETS = 16
 MAX_FILES_PER_BUCKET = 8
 
 _PART_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
+# The rows that a merge may change wait under this bucket number, which is no part of the table.
+_WAITING = -1
 
 
 @dataclass(frozen=True)
@@ -57,13 +59,16 @@ class Buckets:
     """The stored ``rows`` of some buckets of a table, and a way to ``replace`` them, once and all together.
 
     Attributes:
-        replace: Takes the new rows, and perhaps a selection of ``rows`` to copy beside them without a shuffle.
+        replace: Takes the new rows, and perhaps a draft from ``copy_unflagged`` to add them to.
+        copy_unflagged: Takes ``rows`` with a flag, and copies the unflagged ones to a draft without a shuffle.
+            Returns the flagged ones and the draft.
         worth_sifting: Whether a merge spares the unaffected rows its shuffles, at the cost of a file per bucket.
     """
 
     key: str
     rows: DataFrame
     replace: Callable[..., None]
+    copy_unflagged: Split
     worth_sifting: bool = False
 
     def matching(self, rows: DataFrame) -> DataFrame:
@@ -93,8 +98,8 @@ class Buckets:
             return
         affected = keys if all_stored else self.rows.select(self.key).intersect(keys.select(self.key).distinct())
         with staged(sieve_of(affected, self.key)) as sieve:
-            candidates, unaffected = sift(self.rows, self.key, sieve)
-            self.replace(combine(candidates), unaffected)
+            candidates, draft = sift(self.rows, self.key, sieve, split=self.copy_unflagged)
+        self.replace(combine(candidates), draft)
 
 
 class Warehouse:
@@ -224,10 +229,10 @@ class Warehouse:
             count, others, worth_sifting = self._bucket_count(rows if last else first), {}, False
         write = partial(self._write_buckets, table, others, last.run if last else Editions.draft(), count)
 
-        def replace(new_rows: DataFrame, kept: DataFrame | None = None) -> None:
-            write(self._conform(new_rows, table), kept)
+        def replace(new_rows: DataFrame, draft: str | None = None) -> None:
+            write(self._conform(new_rows, table), draft)
 
-        return Buckets(table.bucket_by, rows, replace, worth_sifting)
+        return Buckets(table.bucket_by, rows, replace, partial(self._copy_unflagged, table, count), worth_sifting)
 
     def superseded_folders(self) -> Iterator[str]:
         """The folders that no table needs any more. They may expire once no running query reads them."""
@@ -280,22 +285,33 @@ class Warehouse:
             return self.spark.read.load(folders, self.file_format, _schema(edition))
         return self.spark.createDataFrame([], _schema(edition)).limit(0)
 
-    def _save(self, rows: DataFrame, table: Table, folder: str, *partition_by: str) -> None:
-        rows.write.save(f"{self.location(table)}/{folder}", self.file_format, partitionBy=list(partition_by))
+    def _save(self, rows: DataFrame, table: Table, folder: str, *partition_by: str, mode: str | None = None) -> None:
+        rows.write.save(f"{self.location(table)}/{folder}", self.file_format, mode, list(partition_by))
+
+    def _add_to_draft(self, rows: DataFrame, table: Table, draft: str) -> dict[str, str]:
+        """Write ``rows`` by their ``bucket``, and return the folder of each bucket that the draft now has."""
+        self._save(rows.sortWithinPartitions("bucket", table.bucket_by), table, draft, "bucket", mode="append")
+        written = Folder(self.spark, f"{self.location(table)}/{draft}").children()
+        return {name: f"{draft}/{name}" for name in written if name.startswith("bucket=")}
+
+    def _copy_unflagged(self, table: Table, count: int, rows: DataFrame, flag: str) -> tuple[DataFrame, str | None]:
+        """Write ``rows`` apart in one pass; return the flagged ones, and the draft of the others if there are any."""
+        bucket = F.when(F.col(flag), _WAITING).otherwise(_bucket(table, count))
+        draft, waiting = Editions.draft(), {f"bucket={_WAITING}"}
+        parts = self._add_to_draft(rows.withColumn("bucket", bucket).drop(flag), table, draft)
+        flagged = self._read(table, Edition(draft, parts, draft, rows.drop(flag).schema.json()), waiting & parts.keys())
+        return flagged, (draft if parts.keys() - waiting else None)
 
     def _bucket_count(self, rows: DataFrame) -> int:
         return self.buckets or max(MIN_BUCKETS, tasks_for(rows.sparkSession, input_bytes(rows)))
 
     def _write_buckets(
-        self, table: Table, others: dict[str, str], run: str, count: int, rows: DataFrame, kept: DataFrame | None = None
+        self, table: Table, others: dict[str, str], run: str, count: int, rows: DataFrame, draft: str | None = None
     ) -> None:
         dealt = _gather_buckets(rows.withColumn("bucket", _bucket(table, count)), count - len(others))
-        if kept is not None:
-            dealt = kept.withColumn("bucket", _bucket(table, count)).select(*dealt.columns).union(dealt)
-        draft = Editions.draft()
-        self._save(dealt.sortWithinPartitions("bucket", table.bucket_by), table, draft, "bucket")
-        written = Folder(self.spark, f"{self.location(table)}/{draft}").children()
-        parts = {name: f"{draft}/{name}" for name in written if name.startswith("bucket=")}
+        draft = draft or Editions.draft()
+        parts = self._add_to_draft(dealt, table, draft)
+        parts.pop(f"bucket={_WAITING}", None)
         if strays := sorted(parts.keys() & others.keys()):
             raise ValueError(f"{table.name}: rows were given for {strays[0]}, which was not opened")
         self.publish(table, Edition(draft, others | parts, run, rows.schema.json(), count))

@@ -20,6 +20,7 @@ from streetdues.quality.accounting import Unbalanced, reconcile, require_balance
 from streetdues.sources.warehouse import Warehouse
 from tests.building import closure, csv_text, deliver, feature, page, pages, raw_closures, silver_of
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.counting import rows_read
 from tests.failing import Interrupted, InterruptedWarehouse
 
 SIX_TABLES = refreshed_tables(STANDARD.period)
@@ -243,6 +244,27 @@ def test_a_correction_regroups_only_the_records_that_it_names(spark, warehouse,
     assert regrouped == [150, 200]
 
 
+def test_corrections_read_the_stored_records_once_for_keys_and_once_whole(spark, warehouse, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    warehouse.buckets = 1
+    first, second = datetime(2023, 3, 1), datetime(2023, 4, 1)
+
+    def merge(batch: str, street: str, landed: datetime, ids: list[str | None]) -> int:
+        lines = raw_closures(spark, [closure(1, street, None, None, ID=line, landed_at=landed) for line in ids])
+        return rows_read(spark, lambda: merges.merge_closure_corrections(warehouse, lines, batch))
+
+    assert merge("first", "Alder", first, [*map(str, range(1_000)), "7", None]) == 0
+    assert 1_000 <= merge("second", "Birch", second, ["7", "7", "1000", None, None]) < 2_100
+    merge("empty", "Cedar", second, [])
+
+    expected = {number: (number, "Alder", first, first) for number in range(1_000)}
+    expected |= {7: (7, "Birch", second, first), 1_000: (1_000, "Birch", second, second)}
+    current = spark.table(warehouse.catalog_name(merges.CURRENT_CLOSURES))
+    assert_rows(current.select("ObjectId", "FromStreetName", "LandedAt", "FirstLandedAt"), list(expected.values()))
+    without_id = warehouse.read_table(merges.CLOSURES_WITHOUT_ID)
+    assert_rows(without_id.select("FromStreetName"), [("Alder",), ("Birch",), ("Birch",)])
+
+
 def test_merging_a_grown_feed_again_equals_a_fresh_merge(spark, warehouse, tmp_path):
     def arrive(day: int, *ids: str | None) -> None:
         lines = [closure(day, "Alder", "01/03", None, ID=line, landed_at=datetime(2024, 2, day)) for line in ids]

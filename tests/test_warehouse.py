@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 
+from streetdues.operators.joins import lookup
 from streetdues.operators.sieve import sieve_of, sift
 from streetdues.sources import catalog
 from streetdues.sources.catalog import SchemaChanged
@@ -144,6 +145,24 @@ def test_upserts_into_large_buckets_replace_their_keys_and_keep_the_files_few(sp
     assert_table(warehouse, KEYED, list(expected.items()))
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_the_rows_that_a_merge_takes_out_never_show_in_the_table(warehouse, rows, settings, file_format):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    warehouse.file_format, warehouse.buckets = file_format, 1
+    left = [(None, "a"), (1, "b"), (1, "b"), (2, None)]
+    upsert(warehouse, rows(left))
+    for gone in (3, 1, None, 2):
+        keys = rows([(gone, None)])
+        stored = warehouse.open_buckets(KEYED, keys)
+        assert stored.worth_sifting
+        stored.merge(keys, partial(lookup, table=keys.select("id"), keys=["id"], how="left_anti", null_safe=True))
+        left = [row for row in left if row[0] != gone]
+        assert_table(warehouse, KEYED, left)
+        in_use = warehouse.read_table(KEYED).inputFiles()
+        superseded = [folder.removeprefix("file:") for folder in warehouse.superseded_folders()]
+        assert not any(f"{folder}/" in name for folder in superseded for name in in_use)
+
+
 def test_a_batch_is_appended_once(warehouse, rows):
     for number, name in [(1, "a"), (2, "b"), (2, "again"), (1, "again")]:
         warehouse.append_batch(rows([(number, name)]), PLAIN, number)
