@@ -2,6 +2,8 @@
 
 Beside a table of payouts lie two narrow working tables in buckets by street: the periods that count,
 and the premises of the businesses. An update reads and replaces only the buckets of its streets.
+The first one has no stored periods yet. It takes them from silver, and compares each street's closed days
+with those that it was priced by, which a third small table holds.
 
 Payouts are written first and the tables that they were derived from last. An update that was cut off
 therefore finds the same work when it is applied again, and one that was finished finds none.
@@ -11,6 +13,7 @@ from __future__ import annotations
 
 import logging
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,13 @@ log = logging.getLogger(__name__)
 PREMISES = ("BusinessId", "StreetName", "Area")
 
 
+class Opening(NamedTuple):
+    """What a first update starts from: the ``run`` to store its periods under, and each street's days until now."""
+
+    run: str
+    closed_days: DataFrame
+
+
 def periods_table(payouts: Table) -> Table:
     return Table(payouts.layer, f"{payouts.name}_periods", bucket_by="ClosedStreetName", listed=False)
 
@@ -36,6 +46,15 @@ def premises_table(payouts: Table) -> Table:
     return Table(payouts.layer, f"{payouts.name}_premises", bucket_by="StreetName", listed=False)
 
 
+def opening_days(warehouse: Warehouse, policy: Policy, gold_run: str) -> DataFrame:
+    """Each street's ``ClosedDays`` before any update of the payouts that ``gold_run`` writes. They are counted once."""
+    payouts = tables.gold_businesses(policy.period)
+    table = Table(payouts.layer, f"{payouts.name}_opening_days", listed=False)
+    closed = calendars.street_calendars(warehouse.read_table(tables.SILVER_CLOSURES), policy)
+    run = f"{_silver_run(warehouse, policy)} {gold_run}"
+    return warehouse.replace_table(closed.select("StreetName", "ClosedDays"), table, run)
+
+
 def apply_update(
     warehouse: Warehouse,
     raw_closures: DataFrame,
@@ -50,7 +69,7 @@ def apply_update(
     applied again, also with further rows. The first update after a refresh deals the tables into buckets.
     """
     payouts, street_totals = tables.gold_businesses(policy.period), tables.gold_streets(policy.period)
-    _lay_out_by_street(warehouse, payouts, policy)
+    opening = _lay_out_by_street(warehouse, payouts, policy)
     closures, incoming = side_by_side(
         warehouse.spark,
         lambda: warehouse.overwrite_parts(
@@ -60,8 +79,11 @@ def apply_update(
     )
     register = warehouse.open_buckets(tables.SILVER_BUSINESSES, incoming)
     changed = materialize(newer_businesses(incoming, register.rows))
-    periods = calendars.candidate_periods(closures, policy)
-    streets = reprice(warehouse, periods, changed, register, policy, payouts, street_totals)
+    if opening:
+        periods = calendars.closure_street_periods(warehouse.read_table(tables.SILVER_CLOSURES), policy)
+    else:
+        periods = calendars.candidate_periods(closures, policy)
+    streets = reprice(warehouse, periods, changed, register, policy, payouts, street_totals, opening)
     log.info("update %s: %d streets recomputed", update, streets.count())
     return streets
 
@@ -74,19 +96,25 @@ def reprice(
     policy: Policy,
     payouts: Table,
     street_totals: Table | None = None,
+    opening: Opening | None = None,
 ) -> DataFrame:
     """Take in candidate ``periods`` and the ``changed`` businesses of ``register``; return the repriced streets.
 
     Those are the streets whose number of closed days changes, and those that a changed business is or was
     on. A main road gets new closures all the time but seldom a new day, and is then left alone.
+    With an ``opening``, ``periods`` are all those that count, and take the place of any stored ones.
     """
     arriving = _premises(changed)
     former = materialize(register.matching(changed).select("BusinessId", "StreetName"))
     visited = arriving.select("StreetName").union(former.select("StreetName").dropna())
     stored_periods = warehouse.open_buckets(
-        periods_table(payouts), visited.toDF("ClosedStreetName"), like=periods, more_keys=periods
+        periods_table(payouts),
+        visited.toDF("ClosedStreetName"),
+        like=periods,
+        more_keys=periods,
+        new_run=opening.run if opening else None,
     )
-    chosen, closed = recount_streets(stored_periods.rows, periods, policy)
+    chosen, closed = recount_streets(stored_periods.rows, periods, policy, opening)
     streets = materialize(closed.where("Changed").select("StreetName").union(visited).distinct())
 
     premises = warehouse.open_buckets(premises_table(payouts), streets, like=arriving)
@@ -103,25 +131,42 @@ def reprice(
     return streets
 
 
-def recount_streets(stored: DataFrame, candidates: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """The periods that count among both, and each street's ``ClosedDays`` with whether they ``Changed``."""
-    chosen = materialize(calendars.distinct_closure_streets(stored.unionByName(candidates), policy))
-    before = calendars.calendars_of_periods(stored, policy).selectExpr("StreetName", "ClosedDays AS Before")
+def recount_streets(
+    stored: DataFrame, candidates: DataFrame, policy: Policy, opening: Opening | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The periods that count among both, and each street's ``ClosedDays`` with whether they ``Changed``.
+
+    With an ``opening`` nothing is stored yet: all ``candidates`` count, and their days are compared with its own.
+    """
+    if opening:
+        counting, earlier = candidates, opening.closed_days
+    else:
+        counting = calendars.distinct_closure_streets(stored.unionByName(candidates), policy)
+        earlier = calendars.calendars_of_periods(stored, policy)
+    chosen = materialize(counting)
+    before = earlier.selectExpr("StreetName", "ClosedDays AS Before")
     after = calendars.calendars_of_periods(chosen, policy).join(before, "StreetName", "left")
     changed = ~F.equal_null("ClosedDays", "Before")
     return chosen, materialize(after.select("StreetName", "ClosedDays", changed.alias("Changed")))
 
 
-def _lay_out_by_street(warehouse: Warehouse, payouts: Table, policy: Policy) -> None:
-    """Derive the working tables from silver, unless that was done since silver was last replaced."""
-    stored = silver.read_silver(warehouse)
+def _lay_out_by_street(warehouse: Warehouse, payouts: Table, policy: Policy) -> Opening | None:
+    """Derive the premises from silver, unless that was done since silver was last replaced.
+
+    Returns the opening if no update has stored its periods since then.
+    """
+    stored, run = silver.read_silver(warehouse), _silver_run(warehouse, policy)
+    warehouse.replace_buckets(_premises(stored.businesses), premises_table(payouts), run)
+    periods, priced = warehouse.last_edition(periods_table(payouts)), warehouse.last_edition(payouts)
+    if periods and periods.run == run:
+        return None
+    return Opening(run, opening_days(warehouse, policy, priced.run if priced else ""))
+
+
+def _silver_run(warehouse: Warehouse, policy: Policy) -> str:
+    """A name for what is derived from silver under ``policy``. It lasts until a silver table is replaced."""
     origins = (warehouse.last_edition(table).run for table in (tables.SILVER_CLOSURES, tables.SILVER_BUSINESSES))
-    write = partial(warehouse.replace_buckets, run=" ".join((*origins, policy.digest)))
-    side_by_side(
-        warehouse.spark,
-        lambda: write(calendars.closure_street_periods(stored.closures, policy), periods_table(payouts)),
-        lambda: write(_premises(stored.businesses), premises_table(payouts)),
-    )
+    return " ".join((*origins, policy.digest))
 
 
 def _premises(businesses: DataFrame) -> DataFrame:

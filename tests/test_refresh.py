@@ -176,6 +176,44 @@ def test_an_update_equals_a_full_refresh_when_applied_again(spark, warehouse, fa
     assert_rows(warehouse.read_table(GOLD_STREETS), gold.street_compensation(everything))
 
 
+@pytest.mark.parametrize("policy", [STANDARD, Policy(all_periods=True)], ids=["first period", "all periods"])
+def test_a_refresh_and_its_update_read_silver_closures_once_each_and_keep_odd_rows(spark, warehouse, tmp_path, policy):
+    arrival = datetime(2024, 2, 1)
+    lines = [closure(number or None, f"Street {number % 5}", "01/03", "02/03", to="Main") for number in range(2_000)]
+    lines += [*EARLY[0], closure(7, None, "01/03", None), closure(8, "Alder", None, None)]
+    late = [*LATE[0], closure(None, "Street 0", "05/02", "01/02")] * 2
+    lines += [{**line, "landed_at": arrival} for line in late]
+    early = [*EARLY[1], feature(5, "Street 0", None), feature(6, None, 10), feature(7, "Main", 10)]
+    deliver(tmp_path, "raw_closures", lines)
+    deliver(tmp_path, "business_pages", [page(early), page(LATE[1] * 2, 2, fetched_at=arrival), page(None, 3)])
+
+    place = {"target": warehouse.root, "namespace_prefix": warehouse.namespace_prefix}
+    read = rows_read(spark, lambda: jobs.incremental_gold_refresh(spark, str(tmp_path), policy=policy, **place))
+
+    everything = silver_of(spark, lines, early + LATE[1])
+    assert_rows(warehouse.read_table(GOLD_BUSINESSES), gold.business_compensation(everything, policy))
+    assert_rows(warehouse.read_table(GOLD_STREETS), gold.street_compensation(everything, policy))
+    # Each of the two steps passes over the feed and over silver.
+    assert 3 * len(lines) < read < 4.5 * len(lines)
+
+
+def test_updates_after_a_new_refresh_forget_the_old_periods_and_survive_a_crash(spark, warehouse):
+    def update(target: Warehouse, name: str, *lines: dict):
+        return apply_update(target, raw_closures(spark, lines), pages(spark, []), name)
+
+    feeds = raw_closures(spark, EARLY[0]), pages(spark, EARLY[1])
+    refresh_from_feeds(warehouse, *feeds, for_updates=True)
+    update(warehouse, "forgotten", closure(7, "Birch", "01/06", "30/06"))
+    refresh_from_feeds(warehouse, *feeds, for_updates=True)
+    first, second = closure(0, "Alder", "01/02", None), closure(8, "Birch", "01/07", None)
+    with pytest.raises(Interrupted):
+        update(InterruptedWarehouse(spark, warehouse.root, GOLD_STREETS), "first", first)
+    assert_rows(update(warehouse, "first", first), [("Alder",)])
+    assert_rows(update(warehouse, "second", second), [("Birch",)])
+    everything = silver_of(spark, [*EARLY[0], first, second], EARLY[1])
+    assert_rows(warehouse.read_table(GOLD_STREETS), gold.street_compensation(everything))
+
+
 def test_a_one_row_update_reads_and_writes_only_its_buckets(spark, warehouse):
     lines = [closure(number, f"Street {number}", "01/03", None) for number in range(200)]
     features = [feature(number, f"Street {number}", 10) for number in range(200)]
